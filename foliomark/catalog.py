@@ -44,7 +44,7 @@ class Table:
         key: the columns that tell one row from another. New ids derive from them.
         defaults: values for columns that a load leaves out. An explicit null stays null.
         generated: columns that are computed from the others on every write.
-        order: the sort order inside each file, ``-`` marking a descending column.
+        order: the sort order inside each partition, ``-`` marking a descending column.
     """
 
     name: str

@@ -1,5 +1,8 @@
 """Typed values from untrusted JSON and CSV text. What cannot be read is null; nothing raises."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,9 +21,14 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def are_numeric(*texts: Column) -> Column:
+    """Whether every one of ``texts`` spells a number, exponents allowed; never null."""
+    return reduce(operator.and_, (text.rlike(_NUMBER) for text in texts)).eqNullSafe(True)
+
+
 def numeric(text: Column) -> Column:
-    """``text`` if it spells a number, exponents allowed."""
-    return F.when(text.rlike(_NUMBER), text)
+    """``text`` if it spells a number."""
+    return F.when(are_numeric(text), text)
 
 
 def whole_number(number: Column) -> Column:
@@ -45,24 +53,19 @@ def json_object(text: Column) -> Column:
     return F.when(text.rlike(r"(?s)\A\s*+\{.*\}\s*+\z"), sole_value)
 
 
-def json_member(parent: Column, name: str) -> Column:
-    """A member of a JSON object, as a variant."""
-    return F.try_variant_get(parent, f"$.{name}", "variant")
-
-
-def json_scalar(parent: Column, name: str) -> Column:
-    """A member of any JSON type as text, escapes decoded."""
-    return F.try_variant_get(parent, f"$.{name}", "string")
+def json_text(parent: Column | str, path: str) -> Column:
+    """The member at a dotted path as text, whatever its JSON type. A number keeps all its digits."""
+    return F.try_variant_get(parent, f"$.{path}", "string")
 
 
-def json_string(parent: Column, name: str) -> Column:
-    """A member that is a JSON string."""
-    return F.when(F.schema_of_variant(json_member(parent, name)) == "STRING", json_scalar(parent, name))
+def json_type(parent: Column | str, path: str) -> Column:
+    """The type of the member at a dotted path, such as ``STRING`` or ``OBJECT<...>``."""
+    return F.schema_of_variant(F.try_variant_get(parent, f"$.{path}", "variant"))
 
 
-def json_number(parent: Column, name: str) -> Column:
-    """A member that is a number, quoted or not, as text so that no digit is lost before it is cast."""
-    return numeric(json_scalar(parent, name))
+def json_string(parent: Column | str, path: str) -> Column:
+    """The member at a dotted path, if it is a JSON string."""
+    return F.when(json_type(parent, path) == "STRING", json_text(parent, path))
 
 
 def _csv_body(text: Column) -> Column:

@@ -14,7 +14,7 @@ from foliomark.plans.run import Run
 from foliomark.settings import DEFAULTS, Settings
 from foliomark.sources.tables import read_table
 from foliomark.sources.vendor import company_profiles
-from foliomark.workspace import pin
+from foliomark.workspace import pin, pin_as_table
 
 
 def _last_three_months_start(settings: Settings) -> date:
@@ -60,7 +60,7 @@ def volatility_forecast(spark: SparkSession, data_dir: str, settings: Settings =
 def tick_anomaly_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn and store each symbol's usual price, volume and timing, and score every tick against them."""
     run = Run.scratch(spark, settings)
-    features = pin(anomalies.tick_features(read_table(spark, data_dir, MARKET_DATA)))
+    features = pin_as_table(anomalies.tick_features(read_table(spark, data_dir, MARKET_DATA)))
     fitted = anomalies.TickModel.fit(features)
     stored = anomalies.TickModel(
         run.publish("tick_model_levels", fitted.levels), run.publish("tick_model_habits", fitted.habits)

@@ -9,11 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foliomark.operators.allocation import sector_names
 from foliomark.operators.keyed import first_per_key, lookup, overall, union_all
 from foliomark.workspace import pin
 
-# Added to the count of every word in every sector.
-_SMOOTHING = 1.0
+# Added to the count of every word in every sector. More than a little drowns out sectors with few symbols.
+_SMOOTHING = 0.1
 
 
 def described_symbols(profiles: DataFrame, known_sectors: DataFrame) -> DataFrame:
@@ -55,10 +56,10 @@ class SectorModel:
         # Every sector first scores as if it had never used any of the words, then gains for those it has.
         length = F.array_size("words")
         unseen_word = -F.log(others("word_count", length) / _SMOOTHING + F.col("vocabulary_size") + 1)
-        all_sectors = overall(self.sectors, rows=F.collect_list(F.struct(*self.sectors.columns)))["rows"]
+        candidates = F.lit(sector_names(self.sectors)).cast("array<string>")
         baseline = (
-            symbols.withColumn("candidates", all_sectors)
-            .select("*", F.inline("candidates"))
+            symbols.withColumn("sector", F.explode(candidates))
+            .join(F.broadcast(self.sectors), "sector")
             .where(others("symbol_count", 1) > 0)
             .withColumn("score", F.log(others("symbol_count", 1)) + length * unseen_word)
         )

@@ -1,43 +1,86 @@
-"""Investing styles: accounts clustered by how their cost is spread over sectors."""
+"""Investing styles: accounts clustered by how their cost is spread over sectors.
+
+This is k-means, started from the obvious grouping by each account's largest sector. MLlib only offers
+random starts, which can end up worse than that grouping and give other segments on every cluster size.
+Each step is one aggregation over the accounts, of which only the centres are collected.
+"""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from foliomark.functions.money import gross, or_zero, ratio
+from foliomark.operators.allocation import sector_names
 from foliomark.operators.staging import valid_holdings
 from foliomark.sources.tables import literal_rows
-from foliomark.workspace import concurrently, pin
+from foliomark.workspace import pin
 
-# Each sector is a dimension of every centre. More than this many means that the column holds no sectors.
-_MAX_SECTORS = 10_000
-# K-means can settle badly, so the best of a few starts is kept.
-_SEEDS = (1, 2, 3)
+_MAX_STEPS = 30
+# The steps end once no centre moves any sector's fraction by more than this.
+_SETTLED = 0.005
+# Squared distances below this are rounding error.
+_SAME_MIX = 1e-24
 
 
-def _sector_mixes(holdings: DataFrame) -> tuple[DataFrame, list[str]]:
+def _sector_mixes(holdings: DataFrame) -> tuple[DataFrame, Column]:
     """Each account's ``mix``, the fraction of its cost in each sector, and the sectors in that order."""
     costs = (
         valid_holdings(holdings)
-        .select("account_id", F.lower(F.trim("sector")).alias("sector"), gross(price="avg_cost").alias("cost"))
+        .withColumns({"sector": F.lower(F.trim("sector")), "cost": gross(price="avg_cost")})
         .where(F.col("sector") != "")
     )
-    sectors = sorted(sector for (sector,) in costs.select("sector").distinct().take(_MAX_SECTORS + 1))
-    if len(sectors) > _MAX_SECTORS:
-        raise ValueError(f"holdings name more than {_MAX_SECTORS} sectors")
+    by_sector = F.map_from_entries(F.collect_list(F.struct("sector", "cost")))
     accounts = (
         costs.groupBy("account_id", "sector")
         .agg(F.sum("cost").alias("cost"))
         .groupBy("account_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("sector", "cost"))).alias("costs"), F.sum("cost").alias("total"))
+        .agg(by_sector.alias("costs"), F.sum("cost").alias("total"))
     )
-    names = F.lit(sectors).cast("array<string>")
-    mix = F.transform(names, lambda sector: or_zero(ratio(F.try_element_at("costs", sector), "total")))
+    sectors = F.lit(sector_names(costs)).cast("array<string>")
+    mix = F.transform(sectors, lambda sector: or_zero(ratio(F.try_element_at("costs", sector), "total")))
     return pin(accounts.select("account_id", mix.alias("mix"))), sectors
 
 
+def _squared_distance(centre: Column) -> Column:
+    squares = F.zip_with("mix", centre, lambda own, mean: (own - mean) * (own - mean))
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The ``squared`` distance to the nearest centre, and that centre's ``segment`` number."""
+
+    def candidate(centre: Column, number: Column) -> Column:
+        return F.struct(_squared_distance(centre).alias("squared"), number.alias("segment"))
+
+    return F.array_min(F.transform(F.lit(centres), candidate))
+
+
+def _by_largest_sector(mixes: DataFrame, segments: int) -> Column:
+    """A segment for each of the sectors that lead the most accounts, and segment 0 for all the others."""
+    largest = F.array_position("mix", F.array_max("mix"))
+    groups = mixes.groupBy(largest.alias("sector")).count().orderBy(F.desc("count"), "sector")
+    leading = F.lit([group.sector for group in groups.take(segments - 1)]).cast("array<bigint>")
+    return F.array_position(leading, largest).cast("int")
+
+
+def _describe(mixes: DataFrame, segment: Column) -> list[Row]:
+    """The size and centre of each segment that has accounts."""
+    centre = vector_to_array(Summarizer.mean(array_to_vector("mix")))
+    grouped = mixes.groupBy(segment.alias("segment"))
+    return sorted(grouped.agg(F.count("*").alias("segment_size"), centre.alias("centre")).collect())
+
+
+def _filled_up(mixes: DataFrame, centres: list[list[float]], segments: int) -> list[list[float]]:
+    """``centres`` and, while there are too few, the mix that is farthest from all of them."""
+    while len(centres) < segments:
+        squared, mix = mixes.agg(F.max(F.struct(_nearest(centres)["squared"], "mix"))).first()[0]
+        if squared < _SAME_MIX:
+            break
+        centres = [*centres, mix]
+    return centres
+
+
 def segment_accounts(holdings: DataFrame, segments: int = 5) -> tuple[DataFrame, DataFrame]:
     """Cluster accounts by sector mix, sectors compared trimmed and in lower case.
 
@@ -45,24 +88,21 @@ def segment_accounts(holdings: DataFrame, segments: int = 5) -> tuple[DataFrame,
         Each account's segment, the segment's size and the distance to its centre; and the centres, as
         the mean fraction of each sector.
     """
-    spark = holdings.sparkSession
     mixes, sectors = _sector_mixes(holdings)
-    if sectors:
-        points = mixes.withColumn("features", array_to_vector("mix"))
-        starts = [KMeans(k=segments, seed=seed, initSteps=segments, predictionCol="segment") for seed in _SEEDS]
-        fits = concurrently(spark, *(lambda start=start: start.fit(points) for start in starts))
-        best = max(fits, key=lambda fit: (sum(map(bool, fit.summary.clusterSizes)), -fit.summary.trainingCost))
-        members = best.transform(points)
-        centre = vector_to_array(Summarizer.mean(F.col("features")))
-        centres = pin(members.groupBy("segment").agg(F.count("*").alias("segment_size"), centre.alias("centre")))
-    else:
-        members = mixes.withColumn("segment", F.lit(0))
-        centres = literal_rows(spark, [], "segment int, segment_size bigint, centre array<double>")
-    squares = F.zip_with("mix", "centre", lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    assigned = members.join(F.broadcast(centres), "segment")
-    weights = F.map_from_arrays(F.lit(sectors).cast("array<string>"), "centre")
+    segment = _by_largest_sector(mixes, segments)
+    groups = _describe(mixes, segment)
+    for _ in range(_MAX_STEPS if groups else 0):
+        centres = _filled_up(mixes, [group.centre for group in groups], segments)
+        segment = _nearest(centres)["segment"]
+        groups = _describe(mixes, segment)
+        moves = (abs(new - old) for g in groups for new, old in zip(g.centre, centres[g.segment], strict=True))
+        if len(groups) == len(centres) and max(moves) < _SETTLED:
+            break
+    schema = "segment int, segment_size bigint, centre array<double>"
+    described = literal_rows(holdings.sparkSession, [group.asDict() for group in groups], schema)
+    members = mixes.withColumn("segment", segment).join(F.broadcast(described), "segment")
+    distance = F.sqrt(_squared_distance(F.col("centre")))
     return (
-        assigned.select("account_id", "segment", "segment_size", distance.alias("distance")),
-        centres.select("segment", "segment_size", weights.alias("sector_weights")),
+        members.select("account_id", "segment", "segment_size", distance.alias("distance")),
+        described.withColumn("centre", F.map_from_arrays(sectors, "centre")),
     )

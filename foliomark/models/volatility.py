@@ -1,8 +1,8 @@
 """A forecast of how much each symbol will move in a month, from how much it moved before.
 
 A month's swing is the median absolute daily return. Volatility persists but drifts back to a symbol's
-usual level, so the next swing is regressed on the last one and on the average of the last half year.
-Working in logarithms keeps a few wild symbols from steering the fit.
+usual level, so the next swing is regressed on the last one, on that month's larger moves and on the
+average swing of the last half year. Working in logarithms keeps a few wild symbols from steering the fit.
 """
 
 from datetime import date
@@ -21,14 +21,19 @@ _USUAL_MONTHS = 6
 _MIN_TRAINING_ROWS = 30
 # Added before taking a logarithm, since a symbol that never moves has a swing of 0.
 _FLOOR = 1e-4
-_FEATURES = ("last_log_swing", "usual_log_swing")
+_FEATURES = ("last_log_swing", "last_log_quartile", "usual_log_swing")
 
 
 def monthly_swings(returns: DataFrame) -> DataFrame:
-    """Each symbol's ``actual_swing`` in the calendar months in which it has enough returns."""
+    """The median and upper quartile of each symbol's absolute returns, in months that have enough."""
+    size = F.abs("daily_return")
     return (
         returns.groupBy("symbol", F.trunc("price_date", "month").alias("month_start"))
-        .agg(F.median(F.abs("daily_return")).alias("actual_swing"), F.count("*").alias("returns"))
+        .agg(
+            F.median(size).alias("actual_swing"),
+            F.percentile(size, 0.75).alias("upper_quartile"),
+            F.count("*").alias("returns"),
+        )
         .where(F.col("returns") >= _MIN_RETURNS_PER_MONTH)
         .drop("returns")
     )
@@ -43,6 +48,7 @@ def forecast_inputs(swings: DataFrame) -> DataFrame:
         F.add_months("month_start", 1).alias("month_start"),
         F.max("actual_swing").over(months.rangeBetween(1, 1)).alias("actual_swing"),
         log_swing.alias("last_log_swing"),
+        F.log(F.col("upper_quartile") + _FLOOR).alias("last_log_quartile"),
         F.avg(log_swing).over(months.rangeBetween(1 - _USUAL_MONTHS, 0)).alias("usual_log_swing"),
     )
 
@@ -50,12 +56,12 @@ def forecast_inputs(swings: DataFrame) -> DataFrame:
 def fit(inputs: DataFrame, before: date) -> DataFrame:
     """The one-row model, fitted on the months before a date. With too few, it repeats the last swing."""
     training = inputs.where(F.col("month_start") < before).dropna(subset="actual_swing")
-    count, intercept, weights = training.count(), 0.0, [1.0, 0.0]
+    count, intercept, weights = training.count(), 0.0, [1.0, 0.0, 0.0]
     if count >= _MIN_TRAINING_ROWS:
         labelled = training.withColumn("label", F.log(F.col("actual_swing") + _FLOOR))
         points = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(labelled)
         line = LinearRegression(solver="normal", regParam=1e-6).fit(points)
-        intercept, weights = line.intercept, line.coefficients.tolist()
+        intercept, weights = line.intercept, line.coefficients.toArray().tolist()
     model = {"intercept": intercept, **dict(zip(_FEATURES, weights, strict=True))}
     schema = ", ".join(f"{name} double" for name in model) + ", trained_before date, training_rows bigint"
     return literal_rows(inputs.sparkSession, [model | {"trained_before": before, "training_rows": count}], schema)

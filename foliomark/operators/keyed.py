@@ -40,7 +40,7 @@ def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
     """
     keys = list(keys)
     known = stored.select(keys).join(rows.select(keys), keys, "left_semi").distinct()
-    return rows.join(known, keys, "left_anti")
+    return lookup(rows, known, keys, "left_anti")
 
 
 def overall(rows: DataFrame, /, **aggregates: Column) -> Column:

@@ -25,18 +25,22 @@ BLOCK = "_block"
 _BLOCKS_PER_TASK = 4
 
 
+def sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``rows`` sorted into consecutive partitions of about equal size.
+
+    Rows that tie in every ordering column are told apart by the partition that they came from, so even
+    a flood of exact copies is spread out.
+    """
+    order = [*order, "_origin"]
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.repartitionByRange(*order).sortWithinPartitions(*order).drop("_origin")
+
+
 def _positioned(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
     """``rows`` with their place in ``order``, counted from 0, and how many they are."""
-    # Rows that tie in every ordering column are told apart by where they came from, so that even a
-    # flood of exact copies is spread out.
-    order = [*order, "_origin"]
-    ranged = pin(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
-        .drop("_origin")
-    )
+    places = {"_range": F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
+    ranged = pin(sorted_ranges(rows, order).withColumns(places))
+    # One row per partition is collected.
     ranges = sorted(ranged.groupBy("_range").agg(F.min(POSITION), F.count("*")).collect())
     shifts, total = [0] * (ranges[-1][0] + 1 if ranges else 1), 0
     for number, first_id, size in ranges:
@@ -96,6 +100,10 @@ class OrderedGroups:
     def _in_block(self) -> WindowSpec:
         return Window.partitionBy(BLOCK, *self.keys).orderBy(POSITION)
 
+    @property
+    def _ends_block(self) -> Column:
+        return (F.col(POSITION) + 1) % self.block_size == 0
+
     def with_columns(self, **columns: Column) -> "OrderedGroups":
         """Add ordinary columns."""
         return replace(self, rows=self.rows.withColumns(columns))
@@ -125,27 +133,24 @@ class OrderedGroups:
             name: F.coalesce(run.combine(F.col("_carry")[name], F.col(name)), F.col(name))
             for name, run in columns.items()
         }
-        # Only the first group of a block can have begun earlier, so there is one carry per block at most.
         carries = F.broadcast(self._carries(columns))
         rows = self.rows.withColumns(local).join(carries, [BLOCK, *self.keys], "left")
         return replace(self, rows=rows.withColumns(whole).drop("_carry"))
 
     def _carries(self, columns: Mapping[str, Running]) -> DataFrame:
-        """For each block that continues a group, the aggregates over that group's earlier blocks."""
+        """One row per cut: the aggregates so far of the group that is open there, for the next block."""
         totals = self.rows.groupBy(BLOCK, *self.keys).agg(
-            *(run.aggregate(run.value).alias(name) for name, run in columns.items())
+            F.bool_or(self._ends_block).alias("_reaches_cut"),
+            *(run.aggregate(run.value).alias(name) for name, run in columns.items()),
         )
-        earlier = Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        so_far = Window.partitionBy(*self.keys).orderBy(BLOCK)
         # The cast undoes the widening of a summed decimal, which would cost a place in the next addition.
         carry = [
-            run.aggregate(F.col(name)).over(earlier).cast(totals.schema[name].dataType).alias(name)
+            run.aggregate(F.col(name)).over(so_far).cast(totals.schema[name].dataType).alias(name)
             for name, run in columns.items()
         ]
-        return (
-            totals.withColumns({"_carry": F.struct(*carry), "_earlier": F.count("*").over(earlier)})
-            .where(F.col("_earlier") > 0)
-            .select(BLOCK, *self.keys, "_carry")
-        )
+        next_block = (F.col(BLOCK) + 1).alias(BLOCK)
+        return totals.where("_reaches_cut").select(F.struct(*carry).alias("_carry"), next_block, *self.keys)
 
     def with_recurrence(self, name: str, keep: Column, add: Column) -> "OrderedGroups":
         """Add ``x = keep * (x of the row before) + add``. ``keep`` must be 0 on a group's first row.
@@ -153,15 +158,15 @@ class OrderedGroups:
         Each block is solved as if it started from 0, along with the share of its true starting value
         that survives to each row. Chaining the blocks' last rows then gives those starting values.
         """
-        offset = F.col(POSITION) % self.block_size
+        starts_block = F.col(POSITION) % self.block_size == 0
         terms = {
-            "_keep": F.when(offset == 0, 0.0).otherwise(keep),
+            "_keep": F.when(starts_block, 0.0).otherwise(keep),
             name: add.cast("double"),
-            "_surviving": F.when(offset == 0, keep).otherwise(0.0),
+            "_surviving": F.when(starts_block, keep).otherwise(0.0),
         }
         in_order = self.rows.withColumns(terms).repartition(BLOCK).sortWithinPartitions(POSITION)
         solved = pin(_solve_recurrences(in_order, "_keep", [name, "_surviving"]))
-        block_ends = solved.where(offset == self.block_size - 1).select(BLOCK, name, "_surviving")
+        block_ends = solved.where(self._ends_block).select(BLOCK, name, "_surviving")
         starts = [0.0]
         for _, local, surviving in sorted(block_ends.collect()):
             starts.append(local + surviving * starts[-1])

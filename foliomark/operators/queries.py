@@ -78,7 +78,7 @@ def portfolio_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held symbols' usable last-trade responses as ticks, one per response, before any value rule."""
     polls = market.polled_for(read_table(spark, data_dir, API_RESPONSES), portfolio_symbols(spark, data_dir))
-    return market.price_snapshot(polls).distinct()
+    return market.price_snapshot(polls)
 
 
 def failed_symbols(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

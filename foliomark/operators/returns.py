@@ -22,8 +22,9 @@ def daily_closes(ticks: DataFrame, settings: Settings) -> DataFrame:
     """The last valid price of each symbol on each UTC day. Missing days are not filled."""
     return (
         valid_ticks(ticks, settings)
-        .groupBy("symbol", utc_date("price_timestamp").alias("price_date"))
+        .groupBy(utc_date("price_timestamp").alias("price_date"), "symbol")
         .agg(F.max_by("price", F.struct("price_timestamp", "id")).alias("close_price"))
+        .select("symbol", "price_date", "close_price")
     )
 
 

@@ -9,10 +9,12 @@ from foliomark.functions.money import AMOUNT, TOTAL_CENTS, gross, or_zero, perce
 from foliomark.operators import staging
 from foliomark.operators.keyed import first_per_key, lookup, overall, top_per_key
 from foliomark.settings import Settings
-from foliomark.workspace import pin
+from foliomark.workspace import pin_as_table
 
 # Mart columns that need the staging layer, and that the mart built straight from raw tables lacks.
 STAGED_COLUMNS = ("position_size_category", "daily_change_pct", "profit_margin")
+# The most symbols that are listed in a scan's filter.
+_MAX_NAMED_SYMBOLS = 1_000
 
 
 def latest_prices(ticks: DataFrame) -> DataFrame:
@@ -26,13 +28,26 @@ def fresh_prices(ticks: DataFrame, settings: Settings) -> DataFrame:
     return latest_prices(staging.valid_ticks(ticks, settings).where(staging.is_fresh(settings)))
 
 
+def _fresh_and_preceding_ticks(ticks: DataFrame, settings: Settings) -> DataFrame:
+    """Valid ticks that include the last two of every symbol with a fresh one.
+
+    Only a symbol with a single fresh tick needs its history. While such symbols are few, naming them
+    lets the scan skip nearly all of the history; otherwise the whole lookback is read.
+    """
+    valid, fresh = staging.valid_ticks(ticks, settings), staging.is_fresh(settings)
+    quiet = valid.where(fresh).groupBy("symbol").count().where(F.col("count") == 1).take(_MAX_NAMED_SYMBOLS + 1)
+    if len(quiet) > _MAX_NAMED_SYMBOLS:
+        return valid
+    return valid.where(fresh | F.col("symbol").isin([row.symbol for row in quiet]))
+
+
 def fresh_prices_with_change(ticks: DataFrame, settings: Settings) -> DataFrame:
     """``fresh_prices`` with the change from the valid tick before, which may be of any age.
 
     These are the staged ticks of rank 1, found without ranking the rest: two ticks per symbol suffice.
     """
     order = staging.newest_first()
-    last_two = top_per_key(staging.valid_ticks(ticks, settings), ["symbol"], order, 2, "rn")
+    last_two = top_per_key(_fresh_and_preceding_ticks(ticks, settings), ["symbol"], order, 2, "rn")
     previous = F.lead("price").over(Window.partitionBy("symbol").orderBy(*order))
     return (
         last_two.withColumn("daily_change_pct", staging.price_change(previous))
@@ -92,7 +107,7 @@ def portfolio_totals(positions: DataFrame) -> DataFrame:
 
 def _mart(holdings: DataFrame, prices: DataFrame, settings: Settings) -> DataFrame:
     # The positions are computed twice, for the totals and for the rows; the ticks must be read only once.
-    positions = value_positions(holdings, pin(prices))
+    positions = value_positions(holdings, pin_as_table(prices))
     value, total = F.col("market_value"), F.col("total_portfolio_value")
     labelled = (
         positions.withColumn("totals", overall(positions, **_totals()))

@@ -95,8 +95,8 @@ def load_prices(
             stored = store.read_around(MARKET_DATA, accepted(screened))
             if screened.isEmpty():
                 raise NothingToLoadError("no usable price response for any held symbol")
-            earliest = first_per_key(accepted(screened), MARKET_DATA.key, ["response_id"])
-            ticks = not_yet_stored(earliest, stored, MARKET_DATA.key)
+            unknown = not_yet_stored(accepted(screened), stored, MARKET_DATA.key)
+            ticks = first_per_key(unknown, MARKET_DATA.key, ["response_id"])
             if source:
                 ticks = ticks.withColumn("source", F.lit(source))
             if blank_volume:
@@ -122,8 +122,8 @@ def append_transactions(run: Run, feed: DataFrame) -> DataFrame:
     rules, spoils = constraints.table_rules(TRANSACTIONS, settings), constraints.spoils_trade_batch()
     with cached(constraints.screen_batches(recent, rules, "batch_id", spoils)) as screened:
         run.quarantine(step, "rows", rejected(screened))
-        earliest = first_per_key(accepted(screened), TRANSACTIONS.key, ["record_id"])
-        trades = not_yet_stored(earliest, store.read(TRANSACTIONS), TRANSACTIONS.key)
+        unknown = not_yet_stored(accepted(screened), store.read(TRANSACTIONS), TRANSACTIONS.key)
+        trades = first_per_key(unknown, TRANSACTIONS.key, ["record_id"])
         store.append(TRANSACTIONS, as_new_rows(trades, TRANSACTIONS, settings.as_of), run.label(step))
     return store.read_write(TRANSACTIONS, run.label(step))
 

@@ -54,14 +54,14 @@ def backfill(run: Run, responses: DataFrame) -> DataFrame:
         .when(F.col("stored_price") == F.col("price"), "unchanged")
         .otherwise("updated")
     )
-    compared = bars.join(_stored_at(run, bars), _KEY, "left")
-    judged = pin(compared.select(*bars.columns, or_zero("tick_count").alias("stored_rows"), outcome.alias("outcome")))
-    changes = judged.where(F.col("outcome") != "unchanged")
+    findings = [or_zero("tick_count").alias("stored_rows"), outcome.alias("outcome")]
+    compared = pin(bars.join(_stored_at(run, bars), _KEY, "left").select(*bars.columns, *findings))
+    changes = compared.where(F.col("outcome") != "unchanged")
     if months := partitions_of(changes, MARKET_DATA):
         others = lookup(store.read_partitions(MARKET_DATA, months), changes.select(_KEY), _KEY, "left_anti")
         merged = others.unionByName(as_new_rows(changes, MARKET_DATA, run.settings.as_of))
         store.replace_partitions(MARKET_DATA, months, merged, run.label(_STEP))
-    return judged.join(_stored_at(run, bars), _KEY, "left").select(
+    return compared.join(_stored_at(run, bars), _KEY, "left").select(
         *_KEY,
         "price",
         "volume",

@@ -143,7 +143,8 @@ def refresh_dashboard(run: Run, min_value: Decimal = Decimal(10_000)) -> DataFra
     """Write the ``dashboard_*`` datasets, all from one state of the mart, and return the headline figures."""
     store, settings = run.store, run.settings
     mart, check_log = store.read(MART), store.read(CHECK_LOG)
-    trades = store.read_range(TRANSACTIONS, since=settings.recent_trades_start)
+    trades = reports.transaction_summary(store.read_range(TRANSACTIONS, settings.recent_trades_start), settings)
+    purchases, sales = reports.purchases_and_sales(trades)
     quality = overall(monitoring.recent_checks(check_log, settings), mean=mean("accuracy_percentage"))
     built = overall(mart, at=F.coalesce(F.max("analysis_timestamp"), F.lit(settings.as_of)))
     status = {"avg_quality": quality["mean"], "last_update": built["at"]}
@@ -151,7 +152,9 @@ def refresh_dashboard(run: Run, min_value: Decimal = Decimal(10_000)) -> DataFra
         "headline": lambda: reports.headline_figures(mart, min_value).withColumns(status),
         "holdings": lambda: reports.holdings_report(mart),
         "sectors": lambda: reports.sector_display(reports.sector_allocation(mart)),
-        "recent_trades": lambda: reports.transaction_summary(trades, settings),
+        "recent_trades": lambda: trades,
+        "recent_purchases": lambda: purchases,
+        "recent_sales": lambda: sales,
         "quality_history": lambda: monitoring.quality_history(check_log, settings),
         "quality_latest": lambda: monitoring.latest_results(check_log, settings),
     }

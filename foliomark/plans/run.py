@@ -37,7 +37,8 @@ class Run:
     def quarantine(self, step: str, subject: str, rejected: DataFrame) -> Table:
         """Keep rejected rows, which carry a ``reason``, in the table ``quarantine_<step>_<subject>``."""
         stamps = {"quarantine_run_id": F.lit(self.run_id), "quarantined_at": F.lit(self.settings.as_of)}
-        rows = rejected.withColumns(stamps)
+        # Rejects are sparse, so without rebalancing every task would leave a tiny file.
+        rows = rejected.withColumns(stamps).hint("rebalance")
         table = table_like(f"quarantine_{step}_{subject}", rows)
         self.store.append(table, rows, self.label(step))
         return table

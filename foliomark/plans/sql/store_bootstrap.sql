@@ -1,4 +1,4 @@
-WITH judged(table_name, breaks_rule) AS (
+WITH screened(table_name, breaks_rule) AS (
     SELECT 'raw_market_data', price NOT BETWEEN 0.01 AND 100000 OR volume < 0 OR length(symbol) > 20
                               OR price_timestamp > TIMESTAMPTZ '2025-06-30 20:00:00+00'
     FROM raw_market_data
@@ -20,7 +20,7 @@ WITH judged(table_name, breaks_rule) AS (
     SELECT unnest(['raw_market_data', 'raw_benchmark_data', 'raw_portfolio_holdings', 'raw_transactions',
                    'raw_economic_indicators', 'job_runs']) AS table_name
 )
-SELECT table_name, count(judged.table_name) AS rows_read,
+SELECT table_name, count(screened.table_name) AS rows_read,
        rows_read - count(*) FILTER (breaks_rule) AS rows_written, rows_read - rows_written AS rows_rejected
-FROM tables LEFT JOIN judged USING (table_name)
+FROM tables LEFT JOIN screened USING (table_name)
 GROUP BY table_name

@@ -117,6 +117,15 @@ def spoils_trade_batch() -> Column:
     return ~F.col("action").isin(*catalog.CORE_ACTIONS).eqNullSafe(True)
 
 
+def batch_verdicts(rows: DataFrame, batch: str, spoils: Column) -> DataFrame:
+    """Whether each batch would be loaded, with its rows and how many of them spoil it."""
+    return rows.groupBy(batch).agg(
+        F.count("*").alias("record_count"),
+        F.count_if(spoils).alias("bad_records"),
+        (~F.bool_or(spoils)).alias("is_valid"),
+    )
+
+
 def screen(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     """Add the ``reason`` for which each row is rejected: all the rules that it breaks."""
     return rows.withColumn("reason", describe_violations(rules))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from foliomark.functions.dates import days_before, utc_date
-from foliomark.functions.money import percentage, ratio
+from foliomark.functions.money import PRICE, percentage, ratio
 from foliomark.operators.keyed import overall
 from foliomark.operators.ordered import OrderedGroups
 from foliomark.operators.staging import plausible_ticks, valid_ticks
@@ -18,7 +18,7 @@ from foliomark.quality.checks import (
 )
 from foliomark.settings import Settings
 
-# A tick is compared with this many ticks on either side, and needs as many in all to be judged.
+# A tick is compared with this many ticks on either side, and is passed over with fewer in all.
 _NEIGHBOURS = 3
 # Quantiles are off by at most one part in this many of their group's ticks.
 _QUANTILE_ACCURACY = 1_000
@@ -96,26 +96,30 @@ def price_gaps(ticks: DataFrame, benchmark: DataFrame, settings: Settings) -> Da
 
 def price_spikes(ticks: DataFrame, settings: Settings, tolerance: Decimal = Decimal("0.25")) -> DataFrame:
     """Plausible prices that differ from the median of the ticks around them by more than ``tolerance``."""
-    steps = [step for step in range(-_NEIGHBOURS, _NEIGHBOURS + 1) if step]
+    steps = {f"neighbour_{step + _NEIGHBOURS}": step for step in range(-_NEIGHBOURS, _NEIGHBOURS + 1) if step}
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
-        prices = [F.lag("price", step).over(window) for step in steps]
-        return {
-            "neighbours": F.sort_array(F.array(*prices), asc=False),
-            "found": sum(price.isNotNull().cast("int") for price in prices),
-        }
+        return {name: F.lag("price", step).over(window) for name, step in steps.items()}
 
     found, median = F.col("found"), F.col("median_price")
-    middle_two = [F.get("neighbours", F.floor(place / 2).cast("int")) for place in (found - 1, found)]
-    each_once = plausible_ticks(ticks, settings).select("id", "symbol", "price_timestamp", "price").distinct()
+    neighbourhood = {
+        "prices": F.sort_array(F.array(*steps), asc=False),
+        "found": sum(F.col(name).isNotNull().cast("int") for name in steps),
+    }
+    lower, upper = (F.get("prices", F.shiftright(place, 1)) for place in (found, found - 1))
+    # Spark handles a decimal of up to 18 digits as a plain integer, which is several times faster.
+    compact = F.col("price").cast("decimal(18,4)")
+    each_once = plausible_ticks(ticks, settings).select("id", "symbol", "price_timestamp", compact).distinct()
     return (
         OrderedGroups.of(each_once, ["symbol"], ["price_timestamp", "id"])
         .with_neighbours(_NEIGHBOURS, neighbours)
         .to_frame()
+        .withColumns(neighbourhood)
         .where(found >= _NEIGHBOURS)
-        .withColumn("median_price", (sum(middle_two) * Decimal("0.5")).cast("decimal(20,5)"))
+        .withColumn("median_price", ((lower + upper) * Decimal("0.5")).cast("decimal(20,5)"))
         .where(F.abs(F.col("price") - median) > median * tolerance)
-        .select(*each_once.columns, median, (ratio("price", median) - 1).alias("deviation"))
+        .withColumns({"price": F.col("price").cast(PRICE), "deviation": ratio("price", median) - 1})
+        .select(*each_once.columns, median, "deviation")
     )
 
 

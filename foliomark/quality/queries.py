@@ -2,8 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foliomark.catalog import BENCHMARK_DATA, CHECK_LOG, HOLDINGS, MARKET_DATA, RUN_LOG, TRANSACTIONS
-from foliomark.quality import checks, monitoring, price_audit
+from foliomark.catalog import (
+    BENCHMARK_DATA,
+    CHECK_LOG,
+    HOLDINGS,
+    HOLDINGS_FEED,
+    MARKET_DATA,
+    RUN_LOG,
+    TRANSACTIONS,
+    TRANSACTIONS_FEED,
+)
+from foliomark.operators.staging import dated_within
+from foliomark.quality import checks, constraints, monitoring, price_audit
 from foliomark.settings import DEFAULTS, Settings
 from foliomark.sources.tables import read_table, table_path
 
@@ -39,6 +49,19 @@ def data_completeness(spark: SparkSession, data_dir: str, settings: Settings = D
     return checks.data_completeness(*tables, settings)
 
 
+def validate_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each account's part of the holdings feed is fit to replace its stored rows."""
+    feed = read_table(spark, data_dir, HOLDINGS_FEED).dropna(subset="account_id")
+    return constraints.batch_verdicts(feed, "account_id", constraints.spoils_holdings_batch())
+
+
+def validate_transactions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether the recent trades of each pull in the trade feed are fit to be appended."""
+    feed = read_table(spark, data_dir, TRANSACTIONS_FEED)
+    recent = feed.where(dated_within(settings.recent_trades_start, settings.today))
+    return constraints.batch_verdicts(recent, "batch_id", constraints.spoils_trade_batch())
+
+
 def quality_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The recent check log, ranked newest first and labelled for display."""
     return monitoring.quality_history(_check_log(spark, data_dir), settings)

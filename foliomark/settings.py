@@ -1,6 +1,6 @@
 """The as-of time and the business thresholds that jobs take as parameters."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, time, timedelta
 from decimal import Decimal
 
@@ -11,11 +11,13 @@ from dateutil.relativedelta import relativedelta
 class Settings:
     """Parameters of one run.
 
-    No job reads the wall clock. Every time window derives from ``as_of``, so a run can be repeated
-    later with the same result, and its bounds reach the Parquet scan as plain literals.
+    Every time window derives from ``as_of``, so a run can be repeated later with the same result, and
+    its bounds reach the Parquet scan as plain literals. Only a stream that keeps running needs the
+    wall clock: with ``follows_clock``, each of its batches is taken as of the time at which it starts.
     """
 
     as_of: datetime
+    follows_clock: bool = False
     freshness_hours: int = 24
     min_price: Decimal = Decimal("0.01")
     max_price: Decimal = Decimal("50000")
@@ -52,6 +54,10 @@ class Settings:
         """The first day whose trades count as recent."""
         return self.today - timedelta(days=self.recent_trade_days)
 
+    def for_next_batch(self) -> "Settings":
+        """The settings for a stream's batch that starts now."""
+        return replace(self, as_of=datetime.now(UTC)) if self.follows_clock else self
+
     def midnight(self, days_ago: int = 0, years_ago: int = 0) -> datetime:
         """00:00 UTC of today, or of an earlier day."""
         day = self.today - relativedelta(days=days_ago, years=years_ago)

@@ -27,7 +27,7 @@ FROM traded LEFT JOIN latest_market_prices USING (symbol)
 
 def last_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     """One tick per usable last-trade response, whatever its values."""
-    return vendor.last_trades(read_table(spark, data_dir, API_RESPONSES)).distinct()
+    return vendor.last_trades(read_table(spark, data_dir, API_RESPONSES))
 
 
 def daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:

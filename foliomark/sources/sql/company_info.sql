@@ -1,6 +1,6 @@
 WITH profiles AS (
     SELECT response_id, fetched_at, json_extract(doc, 'results') AS r
-    FROM {{judged_responses}}
+    FROM {{screened_responses}}
     WHERE endpoint = 'company' AND reason IS NULL AND json_type(r) = 'OBJECT'
 )
 SELECT response_id, fetched_at, r ->> 'ticker' AS symbol, r ->> 'name' AS name, r ->> 'market' AS market,

@@ -1,7 +1,7 @@
 WITH bars AS (
     SELECT response_id, request_symbol, unnest(range(1, len(numbers) // 6 + 1)) AS bar_no,
            unnest([numbers[start + 1:start + 6] FOR start IN range(0, len(numbers), 6)]) AS fields
-    FROM {{judged_responses}}
+    FROM {{screened_responses}}
     WHERE endpoint = 'daily_bars' AND reason IS NULL
 )
 SELECT response_id, bar_no::INT AS bar_no, request_symbol AS symbol,

@@ -18,11 +18,12 @@ from functools import reduce
 from typing import Literal
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from foliomark.catalog import Table
+from foliomark.operators.ordered import sorted_ranges
 from foliomark.sources.filesystem import FileSystem
 from foliomark.sources.tables import conform, literal_rows, read_table, table_path
 from foliomark.workspace import scratch_path
@@ -30,7 +31,8 @@ from foliomark.workspace import scratch_path
 WriteMode = Literal["append", "replace", "fail"]
 
 _MARKER = "_COMMITTED"
-_PREFIX = "write="
+_WRITE_COLUMN = "write"
+_PREFIX = f"{_WRITE_COLUMN}="
 
 
 class TableExistsError(RuntimeError):
@@ -64,6 +66,7 @@ class Store:
         self.root = root.rstrip("/")
         self.base = base
         self._files = FileSystem(spark, root)
+        self._seen_committed: set[_Write] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession, base: str | None = None) -> "Store":
@@ -80,22 +83,22 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it does not exist. Later writes do not change the result."""
-        return self._scan(table).select(*table.schema.names)
+        return self._scan(table)
 
     def read_range(self, table: Table, since: date | None = None, until: date | None = None) -> DataFrame:
         """The rows of a time-partitioned table within inclusive bounds. Other partitions are not read."""
-        layout, rows = table.partitioning, self._scan(table)
-        time, partition = F.col(layout.source), F.col(layout.name)
-        if since is not None:
-            rows = rows.where((time >= since) & (partition >= layout.label(F.lit(since))))
-        if until is not None:
-            rows = rows.where((time <= until) & (partition <= layout.label(F.lit(until))))
-        return rows.select(*table.schema.names)
+        layout = table.partitioning
+        in_range, in_partitions = F.lit(True), F.lit(True)
+        for bound, reaches in ((since, operator.ge), (until, operator.le)):
+            if bound is not None:
+                in_range &= reaches(F.col(layout.source), bound)
+                in_partitions &= reaches(F.col(layout.name), layout.label(F.lit(bound)))
+        return self._scan(table, written=in_partitions & in_range, based=in_range)
 
     def read_partitions(self, table: Table, partitions: Collection[str]) -> DataFrame:
         """The rows of the named partitions."""
-        wanted = F.col(table.partitioning.name).isin(list(partitions))
-        return self._scan(table).where(wanted).select(*table.schema.names)
+        layout, wanted = table.partitioning, list(partitions)
+        return self._scan(table, written=F.col(layout.name).isin(wanted), based=layout.value().isin(wanted))
 
     def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows that could share a time with ``rows``: per partition, those in the same span."""
@@ -110,7 +113,7 @@ class Store:
     def read_write(self, table: Table, label: str) -> DataFrame:
         """The rows that the write with this label stored; none if there was no such write."""
         paths = [write.path for write in self._writes(table) if write.label == label]
-        return self._load(table, paths).select(*table.schema.names)
+        return self._load(table, paths)
 
     def append(self, table: Table, rows: DataFrame, label: str = "") -> None:
         """Add rows, all or none."""
@@ -139,8 +142,15 @@ class Store:
         if not self.exists(table):
             self.append(table, literal_rows(self.spark, [], table.schema))
 
+    def consolidate(self, table: Table) -> None:
+        """Rewrite a table that many small writes, such as a stream's, have scattered over many folders."""
+        self.replace(table, self.read(table))
+
     def obsolete_paths(self, table: Table) -> list[str]:
-        """Finished writes that no longer show any row, for the platform's retention job to expire."""
+        """Finished writes that no longer show any row, for the platform's retention job to expire.
+
+        Their labels go with them, so keep them for as long as their runs might be started again.
+        """
         visible, _ = self._visible(table)
         return [
             write.path
@@ -159,12 +169,18 @@ class Store:
         return [_Write.parse(folder, name) for name in self._files.names(folder) if name.startswith(_PREFIX)]
 
     def _writes(self, table: Table) -> list[_Write]:
-        return [write for write in self._attempts(table) if self._files.exists(f"{write.path}/{_MARKER}")]
+        committed = [
+            write
+            for write in self._attempts(table)
+            if write in self._seen_committed or self._files.exists(f"{write.path}/{_MARKER}")
+        ]
+        self._seen_committed.update(committed)
+        return committed
 
-    def _partition_paths(self, table: Table, write: _Write) -> dict[str, str]:
+    def _partition_paths(self, table: Table, path: str) -> dict[str, str]:
         prefix = f"{table.partitioning.name}="
-        names = [name for name in self._files.names(write.path) if name.startswith(prefix)]
-        return {unquote(name.removeprefix(prefix)): f"{write.path}/{name}" for name in names}
+        names = [name for name in self._files.names(path) if name.startswith(prefix)]
+        return {unquote(name.removeprefix(prefix)): f"{path}/{name}" for name in names}
 
     def _visible(self, table: Table) -> tuple[list[str], set[str] | None]:
         """The folders with current rows, and the base's hidden partitions (None if it is all hidden)."""
@@ -172,35 +188,33 @@ class Store:
         hidden: set[str] = set()
         for write in reversed(self._writes(table)):
             if hidden:
-                folders = self._partition_paths(table, write)
+                folders = self._partition_paths(table, write.path)
                 paths += [path for partition, path in folders.items() if partition not in hidden]
             else:
                 paths.append(write.path)
             if write.kind == "replace":
                 return paths, None
             if write.kind == "patch":
-                hidden |= self._partition_paths(table, write).keys()
+                hidden |= self._partition_paths(table, write.path).keys()
         return paths, hidden
 
-    def _load(self, table: Table, paths: list[str]) -> DataFrame:
-        schema = StructType(list(table.schema))
-        if table.partitioning:
-            schema = schema.add(table.partitioning.name, "string")
+    def _load(self, table: Table, paths: list[str], condition: Column | None = None) -> DataFrame:
         if not paths:
-            return literal_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._folder(table))
-        return reader.parquet(*paths).select(*schema.names)
-
-    def _scan(self, table: Table) -> DataFrame:
+            return literal_rows(self.spark, [], table.schema)
+        folders = [table.partitioning.name] if table.partitioning else []
+        schema = StructType([*table.schema, *(StructField(name, StringType()) for name in folders)])
+        rows = self.spark.read.schema(schema).option("basePath", self._folder(table)).parquet(*paths)
+        return _filtered(rows, condition).drop(_WRITE_COLUMN, *folders)
+
+    def _scan(self, table: Table, written: Column | None = None, based: Column | None = None) -> DataFrame:
+        """The current rows, with one filter for those written here and one for those of the base."""
         paths, hidden = self._visible(table)
         if hidden is None or not self._in_base(table):
-            return self._load(table, paths)
-        rows = read_table(self.spark, self.base, table)
-        if layout := table.partitioning:
-            rows = rows.withColumn(layout.name, layout.value())
-            if hidden:
-                rows = rows.where(~F.col(layout.name).isin(sorted(hidden)))
-        return rows.unionByName(self._load(table, paths)) if paths else rows
+            return self._load(table, paths, written)
+        rows = _filtered(read_table(self.spark, self.base, table), based)
+        if hidden:
+            rows = rows.where(~table.partitioning.value().isin(sorted(hidden)))
+        return rows.unionByName(self._load(table, paths, written)) if paths else rows
 
     def _commit(
         self, table: Table, rows: DataFrame, kind: str, label: str, partitions: Collection[str] = ()
@@ -209,7 +223,9 @@ class Store:
             return
         number = 1 + max((write.number for write in self._attempts(table)), default=0)
         path = f"{self._folder(table)}/{_PREFIX}{number:08d}-{kind}-{quote(label, safe='')}"
-        _write_files(conform(rows, table), table, path)
+        _write_files(conform(rows, table), table, path, sort_across_files=kind == "replace")
+        if kind == "patch" and (strays := self._partition_paths(table, path).keys() - set(partitions)):
+            raise ValueError(f"rows for {table.name} fall outside the replaced partitions: {sorted(strays)}")
         # A partition that ends up without rows still needs its folder, to hide the rows it had before.
         for partition in partitions:
             self._files.make_folder(f"{path}/{table.partitioning.name}={partition}")
@@ -221,13 +237,22 @@ def partitions_of(rows: DataFrame, table: Table) -> list[str]:
     return sorted(label for (label,) in rows.select(table.partitioning.value()).distinct().collect())
 
 
-def _write_files(rows: DataFrame, table: Table, path: str) -> None:
-    """Write in the table's layout. Rebalancing splits a crowded partition over many tasks."""
-    folders = []
-    if layout := table.partitioning:
-        folders = [layout.name]
-        rows = rows.withColumn(layout.name, layout.value()).hint("rebalance", layout.name)
-    if table.order:
-        order = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in table.order]
-        rows = rows.sortWithinPartitions(*folders, *order)
+def _filtered(rows: DataFrame, condition: Column | None) -> DataFrame:
+    return rows if condition is None else rows.where(condition)
+
+
+def _write_files(rows: DataFrame, table: Table, path: str, sort_across_files: bool) -> None:
+    """Write in the table's layout, a crowded partition split over many tasks.
+
+    Sorting across files takes a sampling pass, which pays off for a whole table but not for one load.
+    """
+    layout = table.partitioning
+    folders = [layout.name] if layout else []
+    order = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in table.order]
+    if layout:
+        rows = rows.withColumn(layout.name, layout.value())
+    if order and sort_across_files:
+        rows = sorted_ranges(rows, [*folders, *order])
+    elif layout:
+        rows = rows.hint("rebalance", layout.name).sortWithinPartitions(*folders, *order)
     rows.write.partitionBy(*folders).parquet(path, mode="errorifexists")

@@ -4,10 +4,10 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from foliomark.catalog import Table
 from foliomark.functions.ids import stable_id
@@ -21,7 +21,7 @@ def table_path(folder: str, table: Table) -> str:
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read an input table with its declared schema and add its generated columns."""
     rows = spark.read.schema(table.supplied_schema).parquet(table_path(folder, table))
-    return rows.withColumns(table.generated_columns()).select(*table.schema.names)
+    return conform(rows, table)
 
 
 def literal_rows(
@@ -37,14 +37,17 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
 
     A column that is left out takes its default, or null. Generated columns are computed afresh.
     """
-    present = set(rows.columns)
-    typed = [
-        (F.col(column.name) if column.name in present else F.lit(table.defaults.get(column.name)))
-        .cast(column.dataType)
-        .alias(column.name)
-        for column in table.schema
-    ]
-    return rows.select(*typed).withColumns(table.generated_columns())
+    present = {column.name: column.dataType for column in rows.schema}
+
+    def typed(name: str, kind: DataType) -> Column | str:
+        if present.get(name) == kind:
+            return name
+        return (F.col(name) if name in present else F.lit(table.defaults.get(name))).cast(kind).alias(name)
+
+    declared = [(column.name, column.dataType) for column in table.schema]
+    if list(present.items()) != declared:
+        rows = rows.select(*(typed(name, kind) for name, kind in declared))
+    return rows.withColumns(table.generated_columns()) if table.generated else rows
 
 
 def as_new_rows(rows: DataFrame, table: Table, now: datetime) -> DataFrame:

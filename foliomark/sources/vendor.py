@@ -1,11 +1,10 @@
 """The price vendor's landed JSON responses, turned into ticks, bars and company profiles.
 
 Fetching is a separate service's work. This module starts from a table or stream of what was fetched
-(``catalog.API_RESPONSES``), and all parsing runs in Spark SQL on the executors.
+(``catalog.API_RESPONSES``), and all parsing runs in Spark SQL on the executors. Responses that landed
+more than once are dropped before parsing, which costs far more per row than that shuffle does.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,20 +12,24 @@ from foliomark.catalog import API_RESPONSES, PRICE_SOURCE
 from foliomark.functions.dates import utc_midnight
 from foliomark.functions.money import PRICE
 from foliomark.functions.parsing import (
+    are_numeric,
     evaluated_once,
-    json_member,
-    json_number,
     json_object,
-    json_scalar,
     json_string,
+    json_text,
+    json_type,
+    numeric,
     whole_number,
 )
 
 LAST_TRADE, DAILY_OHLC, DAILY_BARS, COMPANY = "last_trade", "daily_ohlc", "daily_bars", "company"
 
-# The vendor's names for open, high, low, close and volume, in an open-close response and in a bar.
-_OHLC_FIELDS = ("open", "high", "low", "close", "volume")
-_BAR_FIELDS = ("o", "h", "l", "c", "v")
+# Where each kind of response keeps the numbers that it must have.
+_TRADE_NUMBERS = {"price": "results.p", "volume": "results.s", "nanoseconds": "results.t"}
+_OHLC_NUMBERS = {name: name for name in ("open", "high", "low", "close", "volume")}
+_BAR_NUMBERS = {"milliseconds": "t", "open": "o", "high": "h", "low": "l", "close": "c", "volume": "v"}
+# For the endpoints that give a single quote, where its symbol and its numbers are.
+_QUOTE_FIELDS = {LAST_TRADE: ("results.T", _TRADE_NUMBERS), DAILY_OHLC: ("symbol", _OHLC_NUMBERS)}
 # The text fields of a company profile.
 _COMPANY_TEXT = (
     "name",
@@ -41,85 +44,88 @@ _COMPANY_TEXT = (
 _UNKNOWN_ERROR = "Unknown API error"
 
 
-def _parsed(responses: DataFrame, endpoint: str | None = None) -> DataFrame:
-    """Responses with ``document``, their body as a variant, and ``results``, its member of that name."""
-    if endpoint:
-        responses = responses.where(F.col("endpoint") == endpoint)
-    documents = responses.withColumn("document", evaluated_once(json_object(F.col("body"))))
-    return documents.withColumn("results", json_member(F.col("document"), "results"))
+def _parsed(responses: DataFrame) -> DataFrame:
+    """Responses with their body as the variant ``document``, which is null unless it is a JSON object."""
+    return responses.withColumn("document", evaluated_once(json_object(F.col("body"))))
 
 
 def _is_error() -> Column:
-    return json_scalar(F.col("document"), "status").eqNullSafe("ERROR")
+    return json_text("document", "status").eqNullSafe("ERROR")
 
 
-def _all_present(*values: Column) -> Column:
-    return F.array_size(F.array_compact(F.array(*values))) == len(values)
+def _answered(responses: DataFrame, endpoint: str) -> DataFrame:
+    """An endpoint's responses, each once, apart from those that report an error."""
+    return _parsed(responses.where(F.col("endpoint") == endpoint).distinct()).where(~_is_error())
 
 
 def _has_results() -> Column:
-    return ~F.coalesce(json_scalar(F.col("document"), "results"), F.lit("")).isin("", "{}", "[]")
-
+    return ~F.coalesce(json_text("document", "results"), F.lit("")).isin("", "{}", "[]")
 
-def _bars() -> Column:
-    return F.try_variant_get("document", "$.results", "array<variant>")
 
+def _numbers(parent: Column | str, paths: dict[str, str]) -> Column:
+    """The needed numbers as a struct of text, so that each is looked up once and rounded once."""
+    return F.struct(*(json_text(parent, path).alias(name) for name, path in paths.items()))
 
-def _trade_is_whole() -> Column:
-    results = F.col("results")
-    return _all_present(json_string(results, "T"), *(json_number(results, name) for name in ("p", "s", "t")))
 
+def _readable(numbers: Column, paths: dict[str, str]) -> Column:
+    return are_numeric(*(numbers[name] for name in paths))
 
-def _ohlc_is_whole() -> Column:
-    document = F.col("document")
-    return _all_present(json_string(document, "symbol"), *(json_number(document, n) for n in _OHLC_FIELDS))
 
-
-def _bars_are_whole() -> Column:
-    whole = F.forall(_bars(), lambda bar: _all_present(*(json_number(bar, n) for n in ("t", *_BAR_FIELDS))))
-    return F.coalesce(whole, F.lit(False))
+def _bars() -> Column:
+    bars = F.try_variant_get("document", "$.results", "array<variant>")
+    return F.transform(bars, lambda bar: _numbers(bar, _BAR_NUMBERS))
 
 
-_FIELD_TESTS: dict[str, Callable[[], Column]] = {
-    LAST_TRADE: _trade_is_whole,
-    DAILY_OHLC: _ohlc_is_whole,
-    DAILY_BARS: _bars_are_whole,
-}
+def _all_readable(bars: Column) -> Column:
+    return F.forall(bars, lambda bar: _readable(bar, _BAR_NUMBERS)).eqNullSafe(True)
 
 
-def _usable(responses: DataFrame, endpoint: str) -> DataFrame:
-    return _parsed(responses, endpoint).where(~_is_error() & _FIELD_TESTS[endpoint]())
+def _quotes(responses: DataFrame, endpoint: str) -> DataFrame:
+    """The usable responses of an endpoint that gives a single quote, with its ``symbol`` and ``numbers``."""
+    symbol_path, paths = _QUOTE_FIELDS[endpoint]
+    quote = F.struct(json_string("document", symbol_path).alias("symbol"), _numbers("document", paths).alias("numbers"))
+    return (
+        _answered(responses, endpoint)
+        .withColumn("quote", evaluated_once(quote))
+        .select("*", "quote.*")
+        .where(F.col("symbol").isNotNull() & _readable(F.col("numbers"), paths))
+    )
 
 
-def _price_columns(parent: Column, fields: tuple[str, ...]) -> list[Column]:
-    """A daily bar's figures under the price table's names. Its price is its close."""
-    *prices, volume = (json_number(parent, name) for name in fields)
-    names = ("open_price", "high_price", "low_price", "close_price")
+def _daily_price_columns() -> list[Column]:
+    """A day's ``numbers`` under the price table's names. Its price is its close."""
+    numbers = F.col("numbers")
     return [
-        prices[-1].try_cast(PRICE).alias("price"),
-        *(price.try_cast(PRICE).alias(name) for price, name in zip(prices, names, strict=True)),
-        whole_number(volume).alias("volume"),
+        numbers["close"].try_cast(PRICE).alias("price"),
+        *(numbers[name].try_cast(PRICE).alias(f"{name}_price") for name in ("open", "high", "low", "close")),
+        whole_number(numbers["volume"]).alias("volume"),
         F.lit(PRICE_SOURCE).alias("source"),
     ]
 
 
-def rejected_responses(responses: DataFrame) -> DataFrame:
-    """The unusable responses, each once, with the first ``reason`` that applies and the vendor's ``message``."""
+def _rejection_reason() -> Column:
+    """The first reason for which a response is unusable; null if there is none."""
     endpoint = F.col("endpoint")
-    reason = (
+    is_whole = F.when(endpoint == DAILY_BARS, _all_readable(_bars()))
+    for name, (symbol_path, paths) in _QUOTE_FIELDS.items():
+        has_symbol = json_type("document", symbol_path).eqNullSafe("STRING")
+        is_whole = is_whole.when(endpoint == name, has_symbol & _readable(_numbers("document", paths), paths))
+    return (
         F.when(F.coalesce("body", F.lit("")) == "", "no_body")
         .when(F.col("document").isNull(), "bad_json")
         .when(_is_error(), "api_error")
         .when(endpoint.isin(LAST_TRADE, DAILY_BARS, COMPANY) & ~_has_results(), "no_results")
+        .when(~is_whole, "bad_field")
     )
-    for name, is_whole in _FIELD_TESTS.items():
-        reason = reason.when((endpoint == name) & ~is_whole(), "bad_field")
-    message = F.coalesce(json_scalar(F.col("document"), "error"), F.lit(_UNKNOWN_ERROR))
+
+
+def rejected_responses(responses: DataFrame) -> DataFrame:
+    """The unusable responses, each once, with the ``reason`` and the vendor's error ``message``."""
+    message = F.when(_is_error(), F.coalesce(json_text("document", "error"), F.lit(_UNKNOWN_ERROR)))
     return (
-        _parsed(responses)
-        .select(*API_RESPONSES.schema.names, reason.alias("reason"), F.when(_is_error(), message).alias("message"))
+        _parsed(responses.distinct())
+        .select(*API_RESPONSES.schema.names, _rejection_reason().alias("reason"), message.alias("message"))
         .where(F.col("reason").isNotNull())
-        .distinct()
     )
 
 
@@ -130,65 +136,68 @@ def failed_calls(responses: DataFrame) -> DataFrame:
 
 
 def last_trades(responses: DataFrame) -> DataFrame:
-    """One tick for each usable last-trade row; a response that landed twice gives two."""
-    results = F.col("results")
-    nanoseconds = json_number(results, "t").try_cast("decimal(30,9)")
-    return _usable(responses, LAST_TRADE).select(
+    """One tick per usable last-trade response, whatever its values."""
+    numbers = F.col("numbers")
+    microseconds = F.call_function("div", numbers["nanoseconds"].try_cast("decimal(30,9)"), F.lit(1000))
+    return _quotes(responses, LAST_TRADE).select(
         "response_id",
         "request_symbol",
-        json_scalar(results, "T").alias("symbol"),
-        json_number(results, "p").try_cast(PRICE).alias("price"),
-        whole_number(json_number(results, "s")).alias("volume"),
-        F.timestamp_micros(F.call_function("div", nanoseconds, F.lit(1000))).alias("price_timestamp"),
+        "symbol",
+        numbers["price"].try_cast(PRICE).alias("price"),
+        whole_number(numbers["volume"]).alias("volume"),
+        F.timestamp_micros(microseconds).alias("price_timestamp"),
         F.lit(PRICE_SOURCE).alias("source"),
     )
 
 
 def daily_ohlc(responses: DataFrame) -> DataFrame:
     """One price row per usable open-close response, stamped 00:00 UTC of the day that was asked for."""
-    document = F.col("document")
-    return _usable(responses.where(F.col("request_date").isNotNull()).distinct(), DAILY_OHLC).select(
-        "response_id",
-        json_scalar(document, "symbol").alias("symbol"),
-        utc_midnight("request_date").alias("price_timestamp"),
-        *_price_columns(document, _OHLC_FIELDS),
+    dated = responses.where(F.col("request_date").isNotNull())
+    return _quotes(dated, DAILY_OHLC).select(
+        "response_id", "symbol", utc_midnight("request_date").alias("price_timestamp"), *_daily_price_columns()
     )
 
 
 def historical_bars(responses: DataFrame) -> DataFrame:
     """One price row per bar of each usable history response. One bad bar discards its whole response."""
-    bar = F.col("bar")
-    microseconds = (json_number(bar, "t").try_cast("decimal(18,3)") * 1000).cast("bigint")
+    microseconds = (F.col("numbers.milliseconds").try_cast("decimal(18,3)") * 1000).cast("bigint")
     return (
-        _usable(responses.distinct(), DAILY_BARS)
-        .select("response_id", "request_symbol", F.posexplode(_bars()).alias("place", "bar"))
+        _answered(responses, DAILY_BARS)
+        .withColumn("bars", evaluated_once(_bars()))
+        .where(_all_readable(F.col("bars")))
+        .select("response_id", "request_symbol", F.posexplode("bars").alias("place", "numbers"))
         .select(
             "response_id",
             (F.col("place") + 1).alias("bar_no"),
             F.col("request_symbol").alias("symbol"),
             F.timestamp_micros(microseconds).alias("price_timestamp"),
-            *_price_columns(bar, _BAR_FIELDS),
+            *_daily_price_columns(),
         )
     )
 
 
 def company_profiles(responses: DataFrame) -> DataFrame:
     """One profile per usable company response. A missing or unreadable field is null; the rest survive."""
-    results = F.col("results")
-    is_object = F.schema_of_variant(results).startswith("OBJECT")
+
+    def text(name: str) -> Column:
+        return json_text("document", f"results.{name}")
 
     def count(name: str) -> Column:
-        return whole_number(json_number(results, name)).alias(name)
+        return whole_number(numeric(text(name))).alias(name)
 
-    usable = _parsed(responses.distinct(), COMPANY).where(~_is_error() & is_object & _has_results())
-    return usable.select(
-        "response_id",
-        "request_symbol",
-        "fetched_at",
-        json_string(results, "ticker").alias("symbol"),
-        *(json_scalar(results, name).alias(name) for name in _COMPANY_TEXT),
-        count("total_employees"),
-        json_number(results, "market_cap").cast("double").alias("market_cap"),
-        count("share_class_shares_outstanding"),
-        count("weighted_shares_outstanding"),
+    has_profile = json_type("document", "results").rlike("^OBJECT<[^>]")
+    return (
+        _answered(responses, COMPANY)
+        .where(has_profile)
+        .select(
+            "response_id",
+            "request_symbol",
+            "fetched_at",
+            json_string("document", "results.ticker").alias("symbol"),
+            *(text(name).alias(name) for name in _COMPANY_TEXT),
+            count("total_employees"),
+            numeric(text("market_cap")).cast("double").alias("market_cap"),
+            count("share_class_shares_outstanding"),
+            count("weighted_shares_outstanding"),
+        )
     )

@@ -64,7 +64,7 @@ def _merged(bars: DataFrame) -> DataFrame:
 
 
 def _update_bars(run: Run, ticks: DataFrame) -> None:
-    additions = _one_tick_bars(append_unseen(run, COUNTED_TICKS, ticks))
+    additions = _one_tick_bars(append_unseen(run, COUNTED_TICKS, ticks, "id"))
     if months := partitions_of(additions, DAILY_BARS):
         bars = _merged(union_all([run.store.read_partitions(DAILY_BARS, months), additions]))
         run.store.replace_partitions(DAILY_BARS, months, bars, run.label("daily_bars"))

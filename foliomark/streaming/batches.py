@@ -36,20 +36,20 @@ def each_batch(
         with cached(batch):
             # Counting reads every partition, which a stateful stream needs in order to save its state.
             if batch.count():
-                apply(Run(store, settings, f"{query_id}.{batch_id}"), batch)
+                apply(Run(store, settings.for_next_batch(), f"{query_id}.{batch_id}"), batch)
 
     checkpoint = f"{store.root}/_checkpoints/{name}"
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 
 
-def append_unseen(run: Run, table: Table, rows: DataFrame) -> DataFrame:
-    """Append the rows whose key the table has never had, each once, and return them.
+def append_unseen(run: Run, table: Table, rows: DataFrame, key: str) -> DataFrame:
+    """Append the rows whose ``key`` the table has never had, each once, and return them.
 
     Rows with the same key are copies and so share a time. Only that stretch of the table is searched.
     """
     label = run.label("append_unseen")
-    unseen = not_yet_stored(rows.distinct(), run.store.read_around(table, rows), table.key)
-    run.store.append(table, unseen, label)
+    unseen = not_yet_stored(rows, run.store.read_around(table, rows), [key])
+    run.store.append(table, unseen.distinct(), label)
     return run.store.read_write(table, label)
 
 

@@ -101,7 +101,7 @@ def feed_outages(
     gap_seconds = int(gap.total_seconds())
 
     def update_outages(run: Run, failures: DataFrame) -> None:
-        additions = _short_outages(append_unseen(run, FAILED_CALLS, failures), gap_seconds)
+        additions = _short_outages(append_unseen(run, FAILED_CALLS, failures, "response_id"), gap_seconds)
         earliest = failures.agg(F.min(F.unix_seconds("fetched_at"))).first()[0]
         within_reach = store.read_range(OUTAGES, since=datetime.fromtimestamp(earliest, UTC) - gap)
         if months := partitions_of(union_all([within_reach, additions]), OUTAGES):

@@ -31,7 +31,7 @@ def _ingest_prices(run: Run, polls: DataFrame) -> None:
         ticks = as_new_rows(accepted(screened), STREAMED_TICKS, run.settings.as_of)
         concurrently(
             run.spark,
-            lambda: append_unseen(run, STREAMED_TICKS, ticks),
+            lambda: append_unseen(run, STREAMED_TICKS, ticks, "id"),
             lambda: run.quarantine("price_ingest", "responses", vendor.rejected_responses(polls)),
             lambda: run.quarantine("price_ingest", "ticks", rejected(screened)),
         )
@@ -76,7 +76,10 @@ def _merge_trades(run: Run, usable: DataFrame) -> None:
             run.store.replace_partitions(table, months, merged, run.label("transactions_upsert"))
 
 
-def _upsert_trades(run: Run, screened: DataFrame) -> None:
+def _upsert_trades(run: Run, feed: DataFrame) -> None:
+    # An amendment may move a trade before its settlement date follows, so that one is not checked.
+    checks = [rule for rule in value_rules(TRANSACTIONS, run.settings) if rule.column != "settlement_date"]
+    screened = screen(feed, [*required_rules(TRANSACTIONS), *checks])
     concurrently(
         run.spark,
         lambda: _merge_trades(run, accepted(screened)),
@@ -85,10 +88,5 @@ def _upsert_trades(run: Run, screened: DataFrame) -> None:
 
 
 def transactions_upsert(feed: DataFrame, store: Store, settings: Settings) -> DataStreamWriter:
-    """Apply the broker's trades and amendments to the trade table; the greatest ``record_id`` wins.
-
-    Settlement dates are not checked here: an amendment may move a trade before its settlement follows.
-    """
-    checks = [rule for rule in value_rules(TRANSACTIONS, settings) if rule.column != "settlement_date"]
-    screened = screen(feed, [*required_rules(TRANSACTIONS), *checks])
-    return each_batch(screened, store, settings, "transactions_upsert", _upsert_trades)
+    """Apply the broker's trades and amendments to the trade table; the greatest ``record_id`` wins."""
+    return each_batch(feed, store, settings, "transactions_upsert", _upsert_trades)

@@ -82,7 +82,8 @@ def loss_alerts(
     """
 
     def update_alerts(run: Run, batch: DataFrame) -> None:
-        found = breaches(staging.valid_holdings(store.read(HOLDINGS)), batch, loss)
+        holdings = staging.valid_holdings(store.read(HOLDINGS))
+        found = breaches(holdings, batch.where(staging.is_fresh(run.settings)), loss)
         first = F.min(F.struct("breach_time", "breach_tick_id", "breach_price", "avg_cost"))
         alerts = (
             union_all([store.read(LOSS_ALERTS), found])

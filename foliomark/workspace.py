@@ -44,6 +44,13 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``pin``, but as Parquet: Spark then knows the true size and can plan a broadcast up front."""
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while a job writes several outputs from them."""
