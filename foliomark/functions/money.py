@@ -16,6 +16,9 @@ CENTS = "decimal(19,2)"
 AMOUNT = "decimal(38,12)"
 TOTAL_SHARES = "decimal(38,8)"
 TOTAL_CENTS = "decimal(38,2)"
+# A sum of shares and a plausible price, narrow enough for their product to keep all its places.
+BULK_SHARES = "decimal(24,8)"
+BULK_PRICE = "decimal(13,4)"
 
 # Holds any shares * price and leaves one digit free for a following addition.
 _PRODUCT = "decimal(37,12)"
@@ -33,8 +36,8 @@ def gross(shares: Column | str = "shares", price: Column | str = "price") -> Col
 
 
 def bulk_value(shares: Column | str, price: Column | str) -> Column:
-    """``shares * price``, unrounded, for a sum of shares and a price (or price change) below 10**9."""
-    return _column(shares).cast("decimal(24,8)") * _column(price).cast("decimal(13,4)")
+    """``shares * price``, unrounded, for a sum of shares and a price below 10**9."""
+    return _column(shares).cast(BULK_SHARES) * _column(price).cast(BULK_PRICE)
 
 
 def cost_basis() -> Column:

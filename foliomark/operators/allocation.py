@@ -65,24 +65,33 @@ def symbol_exposure(holdings: DataFrame, ticks: DataFrame, settings: Settings) -
 
 
 def account_concentration(positions: DataFrame) -> DataFrame:
-    """Totals, concentrated positions and the Herfindahl index of each account on its own."""
+    """Totals, concentrated positions and the Herfindahl index of each account on its own.
+
+    Only an account's few largest positions can be concentrated, so only those meet its total again.
+    """
     value, total = F.col("market_value"), F.col("total_value")
     positions = pin(positions.select("account_id", "symbol", value, "cost_basis", "unrealized_pnl"))
-    totals = positions.groupBy("account_id").agg(F.sum(value).alias("total_value"))
-    (_, high), (_, medium) = CONCENTRATION_BANDS
-    weighted = lookup(positions, totals, "account_id").withColumns(
-        {"weight": or_zero(ratio(value, total)), "risk": concentration_risk(value, total)}
-    )
-    return weighted.groupBy("account_id").agg(
+    accounts = positions.groupBy("account_id").agg(
         F.count("*").alias("position_count"),
         F.sum(value).alias("total_value"),
         F.sum("cost_basis").cast(TOTAL_CENTS).alias("total_cost"),
         F.sum("unrealized_pnl").alias("total_pnl"),
-        F.count_if(F.col("risk") == high).alias("high_count"),
-        F.count_if(F.col("risk") == medium).alias("medium_count"),
-        F.min_by("symbol", F.struct(-value, "symbol")).alias("top_symbol"),
-        F.max("weight").alias("top_weight"),
-        F.sum(F.col("weight") ** 2).alias("herfindahl_index"),
+        F.sum(value**2).alias("squares"),
+    )
+    (_, high), (least_percent, medium) = CONCENTRATION_BANDS
+    largest = top_per_key(positions, ["account_id"], [value.desc(), "symbol"], 100 // least_percent, "place")
+    risk = concentration_risk(value, total)
+    return (
+        accounts.join(largest, "account_id")
+        .groupBy(*accounts.columns)
+        .agg(
+            F.count_if(risk == high).alias("high_count"),
+            F.count_if(risk == medium).alias("medium_count"),
+            F.min_by("symbol", "place").alias("top_symbol"),
+            or_zero(ratio(F.max(value), total)).alias("top_weight"),
+        )
+        .withColumn("herfindahl_index", or_zero(ratio("squares", total**2)))
+        .drop("squares")
     )
 
 

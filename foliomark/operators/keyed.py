@@ -34,13 +34,14 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: str | list[str], how: str =
 
 
 def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key the much larger ``stored`` table lacks.
+    """Of ``rows``, which have one row per key, those whose key the much larger ``stored`` table lacks.
 
-    The stored keys are narrowed to those of ``rows`` first, so a small batch never shuffles the table.
+    If the batch is small enough to broadcast, Spark narrows the stored keys to it in the scan and never
+    shuffles the table. Otherwise it drops their copies before the shuffle.
     """
     keys = list(keys)
-    known = stored.select(keys).join(rows.select(keys), keys, "left_semi").distinct()
-    return lookup(rows, known, keys, "left_anti")
+    known = stored.select(keys).distinct().join(rows.select(keys), keys, "left_semi")
+    return rows.join(known, keys, "left_anti")
 
 
 def overall(rows: DataFrame, /, **aggregates: Column) -> Column:

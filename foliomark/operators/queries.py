@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foliomark.catalog import API_RESPONSES, BENCHMARK_DATA, HOLDINGS, INDICATORS, MARKET_DATA, TRANSACTIONS
 from foliomark.operators import allocation, ledger, lots, market, reports, returns, risk, staging, valuation
 from foliomark.settings import DEFAULTS, Settings
-from foliomark.sources.tables import read_table
+from foliomark.sources.tables import read_table, row_address
 
 # The economic series that are attached to daily returns.
 KEY_INDICATORS = ("overnight_rate", "price_level")
@@ -41,7 +41,7 @@ def _account_days(
 
 def stg_market_data(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Valid ticks with their recency rank, change from the tick before, and freshness and volume flags."""
-    return staging.stage_market_data(read_table(spark, data_dir, MARKET_DATA), settings)
+    return staging.stage_market_data(read_table(spark, data_dir, MARKET_DATA), settings, copy=row_address())
 
 
 def stg_holdings(spark: SparkSession, data_dir: str) -> DataFrame:

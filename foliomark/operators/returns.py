@@ -11,12 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomark.functions.dates import month_number, utc_date
-from foliomark.functions.money import bulk_value, ratio
+from foliomark.functions.money import BULK_PRICE, BULK_SHARES, or_zero, ratio
 from foliomark.operators.keyed import lookup, union_all
 from foliomark.operators.staging import active_holdings, valid_ticks
 from foliomark.settings import Settings
 from foliomark.workspace import pin, shuffle_partitions
 
+# The most memory that a broadcast price history may take, and what one symbol's day takes in it.
+_MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_DAY = 40
+
 
 def daily_closes(ticks: DataFrame, settings: Settings) -> DataFrame:
     """The last valid price of each symbol on each UTC day. Missing days are not filled."""
@@ -74,9 +78,22 @@ def held_throughout(holdings: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def account_returns(
-    spans: DataFrame, returns: DataFrame, settings: Settings, exact_amounts: bool = False
-) -> DataFrame:
+def _with_months(held: DataFrame, months: DataFrame) -> DataFrame:
+    """Give each month of a position its symbol's ``days``, partitioned for summing up per account.
+
+    A short history is broadcast, so that it never travels with the positions. A long one is joined by
+    shuffle and then moves once more, still packed. Going by month splits both a widely held symbol and
+    a huge account.
+    """
+    months, key = pin(months), ["symbol", "month"]
+    size = F.sum(F.octet_length("symbol") + (F.array_size("days") + 1) * _BYTES_PER_DAY)
+    if months.agg(or_zero(size)).first()[0] <= _MAX_BROADCAST_BYTES:
+        spread = held.repartition(shuffle_partitions(held.sparkSession), "account_id", "month")
+        return spread.join(F.broadcast(months), key)
+    return held.join(months.hint("merge"), key).repartition("account_id", "month")
+
+
+def account_returns(spans: DataFrame, returns: DataFrame, settings: Settings, exact_amounts: bool = False) -> DataFrame:
     """Each account's opening value, profit and return per day.
 
     Args:
@@ -86,38 +103,28 @@ def account_returns(
         exact_amounts: sum decimals instead of doubles, which is slower and only matters for the amounts.
     """
     first, last = month_number(F.lit(settings.history_start.date())), month_number(F.lit(settings.today))
+    day, previous = F.col("price_date"), F.col("prev_close")
+    shares_type, price_type = (BULK_SHARES, BULK_PRICE) if exact_amounts else ("double", "double")
 
-    def month(day: str) -> Column:
-        return F.greatest(F.least(month_number(day), last), first)
+    def month(of_day: Column | str) -> Column:
+        return F.greatest(F.least(month_number(of_day), last), first)
 
-    # Joining month by month splits a widely held symbol and keeps a short span away from other months'
-    # days. The join multiplies rows, so both sides are spread over all tasks first, each by columns of
-    # the final grouping: if Spark finds one side small enough to broadcast, no further shuffle is needed.
-    tasks = shuffle_partitions(spans.sparkSession)
-    held = spans.withColumn("month", F.explode(F.sequence(month("held_after"), month("held_through"))))
-    moves = returns.select(
-        "symbol",
-        month("price_date").alias("month"),
-        "price_date",
-        "prev_close",
-        (F.col("close_price") - F.col("prev_close")).alias("change"),
+    change = (F.col("close_price") - previous).cast(price_type).alias("change")
+    months = returns.groupBy("symbol", month(day).alias("month")).agg(
+        F.collect_list(F.struct(day, previous.cast(price_type).alias("previous"), change)).alias("days")
+    )
+    held = spans.withColumn("shares", F.col("shares").cast(shares_type)).withColumn(
+        "month", F.explode(F.sequence(month("held_after"), month("held_through")))
     )
-    if exact_amounts:
-        start_value, pnl = bulk_value("shares", "prev_close"), bulk_value("shares", "change")
-    else:
-        held = held.withColumn("shares", F.col("shares").cast("double"))
-        moves = moves.withColumns({name: F.col(name).cast("double") for name in ("prev_close", "change")})
-        start_value, pnl = F.col("shares") * F.col("prev_close"), F.col("shares") * F.col("change")
-    day = F.col("price_date")
     return (
-        held.repartition(tasks, "account_id", "month")
-        .join(moves.repartition(tasks, day), ["symbol", "month"])
+        _with_months(held, months)
+        .select("*", F.inline("days"))
         .where((day > F.col("held_after")) & (day <= F.coalesce("held_through", day)))
         .groupBy("account_id", "month", day)
         .agg(
             F.count("*").alias("position_count"),
-            F.sum(start_value).alias("start_value"),
-            F.sum(pnl).alias("daily_pnl"),
+            F.sum(F.col("shares") * F.col("previous")).alias("start_value"),
+            F.sum(F.col("shares") * F.col("change")).alias("daily_pnl"),
         )
         .withColumn("daily_return", ratio("daily_pnl", "start_value"))
         .drop("month")

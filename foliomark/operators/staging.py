@@ -48,7 +48,7 @@ def _with_recency(ticks: DataFrame) -> DataFrame:
     A busy symbol is cut into blocks that are ranked apart. One summary row per block then says how
     many newer ticks there are, and at what price the block before ended.
     """
-    ticks = with_sampled_blocks(ticks, "symbol", ["price_timestamp", "id"])
+    ticks = with_sampled_blocks(ticks, "symbol", ["price_timestamp", "id", "copy"])
     in_block = Window.partitionBy("symbol", BLOCK).orderBy(*newest_first())
     across_blocks = Window.partitionBy("symbol").orderBy(F.desc(BLOCK))
     summaries = (
@@ -69,11 +69,15 @@ def _with_recency(ticks: DataFrame) -> DataFrame:
     )
 
 
-def stage_market_data(ticks: DataFrame, settings: Settings) -> DataFrame:
-    """Valid ticks with their recency rank ``rn``, the change from the tick before, and two flags."""
+def stage_market_data(ticks: DataFrame, settings: Settings, copy: Column | int = 0) -> DataFrame:
+    """Valid ticks with their recency rank ``rn``, the change from the tick before, and two flags.
+
+    ``copy`` may give exact copies of a tick different but repeatable values, such as their place in
+    a file. It does not change the result; it lets a flood of copies be ranked by many tasks.
+    """
     details = ["volume", "open_price", "high_price", "low_price", "close_price", "adjusted_close"]
     details += ["price_timestamp", "source", "created_at"]
-    ranked = _with_recency(valid_ticks(ticks, settings))
+    ranked = _with_recency(valid_ticks(ticks, settings).withColumn("copy", F.lit(copy)))
     return ranked.select(
         "symbol",
         "price",

@@ -51,8 +51,8 @@ def _migrate(run: Run, source: str, table: Table, mode: WriteMode) -> DataFrame:
     quarantine = run.quarantine("bootstrap", table.name, constraints.rejected(screened))
     counts = count_each(
         rows_read=rows,
-        rows_written=store.read_write(table, label),
-        rows_rejected=store.read_write(quarantine, label),
+        rows_written=store.rows_written(table, label),
+        rows_rejected=store.rows_written(quarantine, label),
     )
     return counts.select(F.lit(table.name).alias("table_name"), "*")
 
@@ -99,7 +99,7 @@ def append_arrivals(
         ticks = ticks.where(arrival_time() < before)
     label = "arrivals." + "_".join(str(bound.timestamp()) if bound else "open" for bound in (since, before))
     run.store.append(MARKET_DATA, ticks, label)
-    return run.store.read_write(MARKET_DATA, label)
+    return run.store.rows_written(MARKET_DATA, label)
 
 
 def load_impact(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def _import(
             lambda: run.quarantine(step, "files", files.join(refusals, "file_id")),
             lambda: run.quarantine(step, "records", rejected(screened)),
         )
-    return run.store.read_write(target, run.label(step))
+    return run.store.rows_written(target, run.label(step))
 
 
 def import_holdings(run: Run, files: DataFrame) -> DataFrame:

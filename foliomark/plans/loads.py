@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliomark.catalog import HOLDINGS, MARKET_DATA, TRANSACTIONS, Table
+from foliomark.catalog import HOLDINGS, MARKET_DATA, PRICE_SOURCE, TRANSACTIONS, Table
 from foliomark.functions.ids import stable_id
 from foliomark.operators import market
 from foliomark.operators.keyed import first_per_key, lookup, not_yet_stored
@@ -43,7 +43,7 @@ def replace_holdings(run: Run, feed: DataFrame) -> DataFrame:
         run.quarantine(step, "rows", rejected(screened))
         if not accepted(screened).isEmpty():
             store.replace(REPLACED_HOLDINGS, snapshot, run.label(step))
-    return store.read_write(REPLACED_HOLDINGS, run.label(step)).where(F.col("origin") == "feed")
+    return store.rows_written(REPLACED_HOLDINGS, run.label(step)).where(F.col("origin") == "feed")
 
 
 def upsert_holdings(run: Run, feed: DataFrame) -> DataFrame:
@@ -71,45 +71,42 @@ def upsert_holdings(run: Run, feed: DataFrame) -> DataFrame:
         lambda: run.quarantine(step, "rows", rejected(screened)),
         lambda: store.replace(MERGED_HOLDINGS, merged, run.label(step)),
     )
-    return store.read_write(MERGED_HOLDINGS, run.label(step))
+    return store.rows_written(MERGED_HOLDINGS, run.label(step))
 
 
-def load_prices(
-    run: Run, responses: DataFrame, source: str | None = None, blank_volume: bool = False
-) -> DataFrame:
+def _append_new_ticks(run: Run, screened: DataFrame, label: str) -> None:
+    if run.store.has_write(MARKET_DATA, label):
+        return
+    stored = run.store.read_around(MARKET_DATA, accepted(screened))
+    if screened.isEmpty():
+        raise NothingToLoadError("no usable price response for any held symbol")
+    earliest = first_per_key(accepted(screened), MARKET_DATA.key, ["response_id"])
+    ticks = not_yet_stored(earliest, stored, MARKET_DATA.key)
+    run.store.append(MARKET_DATA, as_new_rows(ticks, MARKET_DATA, run.settings.as_of), label)
+
+
+def load_prices(run: Run, responses: DataFrame, source: str = PRICE_SOURCE, blank_volume: bool = False) -> DataFrame:
     """Append the held symbols' last trades that are not stored yet, however late, and return them.
 
     Args:
-        source: label the ticks with this source instead of the vendor's name.
+        source: the label for the new ticks.
         blank_volume: store no volume.
 
     Raises:
         NothingToLoadError: if no response for a held symbol is usable.
     """
-    step, store = "load_prices", run.store
-    polls = market.polled_for(responses, market.symbols_to_price(store.read(HOLDINGS)))
+    step = "load_prices"
+    polls = market.polled_for(responses, market.symbols_to_price(run.store.read(HOLDINGS)))
     rules = constraints.table_rules(MARKET_DATA, run.settings)
-    with cached(constraints.screen(market.price_snapshot(polls), rules)) as screened:
-
-        def append_new_ticks() -> None:
-            stored = store.read_around(MARKET_DATA, accepted(screened))
-            if screened.isEmpty():
-                raise NothingToLoadError("no usable price response for any held symbol")
-            unknown = not_yet_stored(accepted(screened), stored, MARKET_DATA.key)
-            ticks = first_per_key(unknown, MARKET_DATA.key, ["response_id"])
-            if source:
-                ticks = ticks.withColumn("source", F.lit(source))
-            if blank_volume:
-                ticks = ticks.drop("volume")
-            store.append(MARKET_DATA, as_new_rows(ticks, MARKET_DATA, run.settings.as_of), run.label(step))
-
+    screened = constraints.screen(market.price_snapshot(polls).withColumn("source", F.lit(source)), rules)
+    with cached(screened):
         concurrently(
             run.spark,
-            append_new_ticks,
+            lambda: _append_new_ticks(run, screened.drop("volume") if blank_volume else screened, run.label(step)),
             lambda: run.quarantine(step, "responses", vendor.rejected_responses(polls)),
             lambda: run.quarantine(step, "ticks", rejected(screened)),
         )
-    return store.read_write(MARKET_DATA, run.label(step))
+    return run.store.rows_written(MARKET_DATA, run.label(step))
 
 
 def append_transactions(run: Run, feed: DataFrame) -> DataFrame:
@@ -122,10 +119,10 @@ def append_transactions(run: Run, feed: DataFrame) -> DataFrame:
     rules, spoils = constraints.table_rules(TRANSACTIONS, settings), constraints.spoils_trade_batch()
     with cached(constraints.screen_batches(recent, rules, "batch_id", spoils)) as screened:
         run.quarantine(step, "rows", rejected(screened))
-        unknown = not_yet_stored(accepted(screened), store.read(TRANSACTIONS), TRANSACTIONS.key)
-        trades = first_per_key(unknown, TRANSACTIONS.key, ["record_id"])
+        earliest = first_per_key(accepted(screened), TRANSACTIONS.key, ["record_id"])
+        trades = not_yet_stored(earliest, store.read(TRANSACTIONS), TRANSACTIONS.key)
         store.append(TRANSACTIONS, as_new_rows(trades, TRANSACTIONS, settings.as_of), run.label(step))
-    return store.read_write(TRANSACTIONS, run.label(step))
+    return store.rows_written(TRANSACTIONS, run.label(step))
 
 
 def sort_out(run: Run, feed: Table, screened: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,7 @@ from foliomark.quality.constraints import accepted, rejected, required_rules, sc
 from foliomark.sources import vendor
 from foliomark.sources.store import partitions_of
 from foliomark.sources.tables import as_new_rows
-from foliomark.workspace import cached, concurrently, pin
+from foliomark.workspace import cached, concurrently, pin_as_table
 
 COMPACTED_MARKET_DATA = MARKET_DATA.extended("copies bigint, conflicting boolean")
 
@@ -26,9 +26,10 @@ def _winning_bars(run: Run, responses: DataFrame) -> DataFrame:
     bars = union_all([vendor.daily_ohlc(daily), vendor.historical_bars(daily)])
     rules = [*required_rules(MARKET_DATA), *value_rules(MARKET_DATA, run.settings)]
     with cached(screen(bars, rules)) as screened:
+        latest = first_per_key(accepted(screened), _KEY, [F.desc("response_id"), F.desc("bar_no")])
         winners, _, _ = concurrently(
             run.spark,
-            lambda: pin(first_per_key(accepted(screened), _KEY, [F.desc("response_id"), F.desc("bar_no")])),
+            lambda: pin_as_table(latest),
             lambda: run.quarantine(_STEP, "responses", vendor.rejected_responses(daily)),
             lambda: run.quarantine(_STEP, "bars", rejected(screened)),
         )
@@ -37,9 +38,13 @@ def _winning_bars(run: Run, responses: DataFrame) -> DataFrame:
 
 def _stored_at(run: Run, bars: DataFrame) -> DataFrame:
     """For each bar that has stored ticks at its time, how many they are and their price if they agree."""
-    matching = run.store.read_around(MARKET_DATA, bars).join(bars.select(_KEY), _KEY, "left_semi")
     agreed_price = F.when(F.min("price") == F.max("price"), F.min("price"))
-    return matching.groupBy(_KEY).agg(F.count("*").alias("tick_count"), agreed_price.alias("stored_price"))
+    return (
+        run.store.read_around(MARKET_DATA, bars)
+        .groupBy(_KEY)
+        .agg(F.count("*").alias("tick_count"), agreed_price.alias("stored_price"))
+        .join(bars.select(_KEY), _KEY, "left_semi")
+    )
 
 
 def backfill(run: Run, responses: DataFrame) -> DataFrame:
@@ -55,7 +60,7 @@ def backfill(run: Run, responses: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     findings = [or_zero("tick_count").alias("stored_rows"), outcome.alias("outcome")]
-    compared = pin(bars.join(_stored_at(run, bars), _KEY, "left").select(*bars.columns, *findings))
+    compared = pin_as_table(bars.join(_stored_at(run, bars), _KEY, "left").select(*bars.columns, *findings))
     changes = compared.where(F.col("outcome") != "unchanged")
     if months := partitions_of(changes, MARKET_DATA):
         others = lookup(store.read_partitions(MARKET_DATA, months), changes.select(_KEY), _KEY, "left_anti")

@@ -54,7 +54,7 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str, settings: Settings
         )
         for table in tables
     )
-    summary = run.store.read_write(RUN_LOG, run.label(refresh.JOB_NAME))
+    summary = run.store.rows_written(RUN_LOG, run.label(refresh.JOB_NAME))
     processed = overall(summary, records=F.sum("records_processed"))["records"]
     return counts.withColumn("records_processed", F.when(F.col("table_name") == RUN_LOG.name, processed))
 
@@ -122,9 +122,8 @@ def transactions_csv_import(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def historical_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Lay the price table out by month, merge the landed daily bars into it, and report on each bar."""
-    run = Run.scratch(spark, settings)
-    bootstrap.append_arrivals(run, read_table(spark, data_dir, MARKET_DATA))
+    """Merge the landed daily bars into the price table, month by month, and report on each bar."""
+    run = Run.scratch(spark, settings, data_dir)
     return price_history.backfill(run, read_table(spark, data_dir, API_RESPONSES))
 
 

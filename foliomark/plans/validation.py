@@ -101,7 +101,7 @@ def validate_recent_data(run: Run, to_run: Sequence[Suite] | None = None) -> Dat
     label = run.label("validate")
     named = results.withColumn("run_name", F.lit(suites.validation_run_name(run.settings)))
     run.store.append(VALIDATION_RESULTS, named, label)
-    return run.store.read_write(VALIDATION_RESULTS, label)
+    return run.store.rows_written(VALIDATION_RESULTS, label)
 
 
 def record_audit(run: Run, results: DataFrame, task_id: str = "audit") -> DataFrame:
@@ -115,7 +115,7 @@ def record_audit(run: Run, results: DataFrame, task_id: str = "audit") -> DataFr
         }
     )
     run.store.append(AUDIT_LOG, as_new_rows(rows, AUDIT_LOG, run.settings.as_of), run.label(task_id))
-    return run.store.read_write(AUDIT_LOG, run.label(task_id))
+    return run.store.rows_written(AUDIT_LOG, run.label(task_id))
 
 
 def source_test_results(run: Run, to_run: Sequence[Suite] | None = None) -> DataFrame:

@@ -66,6 +66,9 @@ class Store:
         self.root = root.rstrip("/")
         self.base = base
         self._files = FileSystem(spark, root)
+        self._base_files = FileSystem(spark, base or root)
+        if base and not self._base_files.exists(base):
+            raise FileNotFoundError(f"there is no folder {base}")
         self._seen_committed: set[_Write] = set()
 
     @classmethod
@@ -110,7 +113,7 @@ class Store:
         stored = self.read_partitions(table, [partition for partition, _, _ in spans])
         return stored.where(reduce(operator.or_, tests, F.lit(False)))
 
-    def read_write(self, table: Table, label: str) -> DataFrame:
+    def rows_written(self, table: Table, label: str) -> DataFrame:
         """The rows that the write with this label stored; none if there was no such write."""
         paths = [write.path for write in self._writes(table) if write.label == label]
         return self._load(table, paths)
@@ -123,9 +126,7 @@ class Store:
         """Swap the whole table for ``rows``, which may be derived from it."""
         self._commit(table, rows, "replace", label)
 
-    def replace_partitions(
-        self, table: Table, partitions: Collection[str], rows: DataFrame, label: str = ""
-    ) -> None:
+    def replace_partitions(self, table: Table, partitions: Collection[str], rows: DataFrame, label: str = "") -> None:
         """Swap the named partitions for ``rows``, which must all lie in them. Others stay untouched."""
         self._commit(table, rows, "patch", label, partitions)
 
@@ -143,7 +144,10 @@ class Store:
             self.append(table, literal_rows(self.spark, [], table.schema))
 
     def consolidate(self, table: Table) -> None:
-        """Rewrite a table that many small writes, such as a stream's, have scattered over many folders."""
+        """Rewrite a table that many small writes, such as a stream's, have scattered over many folders.
+
+        Only declared columns are kept, so pass the declaration that the table's writer uses.
+        """
         self.replace(table, self.read(table))
 
     def obsolete_paths(self, table: Table) -> list[str]:
@@ -162,7 +166,7 @@ class Store:
         return f"{self.root}/{table.name}"
 
     def _in_base(self, table: Table) -> bool:
-        return bool(self.base) and FileSystem(self.spark, self.base).exists(table_path(self.base, table))
+        return bool(self.base) and self._base_files.exists(table_path(self.base, table))
 
     def _attempts(self, table: Table) -> list[_Write]:
         folder = self._folder(table)
@@ -216,9 +220,7 @@ class Store:
             rows = rows.where(~table.partitioning.value().isin(sorted(hidden)))
         return rows.unionByName(self._load(table, paths, written)) if paths else rows
 
-    def _commit(
-        self, table: Table, rows: DataFrame, kind: str, label: str, partitions: Collection[str] = ()
-    ) -> None:
+    def _commit(self, table: Table, rows: DataFrame, kind: str, label: str, partitions: Collection[str] = ()) -> None:
         if label and self.has_write(table, label):
             return
         number = 1 + max((write.number for write in self._attempts(table)), default=0)

@@ -24,6 +24,11 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return conform(rows, table)
 
 
+def row_address() -> Column:
+    """For rows from ``read_table``, a hash of their file and their place in it, which tells copies apart."""
+    return F.xxhash64("_metadata.file_name", "_metadata.row_index")
+
+
 def literal_rows(
     spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: StructType | str
 ) -> DataFrame:

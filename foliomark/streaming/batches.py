@@ -48,9 +48,9 @@ def append_unseen(run: Run, table: Table, rows: DataFrame, key: str) -> DataFram
     Rows with the same key are copies and so share a time. Only that stretch of the table is searched.
     """
     label = run.label("append_unseen")
-    unseen = not_yet_stored(rows, run.store.read_around(table, rows), [key])
-    run.store.append(table, unseen.distinct(), label)
-    return run.store.read_write(table, label)
+    unseen = not_yet_stored(rows.distinct(), run.store.read_around(table, rows), [key])
+    run.store.append(table, unseen, label)
+    return run.store.rows_written(table, label)
 
 
 def replay(

@@ -49,7 +49,7 @@ def _amendments(run: Run, usable: DataFrame) -> DataFrame:
     version = F.struct("id", "transaction_date", "created_at", "record_id", "created_by_stream")
     stored = (
         run.store.read(STREAMED_TRANSACTIONS)
-        .join(usable.select("transaction_id"), "transaction_id", "left_semi")
+        .join(usable.select("transaction_id").distinct(), "transaction_id", "left_semi")
         .select("transaction_id", version.alias("old"))
     )
     is_new, now = F.col("old").isNull(), F.lit(run.settings.as_of)

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomark import Store, workspace
-from foliomark.operators import queries
+from foliomark.operators import queries, returns
 from foliomark.operators.keyed import lookup
 from foliomark.registry import ready_made_queries
 from foliomark.settings import DEFAULTS
 from foliomark.sources.views import register_staging
+from tests.comparison import rows_of
 
 READ_ONLY = {
     name: query
@@ -59,6 +60,14 @@ def test_lookup_lets_spark_split_a_hot_key(spark, configure):
     assert "skew=true" in _plan(joined)
 
 
+def test_a_price_history_too_large_to_broadcast_gives_the_same_returns(spark, small_data, monkeypatch):
+    broadcast = rows_of(queries.portfolio_daily_returns(spark, small_data))
+    monkeypatch.setattr(returns, "_MAX_BROADCAST_BYTES", 0)
+    shuffled = queries.portfolio_daily_returns(spark, small_data)
+    assert rows_of(shuffled) == broadcast
+    assert "Broadcast" not in _plan(shuffled)
+
+
 def test_offering_the_staging_views_runs_no_job(spark, small_data):
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
     before = set(jobs())

@@ -61,7 +61,7 @@ def test_a_label_is_written_once(spark, store):
     label = "scheduled/2025-06-30T20:00:00+00:00 [100%]"
     for price in (1, 2):
         store.append(MARKET_DATA, frame(spark, MARKET_DATA, [tick("A", price)]), label)
-    assert _prices(store.read(MARKET_DATA)) == _prices(store.read_write(MARKET_DATA, label)) == [1]
+    assert _prices(store.read(MARKET_DATA)) == _prices(store.rows_written(MARKET_DATA, label)) == [1]
 
 
 def test_replacing_partitions_can_empty_one_and_spares_the_rest(spark, filled):
@@ -116,6 +116,11 @@ def test_an_empty_table_has_its_declared_columns(store):
     assert store.read_range(MARKET_DATA, since=at("2025-05-01")).isEmpty()
 
 
+def test_a_mistyped_base_is_not_taken_for_empty_tables(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Store(spark, str(tmp_path / "store"), base=str(tmp_path / "absent"))
+
+
 def test_only_omitted_columns_take_defaults(spark):
     schema = "symbol string, shares string, avg_cost double, currency string"
     rows = literal_rows(spark, [{"symbol": "A", "shares": "0.5", "avg_cost": 0.25}], schema)
