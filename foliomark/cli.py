@@ -88,13 +88,15 @@ def _upsert_holdings(spark: SparkSession, options: Namespace) -> DataFrame:
 def _import_holdings(spark: SparkSession, options: Namespace) -> DataFrame:
     """Import a holdings CSV file, or a folder of them."""
     files = broker_csv.read_files(spark, options.input, broker_csv.HOLDINGS_FILE)
-    return csv_import.import_holdings(_run(spark, options), files)
+    job = csv_import.load_holdings if options.load else csv_import.import_holdings
+    return job(_run(spark, options), files)
 
 
 def _import_transactions(spark: SparkSession, options: Namespace) -> DataFrame:
     """Import a trade CSV file, or a folder of them."""
     files = broker_csv.read_files(spark, options.input, broker_csv.TRANSACTIONS_FILE)
-    return csv_import.import_transactions(_run(spark, options), files, options.start, options.end)
+    job = csv_import.load_transactions if options.load else csv_import.import_transactions
+    return job(_run(spark, options), files, options.start, options.end)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -158,9 +160,11 @@ def _parser() -> argparse.ArgumentParser:
     add(_daily_refresh).add_argument("--stop-after", choices=get_args(refresh.Load))
     for command in (_build_mart, _simple_refresh, _dashboard, _audit, _compact):
         add(command, reads_input=False)
-    for command in (_backfill, _upsert_holdings, _import_holdings):
+    for command in (_backfill, _upsert_holdings):
         add(command)
+    add(_import_holdings).add_argument("--load", action="store_true", help="also merge into the stored holdings")
     trades = add(_import_transactions)
+    trades.add_argument("--load", action="store_true", help="also append recent trades to the trade table")
     trades.add_argument("--start", type=date.fromisoformat, help="the first trade date to import")
     trades.add_argument("--end", type=date.fromisoformat, help="the last trade date to import")
     stream = add(_stream)

@@ -1,4 +1,4 @@
-"""Imports of brokers' CSV files into typed tables."""
+"""Imports of brokers' CSV files into typed tables, and from there into the holdings and the trades."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -7,14 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliomark.catalog import HOLDINGS, TRANSACTIONS, Table
+from foliomark.catalog import HOLDINGS, HOLDINGS_FEED, TRANSACTIONS, TRANSACTIONS_FEED, Table
+from foliomark.functions.ids import stable_id
+from foliomark.operators.ordered import OrderedGroups, running_sum, with_rank
 from foliomark.operators.staging import dated_within
+from foliomark.plans import loads
 from foliomark.plans.run import Run
 from foliomark.quality.constraints import accepted, rejected, required_rules, screen
 from foliomark.quality.rules import RowRule, not_null
 from foliomark.sources import broker_csv
 from foliomark.sources.broker_csv import HOLDINGS_FILE, TRANSACTIONS_FILE, FileFormat
-from foliomark.sources.tables import as_new_rows
+from foliomark.sources.tables import as_new_rows, conform
 from foliomark.workspace import cached, concurrently
 
 
@@ -67,3 +70,35 @@ def import_transactions(
         RowRule("in_period", "transaction_date", dated_within(start, end)),
     ]
     return _import(run, files, TRANSACTIONS_FILE, rules, IMPORTED_TRANSACTIONS)
+
+
+def _as_feed(imported: DataFrame, files: DataFrame, feed: Table) -> DataFrame:
+    """Imported records as a feed, numbered in the order in which they arrived. A file is one batch."""
+    arrived = imported.join(files.select("file_id", "received_at"), "file_id")
+    numbered = with_rank(arrived, "record_id", ["received_at", "file_id", "record_no"])
+    return conform(numbered.withColumn("batch_id", F.col("file_id")), feed)
+
+
+def _with_transaction_ids(trades: DataFrame) -> DataFrame:
+    """Give a trade that has no id one from its terms and from how often its file has had those before.
+
+    A trade then has the same id in every export that covers it, while two equal fills stay two trades.
+    """
+    terms = F.struct("account_id", "transaction_date", "symbol", "action", "shares", "price", "fees")
+    numbered = (
+        OrderedGroups.of(trades.withColumn("terms", terms), ["file_id", "terms"], ["record_no"])
+        .with_running(occurrence=running_sum(1))
+        .to_frame()
+    )
+    return numbered.withColumn("transaction_id", F.coalesce("transaction_id", stable_id("terms", "occurrence")))
+
+
+def load_holdings(run: Run, files: DataFrame) -> DataFrame:
+    """Import holdings files and merge their positions into the stored holdings, as ``upsert_holdings`` does."""
+    return loads.upsert_holdings(run, _as_feed(import_holdings(run, files), files, HOLDINGS_FEED))
+
+
+def load_transactions(run: Run, files: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+    """Import trade files and append their new, recent trades to the trade table. Returns those trades."""
+    trades = _with_transaction_ids(import_transactions(run, files, start, end))
+    return loads.append_transactions(run, _as_feed(trades, files, TRANSACTIONS_FEED))

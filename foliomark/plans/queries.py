@@ -121,6 +121,12 @@ def transactions_csv_import(spark: SparkSession, data_dir: str, settings: Settin
     return _by_record(trades.drop("exchange", "settlement_date"))
 
 
+def transactions_csv_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Append the recent trades in brokers' files to the trade table, deriving ids where a file has none."""
+    files = read_table(spark, data_dir, BROKER_FILES)
+    return csv_import.load_transactions(Run.scratch(spark, settings, data_dir), files).drop(*_BOOKKEEPING)
+
+
 def historical_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the landed daily bars into the price table, month by month, and report on each bar."""
     run = Run.scratch(spark, settings, data_dir)

@@ -9,6 +9,7 @@ import pytest
 
 from foliomark.catalog import BROKER_FILES, CORE_ACTIONS, Table
 from foliomark.plans import csv_import, queries
+from foliomark.plans.run import Run
 from foliomark.sources import broker_csv
 from foliomark.sources.queries import validate_broker_files
 from foliomark.sources.tables import read_table
@@ -164,3 +165,23 @@ def test_files_on_disk_bind_by_their_own_headers(spark, run, tmp_path):
     imported = csv_import.import_holdings(run, broker_csv.read_files(spark, str(inbox), broker_csv.HOLDINGS_FILE))
     assert rows_of(imported, "symbol", "shares", "avg_cost") == [("A", 1, 2), ("B", 3, 4)]
     assert len(set(rows_of(imported, "id"))) == 2
+
+
+def test_overlapping_exports_without_ids_load_each_trade_once(spark, run):
+    def load(*exports: str) -> int:
+        files = [{"kind": "transactions", "csv_text": TRADES_HEADER + export} for export in exports]
+        return csv_import.load_transactions(Run(run.store, run.settings), frame(spark, BROKER_FILES, files)).count()
+
+    fill, sale = "\nA,BUY,1,2,2025-06-20", "\nA,SELL,1,3,06/21/2025"
+    assert load(fill * 2, fill) == 2
+    assert load(sale + fill * 3) == 2
+
+
+def test_the_holdings_file_that_arrived_last_sets_a_position(spark, run):
+    arrivals = {"2025-06-30 12:00": 5, "2025-06-30 11:00": 4}
+    files = [
+        {"kind": "holdings", "received_at": time, "csv_text": f"{HOLDINGS_HEADER}\nA,{shares},2"}
+        for time, shares in arrivals.items()
+    ]
+    merged = csv_import.load_holdings(run, frame(spark, BROKER_FILES, files))
+    assert rows_of(merged, "account_id", "shares", "change") == [("default", 5, "inserted")]
