@@ -150,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--input", required=True, help="where the input lies")
         if uses_store:
             options.add_argument("--store", required=True, help="the store's folder")
-            options.add_argument("--base", help="a folder of tables that the store builds on without copying")
+            options.add_argument("--base", help="a folder of tables that the store builds on; give it every time")
             options.add_argument("--run-id", default=uuid.uuid4().hex, help="repeat a run's id to resume it")
         options.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="ISO time; default now")
         options.add_argument("--output", help="write the result to this new Parquet folder, not the screen")

@@ -9,7 +9,7 @@ The functions that run in tasks are closures, so that executors need NumPy but n
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -24,10 +24,10 @@ from foliomark.sources.tables import literal_rows
 from foliomark.workspace import pin
 
 # Both samples are held in memory and sent to every task, so both have a fixed upper size.
-_MAX_CELLS = 4_096
+_MAX_CELLS = 2_048
 _TRIAL_SYMBOLS = 256
 # The most correlations that a task computes at once.
-_BLOCK_CELLS = 4_000_000
+_SCORES_AT_ONCE = 4_000_000
 _MATCHES = "symbol string, neighbour string, correlation double"
 
 
@@ -68,7 +68,7 @@ class _Cells:
 
     centres: np.ndarray
 
-    def ranker(self):
+    def ranker(self) -> Callable[[pd.Series, np.ndarray], np.ndarray]:
         """A function that orders the cells from nearest to farthest for each of a batch of symbols.
 
         Equally near cells come in a different order for each symbol, which spreads a crowd of identical
@@ -94,14 +94,14 @@ class _Cells:
         return nearest_cells("symbol", "series")
 
 
-def _best_matcher(count: int):
+def _best_matcher(count: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     """A function that gives each asking symbol its ``count`` best matches among some members."""
 
     def best_matches(asking: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         found = {"symbol": [], "neighbour": [], "correlation": []}
         if len(members):
             names, matrix = members["symbol"].to_numpy(), np.stack(members["series"])
-            rows_at_once = max(1, _BLOCK_CELLS // len(members))
+            rows_at_once = max(1, _SCORES_AT_ONCE // len(members))
             for start in range(0, len(asking), rows_at_once):
                 block = asking.iloc[start : start + rows_at_once]
                 scores = np.stack(block["series"]) @ matrix.T

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from foliomark import catalog
 from foliomark.catalog import CHECK_LOG, HOLDINGS, MARKET_DATA, MART, RUN_LOG, TRANSACTIONS
-from foliomark.functions.money import mean
 from foliomark.operators import reports, valuation
 from foliomark.operators.keyed import overall
 from foliomark.plans import loads, validation
@@ -36,7 +35,7 @@ class RefreshOutcome:
     """How far a daily refresh came.
 
     Attributes:
-        records: the rows that each finished load stored, in this attempt or an earlier one.
+        records: the rows that each load stored, in this attempt or an earlier one.
         overall_score: the quality score, once the checks have run.
         stopped_because: why no mart was written; None if the run was completed.
     """
@@ -64,28 +63,32 @@ def simple_refresh(run: Run) -> DataFrame:
     return store.read(MART).drop(*valuation.STAGED_COLUMNS)
 
 
-def _load_holdings(run: Run, landing: str) -> int:
+def _load_holdings_and_prices(run: Run, landing: str, stop_after: Load | None) -> dict[Load, int]:
+    """Prices come after holdings, so that a new position is priced in the same run."""
     feed = read_table(run.spark, landing, catalog.HOLDINGS_FEED)
     if feed.isEmpty():
         raise loads.NothingToLoadError("the holdings feed is empty")
-    return loads.replace_holdings(run, feed).count()
+    records = {"holdings": loads.replace_holdings(run, feed).count()}
+    if stop_after != "holdings":
+        records["prices"] = loads.load_prices(run, read_table(run.spark, landing, catalog.API_RESPONSES)).count()
+    return records
 
 
-def _load_prices(run: Run, landing: str) -> int:
-    return loads.load_prices(run, read_table(run.spark, landing, catalog.API_RESPONSES)).count()
-
-
-def _load_trades(run: Run, landing: str) -> int:
+def _load_trades(run: Run, landing: str) -> dict[Load, int]:
     """The mart does not need the trades, so their failure is only logged."""
     try:
-        return loads.append_transactions(run, read_table(run.spark, landing, catalog.TRANSACTIONS_FEED)).count()
+        feed = read_table(run.spark, landing, catalog.TRANSACTIONS_FEED)
+        return {"trades": loads.append_transactions(run, feed).count()}
     except Exception:
         logger.exception("the trade load failed; going on without new trades")
-        return 0
+        return {"trades": 0}
 
 
-# Prices come after holdings, so that a new position is priced in the same run.
-_LOADS = {"holdings": _load_holdings, "prices": _load_prices, "trades": _load_trades}
+def _load_feeds(run: Run, landing: str, stop_after: Load | None) -> dict[Load, int]:
+    steps = [partial(_load_holdings_and_prices, run, landing, stop_after)]
+    if stop_after not in ("holdings", "prices"):
+        steps.append(partial(_load_trades, run, landing))
+    return {load: count for records in concurrently(run.spark, *steps) for load, count in records.items()}
 
 
 def _log_success(run: Run, records: int, elapsed: timedelta) -> None:
@@ -117,13 +120,12 @@ def daily_refresh(run: Run, landing: str, stop_after: Load | None = None) -> Ref
         outcome.stopped_because = reason
         return outcome
 
-    for name, load in _LOADS.items():
-        try:
-            outcome.records[name] = load(run, landing)
-        except loads.NothingToLoadError as error:
-            return stop(str(error))
-        if name == stop_after:
-            return stop(f"asked to stop after the {name}")
+    try:
+        outcome.records = _load_feeds(run, landing, stop_after)
+    except loads.NothingToLoadError as error:
+        return stop(str(error))
+    if stop_after:
+        return stop(f"asked to stop after the {stop_after}")
 
     gate = validation.score_quality(run).first()
     outcome.overall_score = gate.overall_score
@@ -145,14 +147,13 @@ def refresh_dashboard(run: Run, min_value: Decimal = Decimal(10_000)) -> DataFra
     mart, check_log = store.read(MART), store.read(CHECK_LOG)
     trades = reports.transaction_summary(store.read_range(TRANSACTIONS, settings.recent_trades_start), settings)
     purchases, sales = reports.purchases_and_sales(trades)
-    quality = overall(monitoring.recent_checks(check_log, settings), mean=mean("accuracy_percentage"))
     built = overall(mart, at=F.coalesce(F.max("analysis_timestamp"), F.lit(settings.as_of)))
-    status = {"avg_quality": quality["mean"], "last_update": built["at"]}
+    status = {"avg_quality": monitoring.average_quality(check_log, settings).scalar(), "last_update": built["at"]}
     datasets = {
         "headline": lambda: reports.headline_figures(mart, min_value).withColumns(status),
-        "holdings": lambda: reports.holdings_report(mart),
+        "holdings": lambda: reports.holdings_report(mart).orderBy("value_rank"),
         "sectors": lambda: reports.sector_display(reports.sector_allocation(mart)),
-        "recent_trades": lambda: trades,
+        "recent_trades": lambda: trades.orderBy(F.desc("last_transaction")),
         "recent_purchases": lambda: purchases,
         "recent_sales": lambda: sales,
         "quality_history": lambda: monitoring.quality_history(check_log, settings),

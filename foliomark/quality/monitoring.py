@@ -16,6 +16,11 @@ def recent_checks(log: DataFrame, settings: Settings) -> DataFrame:
     return log.where(F.col("check_timestamp") >= settings.midnight(settings.quality_history_days))
 
 
+def average_quality(log: DataFrame, settings: Settings) -> DataFrame:
+    """The mean accuracy of all recent check results; null if there is none."""
+    return recent_checks(log, settings).agg(mean("accuracy_percentage").alias("avg_quality"))
+
+
 def quality_history(log: DataFrame, settings: Settings) -> DataFrame:
     """The recent check results, labelled for display and ranked newest first."""
     passed = F.col("check_result")

@@ -58,7 +58,7 @@ class Store:
     """The tables under ``root``.
 
     With ``base``, the store starts out as the tables in that folder without copying or changing them:
-    appends add to their rows and replacements hide them.
+    appends add to their rows and replacements hide them. Open such a store with the same base every time.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from foliomark.catalog import HOLDINGS, Table
 from foliomark.operators import staging
-from foliomark.operators.keyed import union_all
+from foliomark.operators.keyed import lookup, union_all
 from foliomark.operators.ordered import OrderedGroups, running_min
 from foliomark.operators.valuation import value_positions
 from foliomark.plans.run import Run
@@ -63,12 +63,14 @@ def breaches(holdings: DataFrame, ticks: DataFrame, loss: Decimal) -> DataFrame:
         F.col("price").alias("breach_price"),
     )
     levels = ticks.groupBy("symbol", F.col("price").alias("level")).agg(F.min(tick).alias("tick"))
+    lowest = ticks.groupBy("symbol").agg(F.min("price").alias("lowest_price"))
     limits = holdings.select(*HOLDINGS.key, "avg_cost", (F.col("avg_cost") * (1 - loss)).alias("level"))
+    breached = lookup(limits, lowest, "symbol", "inner").where(F.col("lowest_price") <= F.col("level"))
     return (
-        OrderedGroups.of(union_all([limits, levels]), ["symbol"], ["level", F.asc_nulls_first("account_id")])
-        .with_running(first=running_min(F.col("tick")), lowest_price=running_min(F.col("tick.breach_price")))
+        OrderedGroups.of(union_all([breached, levels]), ["symbol"], ["level", F.asc_nulls_first("account_id")])
+        .with_running(first=running_min(F.col("tick")))
         .to_frame()
-        .dropna(subset=["account_id", "lowest_price"])
+        .dropna(subset="account_id")
         .select(*HOLDINGS.key, "avg_cost", "first.*", "lowest_price")
     )
 

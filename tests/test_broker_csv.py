@@ -2,6 +2,7 @@
 
 import csv
 import io
+from collections import Counter
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
@@ -142,6 +143,19 @@ def test_transactions_import(spark, folder, files):
     assert_rows(rows_of(found), [list(map(record.get, found.columns)) for record in records])
 
 
+def test_transactions_load(spark, folder, files):
+    terms = ("account_id", "transaction_date", "symbol", "action", "shares", "price", "fees")
+    seen, first_sightings = Counter(), {}
+    for record in _valid_records(files, "transactions"):
+        values = tuple(map(record.get, terms))
+        seen[record["file_id"], values] += 1
+        is_recent = date(2025, 5, 31) <= record["transaction_date"] <= date(2025, 6, 30)
+        if is_recent and min(record["shares"], record["price"]) > 0:
+            identity = record.get("transaction_id") or (values, seen[record["file_id"], values])
+            first_sightings.setdefault(identity, values)
+    assert_rows(rows_of(queries.transactions_csv_load(spark, folder), *terms), first_sightings.values())
+
+
 def test_import_quarantines_files_and_records_and_takes_a_period(spark, run):
     files = frame(spark, BROKER_FILES, [{"kind": "transactions", "csv_text": text} for text in (ODD_TRADES[0], "")])
     trades = csv_import.import_transactions(run, files, start=date(2025, 6, 30), end=date(2025, 6, 30))

@@ -9,14 +9,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from foliomark.catalog import HOLDINGS, MARKET_DATA
+from foliomark.catalog import HOLDINGS, MARKET_DATA, TRANSACTIONS
 from foliomark.definitions import sql_definitions
 from foliomark.models import anomalies, neighbours, queries, segments, volatility
 from foliomark.models.sectors import SectorModel
+from foliomark.operators import activity
 from foliomark.plans.queries import approx_active_accounts
 from foliomark.quality.price_audit import price_quantiles
 from foliomark.sources.tables import literal_rows
-from tests.builders import at, frame, holding, tick
+from tests.builders import at, frame, holding, tick, trade
 from tests.comparison import duckdb_over, rows_of
 
 
@@ -81,6 +82,20 @@ def test_account_estimates_are_close_in_every_period(spark, large_data):
     assert ((found["active_accounts"] - exact["nunique"]).abs() <= np.maximum(1, 0.03 * exact["nunique"])).all()
 
 
+def test_an_account_counts_once_per_period_even_with_an_empty_id(spark):
+    days = [("", "2024-12-31"), ("", "2025-01-01"), ("", "2025-02-01"), ("a", "2025-02-01"), ("A", "2025-02-02")]
+    trades = frame(spark, TRANSACTIONS, [trade("BUY", 1, 1, day, account_id=account) for account, day in days * 2])
+    found = activity.active_accounts(activity.monthly_activity(trades))
+    assert rows_of(found.drop("symbol")) == [
+        ("2024", 2, 1),
+        ("2024-12", 2, 1),
+        ("2025", 8, 3),
+        ("2025-01", 2, 1),
+        ("2025-02", 6, 3),
+        ("all", 10, 3),
+    ]
+
+
 def test_segments_are_tighter_than_grouping_by_largest_sector(spark, large_data):
     held = _defined("costed_holdings", large_data).query("shares > 0 and avg_cost > 0").dropna(subset="sector")
     held = held.assign(sector=held["sector"].str.strip(" ").str.lower()).query("sector != ''")
