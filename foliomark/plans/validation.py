@@ -91,7 +91,8 @@ def score_quality(run: Run, to_run: Sequence[Check] | None = None, task_id: str
 
 
 def _rows_for(run: Run, suite: Suite) -> DataFrame:
-    return run.store.read(_TABLES[suite.table_name])
+    table = _TABLES[suite.table_name]
+    return run.store.read_range(table, suite.since) if suite.since else run.store.read(table)
 
 
 def validate_recent_data(run: Run, to_run: Sequence[Suite] | None = None) -> DataFrame:

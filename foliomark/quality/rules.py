@@ -8,7 +8,8 @@ All row rules of a suite are counted in one scan. Only ``not_null`` objects to n
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -130,15 +131,19 @@ def describe_violations(rules: Sequence[RowRule]) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class Suite:
-    """Rules for one table, optionally for only the rows that meet ``scope``."""
+    """Rules for one table, optionally for only the rows that meet ``scope``.
+
+    If the scope is a recent period, ``since`` repeats its start so that a store can skip earlier partitions.
+    """
 
     table_name: str
     rules: Sequence[Rule]
     scope: Column | None = None
+    since: date | None = None
 
     def extended(self, *rules: Rule) -> "Suite":
         """This suite with further rules."""
-        return Suite(self.table_name, [*self.rules, *rules], self.scope)
+        return replace(self, rules=[*self.rules, *rules])
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
         """One result per rule; a failed rule never raises.

@@ -48,10 +48,11 @@ def recent_data_suites(settings: Settings) -> list[Suite]:
         between("shares", 0),
         between("price", *STORABLE_PRICES),
     ]
+    yesterday, first_day = settings.midnight(days_ago=1), settings.recent_trades_start
     return [
-        Suite(MARKET_DATA.name, prices, scope=F.col("price_timestamp") >= settings.midnight(days_ago=1)),
+        Suite(MARKET_DATA.name, prices, scope=F.col("price_timestamp") >= yesterday, since=yesterday),
         Suite(HOLDINGS.name, holdings, scope=F.col("shares") > 0),
-        Suite(TRANSACTIONS.name, trades, scope=dated_within(settings.recent_trades_start)),
+        Suite(TRANSACTIONS.name, trades, scope=dated_within(first_day), since=first_day),
     ]
 
 

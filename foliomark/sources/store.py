@@ -15,7 +15,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
-from typing import Literal
+from typing import Literal, get_args
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -132,7 +132,7 @@ class Store:
 
     def write(self, table: Table, rows: DataFrame, mode: WriteMode, label: str = "") -> None:
         """Append to, replace or refuse to touch an existing table, as the caller chooses."""
-        if mode not in ("append", "replace", "fail"):
+        if mode not in get_args(WriteMode):
             raise ValueError(f"unknown write mode {mode!r}")
         if mode == "fail" and self.exists(table) and not (label and self.has_write(table, label)):
             raise TableExistsError(f"{table.name} exists in {self.root}")
