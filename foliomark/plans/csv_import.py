@@ -101,4 +101,4 @@ def load_holdings(run: Run, files: DataFrame) -> DataFrame:
 def load_transactions(run: Run, files: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """Import trade files and append their new, recent trades to the trade table. Returns those trades."""
     trades = _with_transaction_ids(import_transactions(run, files, start, end))
-    return loads.append_transactions(run, _as_feed(trades, files, TRANSACTIONS_FEED))
+    return loads.append_transactions(run, _as_feed(trades, files, TRANSACTIONS_FEED)).rows

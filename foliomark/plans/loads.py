@@ -1,5 +1,8 @@
 """The daily loads of holdings, prices and trades. Each quarantines what it turns away."""
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from foliomark.sources import vendor
 from foliomark.sources.tables import as_new_rows
 from foliomark.workspace import cached, concurrently
 
+logger = logging.getLogger(__name__)
+
 REPLACED_HOLDINGS = HOLDINGS.extended("origin string")
 MERGED_HOLDINGS = HOLDINGS.extended("change string")
 
@@ -26,8 +31,22 @@ class NothingToLoadError(RuntimeError):
     """A source that a job depends on delivered nothing usable."""
 
 
-def replace_holdings(run: Run, feed: DataFrame) -> DataFrame:
-    """Replace the stored holdings with the broker's new snapshot, and return the rows taken from it.
+@dataclass(frozen=True)
+class Loaded:
+    """The rows that a load took from its source, read back from the store, and how many they are."""
+
+    rows: DataFrame
+    count: int
+
+
+def _report(run: Run, step: str, rows: DataFrame) -> Loaded:
+    loaded = Loaded(rows, rows.count())
+    logger.info("%s stored %d rows in run %s", step, loaded.count, run.run_id)
+    return loaded
+
+
+def replace_holdings(run: Run, feed: DataFrame) -> Loaded:
+    """Replace the stored holdings with the broker's new snapshot.
 
     An account whose snapshot has negative shares or a cost that is not positive keeps its stored rows.
     If no row at all can be taken, the stored table stays as it is.
@@ -43,7 +62,7 @@ def replace_holdings(run: Run, feed: DataFrame) -> DataFrame:
         run.quarantine(step, "rows", rejected(screened))
         if not accepted(screened).isEmpty():
             store.replace(REPLACED_HOLDINGS, snapshot, run.label(step))
-    return store.rows_written(REPLACED_HOLDINGS, run.label(step)).where(F.col("origin") == "feed")
+    return _report(run, step, store.rows_written(REPLACED_HOLDINGS, run.label(step)).where(F.col("origin") == "feed"))
 
 
 def upsert_holdings(run: Run, feed: DataFrame) -> DataFrame:
@@ -85,8 +104,8 @@ def _append_new_ticks(run: Run, screened: DataFrame, label: str) -> None:
     run.store.append(MARKET_DATA, as_new_rows(ticks, MARKET_DATA, run.settings.as_of), label)
 
 
-def load_prices(run: Run, responses: DataFrame, source: str = PRICE_SOURCE, blank_volume: bool = False) -> DataFrame:
-    """Append the held symbols' last trades that are not stored yet, however late, and return them.
+def load_prices(run: Run, responses: DataFrame, source: str = PRICE_SOURCE, blank_volume: bool = False) -> Loaded:
+    """Append the held symbols' last trades that are not stored yet, however late.
 
     Args:
         source: the label for the new ticks.
@@ -106,11 +125,11 @@ def load_prices(run: Run, responses: DataFrame, source: str = PRICE_SOURCE, blan
             lambda: run.quarantine(step, "responses", vendor.rejected_responses(polls)),
             lambda: run.quarantine(step, "ticks", rejected(screened)),
         )
-    return run.store.rows_written(MARKET_DATA, run.label(step))
+    return _report(run, step, run.store.rows_written(MARKET_DATA, run.label(step)))
 
 
-def append_transactions(run: Run, feed: DataFrame) -> DataFrame:
-    """Append the recent trades that are not stored yet, and return them.
+def append_transactions(run: Run, feed: DataFrame) -> Loaded:
+    """Append the recent trades that are not stored yet.
 
     A pull that holds an unknown action is skipped whole. Overlapping pulls add nothing twice.
     """
@@ -122,7 +141,7 @@ def append_transactions(run: Run, feed: DataFrame) -> DataFrame:
         earliest = first_per_key(accepted(screened), TRANSACTIONS.key, ["record_id"])
         trades = not_yet_stored(earliest, store.read(TRANSACTIONS), TRANSACTIONS.key)
         store.append(TRANSACTIONS, as_new_rows(trades, TRANSACTIONS, settings.as_of), run.label(step))
-    return store.rows_written(TRANSACTIONS, run.label(step))
+    return _report(run, step, store.rows_written(TRANSACTIONS, run.label(step)))
 
 
 def sort_out(run: Run, feed: Table, screened: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -79,7 +79,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, settings: Settings = D
 def market_data_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append the held symbols' new last trades to the price table, and return them."""
     run = Run.scratch(spark, settings, data_dir)
-    ticks = loads.load_prices(run, read_table(spark, data_dir, API_RESPONSES))
+    ticks = loads.load_prices(run, read_table(spark, data_dir, API_RESPONSES)).rows
     return ticks.select(*MARKET_DATA.key, "price", "volume", "close_price", "adjusted_close", "source")
 
 
@@ -100,7 +100,7 @@ def holdings_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def transactions_append(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append the recent trades that are not stored yet, and return them."""
     run = Run.scratch(spark, settings, data_dir)
-    return loads.append_transactions(run, read_table(spark, data_dir, TRANSACTIONS_FEED)).drop(*_BOOKKEEPING)
+    return loads.append_transactions(run, read_table(spark, data_dir, TRANSACTIONS_FEED)).rows.drop(*_BOOKKEEPING)
 
 
 def _by_record(imported: DataFrame) -> DataFrame:

@@ -68,9 +68,9 @@ def _load_holdings_and_prices(run: Run, landing: str, stop_after: Load | None) -
     feed = read_table(run.spark, landing, catalog.HOLDINGS_FEED)
     if feed.isEmpty():
         raise loads.NothingToLoadError("the holdings feed is empty")
-    records = {"holdings": loads.replace_holdings(run, feed).count()}
+    records = {"holdings": loads.replace_holdings(run, feed).count}
     if stop_after != "holdings":
-        records["prices"] = loads.load_prices(run, read_table(run.spark, landing, catalog.API_RESPONSES)).count()
+        records["prices"] = loads.load_prices(run, read_table(run.spark, landing, catalog.API_RESPONSES)).count
     return records
 
 
@@ -78,7 +78,7 @@ def _load_trades(run: Run, landing: str) -> dict[Load, int]:
     """The mart does not need the trades, so their failure is only logged."""
     try:
         feed = read_table(run.spark, landing, catalog.TRANSACTIONS_FEED)
-        return {"trades": loads.append_transactions(run, feed).count()}
+        return {"trades": loads.append_transactions(run, feed).count}
     except Exception:
         logger.exception("the trade load failed; going on without new trades")
         return {"trades": 0}

@@ -163,17 +163,17 @@ class Suite:
     def failures(self, rows: DataFrame, id_column: str = "id") -> DataFrame:
         """What to repair: per rule, each failing id, or the least id of each repeated value."""
         rows = self._scoped(rows)
-        row_id = F.min(id_column).cast("string").alias("row_id")
-        found = [
-            rule.repeats(rows, row_id).select(*_identity(rule), "row_id", "row_count")
-            for rule in self.rules
-            if isinstance(rule, UniqueRule)
-        ]
+        found = []
+        for rule in self.rules:
+            if isinstance(rule, UniqueRule):
+                least_id = [] if id_column in rule.columns else [F.min(id_column).alias(id_column)]
+                found.append(rule.repeats(rows, *least_id).select(*_identity(rule), id_column, "row_count"))
         if row_rules := [rule for rule in self.rules if isinstance(rule, RowRule)]:
             failing = rows.where(describe_violations(row_rules).isNotNull())
             broken = failing.select(F.inline(violations(row_rules)), id_column)
-            found.append(broken.groupBy(*broken.columns).agg(row_id, F.count("*").alias("row_count")))
-        return union_all(found).select(self._name(), "rule", "column_name", "row_id", "row_count")
+            found.append(broken.groupBy(*broken.columns).agg(F.count("*").alias("row_count")))
+        row_id = F.col(id_column).cast("string").alias("row_id")
+        return union_all(found).select(self._name(), "rule", "column_name", row_id, "row_count")
 
     def _name(self) -> Column:
         return F.lit(self.table_name).alias("table_name")

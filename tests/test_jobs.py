@@ -88,7 +88,7 @@ def test_a_refused_account_keeps_its_rows_and_an_absent_one_loses_them(spark, ru
     run.store.append(HOLDINGS, frame(spark, HOLDINGS, stored))
     refused = [holding("A", 1, 1, account_id="refused"), holding("B", -1, 1, account_id="refused")]
     bad_rows = [*refused, holding(None, 1, 1)]
-    assert loads.replace_holdings(run, frame(spark, HOLDINGS_FEED, bad_rows)).isEmpty()
+    assert loads.replace_holdings(run, frame(spark, HOLDINGS_FEED, bad_rows)).count == 0
     assert _counts(run, HOLDINGS) == [3]
     assert _reasons(run, "replace_holdings_rows") == [
         "batch_refused:account_id",
@@ -113,7 +113,7 @@ def test_upsert_keeps_identity_and_settles(spark, run):
 
 def test_price_load_falls_back_to_default_symbols_and_can_relabel(spark, run):
     responses = [quote("MSFT", 5), quote("OTHER", 5), quote("META", 0), response("{", request_symbol="MSFT")]
-    ticks = loads.load_prices(run, frame(spark, API_RESPONSES, responses), source="backup", blank_volume=True)
+    ticks = loads.load_prices(run, frame(spark, API_RESPONSES, responses), source="backup", blank_volume=True).rows
     assert rows_of(ticks, "symbol", "source", "volume", "created_at") == [("MSFT", "backup", None, DEFAULTS.as_of)]
     assert _reasons(run, "load_prices_responses") == ["bad_json"]
     assert _reasons(run, "load_prices_ticks") == ["check:price"]
@@ -121,7 +121,7 @@ def test_price_load_falls_back_to_default_symbols_and_can_relabel(spark, run):
 
 def test_an_unknown_action_skips_its_pull_without_failing(spark, run):
     feed = frame(spark, TRANSACTIONS_FEED, [trade("BUY", 1, 1), trade("TRANSFER_IN", 1, 1)])
-    assert loads.append_transactions(run, feed).isEmpty()
+    assert loads.append_transactions(run, feed).count == 0
     assert _reasons(run, "append_transactions_rows") == ["batch_refused:batch_id"] * 2
 
 
