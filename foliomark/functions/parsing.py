@@ -16,11 +16,6 @@ _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value``, shielded from being copied into every later filter that mentions it."""
-    return F.explode(F.array(value))
-
-
 def are_numeric(*texts: Column) -> Column:
     """Whether every one of ``texts`` spells a number, exponents allowed; never null."""
     return reduce(operator.and_, (text.rlike(_NUMBER) for text in texts)).eqNullSafe(True)

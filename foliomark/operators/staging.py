@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foliomark.catalog import CORE_ACTIONS
 from foliomark.functions.labels import LARGE_POSITION_COST, position_size_category
 from foliomark.functions.money import AMOUNT, SHARES, gross, or_zero, ratio
-from foliomark.operators.ordered import BLOCK, with_sampled_blocks
+from foliomark.operators.ordered import BLOCK, CUT, with_sampled_blocks
 from foliomark.settings import Settings
 
 
@@ -45,27 +45,18 @@ def price_change(previous: Column) -> Column:
 def _with_recency(ticks: DataFrame) -> DataFrame:
     """Add each tick's rank ``rn`` within its symbol, newest first, and the price of the tick before it.
 
-    A busy symbol is cut into blocks that are ranked apart. One summary row per block then says how
-    many newer ticks there are, and at what price the block before ended.
+    A busy symbol is cut into blocks that are ranked apart and then shifted by the sizes of the newer ones.
     """
-    ticks = with_sampled_blocks(ticks, "symbol", ["price_timestamp", "id", "copy"])
+    blocks = with_sampled_blocks(ticks, "symbol", ["price_timestamp", "id", "copy", "price"])
     in_block = Window.partitionBy("symbol", BLOCK).orderBy(*newest_first())
-    across_blocks = Window.partitionBy("symbol").orderBy(F.desc(BLOCK))
-    summaries = (
-        ticks.groupBy("symbol", BLOCK)
-        .agg(F.count("*").alias("size"), F.max_by("price", F.struct("price_timestamp", "id")).alias("last"))
-        .select(
-            "symbol",
-            BLOCK,
-            (F.sum("size").over(across_blocks) - F.col("size")).alias("newer_ticks"),
-            F.lead("last").over(across_blocks).alias("price_before"),
-        )
-        .where((F.col("newer_ticks") > 0) | F.col("price_before").isNotNull())
-    )
-    ranked = ticks.withColumns({"rn": F.row_number().over(in_block), "prev_price": F.lead("price").over(in_block)})
-    # Only symbols that were cut keep their summaries, so there are at most two for each cut.
-    return ranked.join(F.broadcast(summaries), ["symbol", BLOCK], "left").withColumns(
-        {"rn": F.col("rn") + or_zero("newer_ticks"), "prev_price": F.coalesce("prev_price", "price_before")}
+    newer_ticks = F.sum("count").over(Window.partitionBy("symbol").orderBy(F.desc(BLOCK))) - F.col("count")
+    # Only a block that ends in a cut has newer ones, so this is no larger than the sample of cuts.
+    shifts = blocks.groupBy("symbol", BLOCK).count().withColumn("shift", newer_ticks).where(F.col("shift") > 0)
+    return (
+        blocks.withColumn("price_before", F.col(CUT)["price"])
+        .withColumns({"rn": F.row_number().over(in_block), "prev_price": F.lead("price").over(in_block)})
+        .join(F.broadcast(shifts), ["symbol", BLOCK], "left")
+        .withColumns({"rn": F.col("rn") + or_zero("shift"), "prev_price": F.coalesce("prev_price", "price_before")})
     )
 
 

@@ -1,5 +1,7 @@
 """What each position is worth now, and the position mart built from that."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from foliomark.workspace import pin_as_table
 
 # Mart columns that need the staging layer, and that the mart built straight from raw tables lacks.
 STAGED_COLUMNS = ("position_size_category", "daily_change_pct", "profit_margin")
+# Few symbols go longer than this without a tick. It affects only speed.
+_USUAL_PAUSE = timedelta(days=7)
 # The most symbols that are listed in a scan's filter.
 _MAX_NAMED_SYMBOLS = 1_000
 
@@ -31,14 +35,22 @@ def fresh_prices(ticks: DataFrame, settings: Settings) -> DataFrame:
 def _fresh_and_preceding_ticks(ticks: DataFrame, settings: Settings) -> DataFrame:
     """Valid ticks that include the last two of every symbol with a fresh one.
 
-    Only a symbol with a single fresh tick needs its history. While such symbols are few, naming them
-    lets the scan skip nearly all of the history; otherwise the whole lookback is read.
+    Nearly every such symbol has both within the last few days. While the exceptions are few, naming them
+    lets the scan skip almost all of the history; otherwise the whole lookback is read.
     """
-    valid, fresh = staging.valid_ticks(ticks, settings), staging.is_fresh(settings)
-    quiet = valid.where(fresh).groupBy("symbol").count().where(F.col("count") == 1).take(_MAX_NAMED_SYMBOLS + 1)
-    if len(quiet) > _MAX_NAMED_SYMBOLS:
+    valid = staging.valid_ticks(ticks, settings)
+    is_recent = F.col("price_timestamp") >= settings.fresh_since - _USUAL_PAUSE
+    exceptions = (
+        valid.where(is_recent)
+        .groupBy("symbol")
+        .agg(F.count("*").alias("ticks"), F.max("price_timestamp").alias("price_timestamp"))
+        .where((F.col("ticks") == 1) & staging.is_fresh(settings))
+        .select("symbol")
+        .take(_MAX_NAMED_SYMBOLS + 1)
+    )
+    if len(exceptions) > _MAX_NAMED_SYMBOLS:
         return valid
-    return valid.where(fresh | F.col("symbol").isin([row.symbol for row in quiet]))
+    return valid.where(is_recent | F.col("symbol").isin([symbol for (symbol,) in exceptions]))
 
 
 def fresh_prices_with_change(ticks: DataFrame, settings: Settings) -> DataFrame:

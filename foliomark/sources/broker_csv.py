@@ -14,6 +14,7 @@ from pyspark.sql.types import DateType, DecimalType
 
 from foliomark.catalog import BROKER_FILES, HOLDINGS, TRANSACTIONS, Table
 from foliomark.functions import parsing
+from foliomark.functions.evaluation import evaluated_once
 from foliomark.operators.keyed import lookup, union_all
 from foliomark.quality.constraints import spoils_holdings_batch, spoils_trade_batch
 from foliomark.sources.filesystem import FileSystem
@@ -72,7 +73,7 @@ def _split(files: DataFrame, file_format: FileFormat) -> DataFrame:
     fault = F.when(parsing.csv_has_open_quote(text), "unreadable").when(F.array_size(lines) < 2, "empty")
     return (
         files.where(F.col("kind") == file_format.kind)
-        .withColumn("lines", parsing.evaluated_once(parsing.csv_records(text)))
+        .withColumn("lines", evaluated_once(parsing.csv_records(text)))
         .select(
             "file_id",
             F.transform(parsing.csv_fields(F.get(lines, 0)), parsing.csv_value).alias("header"),
@@ -114,7 +115,7 @@ def read_records(files: DataFrame, file_format: FileFormat) -> DataFrame:
         _split(files, file_format)
         .select("file_id", "header", F.posexplode("records").alias("place", "record"))
         .hint("rebalance")
-        .withColumn("fields", parsing.evaluated_once(fields))
+        .withColumn("fields", evaluated_once(fields))
         .select(
             "file_id",
             (F.col("place") + 1).alias("record_no"),

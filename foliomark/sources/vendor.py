@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from foliomark.catalog import API_RESPONSES, PRICE_SOURCE
 from foliomark.functions.dates import utc_midnight
+from foliomark.functions.evaluation import evaluated_once
 from foliomark.functions.money import PRICE
 from foliomark.functions.parsing import (
     are_numeric,
-    evaluated_once,
     json_object,
     json_string,
     json_text,

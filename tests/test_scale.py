@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import time
 
 import pytest
 from pyspark.sql import DataFrame
@@ -68,6 +69,13 @@ def test_a_price_history_too_large_to_broadcast_gives_the_same_returns(spark, sm
     assert "Broadcast" not in _plan(shuffled)
 
 
+def test_staging_is_planned_quickly_for_a_large_cluster(spark, small_data, configure):
+    configure({"spark.sql.shuffle.partitions": "4000"})
+    started = time.monotonic()
+    _plan(queries.stg_market_data(spark, small_data))
+    assert time.monotonic() - started < 30
+
+
 def test_offering_the_staging_views_runs_no_job(spark, small_data):
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
     before = set(jobs())

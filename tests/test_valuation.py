@@ -37,7 +37,7 @@ def holdings(spark):
 @pytest.fixture(scope="module")
 def ticks(spark):
     rows = [
-        tick("UP20", 175, "2024-06-01 20:00"),
+        tick("UP20", 175, "2023-06-01 20:00"),
         tick("UP20", 180, "2024-06-03 19:00"),
         tick("UP5", 2730, "2024-06-03 19:00"),
         tick("DOWN5", 361, "2024-06-02 20:00"),
@@ -71,7 +71,7 @@ def test_mart_values_and_labels_each_position(mart):
 
 
 @pytest.mark.parametrize("named_symbols", [0, 1_000])
-def test_change_is_measured_from_a_tick_that_is_no_longer_fresh(ticks, monkeypatch, named_symbols):
+def test_change_is_measured_from_a_tick_of_any_age(ticks, monkeypatch, named_symbols):
     monkeypatch.setattr(valuation, "_MAX_NAMED_SYMBOLS", named_symbols)
     changed = valuation.fresh_prices_with_change(ticks, SETTINGS).where("daily_change_pct != 0")
     assert_rows(rows_of(changed, "symbol", "daily_change_pct"), [("UP20", 5 / 175)])
