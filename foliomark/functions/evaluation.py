@@ -1,4 +1,6 @@
-"""Control over where Spark evaluates an expression."""
+"""Expressions that keep the cost of building and optimizing a plan down."""
+
+import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,3 +9,8 @@ from pyspark.sql import functions as F
 def evaluated_once(value: Column) -> Column:
     """``value`` for ``withColumn``, shielded from being copied into every later filter or join that uses it."""
     return F.explode(F.array(value))
+
+
+def literal_array(values: list, element_type: str) -> Column:
+    """A list of numbers as one constant. ``lit`` would make a call to the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

@@ -10,6 +10,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from foliomark.functions.evaluation import literal_array
 from foliomark.functions.money import gross, or_zero, ratio
 from foliomark.operators.allocation import sector_names
 from foliomark.operators.staging import valid_holdings
@@ -53,14 +54,14 @@ def _nearest(centres: list[list[float]]) -> Column:
     def candidate(centre: Column, number: Column) -> Column:
         return F.struct(_squared_distance(centre).alias("squared"), number.alias("segment"))
 
-    return F.array_min(F.transform(F.lit(centres), candidate))
+    return F.array_min(F.transform(literal_array(centres, "array<double>"), candidate))
 
 
 def _by_largest_sector(mixes: DataFrame, segments: int) -> Column:
     """A segment for each of the sectors that lead the most accounts, and segment 0 for all the others."""
     largest = F.array_position("mix", F.array_max("mix"))
     groups = mixes.groupBy(largest.alias("sector")).count().orderBy(F.desc("count"), "sector")
-    leading = F.lit([group.sector for group in groups.take(segments - 1)]).cast("array<bigint>")
+    leading = literal_array([group.sector for group in groups.take(segments - 1)], "bigint")
     return F.array_position(leading, largest).cast("int")
 
 

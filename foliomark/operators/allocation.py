@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomark.functions.labels import CONCENTRATION_BANDS, concentration_risk
-from foliomark.functions.money import (
-    TOTAL_CENTS,
-    TOTAL_SHARES,
-    bulk_value,
-    or_zero,
-    percentage,
-    ratio,
-)
+from foliomark.functions.money import TOTAL_CENTS, TOTAL_SHARES, bulk_value, or_zero, percentage, ratio
 from foliomark.operators import staging
 from foliomark.operators.keyed import first_per_key, lookup, overall, top_per_key
 from foliomark.operators.valuation import latest_prices

@@ -11,16 +11,7 @@ from pyspark.sql import functions as F
 
 from foliomark.catalog import CORE_ACTIONS
 from foliomark.functions.dates import month_number, month_start
-from foliomark.functions.money import (
-    AMOUNT,
-    PRICE,
-    TOTAL_CENTS,
-    TOTAL_SHARES,
-    bulk_value,
-    gross,
-    or_zero,
-    ratio,
-)
+from foliomark.functions.money import AMOUNT, PRICE, TOTAL_CENTS, TOTAL_SHARES, bulk_value, gross, or_zero, ratio
 from foliomark.operators.keyed import lookup
 from foliomark.operators.staging import by_side, dated_within, has_positive_amounts, net_amount, net_shares
 from foliomark.settings import Settings

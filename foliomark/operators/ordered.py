@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from foliomark.functions.evaluation import evaluated_once
+from foliomark.functions.evaluation import evaluated_once, literal_array
 from foliomark.workspace import pin, shuffle_partitions
 
 POSITION = "_position"
@@ -48,7 +48,7 @@ def _positioned(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFra
     for number, first_id, size in ranges:
         shifts[number] = total - first_id
         total += size
-    position = F.col(POSITION) + F.lit(shifts)[F.col("_range")]
+    position = F.col(POSITION) + literal_array(shifts, "bigint")[F.col("_range")]
     return ranged.withColumn(POSITION, position).drop("_range"), total
 
 
@@ -170,7 +170,7 @@ class OrderedGroups:
         starts = [0.0]
         for _, local, surviving in sorted(block_ends.collect()):
             starts.append(local + surviving * starts[-1])
-        value = F.col(name) + F.col("_surviving") * F.lit(starts)[F.col(BLOCK)]
+        value = F.col(name) + F.col("_surviving") * literal_array(starts, "double")[F.col(BLOCK)]
         return replace(self, rows=solved.withColumn(name, value).drop("_keep", "_surviving"))
 
     def to_frame(self) -> DataFrame:

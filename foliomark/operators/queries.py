@@ -32,9 +32,7 @@ def _benchmark_days(spark: SparkSession, data_dir: str, settings: Settings) -> D
     return returns.benchmark_returns(read_table(spark, data_dir, BENCHMARK_DATA), settings)
 
 
-def _account_days(
-    spark: SparkSession, data_dir: str, settings: Settings, exact_amounts: bool = False
-) -> DataFrame:
+def _account_days(spark: SparkSession, data_dir: str, settings: Settings, exact_amounts: bool = False) -> DataFrame:
     spans = returns.held_throughout(read_table(spark, data_dir, HOLDINGS), settings)
     return returns.account_returns(spans, _symbol_days(spark, data_dir, settings), settings, exact_amounts)
 
@@ -204,9 +202,7 @@ def account_value_history(spark: SparkSession, data_dir: str, settings: Settings
     return ledger.account_value_history(trades, closes, settings)
 
 
-def account_time_weighted_return(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def account_time_weighted_return(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each account's return on the shares that it really held each day."""
     spans = ledger.holding_spans(_trades(spark, data_dir, settings), settings)
     account_days = returns.account_returns(spans, _symbol_days(spark, data_dir, settings), settings)

@@ -31,9 +31,7 @@ IMPORTED_HOLDINGS = _imported("imported_holdings", HOLDINGS)
 IMPORTED_TRANSACTIONS = _imported("imported_transactions", TRANSACTIONS)
 
 
-def _import(
-    run: Run, files: DataFrame, file_format: FileFormat, rules: Sequence[RowRule], target: Table
-) -> DataFrame:
+def _import(run: Run, files: DataFrame, file_format: FileFormat, rules: Sequence[RowRule], target: Table) -> DataFrame:
     step = f"import_{file_format.kind}"
     with (
         cached(broker_csv.read_records(files, file_format)) as records,
@@ -56,9 +54,7 @@ def import_holdings(run: Run, files: DataFrame) -> DataFrame:
     return _import(run, files, HOLDINGS_FILE, required_rules(HOLDINGS), IMPORTED_HOLDINGS)
 
 
-def import_transactions(
-    run: Run, files: DataFrame, start: date | None = None, end: date | None = None
-) -> DataFrame:
+def import_transactions(run: Run, files: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """Append the complete records of all valid trade files to ``imported_transactions``, and return them.
 
     Trades outside the inclusive ``start`` and ``end`` dates are set aside with the incomplete ones.

@@ -61,9 +61,7 @@ def _ticks_since(ticks: DataFrame, settings: Settings, days_ago: int) -> DataFra
     return ticks.where(F.col("price_timestamp") >= settings.midnight(days_ago))
 
 
-def market_data_freshness(
-    ticks: DataFrame, settings: Settings, window_days: int = FRESHNESS_WINDOW_DAYS
-) -> DataFrame:
+def market_data_freshness(ticks: DataFrame, settings: Settings, window_days: int = FRESHNESS_WINDOW_DAYS) -> DataFrame:
     """The share of the last days' ticks that is fresh."""
     details = _ticks_since(ticks, settings, window_days).agg(
         F.count("*").alias("total_records"),
@@ -116,9 +114,7 @@ def transaction_integrity(transactions: DataFrame, settings: Settings) -> DataFr
     return _scored("transaction_integrity", details, met, len(tests) * F.col("total_transactions"))
 
 
-def data_completeness(
-    ticks: DataFrame, holdings: DataFrame, transactions: DataFrame, settings: Settings
-) -> DataFrame:
+def data_completeness(ticks: DataFrame, holdings: DataFrame, transactions: DataFrame, settings: Settings) -> DataFrame:
     """Whether each raw table has the current rows that it needs. A month without trades is fine."""
     needs = {
         "market_data_count": (_ticks_since(ticks, settings, 0), 1),

@@ -10,12 +10,7 @@ from foliomark.functions.money import PRICE, percentage, ratio
 from foliomark.operators.keyed import overall
 from foliomark.operators.ordered import OrderedGroups
 from foliomark.operators.staging import plausible_ticks, valid_ticks
-from foliomark.quality.checks import (
-    FRESHNESS_WINDOW_DAYS,
-    VALIDITY_WINDOW_DAYS,
-    price_in_range,
-    reaches_mark,
-)
+from foliomark.quality.checks import FRESHNESS_WINDOW_DAYS, VALIDITY_WINDOW_DAYS, price_in_range, reaches_mark
 from foliomark.settings import Settings
 
 # A tick is compared with this many ticks on either side, and is passed over with fewer in all.

@@ -33,6 +33,8 @@ WriteMode = Literal["append", "replace", "fail"]
 _MARKER = "_COMMITTED"
 _WRITE_COLUMN = "write"
 _PREFIX = f"{_WRITE_COLUMN}="
+# The most time spans in one filter. Beyond that, their partitions are read whole.
+_MAX_SPANS = 60
 
 
 class TableExistsError(RuntimeError):
@@ -69,7 +71,8 @@ class Store:
         self._base_files = FileSystem(spark, base or root)
         if base and not self._base_files.exists(base):
             raise FileNotFoundError(f"there is no folder {base}")
-        self._seen_committed: set[_Write] = set()
+        # A finished write never changes, so its marker and its partitions are looked up only once.
+        self._partitions: dict[_Write, dict[str, str]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, base: str | None = None) -> "Store":
@@ -109,8 +112,10 @@ class Store:
         time = F.col(layout.source)
         # Bounds travel as numbers: a collected timestamp is ambiguous when the local clock goes back.
         spans = rows.groupBy(layout.value()).agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).collect()
-        tests = (time.between(*(F.timestamp_micros(F.lit(end)) for end in ends)) for _, *ends in spans)
         stored = self.read_partitions(table, [partition for partition, _, _ in spans])
+        if len(spans) > _MAX_SPANS:
+            return stored
+        tests = (time.between(*(F.timestamp_micros(F.lit(end)) for end in ends)) for _, *ends in spans)
         return stored.where(reduce(operator.or_, tests, F.lit(False)))
 
     def rows_written(self, table: Table, label: str) -> DataFrame:
@@ -173,18 +178,11 @@ class Store:
         return [_Write.parse(folder, name) for name in self._files.names(folder) if name.startswith(_PREFIX)]
 
     def _writes(self, table: Table) -> list[_Write]:
-        committed = [
-            write
-            for write in self._attempts(table)
-            if write in self._seen_committed or self._files.exists(f"{write.path}/{_MARKER}")
-        ]
-        self._seen_committed.update(committed)
-        return committed
-
-    def _partition_paths(self, table: Table, path: str) -> dict[str, str]:
-        prefix = f"{table.partitioning.name}="
-        names = [name for name in self._files.names(path) if name.startswith(prefix)]
-        return {unquote(name.removeprefix(prefix)): f"{path}/{name}" for name in names}
+        attempts = self._attempts(table)
+        for write in attempts:
+            if write not in self._partitions and _MARKER in (names := self._files.names(write.path)):
+                self._partitions[write] = _partition_paths(write.path, names)
+        return [write for write in attempts if write in self._partitions]
 
     def _visible(self, table: Table) -> tuple[list[str], set[str] | None]:
         """The folders with current rows, and the base's hidden partitions (None if it is all hidden)."""
@@ -192,14 +190,13 @@ class Store:
         hidden: set[str] = set()
         for write in reversed(self._writes(table)):
             if hidden:
-                folders = self._partition_paths(table, write.path)
-                paths += [path for partition, path in folders.items() if partition not in hidden]
+                paths += [path for partition, path in self._partitions[write].items() if partition not in hidden]
             else:
                 paths.append(write.path)
             if write.kind == "replace":
                 return paths, None
             if write.kind == "patch":
-                hidden |= self._partition_paths(table, write.path).keys()
+                hidden |= self._partitions[write].keys()
         return paths, hidden
 
     def _load(self, table: Table, paths: list[str], condition: Column | None = None) -> DataFrame:
@@ -226,7 +223,7 @@ class Store:
         number = 1 + max((write.number for write in self._attempts(table)), default=0)
         path = f"{self._folder(table)}/{_PREFIX}{number:08d}-{kind}-{quote(label, safe='')}"
         _write_files(conform(rows, table), table, path, sort_across_files=kind == "replace")
-        if kind == "patch" and (strays := self._partition_paths(table, path).keys() - set(partitions)):
+        if kind == "patch" and (strays := _partition_paths(path, self._files.names(path)).keys() - set(partitions)):
             raise ValueError(f"rows for {table.name} fall outside the replaced partitions: {sorted(strays)}")
         # A partition that ends up without rows still needs its folder, to hide the rows it had before.
         for partition in partitions:
@@ -239,6 +236,11 @@ def partitions_of(rows: DataFrame, table: Table) -> list[str]:
     return sorted(label for (label,) in rows.select(table.partitioning.value()).distinct().collect())
 
 
+def _partition_paths(folder: str, names: list[str]) -> dict[str, str]:
+    """The partition folders among the names in a write's folder, by their label."""
+    return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in names if "=" in name}
+
+
 def _filtered(rows: DataFrame, condition: Column | None) -> DataFrame:
     return rows if condition is None else rows.where(condition)
 

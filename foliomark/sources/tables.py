@@ -29,9 +29,7 @@ def row_address() -> Column:
     return F.xxhash64("_metadata.file_name", "_metadata.row_index")
 
 
-def literal_rows(
-    spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: StructType | str
-) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: StructType | str) -> DataFrame:
     """A handful of Python rows as a DataFrame that Spark can plan without starting Python workers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

@@ -14,9 +14,7 @@ from foliomark.sources.store import Store
 from foliomark.workspace import cached, scratch_path
 
 
-def read_arrivals(
-    spark: SparkSession, folder: str, table: Table, max_files_per_batch: int = 1_000
-) -> DataFrame:
+def read_arrivals(spark: SparkSession, folder: str, table: Table, max_files_per_batch: int = 1_000) -> DataFrame:
     """The Parquet files that arrive in ``folder`` as a stream with the table's declared schema."""
     reader = spark.readStream.schema(table.supplied_schema)
     return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(folder)

@@ -75,9 +75,7 @@ def breaches(holdings: DataFrame, ticks: DataFrame, loss: Decimal) -> DataFrame:
     )
 
 
-def loss_alerts(
-    ticks: DataFrame, store: Store, settings: Settings, loss: Decimal = Decimal("0.2")
-) -> DataStreamWriter:
+def loss_alerts(ticks: DataFrame, store: Store, settings: Settings, loss: Decimal = Decimal("0.2")) -> DataStreamWriter:
     """Keep one alert for each position that a fresh tick has put ``loss`` or more below its cost.
 
     An alert stays when the price recovers, and a late tick that came earlier corrects it.

@@ -39,9 +39,7 @@ def stream_price_ingest(spark: SparkSession, data_dir: str, settings: Settings =
     return ticks.select("response_id", "symbol", "price", "volume", "price_timestamp", "source")
 
 
-def stream_transactions_upsert(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def stream_transactions_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stream the broker's trades and amendments into the trade table, keeping one version of each."""
     feed, store = read_table(spark, data_dir, TRANSACTIONS_FEED), Store.scratch(spark, data_dir)
     _backfill(ingest.transactions_upsert, feed, TRANSACTIONS_FEED, store, settings)

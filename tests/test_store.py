@@ -84,6 +84,12 @@ def test_time_bounds_are_inclusive(spark, filled):
     assert _prices(filled.read_around(MARKET_DATA, nearby)) == [2]
 
 
+def test_rows_scattered_over_centuries_still_find_their_neighbours(spark, filled):
+    times = [f"{year}-{month:02d}-01" for year in range(1900, 2026) for month in range(1, 13)]
+    scattered = frame(spark, MARKET_DATA, [tick("B", 1, time) for time in times])
+    assert 2 in _prices(filled.read_around(MARKET_DATA, scattered))
+
+
 def test_a_range_read_does_not_open_other_months(spark, store):
     store.append(MARKET_DATA, frame(spark, MARKET_DATA, THREE_MONTHS))
     # Made-up damage: reading April would now fail.
