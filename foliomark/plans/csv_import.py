@@ -18,7 +18,7 @@ from foliomark.quality.rules import RowRule, not_null
 from foliomark.sources import broker_csv
 from foliomark.sources.broker_csv import HOLDINGS_FILE, TRANSACTIONS_FILE, FileFormat
 from foliomark.sources.tables import as_new_rows, conform
-from foliomark.workspace import cached, concurrently
+from foliomark.workspace import concurrently, pin
 
 
 def _imported(name: str, table: Table) -> Table:
@@ -33,19 +33,17 @@ IMPORTED_TRANSACTIONS = _imported("imported_transactions", TRANSACTIONS)
 
 def _import(run: Run, files: DataFrame, file_format: FileFormat, rules: Sequence[RowRule], target: Table) -> DataFrame:
     step = f"import_{file_format.kind}"
-    with (
-        cached(broker_csv.read_records(files, file_format)) as records,
-        cached(broker_csv.file_verdicts(files, records, file_format)) as verdicts,
-    ):
-        screened = screen(broker_csv.records_of_valid_files(records, verdicts), rules)
-        rows = as_new_rows(accepted(screened), target, run.settings.as_of)
-        refusals = verdicts.where(F.col("verdict") != "valid").select("file_id", F.col("verdict").alias("reason"))
-        concurrently(
-            run.spark,
-            lambda: run.store.append(target, rows, run.label(step)),
-            lambda: run.quarantine(step, "files", files.join(refusals, "file_id")),
-            lambda: run.quarantine(step, "records", rejected(screened)),
-        )
+    records = pin(broker_csv.read_records(files, file_format))
+    verdicts = pin(broker_csv.file_verdicts(files, records, file_format))
+    screened = screen(broker_csv.records_of_valid_files(records, verdicts), rules)
+    rows = as_new_rows(accepted(screened), target, run.settings.as_of)
+    refusals = verdicts.where(F.col("verdict") != "valid").select("file_id", F.col("verdict").alias("reason"))
+    concurrently(
+        run.spark,
+        lambda: run.store.append(target, rows, run.label(step)),
+        lambda: run.quarantine(step, "files", files.join(refusals, "file_id")),
+        lambda: run.quarantine(step, "records", rejected(screened)),
+    )
     return run.store.rows_written(target, run.label(step))
 
 

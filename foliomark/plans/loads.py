@@ -16,7 +16,7 @@ from foliomark.quality import constraints
 from foliomark.quality.constraints import accepted, rejected
 from foliomark.sources import vendor
 from foliomark.sources.tables import as_new_rows
-from foliomark.workspace import cached, concurrently
+from foliomark.workspace import cached, concurrently, pin_as_table
 
 logger = logging.getLogger(__name__)
 
@@ -93,15 +93,21 @@ def upsert_holdings(run: Run, feed: DataFrame) -> DataFrame:
     return store.rows_written(MERGED_HOLDINGS, run.label(step))
 
 
-def _append_new_ticks(run: Run, screened: DataFrame, label: str) -> None:
-    if run.store.has_write(MARKET_DATA, label):
+def _append_new_ticks(run: Run, step: str, screened: DataFrame, blank_volume: bool) -> None:
+    store = run.store
+    if store.has_write(MARKET_DATA, run.label(step)):
         return
-    stored = run.store.read_around(MARKET_DATA, accepted(screened))
+    screened = pin_as_table(screened)
     if screened.isEmpty():
         raise NothingToLoadError("no usable price response for any held symbol")
+    stored, _ = concurrently(
+        run.spark,
+        lambda: store.read_around(MARKET_DATA, accepted(screened)),
+        lambda: run.quarantine(step, "ticks", rejected(screened)),
+    )
     earliest = first_per_key(accepted(screened), MARKET_DATA.key, ["response_id"])
-    ticks = not_yet_stored(earliest, stored, MARKET_DATA.key)
-    run.store.append(MARKET_DATA, as_new_rows(ticks, MARKET_DATA, run.settings.as_of), label)
+    ticks = not_yet_stored(earliest.drop("volume") if blank_volume else earliest, stored, MARKET_DATA.key)
+    store.append(MARKET_DATA, as_new_rows(ticks, MARKET_DATA, run.settings.as_of), run.label(step))
 
 
 def load_prices(run: Run, responses: DataFrame, source: str = PRICE_SOURCE, blank_volume: bool = False) -> Loaded:
@@ -118,13 +124,11 @@ def load_prices(run: Run, responses: DataFrame, source: str = PRICE_SOURCE, blan
     polls = market.polled_for(responses, market.symbols_to_price(run.store.read(HOLDINGS)))
     rules = constraints.table_rules(MARKET_DATA, run.settings)
     screened = constraints.screen(market.price_snapshot(polls).withColumn("source", F.lit(source)), rules)
-    with cached(screened):
-        concurrently(
-            run.spark,
-            lambda: _append_new_ticks(run, screened.drop("volume") if blank_volume else screened, run.label(step)),
-            lambda: run.quarantine(step, "responses", vendor.rejected_responses(polls)),
-            lambda: run.quarantine(step, "ticks", rejected(screened)),
-        )
+    concurrently(
+        run.spark,
+        lambda: _append_new_ticks(run, step, screened, blank_volume),
+        lambda: run.quarantine(step, "responses", vendor.rejected_responses(polls)),
+    )
     return _report(run, step, run.store.rows_written(MARKET_DATA, run.label(step)))
 
 

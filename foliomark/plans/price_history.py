@@ -12,7 +12,7 @@ from foliomark.quality.constraints import accepted, rejected, required_rules, sc
 from foliomark.sources import vendor
 from foliomark.sources.store import partitions_of
 from foliomark.sources.tables import as_new_rows
-from foliomark.workspace import cached, concurrently, pin_as_table
+from foliomark.workspace import concurrently, pin, pin_as_table
 
 COMPACTED_MARKET_DATA = MARKET_DATA.extended("copies bigint, conflicting boolean")
 
@@ -25,14 +25,14 @@ def _winning_bars(run: Run, responses: DataFrame) -> DataFrame:
     daily = responses.where(F.col("endpoint").isin(vendor.DAILY_OHLC, vendor.DAILY_BARS))
     bars = union_all([vendor.daily_ohlc(daily), vendor.historical_bars(daily)])
     rules = [*required_rules(MARKET_DATA), *value_rules(MARKET_DATA, run.settings)]
-    with cached(screen(bars, rules)) as screened:
-        latest = first_per_key(accepted(screened), _KEY, [F.desc("response_id"), F.desc("bar_no")])
-        winners, _, _ = concurrently(
-            run.spark,
-            lambda: pin_as_table(latest),
-            lambda: run.quarantine(_STEP, "responses", vendor.rejected_responses(daily)),
-            lambda: run.quarantine(_STEP, "bars", rejected(screened)),
-        )
+    screened = pin(screen(bars, rules))
+    latest = first_per_key(accepted(screened), _KEY, [F.desc("response_id"), F.desc("bar_no")])
+    winners, _, _ = concurrently(
+        run.spark,
+        lambda: pin_as_table(latest),
+        lambda: run.quarantine(_STEP, "responses", vendor.rejected_responses(daily)),
+        lambda: run.quarantine(_STEP, "bars", rejected(screened)),
+    )
     return winners
 
 

@@ -17,7 +17,7 @@ from foliomark.sources import vendor
 from foliomark.sources.store import Store, partitions_of
 from foliomark.sources.tables import as_new_rows, conform
 from foliomark.streaming.batches import append_unseen, each_batch
-from foliomark.workspace import cached, concurrently
+from foliomark.workspace import cached, concurrently, pin
 
 # The price table, with the response that each streamed tick came from.
 STREAMED_TICKS = replace(MARKET_DATA.extended("response_id bigint"), key=("response_id",))
@@ -27,14 +27,14 @@ STREAMED_TRANSACTIONS = TRANSACTIONS.extended("record_id bigint, created_by_stre
 
 def _ingest_prices(run: Run, polls: DataFrame) -> None:
     rules = [*required_rules(MARKET_DATA), *value_rules(MARKET_DATA, run.settings)]
-    with cached(screen(price_snapshot(polls), rules)) as screened:
-        ticks = as_new_rows(accepted(screened), STREAMED_TICKS, run.settings.as_of)
-        concurrently(
-            run.spark,
-            lambda: append_unseen(run, STREAMED_TICKS, ticks, "id"),
-            lambda: run.quarantine("price_ingest", "responses", vendor.rejected_responses(polls)),
-            lambda: run.quarantine("price_ingest", "ticks", rejected(screened)),
-        )
+    screened = pin(screen(price_snapshot(polls), rules))
+    ticks = as_new_rows(accepted(screened), STREAMED_TICKS, run.settings.as_of)
+    concurrently(
+        run.spark,
+        lambda: append_unseen(run, STREAMED_TICKS, ticks, "id"),
+        lambda: run.quarantine("price_ingest", "responses", vendor.rejected_responses(polls)),
+        lambda: run.quarantine("price_ingest", "ticks", rejected(screened)),
+    )
 
 
 def price_ingest(responses: DataFrame, store: Store, settings: Settings) -> DataStreamWriter:
