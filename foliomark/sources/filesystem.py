@@ -28,3 +28,12 @@ class FileSystem:
     def touch(self, path: str) -> None:
         """Create an empty file, failing if it exists."""
         self._files.create(self._path(path), False).close()
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file another name."""
+        if not self._files.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"cannot rename {path} to {new_path}")
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
