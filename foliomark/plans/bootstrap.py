@@ -71,7 +71,7 @@ def bootstrap(run: Run, source: str, mode: WriteMode = "fail") -> DataFrame:
 def lay_out_by_year(run: Run, table: Table) -> DataFrame:
     """Write the yearly copy of the price or benchmark table, and describe each year as it was written."""
     copy = YEARLY_COPIES[table.name]
-    run.store.replace(copy, run.store.read(table), run.label("lay_out_by_year"))
+    run.store.write(copy, run.store.read(table), "replace", run.label("lay_out_by_year"))
     year = copy.partitioning.value().cast("int")
     return (
         run.store.read(copy)

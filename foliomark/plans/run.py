@@ -46,5 +46,5 @@ class Run:
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table ``name`` with ``rows`` and read it back."""
         table = table_like(name, rows)
-        self.store.replace(table, rows, self.label("publish"))
+        self.store.write(table, rows, "replace", self.label("publish"))
         return self.store.read(table)

@@ -136,7 +136,7 @@ def store_source_test_failures(run: Run, to_run: Sequence[Suite] | None = None)
     found = union_all(suite.failures(_rows_for(run, suite)) for suite in to_run or suites.source_suites())
     test_id = F.concat_ws(".", "table_name", "rule", "column_name")
     failures = found.withColumns({"test_id": test_id, "test": F.col("rule")})
-    run.store.replace(TEST_FAILURES, failures, run.label("test_sources"))
+    run.store.write(TEST_FAILURES, failures, "replace", run.label("test_sources"))
     return run.store.read(TEST_FAILURES)
 
 

@@ -15,6 +15,10 @@ class FileSystem:
         """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file at ``path``."""
+        return self._files.isFile(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
@@ -30,7 +34,7 @@ class FileSystem:
         self._files.create(self._path(path), False).close()
 
     def rename(self, path: str, new_path: str) -> None:
-        """Give a file another name."""
+        """Give a file or folder another name."""
         if not self._files.rename(self._path(path), self._path(new_path)):
             raise OSError(f"cannot rename {path} to {new_path}")
 

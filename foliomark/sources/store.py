@@ -7,10 +7,13 @@ doubles its rows. So every write here is an ordinary Spark write into a new fold
 
 A folder counts once it holds a marker file, which is created last. A write whose label the table has
 already seen is skipped; that is what lets a job or a stream restart. Nothing is ever deleted, so a
-running reader keeps its files. One process writes to a table at a time.
+running reader keeps its files. Jobs may share a table, each through its own ``Store``: where one write
+would silently hide another's rows, one of the two fails instead.
 """
 
+import math
 import operator
+import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -18,6 +21,7 @@ from functools import reduce
 from typing import Literal, get_args
 from urllib.parse import quote, unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -33,17 +37,27 @@ WriteMode = Literal["append", "replace", "fail"]
 _MARKER = "_COMMITTED"
 _WRITE_COLUMN = "write"
 _PREFIX = f"{_WRITE_COLUMN}="
-# The most time spans in one filter. Beyond that, their partitions are read whole.
+# The most time spans in one filter. Neighbouring spans are joined to stay within that.
 _MAX_SPANS = 60
+# After every so many upserts, their size is compared with that of the rest of their table.
+_UPSERTS_PER_REVIEW = 16
 
 
 class TableExistsError(RuntimeError):
     """A write in ``fail`` mode found its table already there."""
 
 
+class ConcurrentWriteError(RuntimeError):
+    """A write was refused because of another one to the same table. It changed nothing and can be repeated."""
+
+
 @dataclass(frozen=True)
 class _Write:
-    """One folder of a table. A ``replace`` hides all earlier rows, a ``patch`` those of its partitions."""
+    """One folder of a table.
+
+    Of the earlier rows, a ``replace`` hides all, a ``patch`` those of its partitions and an ``upsert`` those
+    with its keys.
+    """
 
     path: str
     number: int
@@ -73,6 +87,7 @@ class Store:
             raise FileNotFoundError(f"there is no folder {base}")
         # A finished write never changes, so its marker and its partitions are looked up only once.
         self._partitions: dict[_Write, dict[str, str]] = {}
+        self._last_read: dict[str, list[_Write]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, base: str | None = None) -> "Store":
@@ -85,7 +100,30 @@ class Store:
 
     def has_write(self, table: Table, label: str) -> bool:
         """Whether a write with this label went through."""
-        return any(write.label == label for write in self._writes(table))
+        return label in self.labels(table)
+
+    def labels(self, table: Table) -> list[str]:
+        """The labels of the writes that went through, oldest first."""
+        return [write.label for write in self._writes(table)]
+
+    def as_stored(self, table: Table, partitions: Collection[str] | None = None) -> Table:
+        """``table`` with any further columns that its files hold, or those of ``partitions``. Rewrite it as that."""
+        paths = [
+            path
+            for write in self._current(self._writes(table))
+            for partition, path in (self._partitions[write] or {None: write.path}).items()
+            if partitions is None or partition in partitions
+        ]
+        if not paths:
+            return table
+        try:
+            stored = self.spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True).dtypes
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return table
+        further = ", ".join(f"`{name}` {kind}" for name, kind in stored if name not in table.schema.names)
+        return table.extended(further) if further else table
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it does not exist. Later writes do not change the result."""
@@ -113,30 +151,57 @@ class Store:
         # Bounds travel as numbers: a collected timestamp is ambiguous when the local clock goes back.
         spans = rows.groupBy(layout.value()).agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).collect()
         stored = self.read_partitions(table, [partition for partition, _, _ in spans])
-        if len(spans) > _MAX_SPANS:
-            return stored
-        tests = (time.between(*(F.timestamp_micros(F.lit(end)) for end in ends)) for _, *ends in spans)
+        ends, step = sorted(end for _, *both in spans for end in both), 2 * math.ceil(len(spans) / _MAX_SPANS) or 1
+        joined = (ends[start : start + step] for start in range(0, len(ends), step))
+        tests = (time.between(*(F.timestamp_micros(F.lit(span[end])) for end in (0, -1))) for span in joined)
         return stored.where(reduce(operator.or_, tests, F.lit(False)))
 
+    def unseen_rows(self, table: Table, seen: int | None) -> tuple[DataFrame, int]:
+        """The rows of all but the first ``seen`` writes, or all rows if that is None; and ``seen`` for next time."""
+        writes = self._writes(table)
+        rows = self.read(table) if seen is None else self._load(table, [w.path for w in writes if w.number > seen])
+        return rows.drop(_WRITE_COLUMN), max((write.number for write in writes), default=0)
+
     def rows_written(self, table: Table, label: str) -> DataFrame:
         """The rows that the write with this label stored; none if there was no such write."""
         paths = [write.path for write in self._writes(table) if write.label == label]
-        return self._load(table, paths)
+        return self._load(table, paths).drop(_WRITE_COLUMN)
 
     def append(self, table: Table, rows: DataFrame, label: str = "") -> None:
         """Add rows, all or none."""
         self._commit(table, rows, "append", label)
 
     def replace(self, table: Table, rows: DataFrame, label: str = "") -> None:
-        """Swap the whole table for ``rows``, which may be derived from it."""
-        self._commit(table, rows, "replace", label)
+        """Swap the whole table for ``rows``, which may be derived from it.
+
+        Raises:
+            ConcurrentWriteError: if the table has changed since this store last read it. So do
+                ``replace_partitions`` and ``upsert``.
+        """
+        self._commit(table, rows, "replace", label, based_on=self._last_read.get(table.name))
+
+    def upsert(self, table: Table, rows: DataFrame, label: str = "") -> None:
+        """Add ``rows``, one per key, in place of the stored rows with their keys. Only ``rows`` are written.
+
+        Readers pay with an anti-join, so the table is consolidated once such writes outweigh the rest of it.
+        Over time that costs a constant factor on what was written, however large the table is.
+        """
+        self._commit(table, rows, "upsert", label, based_on=self._last_read.get(table.name))
+        writes = self._current(self._writes(table))
+        upserts = [write.path for write in writes if write.kind == "upsert"]
+        if upserts and len(upserts) % _UPSERTS_PER_REVIEW == 0:
+            rest = sum(self._files.size(write.path) for write in writes if write.kind != "upsert")
+            if writes[0].kind != "replace" and self._in_base(table):
+                rest += self._base_files.size(table_path(self.base, table))
+            if sum(map(self._files.size, upserts)) > rest:
+                self.consolidate(table)
 
     def replace_partitions(self, table: Table, partitions: Collection[str], rows: DataFrame, label: str = "") -> None:
         """Swap the named partitions for ``rows``, which must all lie in them. Others stay untouched."""
-        self._commit(table, rows, "patch", label, partitions)
+        self._commit(table, rows, "patch", label, partitions, based_on=self._last_read.get(table.name))
 
     def write(self, table: Table, rows: DataFrame, mode: WriteMode, label: str = "") -> None:
-        """Append to, replace or refuse to touch an existing table, as the caller chooses."""
+        """Append to, replace or refuse to touch an existing table, with ``rows`` that are not derived from it."""
         if mode not in get_args(WriteMode):
             raise ValueError(f"unknown write mode {mode!r}")
         if mode == "fail" and self.exists(table) and not (label and self.has_write(table, label)):
@@ -149,23 +214,18 @@ class Store:
             self.append(table, literal_rows(self.spark, [], table.schema))
 
     def consolidate(self, table: Table) -> None:
-        """Rewrite a table that many small writes, such as a stream's, have scattered over many folders.
-
-        Only declared columns are kept, so pass the declaration that the table's writer uses.
-        """
-        self.replace(table, self.read(table))
+        """Rewrite a table that many small writes, such as a stream's, have scattered over many folders."""
+        stored = self.as_stored(table)
+        self.replace(stored, self.read(stored))
 
     def obsolete_paths(self, table: Table) -> list[str]:
         """Finished writes that no longer show any row, for the platform's retention job to expire.
 
         Their labels go with them, so keep them for as long as their runs might be started again.
         """
-        visible, _ = self._visible(table)
-        return [
-            write.path
-            for write in self._writes(table)
-            if not any(f"{path}/".startswith(f"{write.path}/") for path in visible)
-        ]
+        writes = self._writes(table)
+        needed = self._visible(writes)[0] + [write.path for write in self._current(writes) if write.kind == "upsert"]
+        return [write.path for write in writes if not any(f"{path}/".startswith(f"{write.path}/") for path in needed)]
 
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
@@ -180,15 +240,20 @@ class Store:
     def _writes(self, table: Table) -> list[_Write]:
         attempts = self._attempts(table)
         for write in attempts:
-            if write not in self._partitions and _MARKER in (names := self._files.names(write.path)):
-                self._partitions[write] = _partition_paths(write.path, names)
+            if write not in self._partitions and self._files.is_file(f"{write.path}/{_MARKER}"):
+                self._partitions[write] = _partition_paths(write.path, self._files.names(write.path))
         return [write for write in attempts if write in self._partitions]
 
-    def _visible(self, table: Table) -> tuple[list[str], set[str] | None]:
+    @staticmethod
+    def _current(writes: list[_Write]) -> list[_Write]:
+        """The writes from the last replacement on."""
+        return writes[max((place for place, write in enumerate(writes) if write.kind == "replace"), default=0) :]
+
+    def _visible(self, writes: list[_Write]) -> tuple[list[str], set[str] | None]:
         """The folders with current rows, and the base's hidden partitions (None if it is all hidden)."""
         paths: list[str] = []
         hidden: set[str] = set()
-        for write in reversed(self._writes(table)):
+        for write in reversed(writes):
             if hidden:
                 paths += [path for partition, path in self._partitions[write].items() if partition not in hidden]
             else:
@@ -200,39 +265,74 @@ class Store:
         return paths, hidden
 
     def _load(self, table: Table, paths: list[str], condition: Column | None = None) -> DataFrame:
+        """The rows in ``paths``, each with the name of its write, which sorts as the writes are ordered."""
         if not paths:
-            return literal_rows(self.spark, [], table.schema)
+            return literal_rows(self.spark, [], table.schema).withColumn(_WRITE_COLUMN, F.lit(""))
         folders = [table.partitioning.name] if table.partitioning else []
-        schema = StructType([*table.schema, *(StructField(name, StringType()) for name in folders)])
+        schema = StructType([*table.schema, *(StructField(name, StringType()) for name in (_WRITE_COLUMN, *folders))])
         rows = self.spark.read.schema(schema).option("basePath", self._folder(table)).parquet(*paths)
-        return _filtered(rows, condition).drop(_WRITE_COLUMN, *folders)
+        return _filtered(rows, condition).drop(*folders)
 
     def _scan(self, table: Table, written: Column | None = None, based: Column | None = None) -> DataFrame:
         """The current rows, with one filter for those written here and one for those of the base."""
-        paths, hidden = self._visible(table)
+        writes = self._last_read[table.name] = self._writes(table)
+        paths, hidden = self._visible(writes)
         if hidden is None or not self._in_base(table):
-            return self._load(table, paths, written)
-        rows = _filtered(read_table(self.spark, self.base, table), based)
-        if hidden:
-            rows = rows.where(~table.partitioning.value().isin(sorted(hidden)))
-        return rows.unionByName(self._load(table, paths, written)) if paths else rows
-
-    def _commit(self, table: Table, rows: DataFrame, kind: str, label: str, partitions: Collection[str] = ()) -> None:
+            rows = self._load(table, paths, written)
+        else:
+            rows = _filtered(read_table(self.spark, self.base, table), based)
+            if not writes:
+                return rows
+            if hidden:
+                rows = rows.where(~table.partitioning.value().isin(sorted(hidden)))
+            rows = rows.withColumn(_WRITE_COLUMN, F.lit("")).unionByName(self._load(table, paths, written))
+        if upserts := [write.path for write in self._current(writes) if write.kind == "upsert"]:
+            key = F.struct(*table.key)
+            last = self._load(table, upserts).groupBy(key.alias("_key")).agg(F.max(_WRITE_COLUMN).alias("_last"))
+            rows = rows.join(last, (key == F.col("_key")) & (F.col(_WRITE_COLUMN) < F.col("_last")), "left_anti")
+        return rows.drop(_WRITE_COLUMN)
+
+    def _commit(
+        self,
+        table: Table,
+        rows: DataFrame,
+        kind: str,
+        label: str,
+        partitions: Collection[str] = (),
+        based_on: list[_Write] | None = None,
+    ) -> None:
         if label and self.has_write(table, label):
             return
         number = 1 + max((write.number for write in self._attempts(table)), default=0)
-        path = f"{self._folder(table)}/{_PREFIX}{number:08d}-{kind}-{quote(label, safe='')}"
+        path = f"{self._folder(table)}/{_PREFIX}{number:08d}-{kind}-{quote(label or uuid.uuid4().hex, safe='')}"
+        self._files.make_folder(path)
         _write_files(conform(rows, table), table, path, sort_across_files=kind == "replace")
         if kind == "patch" and (strays := _partition_paths(path, self._files.names(path)).keys() - set(partitions)):
             raise ValueError(f"rows for {table.name} fall outside the replaced partitions: {sorted(strays)}")
         # A partition that ends up without rows still needs its folder, to hide the rows it had before.
         for partition in partitions:
             self._files.make_folder(f"{path}/{table.partitioning.name}={partition}")
+        if kind != "append":
+            self._refuse_lost_updates(table, path, based_on)
+        if self._files.exists(f"{path}/{_MARKER}"):
+            raise ConcurrentWriteError(f"{table.name} was rewritten while this write was under way")
         self._files.touch(f"{path}/{_MARKER}")
+        if kind != "append":
+            self._last_read.pop(table.name, None)
+
+    def _refuse_lost_updates(self, table: Table, path: str, based_on: list[_Write] | None) -> None:
+        """Make sure that the write at ``path`` hides no rows that it has not seen, now or later."""
+        finished = self._writes(table)
+        for attempt in self._attempts(table):
+            if attempt.path < path and attempt not in finished:
+                # With a folder in the place of its marker, an earlier write can never finish.
+                self._files.make_folder(f"{attempt.path}/{_MARKER}")
+        if based_on is not None and set(self._writes(table)) - set(based_on):
+            raise ConcurrentWriteError(f"{table.name} has changed since it was read")
 
 
 def partitions_of(rows: DataFrame, table: Table) -> list[str]:
-    """The partitions of ``table`` that ``rows`` fall in: one label per month or year."""
+    """The partitions of ``table`` that ``rows`` fall in: one label per month, year or bucket."""
     return sorted(label for (label,) in rows.select(table.partitioning.value()).distinct().collect())
 
 
@@ -259,4 +359,4 @@ def _write_files(rows: DataFrame, table: Table, path: str, sort_across_files: bo
         rows = sorted_ranges(rows, [*folders, *order])
     elif layout:
         rows = rows.hint("rebalance", layout.name).sortWithinPartitions(*folders, *order)
-    rows.write.partitionBy(*folders).parquet(path, mode="errorifexists")
+    rows.write.partitionBy(*folders).parquet(path, mode="append")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from foliomark import Store
 from foliomark.catalog import HOLDINGS, MARKET_DATA
-from foliomark.sources.store import TableExistsError
+from foliomark.sources import store as store_module
+from foliomark.sources.store import ConcurrentWriteError, TableExistsError
 from foliomark.sources.tables import as_new_rows, conform, literal_rows
 from tests.builders import at, frame, holding, tick, write_table
 from tests.comparison import rows_of
@@ -140,3 +141,42 @@ def test_new_ids_depend_only_on_the_key(spark):
     stamped = as_new_rows(frame(spark, HOLDINGS, rows), HOLDINGS, at("2025-01-01"))
     (_, first), (_, other), (_, again) = rows_of(stamped, "shares", "id")
     assert first == again != other
+
+
+@pytest.mark.parametrize("rewrite", ["replace", "upsert", "replace_partitions"])
+def test_a_rewrite_over_a_changed_table_is_refused(spark, filled, rewrite):
+    rows, months = filled.read(MARKET_DATA), [["2025_04", "2025_05", "2025_06"]] * (rewrite == "replace_partitions")
+    Store(spark, filled.root, filled.base).append(MARKET_DATA, frame(spark, MARKET_DATA, [tick("A", 4)]))
+    with pytest.raises(ConcurrentWriteError):
+        getattr(filled, rewrite)(MARKET_DATA, *months, rows)
+    assert _prices(filled.read(MARKET_DATA)) == [1, 2, 3, 4]
+
+
+def test_an_append_that_a_rewrite_overtakes_fails_and_can_be_repeated(spark, filled, monkeypatch):
+    def overtaken(*arguments, **options) -> None:
+        monkeypatch.undo()
+        store_module._write_files(*arguments, **options)
+        Store(spark, filled.root, filled.base).consolidate(MARKET_DATA)
+
+    monkeypatch.setattr(store_module, "_write_files", overtaken)
+    more = frame(spark, MARKET_DATA, [tick("A", 4)])
+    with pytest.raises(ConcurrentWriteError):
+        filled.append(MARKET_DATA, more, "load")
+    filled.append(MARKET_DATA, more, "load")
+    assert _prices(filled.read(MARKET_DATA)) == [1, 2, 3, 4]
+
+
+def test_consolidating_keeps_columns_that_the_caller_did_not_declare(spark, filled):
+    noted = MARKET_DATA.extended("note string")
+    filled.append(noted, frame(spark, noted, [tick("A", 4, note="kept")]))
+    filled.consolidate(MARKET_DATA)
+    assert rows_of(filled.read(noted).where("price > 2"), "price", "note") == [(3, None), (4, "kept")]
+
+
+def test_upserts_hide_earlier_rows_of_their_keys_until_they_are_folded_in(spark, filled, monkeypatch):
+    monkeypatch.setattr(store_module, "_UPSERTS_PER_REVIEW", 4)
+    for price in (4, 5, 6, 7):
+        assert filled.obsolete_paths(MARKET_DATA) == []
+        filled.upsert(MARKET_DATA, frame(spark, MARKET_DATA, [tick("A", price, "2025-05-01")]))
+        assert _prices(filled.read(MARKET_DATA)) == [1, 3, price]
+    assert sum("upsert" in Path(path).name for path in filled.obsolete_paths(MARKET_DATA)) == 4
