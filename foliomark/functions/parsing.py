@@ -1,9 +1,8 @@
 """Typed values from untrusted JSON and CSV text. What cannot be read is null; nothing raises."""
 
-import operator
-from functools import reduce
+import secrets
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _NUMBER = r"\A[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d{1,3})?\z"
@@ -14,16 +13,19 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# Drawn anew by every process, so no text can imitate it.
+_END_MARKER = secrets.token_hex(8)
 
 
-def are_numeric(*texts: Column) -> Column:
-    """Whether every one of ``texts`` spells a number, exponents allowed; never null."""
-    return reduce(operator.and_, (text.rlike(_NUMBER) for text in texts)).eqNullSafe(True)
+def numeric(text: Column) -> Column:
+    """``text`` if it spells a number, exponents allowed; else an empty text or null, which no ``try_cast`` takes."""
+    return F.regexp_extract(text, _NUMBER, 0)
 
 
-def numeric(text: Column) -> Column:
-    """``text`` if it spells a number."""
-    return F.when(are_numeric(text), text)
+def sign(text: Column) -> Column:
+    """-1, 0 or 1 for a number as it is written, however large or small."""
+    is_zero = ~text.rlike(r"\A[^eE]*[1-9]")
+    return F.when(text.rlike(_NUMBER), F.when(is_zero, 0).when(text.startswith("-"), -1).otherwise(1))
 
 
 def whole_number(number: Column) -> Column:
@@ -37,14 +39,22 @@ def calendar_date(text: Column) -> Column:
     return F.when(iso.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), iso.try_cast("date"))
 
 
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let the last of a JSON object's equally named members count. Spark has only a session setting for this."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def json_object(text: Column) -> Column:
     """``text`` as a variant if it is exactly one complete JSON object.
 
     Variants match names by case, which structs do not. Spark stops reading after the first value, so
-    the text is parsed as the first of two array elements, where anything left over shows.
+    the text is parsed as an array element, and only if nothing is left over does the end marker come next.
+    An object may repeat a name only in a session that was passed to ``allow_repeated_names``.
     """
-    elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))).try_cast("array<variant>")
-    sole_value = F.transform(F.array(elements), lambda found: F.when(F.array_size(found) == 2, found[0]))[0]
+    elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]'))).try_cast("array<variant>")
+    sole_value = F.transform(
+        F.array(elements), lambda found: F.when(F.get(found, 1).try_cast("string") == _END_MARKER, found[0])
+    )[0]
     return F.when(text.rlike(r"(?s)\A\s*+\{.*\}\s*+\z"), sole_value)
 
 

@@ -97,7 +97,6 @@ def _append_new_ticks(run: Run, step: str, screened: DataFrame, blank_volume: bo
     store = run.store
     if store.has_write(MARKET_DATA, run.label(step)):
         return
-    screened = pin_as_table(screened)
     if screened.isEmpty():
         raise NothingToLoadError("no usable price response for any held symbol")
     stored, _ = concurrently(
@@ -121,7 +120,7 @@ def load_prices(run: Run, responses: DataFrame, source: str = PRICE_SOURCE, blan
         NothingToLoadError: if no response for a held symbol is usable.
     """
     step = "load_prices"
-    polls = market.polled_for(responses, market.symbols_to_price(run.store.read(HOLDINGS)))
+    polls = pin_as_table(market.polled_for(responses, market.symbols_to_price(run.store.read(HOLDINGS))))
     rules = constraints.table_rules(MARKET_DATA, run.settings)
     screened = constraints.screen(market.price_snapshot(polls).withColumn("source", F.lit(source)), rules)
     concurrently(

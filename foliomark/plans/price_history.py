@@ -22,10 +22,10 @@ _STEP = "backfill"
 
 def _winning_bars(run: Run, responses: DataFrame) -> DataFrame:
     """The vendor's last word on each symbol and day. Unusable responses and bad bars go to quarantine."""
-    daily = responses.where(F.col("endpoint").isin(vendor.DAILY_OHLC, vendor.DAILY_BARS))
+    daily = pin(vendor.parse(responses, vendor.DAILY_OHLC, vendor.DAILY_BARS))
     bars = union_all([vendor.daily_ohlc(daily), vendor.historical_bars(daily)])
     rules = [*required_rules(MARKET_DATA), *value_rules(MARKET_DATA, run.settings)]
-    screened = pin(screen(bars, rules))
+    screened = screen(bars, rules)
     latest = first_per_key(accepted(screened), _KEY, [F.desc("response_id"), F.desc("bar_no")])
     winners, _, _ = concurrently(
         run.spark,
@@ -63,9 +63,10 @@ def backfill(run: Run, responses: DataFrame) -> DataFrame:
     compared = pin_as_table(bars.join(_stored_at(run, bars), _KEY, "left").select(*bars.columns, *findings))
     changes = compared.where(F.col("outcome") != "unchanged")
     if months := partitions_of(changes, MARKET_DATA):
-        others = lookup(store.read_partitions(MARKET_DATA, months), changes.select(_KEY), _KEY, "left_anti")
-        merged = others.unionByName(as_new_rows(changes, MARKET_DATA, run.settings.as_of))
-        store.replace_partitions(MARKET_DATA, months, merged, run.label(_STEP))
+        stored = store.as_stored(MARKET_DATA, months)
+        others = lookup(store.read_partitions(stored, months), changes.select(_KEY), _KEY, "left_anti")
+        merged = union_all([others, as_new_rows(changes, MARKET_DATA, run.settings.as_of)])
+        store.replace_partitions(stored, months, merged, run.label(_STEP))
     return compared.join(_stored_at(run, bars), _KEY, "left").select(
         *_KEY,
         "price",
@@ -79,5 +80,7 @@ def backfill(run: Run, responses: DataFrame) -> DataFrame:
 
 def compact(run: Run) -> DataFrame:
     """Rewrite the price table as one write with one tick per symbol and time, and return it."""
-    run.store.replace(COMPACTED_MARKET_DATA, one_tick_per_time(run.store.read(MARKET_DATA)), run.label("compact"))
+    stored = run.store.as_stored(COMPACTED_MARKET_DATA)
+    ticks = run.store.read(stored).drop("copies", "conflicting")
+    run.store.replace(stored, one_tick_per_time(ticks), run.label("compact"))
     return run.store.read(COMPACTED_MARKET_DATA)

@@ -203,7 +203,7 @@ def source_test_failures(spark: SparkSession, data_dir: str, settings: Settings
 def payload_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Quarantine the unusable vendor responses with their bodies, and say why each was rejected."""
     run, responses = Run.scratch(spark, settings), read_table(spark, data_dir, API_RESPONSES)
-    quarantine = run.quarantine("screen", "responses", vendor.rejected_responses(responses))
+    quarantine = run.quarantine("screen", "responses", vendor.rejected_responses(vendor.parse(responses)))
     return run.store.read(quarantine).select("response_id", "endpoint", "request_symbol", "reason", "message")
 
 

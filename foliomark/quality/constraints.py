@@ -4,7 +4,7 @@ Screening never drops a row. It adds a ``reason`` column, null for the rows that
 ``accepted`` and ``rejected`` split on it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -107,14 +107,14 @@ def table_rules(table: Table, settings: Settings) -> list[RowRule]:
     return [*required_rules(table), *length_rules(table), *value_rules(table, settings)]
 
 
-def spoils_holdings_batch() -> Column:
+def spoils_holdings_batch(value: Callable[[str], Column] = F.col) -> Column:
     """Whether a position discredits the whole delivery that it came in. Nulls and zero shares do not."""
-    return ((F.col("shares") < 0) | (F.col("avg_cost") <= 0)).eqNullSafe(True)
+    return ((value("shares") < 0) | (value("avg_cost") <= 0)).eqNullSafe(True)
 
 
-def spoils_trade_batch() -> Column:
+def spoils_trade_batch(value: Callable[[str], Column] = F.col) -> Column:
     """Whether a trade discredits the whole delivery that it came in: its action is missing or unknown."""
-    return ~F.col("action").isin(*catalog.CORE_ACTIONS).eqNullSafe(True)
+    return ~value("action").isin(*catalog.CORE_ACTIONS).eqNullSafe(True)
 
 
 def batch_verdicts(rows: DataFrame, batch: str, spoils: Column) -> DataFrame:

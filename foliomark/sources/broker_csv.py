@@ -29,7 +29,7 @@ class FileFormat:
     table: Table
     required: tuple[str, ...]
     optional: tuple[str, ...]
-    spoils: Callable[[], Column]
+    spoils: Callable[[Callable[[str], Column]], Column]
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -106,10 +106,15 @@ def read_records(files: DataFrame, file_format: FileFormat) -> DataFrame:
     burden on one task beyond finding its line ends.
     """
     table = file_format.table
-    has_bad_date = F.lit(False)
+
+    def as_written(name: str) -> Column:
+        """Rounding or an overflow must not decide a file's fate, so a number is judged by its written sign."""
+        return parsing.sign(_text(name)) if isinstance(table.schema[name].dataType, DecimalType) else _text(name)
+
+    is_bad = file_format.spoils(as_written)
     for name in file_format.columns:
         if isinstance(table.schema[name].dataType, DateType):
-            has_bad_date |= _text(name).isNotNull() & parsing.calendar_date(_text(name)).isNull()
+            is_bad |= _text(name).isNotNull() & parsing.calendar_date(_text(name)).isNull()
     fields = F.transform(parsing.csv_fields(F.col("record")), parsing.csv_value)
     return (
         _split(files, file_format)
@@ -121,9 +126,8 @@ def read_records(files: DataFrame, file_format: FileFormat) -> DataFrame:
             (F.col("place") + 1).alias("record_no"),
             *(_typed(table, name) for name in file_format.columns),
             (F.array_size("fields") > F.array_size("header")).alias("is_too_long"),
-            has_bad_date.alias("is_bad"),
+            is_bad.alias("is_bad"),
         )
-        .withColumn("is_bad", F.col("is_bad") | file_format.spoils())
     )
 
 

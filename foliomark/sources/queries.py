@@ -27,17 +27,17 @@ FROM traded LEFT JOIN latest_market_prices USING (symbol)
 
 def last_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     """One tick per usable last-trade response, whatever its values."""
-    return vendor.last_trades(read_table(spark, data_dir, API_RESPONSES))
+    return vendor.last_trades(vendor.parse(read_table(spark, data_dir, API_RESPONSES), vendor.LAST_TRADE))
 
 
 def daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
     """One daily price row per usable open-close response."""
-    return vendor.daily_ohlc(read_table(spark, data_dir, API_RESPONSES))
+    return vendor.daily_ohlc(vendor.parse(read_table(spark, data_dir, API_RESPONSES), vendor.DAILY_OHLC))
 
 
 def historical_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One price row per daily bar of each usable history response."""
-    return vendor.historical_bars(read_table(spark, data_dir, API_RESPONSES))
+    return vendor.historical_bars(vendor.parse(read_table(spark, data_dir, API_RESPONSES), vendor.DAILY_BARS))
 
 
 def company_info(spark: SparkSession, data_dir: str) -> DataFrame:

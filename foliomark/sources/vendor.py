@@ -5,15 +5,18 @@ Fetching is a separate service's work. This module starts from a table or stream
 more than once are dropped before parsing, which costs far more per row than that shuffle does.
 """
 
+from collections.abc import Callable, Mapping
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomark.catalog import API_RESPONSES, PRICE_SOURCE
-from foliomark.functions.dates import utc_midnight
+from foliomark.functions.dates import MICROS_PER_SECOND, utc_midnight
 from foliomark.functions.evaluation import evaluated_once
 from foliomark.functions.money import PRICE
 from foliomark.functions.parsing import (
-    are_numeric,
+    allow_repeated_names,
     json_object,
     json_string,
     json_text,
@@ -24,12 +27,37 @@ from foliomark.functions.parsing import (
 
 LAST_TRADE, DAILY_OHLC, DAILY_BARS, COMPANY = "last_trade", "daily_ohlc", "daily_bars", "company"
 
-# Where each kind of response keeps the numbers that it must have.
-_TRADE_NUMBERS = {"price": "results.p", "volume": "results.s", "nanoseconds": "results.t"}
-_OHLC_NUMBERS = {name: name for name in ("open", "high", "low", "close", "volume")}
-_BAR_NUMBERS = {"milliseconds": "t", "open": "o", "high": "h", "low": "l", "close": "c", "volume": "v"}
-# For the endpoints that give a single quote, where its symbol and its numbers are.
-_QUOTE_FIELDS = {LAST_TRADE: ("results.T", _TRADE_NUMBERS), DAILY_OHLC: ("symbol", _OHLC_NUMBERS)}
+# Times from the year 1 to 9999 can be stored and shown.
+_FIRST_MICROS = int(datetime(1, 1, 1, tzinfo=UTC).timestamp()) * MICROS_PER_SECOND
+_LAST_MICROS = int(datetime(9999, 12, 31, tzinfo=UTC).timestamp()) * MICROS_PER_SECOND
+
+
+def _price(number: Column) -> Column:
+    return number.try_cast(PRICE)
+
+
+def _from_nanoseconds(number: Column) -> Column:
+    return F.call_function("div", number.try_cast("decimal(30,9)"), F.lit(1000))
+
+
+def _from_milliseconds(number: Column) -> Column:
+    return (number.try_cast("decimal(18,3)") * 1000).cast("bigint")
+
+
+# For each endpoint that gives prices, where it keeps the numbers that it must have and how each is typed.
+_NUMBERS: Mapping[str, Mapping[str, tuple[str, Callable[[Column], Column]]]] = {
+    LAST_TRADE: {
+        "price": ("results.p", _price),
+        "volume": ("results.s", whole_number),
+        "micros": ("results.t", _from_nanoseconds),
+    },
+    DAILY_OHLC: {name: (name, _price) for name in ("open", "high", "low", "close")}
+    | {"volume": ("volume", whole_number)},
+    DAILY_BARS: {name: (name[0], _price) for name in ("open", "high", "low", "close")}
+    | {"volume": ("v", whole_number), "micros": ("t", _from_milliseconds)},
+}
+# Where the endpoints that give a single quote name its symbol.
+_SYMBOLS = {LAST_TRADE: "results.T", DAILY_OHLC: "symbol"}
 # The text fields of a company profile.
 _COMPANY_TEXT = (
     "name",
@@ -44,8 +72,9 @@ _COMPANY_TEXT = (
 _UNKNOWN_ERROR = "Unknown API error"
 
 
-def _parsed(responses: DataFrame) -> DataFrame:
+def _with_document(responses: DataFrame) -> DataFrame:
     """Responses with their body as the variant ``document``, which is null unless it is a JSON object."""
+    allow_repeated_names(responses.sparkSession)
     return responses.withColumn("document", evaluated_once(json_object(F.col("body"))))
 
 
@@ -53,124 +82,120 @@ def _is_error() -> Column:
     return json_text("document", "status").eqNullSafe("ERROR")
 
 
-def _answered(responses: DataFrame, endpoint: str) -> DataFrame:
-    """An endpoint's responses, each once, apart from those that report an error."""
-    return _parsed(responses.where(F.col("endpoint") == endpoint).distinct()).where(~_is_error())
-
-
 def _has_results() -> Column:
     return ~F.coalesce(json_text("document", "results"), F.lit("")).isin("", "{}", "[]")
 
 
-def _numbers(parent: Column | str, paths: dict[str, str]) -> Column:
-    """The needed numbers as a struct of text, so that each is looked up once and rounded once."""
-    return F.struct(*(json_text(parent, path).alias(name) for name, path in paths.items()))
+def _quote(parent: Column | str, endpoint: str) -> Column:
+    """The needed fields, typed. One that is missing, is no number or does not fit its type is null."""
+    fields = [typed(numeric(json_text(parent, path))).alias(name) for name, (path, typed) in _NUMBERS[endpoint].items()]
+    if endpoint in _SYMBOLS:
+        fields.append(json_string(parent, _SYMBOLS[endpoint]).alias("symbol"))
+    return F.struct(*fields)
 
 
-def _readable(numbers: Column, paths: dict[str, str]) -> Column:
-    return are_numeric(*(numbers[name] for name in paths))
+def _is_whole(quote: Column, endpoint: str) -> Column:
+    whole = quote["symbol"].isNotNull() if endpoint in _SYMBOLS else F.lit(True)
+    for name in _NUMBERS[endpoint]:
+        whole &= quote[name].between(_FIRST_MICROS, _LAST_MICROS) if name == "micros" else quote[name].isNotNull()
+    return whole
 
 
-def _bars() -> Column:
-    bars = F.try_variant_get("document", "$.results", "array<variant>")
-    return F.transform(bars, lambda bar: _numbers(bar, _BAR_NUMBERS))
+def _content(endpoint: str) -> Column:
+    if endpoint == DAILY_BARS:
+        bars = F.try_variant_get("document", "$.results", "array<variant>")
+        return F.transform(bars, lambda bar: _quote(bar, endpoint))
+    return _quote("document", endpoint)
 
 
-def _all_readable(bars: Column) -> Column:
-    return F.forall(bars, lambda bar: _readable(bar, _BAR_NUMBERS)).eqNullSafe(True)
+def _has_whole_content(endpoint: str) -> Column:
+    content = F.col("content")[endpoint]
+    if endpoint == DAILY_BARS:
+        return (F.array_size(content) > 0) & F.forall(content, lambda bar: _is_whole(bar, endpoint))
+    return _is_whole(content, endpoint)
 
 
-def _quotes(responses: DataFrame, endpoint: str) -> DataFrame:
-    """The usable responses of an endpoint that gives a single quote, with its ``symbol`` and ``numbers``."""
-    symbol_path, paths = _QUOTE_FIELDS[endpoint]
-    quote = F.struct(json_string("document", symbol_path).alias("symbol"), _numbers("document", paths).alias("numbers"))
+def parse(responses: DataFrame, *endpoints: str) -> DataFrame:
+    """Each response of ``endpoints``, or of all, parsed once for ``rejected_responses`` and the price readers.
+
+    A usable one has its typed ``content`` instead of its body. Any other has the first ``reason`` against it.
+    """
+    endpoint, priced = F.col("endpoint"), [name for name in _NUMBERS if name in (endpoints or _NUMBERS)]
+    content = F.struct(*(F.when(endpoint == name, _content(name)).alias(name) for name in priced))
+    reason = (
+        F.when(F.coalesce("body", F.lit("")) == "", "no_body")
+        .when(F.col("document").isNull(), "bad_json")
+        .when(_is_error(), "api_error")
+    )
+    for name in priced:
+        reason = reason.when(_has_whole_content(name), None)
+    reason = reason.when(endpoint.isin(LAST_TRADE, DAILY_BARS, COMPANY) & ~_has_results(), "no_results")
+    message = F.coalesce(json_text("document", "error"), F.lit(_UNKNOWN_ERROR))
+    details = {
+        "message": F.when(F.col("reason") == "api_error", message),
+        "body": F.when(F.col("reason").isNotNull(), F.col("body")),
+    }
     return (
-        _answered(responses, endpoint)
-        .withColumn("quote", evaluated_once(quote))
-        .select("*", "quote.*")
-        .where(F.col("symbol").isNotNull() & _readable(F.col("numbers"), paths))
+        _with_document((responses.where(endpoint.isin(*endpoints)) if endpoints else responses).distinct())
+        .withColumn("content", evaluated_once(content))
+        .withColumn("reason", evaluated_once(reason.when(endpoint.isin(priced), "bad_field")))
+        .withColumns(details)
+        .drop("document")
     )
 
 
-def _daily_price_columns() -> list[Column]:
-    """A day's ``numbers`` under the price table's names. Its price is its close."""
-    numbers = F.col("numbers")
-    return [
-        numbers["close"].try_cast(PRICE).alias("price"),
-        *(numbers[name].try_cast(PRICE).alias(f"{name}_price") for name in ("open", "high", "low", "close")),
-        whole_number(numbers["volume"]).alias("volume"),
-        F.lit(PRICE_SOURCE).alias("source"),
-    ]
+def _usable(parsed: DataFrame, endpoint: str) -> DataFrame:
+    usable = parsed.where((F.col("endpoint") == endpoint) & F.col("reason").isNull())
+    return usable.withColumn("quote", F.col("content")[endpoint])
 
 
-def _rejection_reason() -> Column:
-    """The first reason for which a response is unusable; null if there is none."""
-    endpoint = F.col("endpoint")
-    is_whole = F.when(endpoint == DAILY_BARS, _all_readable(_bars()))
-    for name, (symbol_path, paths) in _QUOTE_FIELDS.items():
-        has_symbol = json_type("document", symbol_path).eqNullSafe("STRING")
-        is_whole = is_whole.when(endpoint == name, has_symbol & _readable(_numbers("document", paths), paths))
-    return (
-        F.when(F.coalesce("body", F.lit("")) == "", "no_body")
-        .when(F.col("document").isNull(), "bad_json")
-        .when(_is_error(), "api_error")
-        .when(endpoint.isin(LAST_TRADE, DAILY_BARS, COMPANY) & ~_has_results(), "no_results")
-        .when(~is_whole, "bad_field")
-    )
+def _daily_price_columns() -> list[Column]:
+    """A day's ``quote`` under the price table's names. Its price is its close."""
+    prices = (F.col("quote")[name].alias(f"{name}_price") for name in ("open", "high", "low", "close"))
+    return [F.col("quote.close").alias("price"), *prices, F.col("quote.volume"), F.lit(PRICE_SOURCE).alias("source")]
 
 
-def rejected_responses(responses: DataFrame) -> DataFrame:
-    """The unusable responses, each once, with the ``reason`` and the vendor's error ``message``."""
-    message = F.when(_is_error(), F.coalesce(json_text("document", "error"), F.lit(_UNKNOWN_ERROR)))
-    return (
-        _parsed(responses.distinct())
-        .select(*API_RESPONSES.schema.names, _rejection_reason().alias("reason"), message.alias("message"))
-        .where(F.col("reason").isNotNull())
-    )
+def rejected_responses(parsed: DataFrame) -> DataFrame:
+    """The unusable responses with the ``reason`` and the vendor's error ``message``."""
+    return parsed.where(F.col("reason").isNotNull()).select(*API_RESPONSES.schema.names, "reason", "message")
 
 
 def failed_calls(responses: DataFrame) -> DataFrame:
     """The responses in which the vendor gave no answer or an error, as opposed to an incomplete answer."""
-    failed = _parsed(responses).where(F.col("document").isNull() | _is_error())
+    failed = _with_document(responses).where(F.col("document").isNull() | _is_error())
     return failed.select("response_id", "request_symbol", "fetched_at")
 
 
-def last_trades(responses: DataFrame) -> DataFrame:
+def last_trades(parsed: DataFrame) -> DataFrame:
     """One tick per usable last-trade response, whatever its values."""
-    numbers = F.col("numbers")
-    microseconds = F.call_function("div", numbers["nanoseconds"].try_cast("decimal(30,9)"), F.lit(1000))
-    return _quotes(responses, LAST_TRADE).select(
+    return _usable(parsed, LAST_TRADE).select(
         "response_id",
         "request_symbol",
-        "symbol",
-        numbers["price"].try_cast(PRICE).alias("price"),
-        whole_number(numbers["volume"]).alias("volume"),
-        F.timestamp_micros(microseconds).alias("price_timestamp"),
+        "quote.symbol",
+        "quote.price",
+        "quote.volume",
+        F.timestamp_micros("quote.micros").alias("price_timestamp"),
         F.lit(PRICE_SOURCE).alias("source"),
     )
 
 
-def daily_ohlc(responses: DataFrame) -> DataFrame:
+def daily_ohlc(parsed: DataFrame) -> DataFrame:
     """One price row per usable open-close response, stamped 00:00 UTC of the day that was asked for."""
-    dated = responses.where(F.col("request_date").isNotNull())
-    return _quotes(dated, DAILY_OHLC).select(
-        "response_id", "symbol", utc_midnight("request_date").alias("price_timestamp"), *_daily_price_columns()
-    )
+    dated = _usable(parsed, DAILY_OHLC).where(F.col("request_date").isNotNull())
+    day = utc_midnight("request_date").alias("price_timestamp")
+    return dated.select("response_id", "quote.symbol", day, *_daily_price_columns())
 
 
-def historical_bars(responses: DataFrame) -> DataFrame:
+def historical_bars(parsed: DataFrame) -> DataFrame:
     """One price row per bar of each usable history response. One bad bar discards its whole response."""
-    microseconds = (F.col("numbers.milliseconds").try_cast("decimal(18,3)") * 1000).cast("bigint")
     return (
-        _answered(responses, DAILY_BARS)
-        .withColumn("bars", evaluated_once(_bars()))
-        .where(_all_readable(F.col("bars")))
-        .select("response_id", "request_symbol", F.posexplode("bars").alias("place", "numbers"))
+        _usable(parsed, DAILY_BARS)
+        .select("response_id", "request_symbol", F.posexplode("quote").alias("place", "quote"))
         .select(
             "response_id",
             (F.col("place") + 1).alias("bar_no"),
             F.col("request_symbol").alias("symbol"),
-            F.timestamp_micros(microseconds).alias("price_timestamp"),
+            F.timestamp_micros("quote.micros").alias("price_timestamp"),
             *_daily_price_columns(),
         )
     )
@@ -187,8 +212,8 @@ def company_profiles(responses: DataFrame) -> DataFrame:
 
     has_profile = json_type("document", "results").rlike("^OBJECT<[^>]")
     return (
-        _answered(responses, COMPANY)
-        .where(has_profile)
+        _with_document(responses.where(F.col("endpoint") == COMPANY).distinct())
+        .where(~_is_error() & has_profile)
         .select(
             "response_id",
             "request_symbol",
@@ -196,7 +221,7 @@ def company_profiles(responses: DataFrame) -> DataFrame:
             json_string("document", "results.ticker").alias("symbol"),
             *(text(name).alias(name) for name in _COMPANY_TEXT),
             count("total_employees"),
-            numeric(text("market_cap")).cast("double").alias("market_cap"),
+            numeric(text("market_cap")).try_cast("double").alias("market_cap"),
             count("share_class_shares_outstanding"),
             count("weighted_shares_outstanding"),
         )

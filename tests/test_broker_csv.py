@@ -199,3 +199,10 @@ def test_the_holdings_file_that_arrived_last_sets_a_position(spark, run):
     ]
     merged = csv_import.load_holdings(run, frame(spark, BROKER_FILES, files))
     assert rows_of(merged, "account_id", "shares", "change") == [("default", 5, "inserted")]
+
+
+def test_a_file_is_judged_by_its_numbers_as_written(spark):
+    records = ["A,1,0.00004", "A,-0.0,1e-400", "A,-20000000000,1", "A,-0.000000004,1", "A,1,0e9"]
+    files = [{"kind": "holdings", "csv_text": f"{HOLDINGS_HEADER}\n{record}"} for record in records]
+    verdicts = rows_of(broker_csv.validate_files(frame(spark, BROKER_FILES, files)), "file_id", "verdict")
+    assert [verdict for _, verdict in verdicts] == ["valid"] * 2 + ["bad_values"] * 3
