@@ -11,14 +11,17 @@ from foliomark.operators.keyed import union_all
 from foliomark.operators.staging import plausible_ticks
 from foliomark.plans.run import Run
 from foliomark.settings import Settings
-from foliomark.sources.store import Store, partitions_of
-from foliomark.streaming.batches import append_unseen, each_batch
+from foliomark.sources.store import Store
+from foliomark.streaming.batches import each_batch, first_deliveries
+from foliomark.workspace import pin
 
+# Both tables are sorted by time, so a batch reads only the row groups of its own days.
 COUNTED_TICKS = Table(
     "daily_bar_ticks",
-    "id string, symbol string, price_timestamp timestamp, price decimal(19,4), volume bigint",
+    "id string, price_timestamp timestamp",
     key=("id",),
     partitioning=BY_TICK_MONTH,
+    order=("price_timestamp",),
 )
 # Besides the figures, a bar keeps what is needed to merge it with more ticks of its day.
 DAILY_BARS = Table(
@@ -29,6 +32,7 @@ DAILY_BARS = Table(
     last_tick struct<price_timestamp: timestamp, id: string>""",
     key=("symbol", "price_date"),
     partitioning=Partitioning("partition_month", "price_date", month_label),
+    order=("price_date", "symbol"),
 )
 MERGE_COLUMNS = ("turnover", "first_tick", "last_tick")
 
@@ -64,13 +68,16 @@ def _merged(bars: DataFrame) -> DataFrame:
 
 
 def _update_bars(run: Run, ticks: DataFrame) -> None:
-    additions = _one_tick_bars(append_unseen(run, COUNTED_TICKS, ticks, "id"))
-    if months := partitions_of(additions, DAILY_BARS):
-        bars = _merged(union_all([run.store.read_partitions(DAILY_BARS, months), additions]))
-        run.store.replace_partitions(DAILY_BARS, months, bars, run.label("daily_bars"))
+    additions = pin(_merged(_one_tick_bars(first_deliveries(run, COUNTED_TICKS, ticks))))
+    months, days = additions.agg(F.collect_set(DAILY_BARS.partitioning.value()), F.collect_set("price_date")).first()
+    if days:
+        on_days = F.expr(f"price_date IN ({', '.join(f'DATE {str(day)!r}' for day in days)})")
+        stored = run.store.read_partitions(DAILY_BARS, months).where(on_days)
+        bars = _merged(union_all([stored.join(additions, list(DAILY_BARS.key), "left_semi"), additions]))
+        run.store.upsert(DAILY_BARS, bars, run.label("daily_bars"))
 
 
 def daily_bars(ticks: DataFrame, store: Store, settings: Settings) -> DataStreamWriter:
-    """Keep ``daily_bars`` current. Each plausible tick counts once, and only its month is rewritten."""
-    counted = plausible_ticks(ticks, settings).select(*COUNTED_TICKS.schema.names)
+    """Keep ``daily_bars`` current. Each plausible tick counts once, and only its own bar is written again."""
+    counted = plausible_ticks(ticks, settings).select("id", "symbol", "price_timestamp", "price", "volume")
     return each_batch(counted, store, settings, "daily_bars", _update_bars)

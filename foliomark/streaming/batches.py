@@ -10,14 +10,15 @@ from foliomark.catalog import Table
 from foliomark.operators.keyed import not_yet_stored
 from foliomark.plans.run import Run
 from foliomark.settings import Settings
+from foliomark.sources.filesystem import FileSystem
 from foliomark.sources.store import Store
 from foliomark.workspace import cached, scratch_path
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: Table, max_files_per_batch: int = 1_000) -> DataFrame:
-    """The Parquet files that arrive in ``folder`` as a stream with the table's declared schema."""
+    """The Parquet files that arrive in or below ``folder`` as a stream with the table's declared schema."""
     reader = spark.readStream.schema(table.supplied_schema)
-    return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(folder)
+    return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(folder, recursiveFileLookup=True)
 
 
 def each_batch(
@@ -51,6 +52,16 @@ def append_unseen(run: Run, table: Table, rows: DataFrame, key: str) -> DataFram
     return run.store.rows_written(table, label)
 
 
+def first_deliveries(run: Run, seen: Table, rows: DataFrame) -> DataFrame:
+    """The rows whose key the stream has not had before, each once.
+
+    ``seen`` remembers just the keys and times. It is the stream's own, so no upkeep of other tables makes it forget.
+    """
+    (key,) = seen.key
+    new_keys = append_unseen(run, seen, rows.select(seen.schema.names), key)
+    return rows.dropDuplicates([key]).join(new_keys, key, "left_semi")
+
+
 def replay(
     history: DataFrame,
     table: Table,
@@ -62,10 +73,14 @@ def replay(
 
     The job is started for each delivery and stops when it has caught up, as it would on a schedule.
     """
-    spark, landing = history.sparkSession, scratch_path(history.sparkSession, "landing")
+    spark, folder = history.sparkSession, scratch_path(history.sparkSession, "replay")
     shares = [number / deliveries for number in range(1, deliveries)]
     cuts = history.agg(F.percentile_approx(arrival, shares, 100)).first()[0] if shares else None
     delivery = sum(((arrival > cut).cast("int") for cut in cuts or []), F.lit(0))
+    history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    files, landing = FileSystem(spark, folder), f"{folder}/landing"
+    files.make_folder(landing)
     for number in range(deliveries):
-        history.where(delivery == number).write.parquet(landing, mode="append")
+        if files.exists(waiting := f"{folder}/waiting/delivery={number}"):
+            files.rename(waiting, f"{landing}/{number}")
         job(read_arrivals(spark, landing, table)).trigger(availableNow=True).start().awaitTermination()

@@ -40,9 +40,7 @@ OUTAGES = Table(
 
 
 def _store_hours(run: Run, changed: DataFrame) -> None:
-    months = partitions_of(changed, HOURLY_QUALITY)
-    others = run.store.read_partitions(HOURLY_QUALITY, months).join(changed, list(HOURLY_QUALITY.key), "left_anti")
-    run.store.replace_partitions(HOURLY_QUALITY, months, union_all([others, changed]), run.label("price_quality"))
+    run.store.upsert(HOURLY_QUALITY, changed, run.label("price_quality"))
 
 
 def price_quality(ticks: DataFrame, store: Store, settings: Settings) -> DataStreamWriter:

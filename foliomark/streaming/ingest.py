@@ -6,33 +6,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from foliomark.catalog import MARKET_DATA, TRANSACTIONS
+from foliomark.catalog import BY_TICK_MONTH, MARKET_DATA, TRANSACTIONS, Partitioning, Table
 from foliomark.functions.ids import stable_id
-from foliomark.operators.keyed import first_per_key, union_all
+from foliomark.operators.keyed import first_per_key
 from foliomark.operators.market import price_snapshot
 from foliomark.plans.run import Run
-from foliomark.quality.constraints import accepted, rejected, required_rules, screen, value_rules
+from foliomark.quality.constraints import accepted, rejected, required_rules, screen, table_rules, value_rules
 from foliomark.settings import Settings
 from foliomark.sources import vendor
 from foliomark.sources.store import Store, partitions_of
-from foliomark.sources.tables import as_new_rows, conform
-from foliomark.streaming.batches import append_unseen, each_batch
-from foliomark.workspace import cached, concurrently, pin
+from foliomark.sources.tables import as_new_rows
+from foliomark.streaming.batches import each_batch, first_deliveries
+from foliomark.workspace import concurrently, pin
 
 # The price table, with the response that each streamed tick came from.
 STREAMED_TICKS = replace(MARKET_DATA.extended("response_id bigint"), key=("response_id",))
 # The trade table, with the feed row that last set each trade and whether the stream also created it.
 STREAMED_TRANSACTIONS = TRANSACTIONS.extended("record_id bigint, created_by_stream boolean")
+INGESTED_RESPONSES = Table(
+    "ingested_responses",
+    "response_id bigint, price_timestamp timestamp",
+    key=("response_id",),
+    partitioning=BY_TICK_MONTH,
+    order=("price_timestamp",),
+)
 
 
 def _ingest_prices(run: Run, polls: DataFrame) -> None:
-    rules = [*required_rules(MARKET_DATA), *value_rules(MARKET_DATA, run.settings)]
-    screened = pin(screen(price_snapshot(polls), rules))
-    ticks = as_new_rows(accepted(screened), STREAMED_TICKS, run.settings.as_of)
+    parsed = pin(vendor.parse(polls, vendor.LAST_TRADE))
+    screened = screen(price_snapshot(parsed), [*required_rules(MARKET_DATA), *value_rules(MARKET_DATA, run.settings)])
+
+    def append_ticks() -> None:
+        ticks = first_deliveries(run, INGESTED_RESPONSES, accepted(screened))
+        run.store.append(STREAMED_TICKS, as_new_rows(ticks, STREAMED_TICKS, run.settings.as_of), run.label("ingest"))
+
     concurrently(
         run.spark,
-        lambda: append_unseen(run, STREAMED_TICKS, ticks, "id"),
-        lambda: run.quarantine("price_ingest", "responses", vendor.rejected_responses(polls)),
+        append_ticks,
+        lambda: run.quarantine("price_ingest", "responses", vendor.rejected_responses(parsed)),
         lambda: run.quarantine("price_ingest", "ticks", rejected(screened)),
     )
 
@@ -43,50 +54,54 @@ def price_ingest(responses: DataFrame, store: Store, settings: Settings) -> Data
     return each_batch(polls, store, settings, "price_ingest", _ingest_prices)
 
 
-def _amendments(run: Run, usable: DataFrame) -> DataFrame:
-    """The batch's trades that are newer than what is stored, each with its stored version as ``old``."""
-    newest = first_per_key(usable, TRANSACTIONS.key, [F.desc("record_id")])
-    version = F.struct("id", "transaction_date", "created_at", "record_id", "created_by_stream")
-    stored = (
-        run.store.read(STREAMED_TRANSACTIONS)
-        .join(usable.select("transaction_id").distinct(), "transaction_id", "left_semi")
-        .select("transaction_id", version.alias("old"))
+def _trade_index(store: Store, buckets: int) -> Table:
+    """What an amendment must know of each stored trade, by hash bucket of its id, caught up with the trade table."""
+    index = Table(
+        f"transaction_index_{buckets}",
+        """transaction_id string, id string, created_at timestamp, record_id bigint, created_by_stream boolean,
+        indexed_through bigint""",
+        partitioning=Partitioning("bucket", "transaction_id", lambda key: F.pmod(F.xxhash64(key), buckets).cast("string")),
+        order=("transaction_id",),
     )
-    is_new, now = F.col("old").isNull(), F.lit(run.settings.as_of)
+    trades, through = store.unseen_rows(STREAMED_TRANSACTIONS, max(map(int, store.labels(index)), default=None))
+    store.append(index, trades.withColumn("indexed_through", F.lit(through)), str(through))
+    return index
+
+
+def _merge_trades(run: Run, usable: DataFrame, buckets: int) -> None:
+    """Write the batch's trades that are newer than what is stored. An amended trade keeps its id and creation time."""
+    store, key = run.store, list(TRANSACTIONS.key)
+    index = _trade_index(store, buckets)
+    entries = store.read_partitions(index, partitions_of(usable, index)).join(usable, key, "left_semi")
+    stored = first_per_key(entries, key, [F.desc("indexed_through"), F.desc("record_id")])
+    is_new = F.col("old").isNull()
     kept_from_old = {
-        "id": F.coalesce("old.id", stable_id(*TRANSACTIONS.key)),
-        "created_at": F.when(is_new, now).otherwise(F.col("old.created_at")),
+        "id": F.coalesce("old.id", stable_id(*key)),
+        "created_at": F.when(is_new, F.lit(run.settings.as_of)).otherwise(F.col("old.created_at")),
         "created_by_stream": is_new | F.col("old.created_by_stream"),
     }
-    return (
-        newest.join(stored, "transaction_id", "left")
+    changes = (
+        first_per_key(usable, key, [F.desc("record_id")])
+        .join(stored.select(*key, F.struct("*").alias("old")), key, "left")
         .where(F.col("old.record_id").isNull() | (F.col("record_id") > F.col("old.record_id")))
         .withColumns(kept_from_old)
     )
+    store.upsert(STREAMED_TRANSACTIONS, changes, run.label("transactions_upsert"))
 
 
-def _merge_trades(run: Run, usable: DataFrame) -> None:
-    """Rewrite only the months that amended trades leave or enter."""
-    table = STREAMED_TRANSACTIONS
-    with cached(_amendments(run, usable)) as amendments:
-        dates = F.explode(F.array_compact(F.array("transaction_date", "old.transaction_date")))
-        if months := partitions_of(amendments.select(dates.alias("transaction_date")), table):
-            others = run.store.read_partitions(table, months).join(amendments, "transaction_id", "left_anti")
-            merged = union_all([others, conform(amendments, table)])
-            run.store.replace_partitions(table, months, merged, run.label("transactions_upsert"))
-
+def transactions_upsert(feed: DataFrame, store: Store, settings: Settings, buckets: int = 32) -> DataStreamWriter:
+    """Apply the broker's trades and amendments to the trade table; the greatest ``record_id`` wins.
 
-def _upsert_trades(run: Run, feed: DataFrame) -> None:
-    # An amendment may move a trade before its settlement date follows, so that one is not checked.
-    checks = [rule for rule in value_rules(TRANSACTIONS, run.settings) if rule.column != "settlement_date"]
-    screened = screen(feed, [*required_rules(TRANSACTIONS), *checks])
-    concurrently(
-        run.spark,
-        lambda: _merge_trades(run, accepted(screened)),
-        lambda: run.quarantine("transactions_upsert", "rows", rejected(screened)),
-    )
+    A batch writes only its own trades, and looks their ids up in just its share of the index's ``buckets``.
+    Another number of buckets builds another index.
+    """
 
+    def upsert_trades(run: Run, batch: DataFrame) -> None:
+        screened = screen(batch, table_rules(TRANSACTIONS, run.settings))
+        concurrently(
+            run.spark,
+            lambda: _merge_trades(run, accepted(screened), buckets),
+            lambda: run.quarantine("transactions_upsert", "rows", rejected(screened)),
+        )
 
-def transactions_upsert(feed: DataFrame, store: Store, settings: Settings) -> DataStreamWriter:
-    """Apply the broker's trades and amendments to the trade table; the greatest ``record_id`` wins."""
-    return each_batch(feed, store, settings, "transactions_upsert", _upsert_trades)
+    return each_batch(feed, store, settings, "transactions_upsert", upsert_trades)

@@ -14,9 +14,10 @@ from foliomark.operators.valuation import value_positions
 from foliomark.plans.run import Run
 from foliomark.settings import Settings
 from foliomark.sources.store import Store
-from foliomark.sources.tables import literal_rows
 from foliomark.streaming.batches import each_batch
+from foliomark.workspace import concurrently, pin
 
+LIVE_PRICES = Table("live_prices", "symbol string, price decimal(19,4), price_timestamp timestamp", key=("symbol",))
 LIVE_SUMMARY = Table(
     "live_portfolio_summary",
     """account_id string, symbol string, shares decimal(18,8), cost_basis decimal(19,2),
@@ -35,20 +36,31 @@ LOSS_ALERTS = Table(
 def portfolio_summary(ticks: DataFrame, store: Store, settings: Settings) -> DataStreamWriter:
     """Keep every active holding of the store valued at its newest tick, which no late tick can displace.
 
-    The stream's state is one tick per symbol.
+    The stream's state is one tick per symbol. A batch writes only the positions in its own symbols,
+    unless the holdings have been written since; then all of them are valued anew.
     """
 
-    def write_summary(prices: DataFrame, label: str = "") -> None:
-        store.replace(LIVE_SUMMARY, value_positions(staging.active_holdings(store.read(HOLDINGS)), prices), label)
+    def positions_at(prices: DataFrame) -> DataFrame:
+        return value_positions(staging.active_holdings(store.read(HOLDINGS)), prices)
+
+    def follow_holdings() -> None:
+        if not store.has_write(LIVE_SUMMARY, label := "holdings." + "".join(store.labels(HOLDINGS)[-1:])):
+            store.write(LIVE_SUMMARY, positions_at(store.read(LIVE_PRICES)), "replace", label)
 
     def revalue(run: Run, newest: DataFrame) -> None:
-        write_summary(newest.select("tick.*").drop("id"), run.label("portfolio_summary"))
+        follow_holdings()
+        prices, label = newest.select("tick.*").drop("id"), run.label("portfolio_summary")
+        concurrently(
+            run.spark,
+            lambda: store.upsert(LIVE_PRICES, prices, label),
+            lambda: store.upsert(LIVE_SUMMARY, positions_at(prices).dropna(subset="price_timestamp"), label),
+        )
 
     if not store.exists(LIVE_SUMMARY):
-        write_summary(literal_rows(store.spark, [], ticks.select("symbol", "price", "price_timestamp").schema))
+        follow_holdings()
     tick = F.struct("price_timestamp", "id", "price", "symbol")
     newest = ticks.groupBy("symbol").agg(F.max(tick).alias("tick")).select("tick")
-    return each_batch(newest, store, settings, "portfolio_summary", revalue).outputMode("complete")
+    return each_batch(newest, store, settings, "portfolio_summary", revalue).outputMode("update")
 
 
 def breaches(holdings: DataFrame, ticks: DataFrame, loss: Decimal) -> DataFrame:
@@ -79,18 +91,19 @@ def loss_alerts(ticks: DataFrame, store: Store, settings: Settings, loss: Decima
     """Keep one alert for each position that a fresh tick has put ``loss`` or more below its cost.
 
     An alert stays when the price recovers, and a late tick that came earlier corrects it.
+    A batch writes only the alerts of the positions that it breaches.
     """
 
     def update_alerts(run: Run, batch: DataFrame) -> None:
         holdings = staging.valid_holdings(store.read(HOLDINGS))
-        found = breaches(holdings, batch.where(staging.is_fresh(run.settings)), loss)
+        found = pin(breaches(holdings, batch.where(staging.is_fresh(run.settings)), loss))
         first = F.min(F.struct("breach_time", "breach_tick_id", "breach_price", "avg_cost"))
         alerts = (
-            union_all([store.read(LOSS_ALERTS), found])
+            union_all([store.read(LOSS_ALERTS).join(found, list(LOSS_ALERTS.key), "left_semi"), found])
             .groupBy(*LOSS_ALERTS.key)
             .agg(first.alias("first"), F.min("lowest_price").alias("lowest_price"))
         )
-        store.replace(LOSS_ALERTS, alerts.select("*", "first.*"), run.label("loss_alerts"))
+        store.upsert(LOSS_ALERTS, alerts.select("*", "first.*"), run.label("loss_alerts"))
 
     fresh = staging.plausible_ticks(ticks, settings).where(staging.is_fresh(settings))
     needed = fresh.select("id", "symbol", "price", "price_timestamp")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from foliomark.catalog import API_RESPONSES, MARKET_DATA, TRANSACTIONS_FEED, Table
-from foliomark.operators.staging import arrival_time, is_fresh
+from foliomark.operators.staging import arrival_time
 from foliomark.settings import DEFAULTS, Settings
 from foliomark.sources.store import Store
 from foliomark.sources.tables import read_table
@@ -64,9 +64,9 @@ def stream_portfolio_summary(spark: SparkSession, data_dir: str, settings: Setti
 
 
 def stream_loss_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Stream the fresh ticks and alert once on each position that falls 20% or more below its cost."""
+    """Stream ticks and alert once on each position that a fresh one puts 20% or more below its cost."""
     ticks, store = read_table(spark, data_dir, MARKET_DATA), Store.scratch(spark, data_dir)
-    _backfill(positions.loss_alerts, ticks.where(is_fresh(settings)), MARKET_DATA, store, settings)
+    _backfill(positions.loss_alerts, ticks, MARKET_DATA, store, settings)
     return store.read(positions.LOSS_ALERTS).drop("breach_tick_id")
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from foliomark.catalog import API_RESPONSES, HOLDINGS, MARKET_DATA, TRANSACTIONS, TRANSACTIONS_FEED, Table
+from foliomark.plans import price_history
 from foliomark.settings import DEFAULTS, Settings
 from foliomark.sources.filesystem import FileSystem
 from foliomark.streaming import bars, feed_health, ingest, positions
@@ -23,13 +24,14 @@ def feed(spark, store, tmp_path, monkeypatch) -> Callable[..., None]:
         touch(files, path)
         raise OSError("made-up crash")
 
-    def run(job: Callable, table: Table, first: list, second: list) -> None:
+    def run(job: Callable, table: Table, first: list, second: list, between: Callable = lambda: None) -> None:
         def catch_up() -> None:
             writer = job(read_arrivals(spark, landing, table), store, DEFAULTS)
             writer.trigger(availableNow=True).start().awaitTermination()
 
         frame(spark, table, first).write.parquet(landing, mode="append")
         catch_up()
+        between()
         frame(spark, table, second).write.parquet(landing, mode="append")
         with monkeypatch.context() as crash, pytest.raises(StreamingQueryException, match="made-up crash"):
             crash.setattr(FileSystem, "touch", commit_and_crash)
@@ -114,3 +116,47 @@ def test_a_stream_that_follows_the_clock_takes_ticks_from_after_its_start(spark,
     writer = ingest.price_ingest(read_arrivals(spark, landing, API_RESPONSES), store, settings)
     writer.trigger(availableNow=True).start().awaitTermination()
     assert rows_of(store.read(MARKET_DATA), "price") == [(1,)]
+
+
+def test_a_response_that_compaction_removed_is_not_ingested_again(run, store, feed):
+    same_trade = [quote("A", 1, response_id=1), quote("A", 1, response_id=2)]
+    feed(ingest.price_ingest, API_RESPONSES, same_trade, same_trade, lambda: price_history.compact(run))
+    assert rows_of(store.read(ingest.STREAMED_TICKS), "response_id") in ([(1,)], [(2,)])
+
+
+def test_an_older_version_loses_after_consolidation_and_batch_loads_are_noticed(spark, store, feed):
+    def consolidate_and_load() -> None:
+        store.consolidate(TRANSACTIONS)
+        store.append(TRANSACTIONS, frame(spark, TRANSACTIONS, [trade("BUY", 1, 1, transaction_id="b", id="loaded")]))
+
+    older, amended = (trade("BUY", 1, n, transaction_id=name, record_id=n) for name, n in (("a", 4), ("b", 5)))
+    newer = trade("BUY", 1, 9, transaction_id="a", record_id=9)
+    feed(ingest.transactions_upsert, TRANSACTIONS_FEED, [newer], [older, amended], consolidate_and_load)
+    assert rows_of(store.read(TRANSACTIONS).selectExpr("price", "id = 'loaded'")) == [(5, True), (9, False)]
+
+
+@pytest.mark.parametrize(
+    ("job", "kept"),
+    [
+        (positions.portfolio_summary, positions.LIVE_SUMMARY),
+        (positions.loss_alerts, positions.LOSS_ALERTS),
+        (bars.daily_bars, bars.DAILY_BARS),
+        (ingest.transactions_upsert, TRANSACTIONS),
+    ],
+)
+def test_a_batch_of_one_row_writes_one_row(spark, store, feed, job, kept):
+    store.append(HOLDINGS, frame(spark, HOLDINGS, [holding(symbol, 2, 10) for symbol in "ABC"]))
+    rows = [tick(symbol, 5) | trade("BUY", 1, 5, symbol=symbol, transaction_id=symbol) for symbol in "ABC"]
+    change = rows[0] | {"price": 4, "id": "later", "record_id": 9}
+    feed(job, TRANSACTIONS_FEED if kept is TRANSACTIONS else MARKET_DATA, rows, [change])
+    assert rows_of(store.rows_written(kept, store.labels(kept)[-1]), "symbol") == [("A",)]
+    assert rows_of(store.read(kept), "symbol") == [("A",), ("B",), ("C",)]
+
+
+def test_the_summary_takes_up_new_holdings_at_known_prices(spark, store, feed):
+    def trade_positions() -> None:
+        store.replace(HOLDINGS, frame(spark, HOLDINGS, [holding("A", 3, 1), holding("C", 1, 1)]))
+
+    store.append(HOLDINGS, frame(spark, HOLDINGS, [holding(symbol, 2, 1) for symbol in "AB"]))
+    feed(positions.portfolio_summary, MARKET_DATA, [tick(s, 5) for s in "ABC"], [tick("D", 1)], trade_positions)
+    assert rows_of(store.read(positions.LIVE_SUMMARY), "symbol", "market_value") == [("A", 15), ("C", 5)]
