@@ -15,6 +15,7 @@ SHARES = "decimal(18,8)"
 CENTS = "decimal(19,2)"
 AMOUNT = "decimal(38,12)"
 TOTAL_SHARES = "decimal(38,8)"
+TOTAL_PRICES = "decimal(38,4)"
 TOTAL_CENTS = "decimal(38,2)"
 # A sum of shares and a plausible price, narrow enough for their product to keep all its places.
 BULK_SHARES = "decimal(24,8)"
@@ -40,20 +41,36 @@ def bulk_value(shares: Column | str, price: Column | str) -> Column:
     return _column(shares).cast(BULK_SHARES) * _column(price).cast(BULK_PRICE)
 
 
+def _narrowed(amount: Column, kind: str) -> Column:
+    """``amount`` as ``kind``. One that does not fit fails the job, in any session, and never turns into null."""
+    too_large = F.raise_error(F.concat(F.lit("the amount "), amount, F.lit(f" does not fit {kind}")))
+    return F.when(amount.isNotNull(), F.coalesce(amount.try_cast(kind), too_large))
+
+
+def fits_in_cents(amount: Column) -> Column:
+    """Whether an unrounded amount can be stored. The loads turn away rows for which it cannot."""
+    return amount.isNull() | amount.try_cast(CENTS).isNotNull()
+
+
 def cost_basis() -> Column:
     """What a holding cost, rounded half away from zero to cents. Profit is measured against this."""
-    return gross(price="avg_cost").try_cast(CENTS)
+    return _narrowed(gross(price="avg_cost"), CENTS)
 
 
 def total_amount() -> Column:
-    """A trade's amount in cents: fees add to what is acquired and reduce what is given up."""
+    """A trade's ``amount_with_fees`` in cents."""
+    return _narrowed(amount_with_fees(), CENTS)
+
+
+def amount_with_fees() -> Column:
+    """A trade's unrounded amount: fees add to what is acquired and reduce what is given up."""
     action, fees = F.col("action"), F.col("fees")
     signed_fees = (
         F.when(action.isin("BUY", "TRANSFER_IN"), fees)
         .when(action.isin("SELL", "TRANSFER_OUT"), -fees)
         .otherwise(0)
     )
-    return (gross() + signed_fees).try_cast(CENTS)
+    return gross() + signed_fees
 
 
 def or_zero(value: Column | str) -> Column:
@@ -77,12 +94,8 @@ def mean(value: Column | str) -> Column:
 
 
 def exceeds_percent(part: Column, whole: Column, percent: int) -> Column:
-    """Whether ``part`` is more than ``percent`` % of a positive ``whole``, without dividing.
-
-    Amounts too large to multiply exactly are compared as doubles.
-    """
-    exact = part.try_cast(_FACTOR) * Decimal(100) > whole.try_cast(_FACTOR) * Decimal(percent)
-    return F.coalesce(exact, part.cast("double") * 100 > whole.cast("double") * percent)
+    """Whether ``part`` is more than ``percent`` % of a positive ``whole``, exactly and without dividing."""
+    return _narrowed(part, _FACTOR) * Decimal(100) > _narrowed(whole, _FACTOR) * Decimal(percent)
 
 
 def divide_half_even(part: Column, whole: Column, places: int) -> Column:

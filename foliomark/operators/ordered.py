@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from foliomark.functions.evaluation import evaluated_once, literal_array
+from foliomark.functions.evaluation import literal_array
 from foliomark.workspace import pin, shuffle_partitions
 
 POSITION = "_position"
 BLOCK = "_block"
-CUT = "_cut"
 
 # Blocks are hashed to tasks, so several per task even out the collisions.
 _BLOCKS_PER_TASK = 4
@@ -72,6 +71,11 @@ def running_sum(value: Column | int) -> Running:
     return Running(F.coalesce(F.lit(value), F.lit(0)), F.sum, operator.add)
 
 
+def running_product(value: Column) -> Running:
+    """The product of the non-null values so far, as a double."""
+    return Running(F.coalesce(value, F.lit(1.0)), F.product, operator.mul)
+
+
 def running_min(value: Column) -> Running:
     """The least non-null value so far."""
     return Running(value, F.min, F.least)
@@ -199,26 +203,6 @@ def _solve_recurrences(rows: DataFrame, factor: str, terms: list[str]) -> DataFr
     return rows.mapInArrow(solve, rows.schema)
 
 
-def with_sampled_blocks(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Cut each key's rows into blocks along ``order``, without running a job yet.
-
-    This is the way to cut blocks inside a view. The rows with the least hashes serve as cuts, so a key
-    is cut in proportion to its rows, and every evaluation cuts alike. Blocks are only roughly equal.
-    Adds ``BLOCK``, counted from 0, and ``CUT``: the ``order`` columns of the last row before the block.
-    """
-    place, block = F.struct(*order), F.col(BLOCK)
-    sample_size = _BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    sample = rows.select(key, place.alias("cut")).orderBy(F.xxhash64("cut"), key, "cut").limit(sample_size)
-    cuts = sample.groupBy(key).agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
-    rows = rows.join(F.broadcast(cuts), key, "left").withColumn(BLOCK, F.lit(0))
-    # A binary search for the number of cuts before each row.
-    for power in reversed(range(sample_size.bit_length())):
-        further = block + (1 << power)
-        rows = rows.withColumn(BLOCK, F.when(F.get("_cuts", further - 1) < place, further).otherwise(block))
-    # Tracing a join key back through the search would take the optimizer time exponential in its steps.
-    return rows.withColumn(CUT, F.get("_cuts", block - 1)).drop("_cuts").withColumn(BLOCK, evaluated_once(block))
-
-
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """The median of each group's non-null ``value``. Spark's own holds a whole group in one task's memory."""
     values = rows.select(*keys, value).where(F.col(value).isNotNull())

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomark.catalog import CORE_ACTIONS
+from foliomark.functions.dates import time_slot
 from foliomark.functions.labels import LARGE_POSITION_COST, position_size_category
 from foliomark.functions.money import AMOUNT, SHARES, gross, or_zero, ratio
-from foliomark.operators.ordered import BLOCK, CUT, with_sampled_blocks
 from foliomark.settings import Settings
 
 
@@ -42,33 +42,32 @@ def price_change(previous: Column) -> Column:
     return or_zero(ratio(F.col("price") - previous, previous))
 
 
-def _with_recency(ticks: DataFrame) -> DataFrame:
+def _with_recency(ticks: DataFrame, slot_seconds: int) -> DataFrame:
     """Add each tick's rank ``rn`` within its symbol, newest first, and the price of the tick before it.
 
-    A busy symbol is cut into blocks that are ranked apart and then shifted by the sizes of the newer ones.
+    Ticks are ranked within short time slots. One row per slot, of which the calendar bounds a symbol's number,
+    carries over how many ticks the newer slots hold and at which price the slot before it closed.
     """
-    blocks = with_sampled_blocks(ticks, "symbol", ["price_timestamp", "id", "copy", "price"])
-    in_block = Window.partitionBy("symbol", BLOCK).orderBy(*newest_first())
-    newer_ticks = F.sum("count").over(Window.partitionBy("symbol").orderBy(F.desc(BLOCK))) - F.col("count")
-    # Only a block that ends in a cut has newer ones, so this is no larger than the sample of cuts.
-    shifts = blocks.groupBy("symbol", BLOCK).count().withColumn("shift", newer_ticks).where(F.col("shift") > 0)
+    ticks, key = ticks.withColumn("slot", time_slot("price_timestamp", slot_seconds)), ["symbol", "slot"]
+    in_slot = Window.partitionBy(*key).orderBy(*newest_first())
+    slots = Window.partitionBy("symbol").orderBy(F.desc("slot"))
+    carries = (
+        ticks.groupBy(key)
+        .agg(F.count("*").alias("ticks"), F.max_by("price", F.struct("price_timestamp", "id")).alias("close"))
+        .withColumns({"newer": F.sum("ticks").over(slots) - F.col("ticks"), "before": F.lead("close").over(slots)})
+    )
     return (
-        blocks.withColumn("price_before", F.col(CUT)["price"])
-        .withColumns({"rn": F.row_number().over(in_block), "prev_price": F.lead("price").over(in_block)})
-        .join(F.broadcast(shifts), ["symbol", BLOCK], "left")
-        .withColumns({"rn": F.col("rn") + or_zero("shift"), "prev_price": F.coalesce("prev_price", "price_before")})
+        ticks.withColumns({"rn": F.row_number().over(in_slot), "prev_price": F.lead("price").over(in_slot)})
+        .join(carries, key, "left")
+        .withColumns({"rn": F.col("rn") + F.col("newer"), "prev_price": F.coalesce("prev_price", "before")})
     )
 
 
-def stage_market_data(ticks: DataFrame, settings: Settings, copy: Column | int = 0) -> DataFrame:
-    """Valid ticks with their recency rank ``rn``, the change from the tick before, and two flags.
-
-    ``copy`` may give exact copies of a tick different but repeatable values, such as their place in
-    a file. It does not change the result; it lets a flood of copies be ranked by many tasks.
-    """
+def stage_market_data(ticks: DataFrame, settings: Settings) -> DataFrame:
+    """Valid ticks with their recency rank ``rn``, the change from the tick before, and two flags."""
     details = ["volume", "open_price", "high_price", "low_price", "close_price", "adjusted_close"]
     details += ["price_timestamp", "source", "created_at"]
-    ranked = _with_recency(valid_ticks(ticks, settings).withColumn("copy", F.lit(copy)))
+    ranked = _with_recency(valid_ticks(ticks, settings), settings.ranking_slot_seconds)
     return ranked.select(
         "symbol",
         "price",

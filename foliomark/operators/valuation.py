@@ -1,6 +1,8 @@
 """What each position is worth now, and the position mart built from that."""
 
-from datetime import timedelta
+import operator
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +19,6 @@ from foliomark.workspace import pin_as_table
 STAGED_COLUMNS = ("position_size_category", "daily_change_pct", "profit_margin")
 # Few symbols go longer than this without a tick. It affects only speed.
 _USUAL_PAUSE = timedelta(days=7)
-# The most symbols that are listed in a scan's filter.
-_MAX_NAMED_SYMBOLS = 1_000
 
 
 def latest_prices(ticks: DataFrame) -> DataFrame:
@@ -32,40 +32,44 @@ def fresh_prices(ticks: DataFrame, settings: Settings) -> DataFrame:
     return latest_prices(staging.valid_ticks(ticks, settings).where(staging.is_fresh(settings)))
 
 
-def _fresh_and_preceding_ticks(ticks: DataFrame, settings: Settings) -> DataFrame:
-    """Valid ticks that include the last two of every symbol with a fresh one.
+def recent_start(settings: Settings) -> datetime:
+    """From when on the ticks hold the last two of nearly every symbol that has a fresh one."""
+    return settings.fresh_since - _USUAL_PAUSE
 
-    Nearly every such symbol has both within the last few days. While the exceptions are few, naming them
-    lets the scan skip almost all of the history; otherwise the whole lookback is read.
+
+def _ticks_of(ticks: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The ticks of ``symbols``. Without any symbol, nothing is read.
+
+    A semi-join alone would decode every row. One range of symbols per first letter, 128 at most, reaches the scan
+    and lets it skip the row groups of other symbols.
     """
-    valid = staging.valid_ticks(ticks, settings)
-    is_recent = F.col("price_timestamp") >= settings.fresh_since - _USUAL_PAUSE
-    exceptions = (
-        valid.where(is_recent)
-        .groupBy("symbol")
-        .agg(F.count("*").alias("ticks"), F.max("price_timestamp").alias("price_timestamp"))
-        .where((F.col("ticks") == 1) & staging.is_fresh(settings))
-        .select("symbol")
-        .take(_MAX_NAMED_SYMBOLS + 1)
-    )
-    if len(exceptions) > _MAX_NAMED_SYMBOLS:
-        return valid
-    return valid.where(is_recent | F.col("symbol").isin([symbol for (symbol,) in exceptions]))
+    letters = symbols.groupBy(F.least(F.ascii("symbol"), F.lit(127))).agg(F.min("symbol"), F.max("symbol")).collect()
+    in_range = reduce(operator.or_, (F.col("symbol").between(*ends) for _, *ends in letters), F.lit(False))
+    return ticks.where(in_range).join(symbols, "symbol", "left_semi")
 
 
-def fresh_prices_with_change(ticks: DataFrame, settings: Settings) -> DataFrame:
-    """``fresh_prices`` with the change from the valid tick before, which may be of any age.
+def fresh_prices_with_change(
+    ticks: DataFrame, symbols: DataFrame, settings: Settings, recent_ticks: DataFrame | None = None
+) -> DataFrame:
+    """``fresh_prices`` of ``symbols`` with the change from the valid tick before, which may be of any age.
 
-    These are the staged ticks of rank 1, found without ranking the rest: two ticks per symbol suffice.
+    These are the staged ticks of rank 1, found without ranking the rest. Ticks from before ``recent_start`` are
+    read only for those of the symbols that have no other since. ``recent_ticks`` may give a cheaper way to the
+    later ticks, such as only their partitions.
     """
-    order = staging.newest_first()
-    last_two = top_per_key(_fresh_and_preceding_ticks(ticks, settings), ["symbol"], order, 2, "rn")
-    previous = F.lead("price").over(Window.partitionBy("symbol").orderBy(*order))
-    return (
-        last_two.withColumn("daily_change_pct", staging.price_change(previous))
+    order, is_recent = staging.newest_first(), F.col("price_timestamp") >= recent_start(settings)
+    recent = staging.valid_ticks(ticks if recent_ticks is None else recent_ticks, settings).where(is_recent)
+    newest = pin_as_table(
+        top_per_key(recent, ["symbol"], order, 2, "rn")
+        .withColumn("previous", F.lead("price").over(Window.partitionBy("symbol").orderBy(*order)))
         .where((F.col("rn") == 1) & staging.is_fresh(settings))
-        .select("symbol", "price", "volume", "price_timestamp", "daily_change_pct")
+        .join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+        .select("symbol", "price", "volume", "price_timestamp", "previous")
     )
+    older = _ticks_of(staging.valid_ticks(ticks, settings).where(~is_recent), newest.where(F.isnull("previous")))
+    change = staging.price_change(F.coalesce("previous", "long_ago")).alias("daily_change_pct")
+    long_ago = latest_prices(older).select("symbol", F.col("price").alias("long_ago"))
+    return newest.join(long_ago, "symbol", "left").select("symbol", "price", "volume", "price_timestamp", change)
 
 
 def value_positions(holdings: DataFrame, prices: DataFrame) -> DataFrame:
@@ -118,8 +122,8 @@ def portfolio_totals(positions: DataFrame) -> DataFrame:
 
 
 def _mart(holdings: DataFrame, prices: DataFrame, settings: Settings) -> DataFrame:
-    # The positions are computed twice, for the totals and for the rows; the ticks must be read only once.
-    positions = value_positions(holdings, pin_as_table(prices))
+    # The positions are computed twice, for the totals and for the rows, so ``prices`` must be cheap to read.
+    positions = value_positions(holdings, prices)
     value, total = F.col("market_value"), F.col("total_portfolio_value")
     labelled = (
         positions.withColumn("totals", overall(positions, **_totals()))
@@ -137,12 +141,16 @@ def _mart(holdings: DataFrame, prices: DataFrame, settings: Settings) -> DataFra
     return labelled.select(*(name for name in MART.schema.names if name in present))
 
 
-def position_mart(holdings: DataFrame, ticks: DataFrame, settings: Settings) -> DataFrame:
+def position_mart(
+    holdings: DataFrame, ticks: DataFrame, settings: Settings, recent_ticks: DataFrame | None = None
+) -> DataFrame:
     """Each valid position at a fresh price, with its profit, its share of all accounts and two labels."""
     staged = staging.stage_holdings(staging.valid_holdings(holdings)).drop("total_cost_basis")
-    return _mart(staged, fresh_prices_with_change(ticks, settings), settings).fillna({"daily_change_pct": 0})
+    prices = fresh_prices_with_change(ticks, staged, settings, recent_ticks)
+    return _mart(staged, prices, settings).fillna({"daily_change_pct": 0})
 
 
 def simple_position_mart(holdings: DataFrame, ticks: DataFrame, settings: Settings) -> DataFrame:
     """The mart straight from the raw tables: every active holding at its latest price, unfiltered."""
-    return _mart(staging.active_holdings(holdings), latest_prices(ticks), settings).drop(*STAGED_COLUMNS)
+    prices = pin_as_table(latest_prices(ticks))
+    return _mart(staging.active_holdings(holdings), prices, settings).drop(*STAGED_COLUMNS)

@@ -29,6 +29,12 @@ class Settings:
     risk_free_rate: float = 0.05
     trading_days_per_year: int = 252
     benchmark_symbol: str = "SPY"
+    min_value: Decimal = Decimal("10000")
+    hide_small_positions: bool = False
+    # Whether a holdings load that would turn any row away fails instead, and changes nothing.
+    strict: bool = False
+    # One task sorts a symbol's ticks of this many seconds. It affects only speed.
+    ranking_slot_seconds: int = 300
 
     def __post_init__(self) -> None:
         if self.as_of.tzinfo is None:

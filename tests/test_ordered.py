@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from foliomark.operators.ordered import (
-    BLOCK,
     OrderedGroups,
     exact_median,
     running_max,
@@ -16,7 +15,6 @@ from foliomark.operators.ordered import (
     running_sum,
     sorted_ranges,
     with_rank,
-    with_sampled_blocks,
 )
 from foliomark.sources.tables import literal_rows
 from tests.comparison import assert_rows, rows_of
@@ -84,13 +82,6 @@ def test_exact_median_skips_nulls(rows):
     assert_rows(rows_of(exact_median(rows, ["key"], "value", "median")), expected)
 
 
-def test_sampled_blocks_split_a_hot_key_in_order(rows):
-    hot = with_sampled_blocks(rows, "key", ["step"]).where("key = 'hot'")
-    blocks = [block for _, block in rows_of(hot, "step", BLOCK)]
-    assert blocks == sorted(blocks)
-    assert max(map(blocks.count, blocks)) < len(blocks) / 3
-
-
 def test_exact_copies_are_spread_over_partitions(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     copies = spark.range(4_000, numPartitions=8).select((F.col("id") * 0).alias("same"))

@@ -32,7 +32,7 @@ def _plan(rows: DataFrame) -> str:
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_cross_join_global_window_or_row_wise_python(spark, small_data, name):
     plan = _plan(READ_ONLY[name](spark, small_data))
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "TakeOrdered"))
     lines = plan.splitlines()
     gatherers = [above for above, line in zip(lines, lines[1:], strict=False) if "Exchange SinglePartition" in line]
     assert all("Aggregate" in step for step in gatherers)
@@ -76,6 +76,10 @@ def test_staging_is_planned_quickly_for_a_large_cluster(spark, small_data, confi
     assert time.monotonic() - started < 30
 
 
+def test_staging_scans_the_ticks_twice(spark, small_data):
+    assert _plan(queries.stg_market_data(spark, small_data)).count("FileScan") == 2
+
+
 def test_offering_the_staging_views_runs_no_job(spark, small_data):
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
     before = set(jobs())

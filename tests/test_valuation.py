@@ -1,6 +1,7 @@
 """Valuation and reports on a hand-worked portfolio whose figures sit exactly on the thresholds."""
 
 from dataclasses import replace
+from datetime import timedelta
 from decimal import Decimal
 from fractions import Fraction
 
@@ -70,10 +71,8 @@ def test_mart_values_and_labels_each_position(mart):
     assert rows_of(valuation.portfolio_totals(mart)) == [(243_575, 333_500, 32_075)]
 
 
-@pytest.mark.parametrize("named_symbols", [0, 1_000])
-def test_change_is_measured_from_a_tick_of_any_age(ticks, monkeypatch, named_symbols):
-    monkeypatch.setattr(valuation, "_MAX_NAMED_SYMBOLS", named_symbols)
-    changed = valuation.fresh_prices_with_change(ticks, SETTINGS).where("daily_change_pct != 0")
+def test_change_is_measured_from_a_tick_of_any_age(holdings, ticks):
+    changed = valuation.fresh_prices_with_change(ticks, holdings, SETTINGS).where("daily_change_pct != 0")
     assert_rows(rows_of(changed, "symbol", "daily_change_pct"), [("UP20", 5 / 175)])
 
 
@@ -152,3 +151,16 @@ def test_settings_need_a_time_zone_and_survive_a_leap_day():
     with pytest.raises(ValueError):
         Settings(as_of=SETTINGS.as_of.replace(tzinfo=None))
     assert Settings(as_of=at("2024-02-29 12:00")).history_start == at("2022-02-28")
+
+
+def test_ranks_and_previous_prices_carry_over_time_slots(spark):
+    ticks = [tick("HOT", price, at("2025-06-01") + timedelta(seconds=price**2)) for price in range(1, 201)]
+    expected = [(201 - price, price, price - 1 or None) for price in range(1, 201)]
+    staged = staging.stage_market_data(frame(spark, MARKET_DATA, ticks), DEFAULTS)
+    assert_rows(rows_of(staged, "rn", "price", "prev_price"), expected)
+
+
+def test_an_amount_too_large_to_store_is_never_taken_for_null(spark, configure):
+    configure({"spark.sql.ansi.enabled": "false"})
+    with pytest.raises(Exception, match="does not fit"):
+        frame(spark, HOLDINGS, [holding("A", 10**9, 10**9)]).collect()
