@@ -42,6 +42,8 @@ class Table:
     Attributes:
         columns: the stored columns as DDL, generated ones included.
         key: the columns that tell one row from another. New ids derive from them.
+        unique: the keys that ``constraints.screen_unique`` lets no two stored rows share.
+        required: for a feed, the columns that its files must have. They may leave out the others.
         defaults: values for columns that a load leaves out. An explicit null stays null.
         generated: columns that are computed from the others on every write.
         order: the sort order inside each partition, ``-`` marking a descending column.
@@ -50,6 +52,8 @@ class Table:
     name: str
     columns: str
     key: tuple[str, ...] = ()
+    unique: tuple[tuple[str, ...], ...] = (("id",),)
+    required: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
     generated: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
     partitioning: Partitioning | None = None
@@ -105,6 +109,7 @@ HOLDINGS = Table(
     cost_basis decimal(19,2), sector string, industry string, asset_class string, currency string,
     updated_at timestamp, created_at timestamp""",
     key=("account_id", "symbol"),
+    unique=(("id",), ("account_id", "symbol")),
     defaults={"account_id": "default", "asset_class": "equity", "currency": "USD"},
     generated={"cost_basis": money.cost_basis},
 )
@@ -116,6 +121,7 @@ TRANSACTIONS = Table(
     total_amount decimal(19,2), currency string, exchange string, settlement_date date, notes string,
     source string, created_at timestamp""",
     key=("transaction_id",),
+    unique=(("id",), ("transaction_id",)),
     defaults={"account_id": "default", "fees": 0, "currency": "USD", "source": TRADE_SOURCE},
     generated={"total_amount": money.total_amount},
     partitioning=Partitioning("partition_month", "transaction_date", month_label),
@@ -127,6 +133,7 @@ INDICATORS = Table(
     """id string, indicator_name string, indicator_value decimal(15,6), indicator_date date,
     frequency string, units string, source string, created_at timestamp""",
     key=("indicator_name", "indicator_date"),
+    unique=(("id",), ("indicator_name", "indicator_date")),
     defaults={"frequency": "daily"},
 )
 
@@ -179,6 +186,8 @@ HOLDINGS_FEED = Table(
     """record_id bigint, account_id string, symbol string, shares decimal(18,8), avg_cost decimal(19,4),
     sector string, industry string, asset_class string, currency string, received_at timestamp""",
     key=("record_id",),
+    required=("symbol", "shares", "avg_cost"),
+    defaults=HOLDINGS.defaults,
 )
 
 TRANSACTIONS_FEED = Table(
@@ -187,6 +196,21 @@ TRANSACTIONS_FEED = Table(
     symbol string, action string, shares decimal(18,8), price decimal(19,4), fees decimal(10,2),
     currency string, exchange string, settlement_date date, notes string, received_at timestamp""",
     key=("record_id",),
+    required=("symbol", "action", "shares", "price", "transaction_date"),
+    defaults=TRANSACTIONS.defaults,
+)
+
+SPLIT_TERMS = Table(
+    "split_terms",
+    "record_id bigint, transaction_id string, new_shares int, old_shares int, received_at timestamp",
+    key=("record_id",),
+)
+
+TICK_FEED = Table(
+    "tick_feed",
+    """record_id bigint, symbol string, price decimal(19,4), volume bigint, price_timestamp timestamp,
+    source string, received_at timestamp""",
+    key=("record_id",),
 )
 
 BROKER_FILES = Table(

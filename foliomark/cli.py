@@ -6,7 +6,7 @@ import logging
 import uuid
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 from datetime import UTC, date, datetime
 from typing import get_args
 
@@ -36,14 +36,20 @@ STREAMS = {
     "price-quality": (feed_health.price_quality, catalog.MARKET_DATA),
     "feed-outages": (feed_health.feed_outages, catalog.API_RESPONSES),
 }
+# The settings that every command takes as options.
+_ADJUSTABLE = [setting for setting in fields(Settings) if setting.name not in ("as_of", "follows_clock")]
 
 
 class _JobStoppedError(RuntimeError):
     """A job ended early for a reason that the scheduler should see as a failure."""
 
 
+def _settings(options: Namespace) -> Settings:
+    return Settings(options.as_of, **{setting.name: getattr(options, setting.name) for setting in _ADJUSTABLE})
+
+
 def _run(spark: SparkSession, options: Namespace) -> Run:
-    return Run(Store(spark, options.store, options.base), Settings(options.as_of), options.run_id)
+    return Run(Store(spark, options.store, options.base), _settings(options), options.run_id)
 
 
 def _bootstrap(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -51,6 +57,11 @@ def _bootstrap(spark: SparkSession, options: Namespace) -> DataFrame:
     return bootstrap.bootstrap(_run(spark, options), options.input, options.mode)
 
 
+def _append(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Append the tables in the input folder to the store, without storing any key twice."""
+    return bootstrap.append_export(_run(spark, options), options.input, options.created_before)
+
+
 def _daily_refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load the feeds in the input folder, gate on quality and rebuild the mart."""
     run = _run(spark, options)
@@ -69,6 +80,11 @@ def _simple_refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     return refresh.simple_refresh(_run(spark, options))
 
 
+def _lots(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rebuild the open lots from the stored trades and the split terms in the input folder."""
+    return refresh.rebuild_lots(_run(spark, options), read_table(spark, options.input, catalog.SPLIT_TERMS))
+
+
 def _dashboard(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write the dashboard's datasets from the mart."""
     return refresh.refresh_dashboard(_run(spark, options))
@@ -88,7 +104,9 @@ def _upsert_holdings(spark: SparkSession, options: Namespace) -> DataFrame:
 def _import_holdings(spark: SparkSession, options: Namespace) -> DataFrame:
     """Import a holdings CSV file, or a folder of them."""
     files = broker_csv.read_files(spark, options.input, broker_csv.HOLDINGS_FILE)
-    job = csv_import.load_holdings if options.load else csv_import.import_holdings
+    if options.snapshot:
+        return csv_import.load_holdings(_run(spark, options), files, options.delete_absent_accounts)
+    job = csv_import.merge_holdings if options.load else csv_import.import_holdings
     return job(_run(spark, options), files)
 
 
@@ -109,6 +127,11 @@ def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
     return price_history.compact(_run(spark, options))
 
 
+def _archive(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Move the ticks from before the lookback to the archive."""
+    return price_history.archive(_run(spark, options))
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in the input folder."""
     run, (job, table) = _run(spark, options), STREAMS[options.job]
@@ -129,8 +152,9 @@ def _select(spark: SparkSession, options: Namespace) -> DataFrame:
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query on the tables in the input folder."""
     query = ready_made_queries()[options.name]
-    takes_settings = "settings" in inspect.signature(query).parameters
-    return query(spark, options.input, Settings(options.as_of)) if takes_settings else query(spark, options.input)
+    offered = {"settings": _settings(options), "store": options.models and Store(spark, options.models)}
+    taken = offered.keys() & inspect.signature(query).parameters.keys()
+    return query(spark, options.input, **{name: offered[name] for name in taken})
 
 
 def _instant(text: str) -> datetime:
@@ -154,17 +178,28 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--run-id", default=uuid.uuid4().hex, help="repeat a run's id to resume it")
         options.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="ISO time; default now")
         options.add_argument("--output", help="write the result to this new Parquet folder, not the screen")
+        settings = options.add_argument_group("settings")
+        for setting in _ADJUSTABLE:
+            value = {"type": date.fromisoformat if setting.type is date else setting.type, "metavar": "VALUE"}
+            kind = {"action": "store_true"} if setting.type is bool else value
+            flag = f"--{setting.name.replace('_', '-')}"
+            settings.add_argument(flag, default=setting.default, help="default: %(default)s", **kind)
         return options
 
     add(_bootstrap).add_argument("--mode", choices=get_args(WriteMode), default="fail")
     add(_daily_refresh).add_argument("--stop-after", choices=get_args(refresh.Load))
-    for command in (_build_mart, _simple_refresh, _dashboard, _audit, _compact):
+    for command in (_build_mart, _simple_refresh, _dashboard, _audit, _compact, _archive):
         add(command, reads_input=False)
-    for command in (_backfill, _upsert_holdings):
+    for command in (_backfill, _upsert_holdings, _lots):
         add(command)
-    add(_import_holdings).add_argument("--load", action="store_true", help="also merge into the stored holdings")
+    add(_append).add_argument("--created-before", type=_instant, help="leave out rows that are not older")
+    holdings = add(_import_holdings)
+    how = holdings.add_mutually_exclusive_group()
+    how.add_argument("--load", action="store_true", help="also merge into the stored holdings")
+    how.add_argument("--snapshot", action="store_true", help="also replace each account's stored positions")
+    holdings.add_argument("--delete-absent-accounts", action="store_true", help="with --snapshot: keep no others")
     trades = add(_import_transactions)
-    trades.add_argument("--load", action="store_true", help="also append recent trades to the trade table")
+    trades.add_argument("--load", action="store_true", help="also append the period's trades, by default the recent")
     trades.add_argument("--start", type=date.fromisoformat, help="the first trade date to import")
     trades.add_argument("--end", type=date.fromisoformat, help="the last trade date to import")
     stream = add(_stream)
@@ -173,7 +208,9 @@ def _parser() -> argparse.ArgumentParser:
     select = add(_select, reads_input=False)
     select.add_argument("statement")
     select.add_argument("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
-    add(_query, uses_store=False).add_argument("name", choices=sorted(ready_made_queries()), metavar="name")
+    query = add(_query, uses_store=False)
+    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name")
+    query.add_argument("--models", help="the store in which a query keeps the model that it fits")
     return parser
 
 
@@ -183,7 +220,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     try:
         result = options.command(SparkSession.getActiveSession() or build_session(), options)
-    except _JobStoppedError:
+    except (_JobStoppedError, loads.LoadRefusedError) as error:
+        logging.getLogger(__name__).error("stopped: %s", error)
         return 1
     if result is not None and options.output:
         result.write.parquet(options.output)

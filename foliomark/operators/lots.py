@@ -8,12 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomark.functions.money import AMOUNT, PRICE, SHARES, TOTAL_SHARES, gross, ratio
-from foliomark.operators.ordered import OrderedGroups, running_max, running_min, running_sum
-from foliomark.operators.staging import net_amount, net_shares
+from foliomark.operators.keyed import lookup
+from foliomark.operators.ordered import OrderedGroups, running_max, running_min, running_product, running_sum
+from foliomark.operators.staging import dated_within, has_positive_amounts, net_amount, net_shares
+from foliomark.settings import Settings
+from foliomark.workspace import pin_as_table
 
 _POSITION_KEY = ("account_id", "symbol")
 # On one day purchases come before sales, as "BUY" sorts before "SELL".
 _TRADE_ORDER = ("transaction_date", "action", "transaction_id")
+_INFLOWS, _OUTFLOWS = ("BUY", "TRANSFER_IN"), ("SELL", "TRANSFER_OUT")
+# Counted in these units, shares are whole numbers, which doubles add without error.
+_UNITS_PER_SHARE = 10**8
+# A lot with fewer shares than this is closed.
+_LEAST_SHARES = 1e-6
 
 
 def _replay(trades: DataFrame) -> OrderedGroups:
@@ -85,3 +93,59 @@ def average_cost_ledger(trades: DataFrame) -> DataFrame:
         F.col("held_after").cast(TOTAL_SHARES).alias("shares_after"),
         F.when(is_open, F.col("average")).alias("avg_cost_after"),
     )
+
+
+def split_ratios(transactions: DataFrame, terms: DataFrame, settings: Settings) -> DataFrame:
+    """The splits booked by the as-of date, each with the ``ratio`` of its latest usable notice; null without one."""
+    usable = terms.where((F.col("new_shares") > 0) & (F.col("old_shares") > 0))
+    ratios = usable.groupBy("transaction_id").agg(F.max_by(ratio("new_shares", "old_shares"), "record_id").alias("ratio"))
+    splits = transactions.where((F.col("action") == "SPLIT") & dated_within(end=settings.today))
+    return splits.select("transaction_id", *_POSITION_KEY, "transaction_date").join(ratios, "transaction_id", "left")
+
+
+def open_lots(transactions: DataFrame, splits: DataFrame, settings: Settings) -> DataFrame:
+    """What is left of every purchase and incoming transfer after sales, outgoing transfers and ``split_ratios``.
+
+    On one day splits come first, then inflows, then outflows. An outflow takes the oldest shares, and what it asks
+    for beyond the position is dropped. Dividing every trade by the splits before it gives shares of one kind, in
+    which a lot keeps what was held once it was opened, less all later outflows, and at most its own shares.
+    """
+    action, units, factor = F.col("action"), F.col("units"), F.col("factor")
+    is_inflow = action.isin(*_INFLOWS)
+    is_flow = action.isin(*_INFLOWS, *_OUTFLOWS) & has_positive_amounts() & dated_within(end=settings.today)
+    flows = transactions.where(is_flow).select(
+        *splits.drop("ratio").columns,
+        "price",
+        F.when(is_inflow, 1).otherwise(2).alias("phase"),
+        (F.when(is_inflow, F.col("shares")).otherwise(-F.col("shares")) * _UNITS_PER_SHARE).alias("booked"),
+    )
+    events = flows.unionByName(splits.dropna(subset="ratio").withColumn("phase", F.lit(0)), allowMissingColumns=True)
+    balance_before = F.col("balance") - units
+    replayed = pin_as_table(
+        OrderedGroups.of(events, _POSITION_KEY, ["transaction_date", "phase", "transaction_id"])
+        .with_running(factor=running_product(F.col("ratio")))
+        .with_columns(units=F.coalesce(ratio("booked", factor), F.lit(0.0)))
+        .with_running(balance=running_sum(units), given_up=running_sum(F.greatest(-units, F.lit(0.0))))
+        .with_running(lowest_balance=running_min(balance_before))
+        .to_frame()
+    )
+    ends = replayed.groupBy(*_POSITION_KEY).agg(
+        F.max_by(F.struct("factor", "given_up"), F.struct("transaction_date", "phase", "transaction_id")).alias("end")
+    )
+    older_shares = balance_before - F.col("lowest_balance")
+    taken = F.greatest(F.col("end.given_up") - F.col("given_up") - older_shares, F.lit(0.0))
+    split_factor = ratio("end.factor", factor)
+    lots = (
+        lookup(replayed.where("phase = 1"), ends, list(_POSITION_KEY))
+        .select(
+            *_POSITION_KEY,
+            F.col("transaction_id").alias("lot_transaction_id"),
+            F.col("transaction_date").alias("opened_date"),
+            ((F.col("booked") - taken * factor) * split_factor / _UNITS_PER_SHARE).alias("lot_shares"),
+            split_factor.alias("split_factor"),
+            ratio("price", split_factor).alias("cost_per_share"),
+        )
+        .where(F.col("lot_shares") >= _LEAST_SHARES)
+    )
+    totals = lots.groupBy(*_POSITION_KEY).agg(F.sum("lot_shares").alias("position_shares"))
+    return lookup(lots, totals, list(_POSITION_KEY))

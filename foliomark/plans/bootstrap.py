@@ -2,21 +2,22 @@
 
 from dataclasses import replace
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomark import catalog
 from foliomark.catalog import MARKET_DATA, Table
+from foliomark.functions.ids import stable_id
+from foliomark.functions.money import TOTAL_PRICES, or_zero
 from foliomark.operators.keyed import count_each, union_all
 from foliomark.operators.staging import arrival_time
+from foliomark.plans import loads
 from foliomark.plans.run import Run
 from foliomark.quality import constraints
-from foliomark.quality.rules import RowRule
-from foliomark.settings import Settings
 from foliomark.sources.store import WriteMode
-from foliomark.sources.tables import read_table
+from foliomark.sources.tables import read_export
 from foliomark.sources.views import register_tables
 from foliomark.workspace import concurrently
 
@@ -34,33 +35,35 @@ YEARLY_COPIES = {
     for table in (MARKET_DATA, catalog.BENCHMARK_DATA)
 }
 
-_PRICE_SUM = "decimal(38,4)"
+_TALLIES = ("rows_before", "rows_offered", "id_stored", "key_stored", "repeated", "appended", "rows_after")
 
 
-def _migration_rules(table: Table, settings: Settings) -> list[RowRule]:
-    """History is held to the value rules and to the length of its series' names, not of other text."""
-    names = [rule for rule in constraints.length_rules(table) if rule.column in ("symbol", "indicator_name")]
-    return [*names, *constraints.value_rules(table, settings)]
+def _exported(run: Run, source: str, table: Table) -> DataFrame:
+    """A table's rows in the folder ``source``. A row without an id gets one from all its values."""
+    rows = read_export(run.spark, source, table)
+    values = table.supplied_schema.names
+    derived = stable_id(*values) if dict(rows.dtypes)["id"] == "string" else F.xxhash64(*values)
+    return rows.withColumn("id", F.coalesce("id", derived))
 
 
 def _migrate(run: Run, source: str, table: Table, mode: WriteMode) -> DataFrame:
-    store, label = run.store, run.label("bootstrap")
-    rows = read_table(run.spark, source, table)
-    screened = constraints.screen(rows, _migration_rules(table, run.settings))
-    store.write(table, constraints.accepted(screened), mode, label)
-    quarantine = run.quarantine("bootstrap", table.name, constraints.rejected(screened))
-    counts = count_each(
-        rows_read=rows,
-        rows_written=store.rows_written(table, label),
-        rows_rejected=store.rows_written(quarantine, label),
-    )
-    return counts.select(F.lit(table.name).alias("table_name"), "*")
+    step, rows = "bootstrap", _exported(run, source, table)
+    rules = [*constraints.length_rules(table, rows.columns), *constraints.value_rules(table, run.settings)]
+    screened = constraints.screen(rows.drop(*table.generated), [*rules, *constraints.amount_rules(table)])
+    if mode == "append":
+        loads.append_unique(run, table, constraints.accepted(screened), step)
+    else:
+        run.store.write(table, constraints.accepted(screened), mode, run.label(step))
+    run.quarantine(step, table.name, constraints.rejected(screened))
+    counts = count_each(rows_read=rows, rows_written=run.store.rows_written(table, run.label(step)))
+    rejected = (F.col("rows_read") - F.col("rows_written")).alias("rows_rejected")
+    return counts.select(F.lit(table.name).alias("table_name"), "*", rejected)
 
 
 def bootstrap(run: Run, source: str, mode: WriteMode = "fail") -> DataFrame:
     """Create every table and view, move the rows in the folder ``source`` in, and count them per table.
 
-    ``mode`` says what happens to a table that the store has already.
+    ``mode`` says what happens to a table that the store has already. Appending to it also checks its unique keys.
     """
     counts = concurrently(run.spark, *(partial(_migrate, run, source, table, mode) for table in MIGRATED_TABLES))
     concurrently(run.spark, *(partial(run.store.create_if_missing, table) for table in catalog.STORED_TABLES))
@@ -68,6 +71,31 @@ def bootstrap(run: Run, source: str, mode: WriteMode = "fail") -> DataFrame:
     return union_all(counts)
 
 
+def append_export(run: Run, source: str, created_before: datetime | None = None) -> DataFrame:
+    """Append the tables in the folder ``source`` under their unique keys, however far they overlap the store.
+
+    No value rules apply. ``created_before`` limits the export to the rows that are known to be older.
+    Returns, per table, what became of the rows that were offered.
+    """
+
+    def append(table: Table) -> DataFrame:
+        rows, before = _exported(run, source, table), run.store.read(table)
+        if created_before:
+            rows = rows.where(F.col("created_at") < created_before)
+        rejected = loads.append_unique(run, table, rows).select("reason", "copies")
+        counted = {
+            "rows_before": before,
+            "rows_offered": rows,
+            "appended": run.store.rows_written(table, run.label("append_unique")),
+            "rows_after": run.store.read(table),
+        }
+        tallies = reduce(DataFrame.union, (part.select(F.lit(name), F.lit(1)) for name, part in counted.items()), rejected)
+        totals = (or_zero(F.sum(F.when(F.col("reason") == name, F.col("copies")))).alias(name) for name in _TALLIES)
+        return tallies.agg(F.lit(table.name).alias("table_name"), *totals)
+
+    return union_all(concurrently(run.spark, *(partial(append, table) for table in MIGRATED_TABLES)))
+
+
 def lay_out_by_year(run: Run, table: Table) -> DataFrame:
     """Write the yearly copy of the price or benchmark table, and describe each year as it was written."""
     copy = YEARLY_COPIES[table.name]
@@ -81,7 +109,7 @@ def lay_out_by_year(run: Run, table: Table) -> DataFrame:
             F.count_distinct("symbol").alias("symbol_count"),
             F.min("price_timestamp").alias("first_timestamp"),
             F.max("price_timestamp").alias("last_timestamp"),
-            F.sum("price").cast(_PRICE_SUM).alias("price_sum"),
+            F.sum("price").cast(TOTAL_PRICES).alias("price_sum"),
         )
     )
 
@@ -111,6 +139,6 @@ def load_impact(first: DataFrame, second: DataFrame) -> DataFrame:
         F.count_if(is_first).alias("first_load_rows"),
         F.count_if(~is_first).alias("second_load_rows"),
         F.count("*").alias("row_count"),
-        F.sum("price").cast(_PRICE_SUM).alias("price_sum"),
+        F.sum("price").cast(TOTAL_PRICES).alias("price_sum"),
         change.alias("change"),
     )

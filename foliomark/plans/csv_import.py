@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from foliomark.catalog import HOLDINGS, HOLDINGS_FEED, TRANSACTIONS, TRANSACTIONS_FEED, Table
 from foliomark.functions.ids import stable_id
+from foliomark.operators.keyed import first_per_key, lookup, union_all
 from foliomark.operators.ordered import OrderedGroups, running_sum, with_rank
 from foliomark.operators.staging import dated_within
 from foliomark.plans import loads
 from foliomark.plans.run import Run
-from foliomark.quality.constraints import accepted, rejected, required_rules, screen
+from foliomark.quality.constraints import accepted, amount_rules, rejected, required_rules, screen, table_rules
 from foliomark.quality.rules import RowRule, not_null
 from foliomark.sources import broker_csv
 from foliomark.sources.broker_csv import HOLDINGS_FILE, TRANSACTIONS_FILE, FileFormat
@@ -29,13 +30,15 @@ def _imported(name: str, table: Table) -> Table:
 
 IMPORTED_HOLDINGS = _imported("imported_holdings", HOLDINGS)
 IMPORTED_TRANSACTIONS = _imported("imported_transactions", TRANSACTIONS)
+# The holdings, each with the file whose snapshot it is part of.
+FILED_HOLDINGS = HOLDINGS.extended("file_id bigint")
 
 
 def _import(run: Run, files: DataFrame, file_format: FileFormat, rules: Sequence[RowRule], target: Table) -> DataFrame:
     step = f"import_{file_format.kind}"
     records = pin(broker_csv.read_records(files, file_format))
     verdicts = pin(broker_csv.file_verdicts(files, records, file_format))
-    screened = screen(broker_csv.records_of_valid_files(records, verdicts), rules)
+    screened = screen(broker_csv.records_of_valid_files(records, verdicts), [*rules, *amount_rules(target)])
     rows = as_new_rows(accepted(screened), target, run.settings.as_of)
     refusals = verdicts.where(F.col("verdict") != "valid").select("file_id", F.col("verdict").alias("reason"))
     concurrently(
@@ -87,12 +90,59 @@ def _with_transaction_ids(trades: DataFrame) -> DataFrame:
     return numbered.withColumn("transaction_id", F.coalesce("transaction_id", stable_id("terms", "occurrence")))
 
 
-def load_holdings(run: Run, files: DataFrame) -> DataFrame:
+def merge_holdings(run: Run, files: DataFrame) -> DataFrame:
     """Import holdings files and merge their positions into the stored holdings, as ``upsert_holdings`` does."""
     return loads.upsert_holdings(run, _as_feed(import_holdings(run, files), files, HOLDINGS_FEED))
 
 
+def _snapshots(positions: DataFrame, files: DataFrame) -> DataFrame:
+    """Each account's positions in the latest file that has any; a symbol's last record there counts."""
+    positions = positions.join(files.select("file_id", F.struct("received_at", "file_id").alias("arrival")), "file_id")
+    latest = positions.groupBy("account_id").agg(F.max("arrival").alias("latest"))
+    current = lookup(positions, latest, "account_id").where(F.col("arrival") == F.col("latest"))
+    return first_per_key(current, HOLDINGS.key, [F.desc("record_no")])
+
+
+def _turned_anything_away(run: Run, *quarantines: tuple[str, str]) -> bool:
+    return not union_all(run.quarantined(step, subject) for step, subject in quarantines).isEmpty()
+
+
+def load_holdings(run: Run, files: DataFrame, delete_absent_accounts: bool = False) -> DataFrame:
+    """Import holdings files as snapshots, and return the resulting holdings.
+
+    Each account's latest valid file replaces all its stored positions, so sold ones disappear. An account without
+    a file keeps its positions unless ``delete_absent_accounts``. Loading the same files again changes nothing.
+
+    Raises:
+        LoadRefusedError: in strict mode, if any file or record is turned away.
+    """
+    step, store, key = "load_holdings", run.store, list(HOLDINGS.key)
+    imported = import_holdings(run, files)
+    screened = screen(imported, table_rules(HOLDINGS, run.settings, imported.columns))
+    run.quarantine(step, "records", rejected(screened))
+    quarantines = ("import_holdings", "files"), ("import_holdings", "records"), (step, "records")
+    if run.settings.strict and _turned_anything_away(run, *quarantines):
+        raise loads.LoadRefusedError("some holdings files or records are invalid")
+    snapshots, stored = _snapshots(accepted(screened), files), store.read(HOLDINGS)
+    position, old = F.struct(*loads.POSITION_FIELDS), F.col("old")
+    history = stored.select(*key, F.struct("id", "created_at", "updated_at", position.alias("position")).alias("old"))
+    carried_over = {
+        "id": F.coalesce(old["id"], "id"),
+        "created_at": F.coalesce(old["created_at"], "created_at"),
+        "updated_at": F.when(old["position"] == position, old["updated_at"]).otherwise(F.col("updated_at")),
+    }
+    parts = [conform(snapshots.join(history, key, "left").withColumns(carried_over), FILED_HOLDINGS)]
+    if not delete_absent_accounts:
+        parts.append(lookup(stored, accepted(screened).select("account_id").distinct(), "account_id", "left_anti"))
+    store.replace(FILED_HOLDINGS, union_all(parts), run.label(step))
+    return store.read(FILED_HOLDINGS)
+
+
 def load_transactions(run: Run, files: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
-    """Import trade files and append their new, recent trades to the trade table. Returns those trades."""
-    trades = _with_transaction_ids(import_transactions(run, files, start, end))
-    return loads.append_transactions(run, _as_feed(trades, files, TRANSACTIONS_FEED)).rows
+    """Import trade files, append the new trades of a ``loads.trade_period`` to the trade table, and return them.
+
+    Every trade that is left out, for its date or any other reason, is in a quarantine.
+    """
+    period = loads.trade_period(run.settings, start, end)
+    trades = _with_transaction_ids(import_transactions(run, files, *period))
+    return loads.append_transactions(run, _as_feed(trades, files, TRANSACTIONS_FEED), *period).rows

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from foliomark.operators.staging import dated_within
 from foliomark.plans.run import Run
 from foliomark.quality import constraints
 from foliomark.quality.constraints import accepted, rejected
+from foliomark.settings import Settings
 from foliomark.sources import vendor
 from foliomark.sources.tables import as_new_rows
 from foliomark.workspace import cached, concurrently, pin_as_table
@@ -27,7 +29,11 @@ MERGED_HOLDINGS = HOLDINGS.extended("change string")
 POSITION_FIELDS = ("shares", "avg_cost", "sector", "industry", "asset_class", "currency")
 
 
-class NothingToLoadError(RuntimeError):
+class LoadRefusedError(RuntimeError):
+    """A load left its table as it was, because of what it was given."""
+
+
+class NothingToLoadError(LoadRefusedError):
     """A source that a job depends on delivered nothing usable."""
 
 
@@ -50,9 +56,12 @@ def replace_holdings(run: Run, feed: DataFrame) -> Loaded:
 
     An account whose snapshot has negative shares or a cost that is not positive keeps its stored rows.
     If no row at all can be taken, the stored table stays as it is.
+
+    Raises:
+        LoadRefusedError: in strict mode, if any row is turned away.
     """
     step, store = "replace_holdings", run.store
-    rules, spoils = constraints.table_rules(HOLDINGS, run.settings), constraints.spoils_holdings_batch()
+    rules, spoils = constraints.table_rules(HOLDINGS, run.settings, feed.columns), constraints.spoils_holdings_batch()
     with cached(constraints.screen_batches(feed, rules, "account_id", spoils)) as screened:
         newest = first_per_key(accepted(screened), HOLDINGS.key, [F.desc("record_id")])
         taken = as_new_rows(newest, HOLDINGS, run.settings.as_of).withColumn("origin", F.lit("feed"))
@@ -60,6 +69,8 @@ def replace_holdings(run: Run, feed: DataFrame) -> Loaded:
         kept = lookup(store.read(HOLDINGS), refused, "account_id", "left_semi")
         snapshot = taken.unionByName(kept.withColumn("origin", F.lit("stored")))
         run.quarantine(step, "rows", rejected(screened))
+        if run.settings.strict and not rejected(screened).isEmpty():
+            raise LoadRefusedError("the holdings feed has invalid rows")
         if not accepted(screened).isEmpty():
             store.replace(REPLACED_HOLDINGS, snapshot, run.label(step))
     return _report(run, step, store.rows_written(REPLACED_HOLDINGS, run.label(step)).where(F.col("origin") == "feed"))
@@ -69,7 +80,7 @@ def upsert_holdings(run: Run, feed: DataFrame) -> DataFrame:
     """Merge the feed into the stored holdings without deleting any, and return them with their ``change``."""
     step, store, now = "upsert_holdings", run.store, F.lit(run.settings.as_of)
     rules = [*constraints.required_rules(HOLDINGS), *constraints.value_rules(HOLDINGS, run.settings)]
-    screened = constraints.screen(feed, rules)
+    screened = constraints.screen(feed, [*rules, *constraints.amount_rules(HOLDINGS)])
     key, position = list(HOLDINGS.key), F.struct(*POSITION_FIELDS)
     newest = first_per_key(accepted(screened), key, [F.desc("record_id")])
     incoming = newest.select(*key, position.alias("new"), "received_at")
@@ -121,8 +132,8 @@ def load_prices(run: Run, responses: DataFrame, source: str = PRICE_SOURCE, blan
     """
     step = "load_prices"
     polls = pin_as_table(market.polled_for(responses, market.symbols_to_price(run.store.read(HOLDINGS))))
-    rules = constraints.table_rules(MARKET_DATA, run.settings)
-    screened = constraints.screen(market.price_snapshot(polls).withColumn("source", F.lit(source)), rules)
+    ticks = market.price_snapshot(polls).withColumn("source", F.lit(source))
+    screened = constraints.screen(ticks, constraints.table_rules(MARKET_DATA, run.settings, ticks.columns))
     concurrently(
         run.spark,
         lambda: _append_new_ticks(run, step, screened, blank_volume),
@@ -131,15 +142,20 @@ def load_prices(run: Run, responses: DataFrame, source: str = PRICE_SOURCE, blan
     return _report(run, step, run.store.rows_written(MARKET_DATA, run.label(step)))
 
 
-def append_transactions(run: Run, feed: DataFrame) -> Loaded:
-    """Append the recent trades that are not stored yet.
+def trade_period(settings: Settings, start: date | None, end: date | None) -> tuple[date | None, date | None]:
+    """The inclusive dates that a trade load covers: those given, or the recent days if neither is."""
+    return (start, end) if start or end else (settings.recent_trades_start, settings.today)
+
+
+def append_transactions(run: Run, feed: DataFrame, start: date | None = None, end: date | None = None) -> Loaded:
+    """Append the trades of a ``trade_period`` that are not stored yet.
 
     A pull that holds an unknown action is skipped whole. Overlapping pulls add nothing twice.
     """
     step, store, settings = "append_transactions", run.store, run.settings
-    recent = feed.where(dated_within(settings.recent_trades_start, settings.today))
-    rules, spoils = constraints.table_rules(TRANSACTIONS, settings), constraints.spoils_trade_batch()
-    with cached(constraints.screen_batches(recent, rules, "batch_id", spoils)) as screened:
+    in_period = feed.where(dated_within(*trade_period(settings, start, end)))
+    rules, spoils = constraints.table_rules(TRANSACTIONS, settings, feed.columns), constraints.spoils_trade_batch()
+    with cached(constraints.screen_batches(in_period, rules, "batch_id", spoils)) as screened:
         run.quarantine(step, "rows", rejected(screened))
         earliest = first_per_key(accepted(screened), TRANSACTIONS.key, ["record_id"])
         trades = not_yet_stored(earliest, store.read(TRANSACTIONS), TRANSACTIONS.key)
@@ -147,6 +163,18 @@ def append_transactions(run: Run, feed: DataFrame) -> Loaded:
     return _report(run, step, store.rows_written(TRANSACTIONS, run.label(step)))
 
 
+def append_unique(run: Run, table: Table, rows: DataFrame, step: str = "append_unique") -> DataFrame:
+    """Append the rows that break none of the table's unique keys, unchanged, and quarantine the others.
+
+    Returns the quarantined rows, as ``constraints.screen_unique`` marks them.
+    """
+    screened = constraints.screen_unique(rows, run.store.read(table), table.unique)
+    # The quarantine goes first: after the append, a resumed run would find every row stored.
+    quarantine = run.quarantine(step, f"{table.name}_keys", rejected(screened))
+    run.store.append(table, accepted(screened), run.label(step))
+    return run.store.rows_written(quarantine, run.label(step))
+
+
 def sort_out(run: Run, feed: Table, screened: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Write a screened feed to ``<feed>_accepted`` and ``<feed>_rejected``, and return both."""
     with cached(screened):

@@ -1,10 +1,12 @@
-"""Upkeep of the price table: merging vendor history into it and removing what repeated loads left."""
+"""Upkeep of the price table: merging vendor history in, removing what repeated loads left, archiving old ticks."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomark.catalog import MARKET_DATA
-from foliomark.functions.money import or_zero
+from foliomark.functions.money import TOTAL_PRICES, or_zero
 from foliomark.operators.keyed import first_per_key, lookup, union_all
 from foliomark.operators.market import one_tick_per_time
 from foliomark.plans.run import Run
@@ -15,6 +17,7 @@ from foliomark.sources.tables import as_new_rows
 from foliomark.workspace import concurrently, pin, pin_as_table
 
 COMPACTED_MARKET_DATA = MARKET_DATA.extended("copies bigint, conflicting boolean")
+PRICE_ARCHIVE = replace(MARKET_DATA, name="market_data_archive")
 
 _KEY = list(MARKET_DATA.key)
 _STEP = "backfill"
@@ -84,3 +87,39 @@ def compact(run: Run) -> DataFrame:
     ticks = run.store.read(stored).drop("copies", "conflicting")
     run.store.replace(stored, one_tick_per_time(ticks), run.label("compact"))
     return run.store.read(COMPACTED_MARKET_DATA)
+
+
+def _finish_move(run: Run) -> None:
+    """Take the ticks of the archive's last write out of the live table, unless that has been done."""
+    store = run.store
+    for label in set(store.labels(PRICE_ARCHIVE)[-1:]) - set(store.labels(MARKET_DATA)):
+        months = partitions_of(store.rows_written(PRICE_ARCHIVE, label), MARKET_DATA)
+        live = store.as_stored(MARKET_DATA, months)
+        moved = store.rows_written(replace(live, name=PRICE_ARCHIVE.name), label)
+        store.replace_partitions(live, months, store.read_partitions(live, months).exceptAll(moved), label)
+
+
+def archive(run: Run) -> DataFrame:
+    """Move the ticks from before the lookback to the archive, and describe each month of both tables.
+
+    A symbol's latest tick stays however old it is, so no valuation changes, and later months are not rewritten.
+    The archive is written first. A move that stopped after that is finished by the next run, under any run id.
+    """
+    store, cutoff, time = run.store, run.settings.history_start, F.col("price_timestamp")
+    _finish_move(run)
+    months = partitions_of(store.read_range(MARKET_DATA, until=cutoff), MARKET_DATA)
+    live = store.as_stored(MARKET_DATA, months)
+    old = store.read_range(live, until=cutoff).where(time < cutoff)
+    still_traded = store.read_range(MARKET_DATA, since=cutoff).select("symbol").distinct()
+    last = old.groupBy("symbol").agg(F.max_by("id", F.struct(time, "id")).alias("id"))
+    expired = lookup(old, pin_as_table(last.join(still_traded, "symbol", "left_anti")), ["symbol", "id"], "left_anti")
+    if not expired.isEmpty():
+        store.append(replace(live, name=PRICE_ARCHIVE.name), expired, run.label("archive"))
+        _finish_move(run)
+    tables = {"live": MARKET_DATA, "archived": PRICE_ARCHIVE}
+    ticks = union_all(store.read(table).withColumn("place", F.lit(place)) for place, table in tables.items())
+    prices = {place: F.when(F.col("place") == place, F.col("price")) for place in tables}
+    return ticks.groupBy(MARKET_DATA.partitioning.value().alias("partition_month")).agg(
+        *(F.count(price).alias(f"{place}_rows") for place, price in prices.items()),
+        *(or_zero(F.sum(price)).cast(TOTAL_PRICES).alias(f"{place}_price_sum") for place, price in prices.items()),
+    )

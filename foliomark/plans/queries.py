@@ -121,12 +121,23 @@ def transactions_csv_import(spark: SparkSession, data_dir: str, settings: Settin
     return _by_record(trades.drop("exchange", "settlement_date"))
 
 
+def holdings_csv_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Replace each account's stored positions with those of its latest valid file, and return the holdings."""
+    files = read_table(spark, data_dir, BROKER_FILES)
+    return csv_import.load_holdings(Run.scratch(spark, settings, data_dir), files).drop(*_BOOKKEEPING)
+
+
 def transactions_csv_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append the recent trades in brokers' files to the trade table, deriving ids where a file has none."""
     files = read_table(spark, data_dir, BROKER_FILES)
     return csv_import.load_transactions(Run.scratch(spark, settings, data_dir), files).drop(*_BOOKKEEPING)
 
 
+def split_adjusted_positions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Write every position's open lots after its splits and transfers, and quarantine splits that lack a ratio."""
+    return refresh.rebuild_lots(Run.scratch(spark, settings, data_dir), read_table(spark, data_dir, catalog.SPLIT_TERMS))
+
+
 def historical_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the landed daily bars into the price table, month by month, and report on each bar."""
     run = Run.scratch(spark, settings, data_dir)
@@ -139,6 +150,18 @@ def tick_compaction(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return ticks.select(*MARKET_DATA.key, "id", "price", "volume", "copies", "conflicting")
 
 
+def price_archive(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Move the ticks from before the lookback to an archive, and count each month's live and archived ticks."""
+    return price_history.archive(Run.scratch(spark, settings, data_dir))
+
+
+def store_keyed_append(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Fill a store with the rows created before this month, append all rows to it, and say what became of them."""
+    first = Run.scratch(spark, settings)
+    bootstrap.append_export(first, data_dir, created_before=settings.midnight().replace(day=1))
+    return bootstrap.append_export(Run(first.store, settings), data_dir)
+
+
 def store_bootstrap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Create a store, move the existing rows in under the tables' value rules, and count them."""
     return bootstrap.bootstrap(Run.scratch(spark, settings), source=data_dir)
@@ -209,8 +232,9 @@ def payload_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def row_constraints(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sort incoming trades by the trade table's rules, and list every violation."""
-    rules = constraints.table_rules(TRANSACTIONS, settings)
-    screened = constraints.screen(read_table(spark, data_dir, TRANSACTIONS_FEED), rules)
+    feed = read_table(spark, data_dir, TRANSACTIONS_FEED)
+    rules = constraints.declared_rules(TRANSACTIONS, settings, feed.columns)
+    screened = constraints.screen(feed, rules)
     _, rejected = loads.sort_out(Run.scratch(spark, settings), TRANSACTIONS_FEED, screened)
     return rejected.select("record_id", F.inline(violations(rules))).select("record_id", "column_name", "rule")
 

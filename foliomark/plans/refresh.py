@@ -1,4 +1,4 @@
-"""The jobs that keep the position mart and the dashboard's datasets current."""
+"""The jobs that keep the position mart, the open lots and the dashboard's datasets current."""
 
 import logging
 from dataclasses import dataclass, field
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foliomark import catalog
 from foliomark.catalog import CHECK_LOG, HOLDINGS, MARKET_DATA, MART, RUN_LOG, TRANSACTIONS
-from foliomark.operators import reports, valuation
+from foliomark.operators import lots, reports, valuation
 from foliomark.operators.keyed import overall
 from foliomark.plans import loads, validation
 from foliomark.plans.run import Run
@@ -50,7 +50,9 @@ def build_mart(run: Run) -> DataFrame:
     store, settings = run.store, run.settings
     register_staging(store, settings)
     ticks = store.read_range(MARKET_DATA, since=settings.history_start)
-    store.replace(MART, valuation.position_mart(store.read(HOLDINGS), ticks, settings), run.label("build_mart"))
+    recent_ticks = store.read_range(MARKET_DATA, since=valuation.recent_start(settings))
+    mart = valuation.position_mart(store.read(HOLDINGS), ticks, settings, recent_ticks)
+    store.write(MART, mart, "replace", run.label("build_mart"))
     return store.read(MART)
 
 
@@ -59,10 +61,23 @@ def simple_refresh(run: Run) -> DataFrame:
     store = run.store
     store.create_if_missing(CHECK_LOG)
     mart = valuation.simple_position_mart(store.read(HOLDINGS), store.read(MARKET_DATA), run.settings)
-    store.replace(MART, mart, run.label("simple_refresh"))
+    store.write(MART, mart, "replace", run.label("simple_refresh"))
     return store.read(MART).drop(*valuation.STAGED_COLUMNS)
 
 
+def rebuild_lots(run: Run, split_terms: DataFrame) -> DataFrame:
+    """Replace the table ``open_lots`` and return it. Splits without a usable ratio are skipped and quarantined."""
+    trades = run.store.read(TRANSACTIONS)
+    splits = lots.split_ratios(trades, split_terms, run.settings)
+    unusable = splits.where(F.isnull("ratio")).withColumn("reason", F.lit("no_ratio"))
+    published, _ = concurrently(
+        run.spark,
+        lambda: run.publish("open_lots", lots.open_lots(trades, splits, run.settings)),
+        lambda: run.quarantine("rebuild_lots", "splits", unusable),
+    )
+    return published
+
+
 def _load_holdings_and_prices(run: Run, landing: str, stop_after: Load | None) -> dict[Load, int]:
     """Prices come after holdings, so that a new position is priced in the same run."""
     feed = read_table(run.spark, landing, catalog.HOLDINGS_FEED)
@@ -122,7 +137,7 @@ def daily_refresh(run: Run, landing: str, stop_after: Load | None = None) -> Ref
 
     try:
         outcome.records = _load_feeds(run, landing, stop_after)
-    except loads.NothingToLoadError as error:
+    except loads.LoadRefusedError as error:
         return stop(str(error))
     if stop_after:
         return stop(f"asked to stop after the {stop_after}")
@@ -141,17 +156,21 @@ def daily_refresh(run: Run, landing: str, stop_after: Load | None = None) -> Ref
     return outcome
 
 
-def refresh_dashboard(run: Run, min_value: Decimal = Decimal(10_000)) -> DataFrame:
-    """Write the ``dashboard_*`` datasets, all from one state of the mart, and return the headline figures."""
+def refresh_dashboard(run: Run) -> DataFrame:
+    """Write the ``dashboard_*`` datasets, all from one state of the mart, and return the headline figures.
+
+    The figures come with and without the settings' ``min_value``; the holdings go by ``hide_small_positions``.
+    """
     store, settings = run.store, run.settings
+    least_shown = settings.min_value if settings.hide_small_positions else None
     mart, check_log = store.read(MART), store.read(CHECK_LOG)
     trades = reports.transaction_summary(store.read_range(TRANSACTIONS, settings.recent_trades_start), settings)
     purchases, sales = reports.purchases_and_sales(trades)
     built = overall(mart, at=F.coalesce(F.max("analysis_timestamp"), F.lit(settings.as_of)))
     status = {"avg_quality": monitoring.average_quality(check_log, settings).scalar(), "last_update": built["at"]}
     datasets = {
-        "headline": lambda: reports.headline_figures(mart, min_value).withColumns(status),
-        "holdings": lambda: reports.holdings_report(mart).orderBy("value_rank"),
+        "headline": lambda: reports.headline_figures(mart, settings.min_value).withColumns(status),
+        "holdings": lambda: reports.holdings_report(mart, least_shown).orderBy("value_rank"),
         "sectors": lambda: reports.sector_display(reports.sector_allocation(mart)),
         "recent_trades": lambda: trades.orderBy(F.desc("last_transaction")),
         "recent_purchases": lambda: purchases,

@@ -43,6 +43,10 @@ class Run:
         self.store.append(table, rows, self.label(step))
         return table
 
+    def quarantined(self, step: str, subject: str) -> DataFrame:
+        """The ``reason`` for each row that a step has put in a quarantine in this run."""
+        return self.store.rows_written(Table(f"quarantine_{step}_{subject}", "reason string"), self.label(step))
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table ``name`` with ``rows`` and read it back."""
         table = table_like(name, rows)

@@ -4,7 +4,7 @@ Screening never drops a row. It adds a ``reason`` column, null for the rows that
 ``accepted`` and ``rejected`` split on it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from foliomark import catalog
 from foliomark.catalog import Table
+from foliomark.functions import money
 from foliomark.operators.keyed import lookup
 from foliomark.quality.rules import RowRule, describe_violations, max_length, not_null
 from foliomark.settings import Settings
+from foliomark.workspace import pin_as_table
 
 # The inclusive range of prices that the price table stores.
 STORABLE_PRICES = (Decimal("0.01"), Decimal("100000"))
@@ -56,6 +58,7 @@ _LENGTHS = {
         "action": 20,
         "currency": 3,
         "exchange": 20,
+        "source": 50,
     },
     catalog.INDICATORS.name: {"indicator_name": 100, "frequency": 20, "units": 50, "source": 50},
     catalog.RUN_LOG.name: {"dag_id": 100, "run_id": 250, "task_id": 100, "status": 20},
@@ -67,9 +70,15 @@ def required_rules(table: Table) -> list[RowRule]:
     return [not_null(column) for column in _REQUIRED[table.name]]
 
 
-def length_rules(table: Table) -> list[RowRule]:
-    """The table's limits on text length."""
-    return [max_length(column, limit) for column, limit in _LENGTHS[table.name].items()]
+def length_rules(table: Table, columns: Collection[str]) -> list[RowRule]:
+    """The table's limits on the length of those ``columns`` that have one."""
+    return [max_length(column, limit) for column, limit in _LENGTHS[table.name].items() if column in columns]
+
+
+def amount_rules(table: Table) -> list[RowRule]:
+    """That the amounts which the table generates fit their columns."""
+    amounts = {"cost_basis": lambda: money.gross(price="avg_cost"), "total_amount": money.amount_with_fees}
+    return [RowRule("amount_fits", "shares", money.fits_in_cents(amounts[name]())) for name in table.generated]
 
 
 def value_rules(table: Table, settings: Settings) -> list[RowRule]:
@@ -102,9 +111,14 @@ def value_rules(table: Table, settings: Settings) -> list[RowRule]:
     return [RowRule("check", column, holds) for column, holds in checks.items()]
 
 
-def table_rules(table: Table, settings: Settings) -> list[RowRule]:
-    """Everything that a row of the table must meet."""
-    return [*required_rules(table), *length_rules(table), *value_rules(table, settings)]
+def declared_rules(table: Table, settings: Settings, columns: Collection[str]) -> list[RowRule]:
+    """The table's not-null, length and value rules, for rows that come with ``columns``."""
+    return [*required_rules(table), *length_rules(table, columns), *value_rules(table, settings)]
+
+
+def table_rules(table: Table, settings: Settings, columns: Collection[str]) -> list[RowRule]:
+    """Everything that a row with ``columns`` must meet to be stored in the table."""
+    return [*declared_rules(table, settings, columns), *amount_rules(table)]
 
 
 def spoils_holdings_batch(value: Callable[[str], Column] = F.col) -> Column:
@@ -117,13 +131,21 @@ def spoils_trade_batch(value: Callable[[str], Column] = F.col) -> Column:
     return ~value("action").isin(*catalog.CORE_ACTIONS).eqNullSafe(True)
 
 
-def batch_verdicts(rows: DataFrame, batch: str, spoils: Column) -> DataFrame:
-    """Whether each batch would be loaded, with its rows and how many of them spoil it."""
-    return rows.groupBy(batch).agg(
-        F.count("*").alias("record_count"),
-        F.count_if(spoils).alias("bad_records"),
-        (~F.bool_or(spoils)).alias("is_valid"),
+def batch_verdicts(rows: DataFrame, batch: str, spoils: Column, missing: Collection[str] = ()) -> DataFrame:
+    """Each batch's ``verdict``, with its rows and how many of them spoil it. Rows of a null batch are one batch.
+
+    A feed with ``missing`` required columns has no valid batch. A feed without rows gets one verdict, ``empty``.
+    """
+    counts = rows.groupBy(batch).agg(F.count("*").alias("record_count"), F.count_if(spoils).alias("bad_records"))
+    nothing = rows.agg(F.count("*").alias("record_count")).where("record_count = 0").withColumn("bad_records", F.lit(0))
+    verdict = (
+        F.when(F.lit(bool(missing)), "missing_columns")
+        .when(F.col("record_count") == 0, "empty")
+        .when(F.col("bad_records") > 0, "bad_values")
+        .otherwise("valid")
     )
+    judged = {"is_valid": verdict == "valid", "verdict": verdict}
+    return counts.unionByName(nothing, allowMissingColumns=True).withColumns(judged)
 
 
 def screen(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
@@ -160,6 +182,36 @@ def screen_keys(feed: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return lookup(feed, known_keys, key).select(*feed.columns, first, reason.alias("reason"))
 
 
+def screen_unique(rows: DataFrame, stored: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+    """Reject the rows that would give a table two with one of its ``keys``, of which the id comes first.
+
+    The reasons, in this order, are ``id_stored``, ``key_stored`` and, among the rest, ``repeated`` for all but the
+    least id of a key. Adds the ``broken_key``. Exact copies are folded into one row that says how many ``copies``
+    it stands for, so a flood of them costs nothing. A key with a null in it equals no other.
+    """
+    columns, reason, copies = rows.columns, F.col("reason"), F.col("copies")
+    unmarked = dict.fromkeys(("reason", "broken_key"), F.lit(None).cast("string"))
+    rows = rows.groupBy(columns).agg(F.count("*").alias("copies")).withColumns(unmarked)
+
+    def marked(rows: DataFrame, breaks: Column, why: str, key: Sequence[str]) -> DataFrame:
+        marks = {"reason": why, "broken_key": ",".join(key)}
+        return rows.withColumns({name: F.coalesce(name, F.when(breaks, mark)) for name, mark in marks.items()})
+
+    for key in map(list, keys):
+        known = stored.select(key).distinct().withColumn("_known", F.lit(True))
+        rows = marked(lookup(rows, known, key), F.col("_known"), "id_stored" if key == ["id"] else "key_stored", key)
+        rows = rows.drop("_known")
+    rows, precedence = pin_as_table(rows), F.struct("id", F.xxhash64(F.to_json(F.struct(columns))).alias("content"))
+    for key in map(list, keys):
+        groups = rows.where(reason.isNull()).groupBy(key).agg(F.min(precedence).alias("_first"), F.count("*").alias("_n"))
+        rows = lookup(rows, groups.where("_n > 1").drop("_n"), key)
+        rows = marked(rows, precedence > F.col("_first"), "repeated", key).drop("_first")
+    has_spares = reason.isNull() & (copies > 1)
+    rows = rows.withColumn("_spare", F.explode(F.when(has_spares, F.lit([False, True])).otherwise(F.lit([False]))))
+    counted = F.when(F.col("_spare"), copies - 1).when(reason.isNull(), 1).otherwise(copies)
+    return marked(rows.withColumn("copies", counted), F.col("_spare"), "repeated", keys[0]).drop("_spare")
+
+
 def accepted(screened: DataFrame) -> DataFrame:
     """The screened rows that may be stored."""
     return screened.where(F.col("reason").isNull()).drop("reason")

@@ -15,7 +15,7 @@ from foliomark.catalog import (
 from foliomark.operators.staging import dated_within
 from foliomark.quality import checks, constraints, monitoring, price_audit
 from foliomark.settings import DEFAULTS, Settings
-from foliomark.sources.tables import read_table, table_path
+from foliomark.sources.tables import missing_columns, read_table, table_path
 
 
 def _check_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,15 +51,15 @@ def data_completeness(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def validate_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each account's part of the holdings feed is fit to replace its stored rows."""
-    feed = read_table(spark, data_dir, HOLDINGS_FEED).dropna(subset="account_id")
-    return constraints.batch_verdicts(feed, "account_id", constraints.spoils_holdings_batch())
+    feed, missing = read_table(spark, data_dir, HOLDINGS_FEED), missing_columns(spark, data_dir, HOLDINGS_FEED)
+    return constraints.batch_verdicts(feed, "account_id", constraints.spoils_holdings_batch(), missing)
 
 
 def validate_transactions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether the recent trades of each pull in the trade feed are fit to be appended."""
-    feed = read_table(spark, data_dir, TRANSACTIONS_FEED)
+    feed, missing = read_table(spark, data_dir, TRANSACTIONS_FEED), missing_columns(spark, data_dir, TRANSACTIONS_FEED)
     recent = feed.where(dated_within(settings.recent_trades_start, settings.today))
-    return constraints.batch_verdicts(recent, "batch_id", constraints.spoils_trade_batch())
+    return constraints.batch_verdicts(recent, "batch_id", constraints.spoils_trade_batch(), missing)
 
 
 def quality_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

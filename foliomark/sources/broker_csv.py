@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType
 
-from foliomark.catalog import BROKER_FILES, HOLDINGS, TRANSACTIONS, Table
+from foliomark.catalog import BROKER_FILES, HOLDINGS, HOLDINGS_FEED, TRANSACTIONS, TRANSACTIONS_FEED, Table
 from foliomark.functions import parsing
 from foliomark.functions.evaluation import evaluated_once
 from foliomark.operators.keyed import lookup, union_all
@@ -40,14 +40,14 @@ class FileFormat:
 HOLDINGS_FILE = FileFormat(
     "holdings",
     HOLDINGS,
-    required=("symbol", "shares", "avg_cost"),
+    required=HOLDINGS_FEED.required,
     optional=("account_id", "sector", "industry", "asset_class", "currency"),
     spoils=spoils_holdings_batch,
 )
 TRANSACTIONS_FILE = FileFormat(
     "transactions",
     TRANSACTIONS,
-    required=("symbol", "action", "shares", "price", "transaction_date"),
+    required=TRANSACTIONS_FEED.required,
     optional=("account_id", "transaction_id", "fees", "currency", "notes"),
     spoils=spoils_trade_batch,
 )

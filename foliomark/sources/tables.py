@@ -18,15 +18,28 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read an input table with its declared schema and add its generated columns."""
-    rows = spark.read.schema(table.supplied_schema).parquet(table_path(folder, table))
-    return conform(rows, table)
+def supplied_columns(spark: SparkSession, folder: str, table: Table) -> list[str]:
+    """The declared columns that an input table's files really have."""
+    present = {name.lower() for name in spark.read.parquet(table_path(folder, table)).columns}
+    return [name for name in table.supplied_schema.names if name in present]
+
+
+def missing_columns(spark: SparkSession, folder: str, feed: Table) -> list[str]:
+    """The required columns that a feed's files lack."""
+    return sorted(set(feed.required) - set(supplied_columns(spark, folder, feed)))
 
 
-def row_address() -> Column:
-    """For rows from ``read_table``, a hash of their file and their place in it, which tells copies apart."""
-    return F.xxhash64("_metadata.file_name", "_metadata.row_index")
+def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Read files that come from outside, and so may leave columns out. Those take their defaults."""
+    schema = StructType([table.schema[name] for name in supplied_columns(spark, folder, table)])
+    return conform(spark.read.schema(schema).parquet(table_path(folder, table)), table)
+
+
+def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Read an input table with its declared schema and add its generated columns. A feed is read as an export."""
+    if table.required:
+        return read_export(spark, folder, table)
+    return conform(spark.read.schema(table.supplied_schema).parquet(table_path(folder, table)), table)
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: StructType | str) -> DataFrame:

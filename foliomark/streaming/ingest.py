@@ -97,7 +97,7 @@ def transactions_upsert(feed: DataFrame, store: Store, settings: Settings, bucke
     """
 
     def upsert_trades(run: Run, batch: DataFrame) -> None:
-        screened = screen(batch, table_rules(TRANSACTIONS, run.settings))
+        screened = screen(batch, table_rules(TRANSACTIONS, run.settings, batch.columns))
         concurrently(
             run.spark,
             lambda: _merge_trades(run, accepted(screened), buckets),

@@ -8,13 +8,14 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
 
-from foliomark.catalog import BROKER_FILES, CORE_ACTIONS, Table
+from foliomark.catalog import BROKER_FILES, CORE_ACTIONS, HOLDINGS, Table
 from foliomark.plans import csv_import, queries
 from foliomark.plans.run import Run
+from foliomark.settings import Settings
 from foliomark.sources import broker_csv
 from foliomark.sources.queries import validate_broker_files
 from foliomark.sources.tables import read_table
-from tests.builders import frame, write_table
+from tests.builders import at, frame, holding, write_table
 from tests.comparison import assert_rows, rows_of
 
 HOLDINGS_HEADER, TRADES_HEADER = "symbol,shares,avg_cost", "symbol,action,shares,price,transaction_date"
@@ -197,7 +198,7 @@ def test_the_holdings_file_that_arrived_last_sets_a_position(spark, run):
         {"kind": "holdings", "received_at": time, "csv_text": f"{HOLDINGS_HEADER}\nA,{shares},2"}
         for time, shares in arrivals.items()
     ]
-    merged = csv_import.load_holdings(run, frame(spark, BROKER_FILES, files))
+    merged = csv_import.merge_holdings(run, frame(spark, BROKER_FILES, files))
     assert rows_of(merged, "account_id", "shares", "change") == [("default", 5, "inserted")]
 
 
@@ -206,3 +207,26 @@ def test_a_file_is_judged_by_its_numbers_as_written(spark):
     files = [{"kind": "holdings", "csv_text": f"{HOLDINGS_HEADER}\n{record}"} for record in records]
     verdicts = rows_of(broker_csv.validate_files(frame(spark, BROKER_FILES, files)), "file_id", "verdict")
     assert [verdict for _, verdict in verdicts] == ["valid"] * 2 + ["bad_values"] * 3
+
+
+def test_a_period_replaces_the_recent_days_and_the_rest_is_reported(spark, run):
+    text = TRADES_HEADER + "".join(f"\nA,BUY,1,2,2025-{month}-15" for month in ("01", "02", "06"))
+    files = frame(spark, BROKER_FILES, [{"kind": "transactions", "csv_text": text}])
+    january = csv_import.load_transactions(run, files, date(2025, 1, 1), date(2025, 1, 31))
+    assert rows_of(january, "transaction_date") == [(date(2025, 1, 15),)]
+    assert rows_of(run.quarantined("import_transactions", "records")) == [("in_period:transaction_date",)] * 2
+
+
+def test_an_accounts_latest_usable_file_replaces_its_positions(spark, run):
+    stored = [holding("SOLD", 1, 1), holding("A", 1, 1, id="kept"), holding("X", -1, 0, account_id="absent")]
+    run.store.append(HOLDINGS, frame(spark, HOLDINGS, stored))
+    texts = ["OLD,1,1,main", "A,1,2,main\nA,3,2,main\nB,0,2,main", "C,1,0.00004,main", "D,-1,2,main"]
+    files = [{"kind": "holdings", "csv_text": f"{HOLDINGS_HEADER},account_id\n{text}"} for text in texts]
+    files = frame(spark, BROKER_FILES, files)
+    loaded = csv_import.load_holdings(run, files)
+    assert rows_of(loaded, "symbol", "cost_basis", "file_id") == [("A", 6, 2), ("B", 0, 2), ("X", 0, None)]
+    assert ("kept",) in rows_of(loaded, "id")
+    assert rows_of(run.quarantined("load_holdings", "records")) == [("check:avg_cost",)]
+    assert rows_of(csv_import.load_holdings(Run(run.store, Settings(at("2026-01-01"))), files)) == rows_of(loaded)
+    only_filed = csv_import.load_holdings(Run(run.store, run.settings), files, delete_absent_accounts=True)
+    assert rows_of(only_filed, "symbol") == [("A",), ("B",)]

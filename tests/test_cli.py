@@ -1,5 +1,7 @@
 """The command line, from arguments to stored results."""
 
+from foliomark import Store
+from foliomark.catalog import HOLDINGS, MART, Table
 from foliomark.cli import main
 from tests.comparison import rows_of
 
@@ -22,3 +24,21 @@ def test_a_query_follows_the_as_of_time(spark, small_data, tmp_path):
         main(["query", "market_data_freshness", *options])
         counts.append(spark.read.parquet(str(tmp_path / year)).first().total_records)
     assert counts[0] > counts[1] == 0
+
+
+def test_thresholds_and_the_minimum_value_are_options(spark, small_data, tmp_path):
+    options, store = ["--store", str(tmp_path), "--base", small_data, *AS_OF], Store(spark, str(tmp_path))
+    main(["build-mart", *options, "--max-price", "100", "--freshness-hours", "2000"])
+    main(["dashboard", *options, "--hide-small-positions", "--min-value", "500"])
+    assert 0 < max(rows_of(store.read(MART), "current_price"))[0] < 100
+    shown = store.read(Table("dashboard_holdings", "symbol string")).count()
+    assert 0 < shown == store.read(MART).where("market_value >= 500").count() < store.read(MART).count()
+
+
+def test_a_snapshot_with_a_refused_file_fails_only_in_strict_mode(spark, store, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name, record in {"good": "A,1,2", "bad": "B,-1,2"}.items():
+        (tmp_path / "inbox" / f"{name}.csv").write_text(f"symbol,shares,avg_cost\n{record}")
+    command = ["import-holdings", "--snapshot", "--input", str(tmp_path / "inbox"), "--store", store.root]
+    assert (main([*command, "--strict"]), store.exists(HOLDINGS)) == (1, False)
+    assert (main(command), rows_of(store.read(HOLDINGS), "symbol")) == (0, [("A",)])

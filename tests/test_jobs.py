@@ -12,6 +12,7 @@ from foliomark.catalog import (
     CHECK_LOG,
     HOLDINGS,
     HOLDINGS_FEED,
+    INDICATORS,
     MARKET_DATA,
     MART,
     RUN_LOG,
@@ -23,9 +24,11 @@ from foliomark.catalog import (
 from foliomark.plans import bootstrap, loads, price_history, refresh
 from foliomark.plans.run import Run
 from foliomark.plans.validation import TEST_FAILURES
+from foliomark.quality import queries as quality
 from foliomark.settings import DEFAULTS
 from foliomark.sources import views
 from foliomark.sources.store import TableExistsError
+from foliomark.sources.tables import read_table
 from tests.builders import at, frame, holding, quote, response, tick, trade, write_table
 from tests.comparison import rows_of
 
@@ -188,3 +191,75 @@ def test_select_binds_values_and_runs_only_queries(spark, store):
     assert rows_of(views.select(spark, statement, {"symbol": "' OR 1=1 --"})) == []
     with pytest.raises(ParseException):
         views.select(spark, "DROP VIEW raw_market_data")
+
+
+def test_the_mart_opens_old_months_only_for_a_held_symbol_that_needs_them(spark, run):
+    ticks = [tick("BUSY", 10, "2025-06-27"), tick("BUSY", 11), tick("THIN", 4, "2024-06-03"), tick("THIN", 5)]
+    run.store.append(MARKET_DATA, frame(spark, MARKET_DATA, ticks))
+    run.store.append(HOLDINGS, frame(spark, HOLDINGS, [holding("THIN", 1, 1)]))
+    assert rows_of(refresh.build_mart(run), "daily_change_pct") == [(0.25,)]
+    # Made-up damage: reading last year would now fail.
+    (old,) = Path(run.store.root).glob("**/partition_month=2024_06/*.parquet")
+    old.write_bytes(b"not parquet")
+    run.store.replace(HOLDINGS, frame(spark, HOLDINGS, [holding("BUSY", 1, 1)]))
+    assert rows_of(refresh.build_mart(_again(run)), "daily_change_pct") == [(0.1,)]
+
+
+def test_a_feed_may_leave_out_optional_columns_but_not_required_ones(spark, run, tmp_path):
+    feed = frame(spark, HOLDINGS_FEED, [holding("A", 1, 1, account_id=None)])
+    variants = {"whole": feed, "lean": feed.drop("account_id", "currency"), "broken": feed.drop("avg_cost"), "empty": feed.limit(0)}
+    for name, rows in variants.items():
+        rows.write.parquet(f"{tmp_path}/{name}/holdings_feed.parquet")
+    assert [rows_of(quality.validate_holdings(spark, f"{tmp_path}/{name}")) for name in variants] == [
+        [(None, 1, 0, True, "valid")],
+        [("default", 1, 0, True, "valid")],
+        [(None, 1, 0, False, "missing_columns")],
+        [(None, 0, 0, False, "empty")],
+    ]
+    loaded = loads.replace_holdings(run, read_table(spark, f"{tmp_path}/lean", HOLDINGS_FEED)).rows
+    assert rows_of(loaded, "account_id", "currency", "asset_class") == [("default", "USD", None)]
+
+
+def test_strict_mode_stops_the_refresh_before_any_holding_changes(spark, run, tmp_path):
+    feed = [holding("AAA", 2, 10), holding("BBB", 10**9, 10**9, account_id="other")]
+    strict = replace(run, settings=replace(DEFAULTS, strict=True))
+    outcome = refresh.daily_refresh(strict, _land(spark, tmp_path, feed, [quote("AAA", 11)], []))
+    assert outcome.stopped_because == "the holdings feed has invalid rows"
+    assert (_counts(run, HOLDINGS, MART), _reasons(run, "replace_holdings_rows")) == ([0, 0], ["amount_fits:shares"])
+
+
+def test_a_keyed_append_stores_no_id_or_indicator_reading_twice(spark, run):
+    def readings(*rows: tuple[str, int]):
+        named = [{"id": name, "indicator_name": "rate", "indicator_date": f"2025-01-0{day}"} for name, day in rows]
+        return frame(spark, INDICATORS, named)
+
+    run.store.append(INDICATORS, readings(("a", 1)))
+    offered = readings(("a", 2), ("b", 1), ("d", 2), ("c", 2), ("c", 2), ("c", 2), ("e", 3))
+    assert rows_of(loads.append_unique(run, INDICATORS, offered), "id", "reason", "broken_key", "copies") == [
+        ("a", "id_stored", "id", 1),
+        ("b", "key_stored", "indicator_name,indicator_date", 1),
+        ("c", "repeated", "id", 2),
+        ("d", "repeated", "indicator_name,indicator_date", 1),
+    ]
+    loads.append_unique(_again(run), INDICATORS, offered)
+    assert rows_of(run.store.read(INDICATORS), "id") == [("a",), ("c",), ("e",)]
+
+
+def test_bootstrap_in_append_mode_adds_nothing_the_second_time(run, small_data):
+    bootstrap.bootstrap(run, small_data)
+    assert set(rows_of(bootstrap.bootstrap(_again(run), small_data, "append"), "rows_written")) == {(0,)}
+
+
+def test_an_archive_run_that_stopped_is_finished_by_the_next_whatever_came_between(spark, run, monkeypatch):
+    noted = MARKET_DATA.extended("note string")
+    old = [*[tick("A", 1, "2023-01-05", id="copy", note="kept")] * 2, tick("GONE", 2, "2023-01-01")]
+    run.store.append(noted, frame(spark, noted, [*old, tick("GONE", 3, "2023-02-01"), tick("A", 4, "2023-06-30")]))
+    with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
+        crash.setattr(Store, "replace_partitions", lambda *_: 1 / 0)
+        price_history.archive(run)
+    run.store.append(MARKET_DATA, frame(spark, MARKET_DATA, [tick("A", 5, "2023-01-06", id="late")]))
+    for _ in range(2):
+        months = rows_of(price_history.archive(_again(run)))
+        assert months == [("2023_01", 0, 4, 0, 9), ("2023_02", 1, 0, 3, 0), ("2023_06", 1, 0, 4, 0)]
+    archived = run.store.read(price_history.PRICE_ARCHIVE.extended("note string"))
+    assert rows_of(archived, "price", "note") == [(1, "kept"), (1, "kept"), (2, None), (5, None)]

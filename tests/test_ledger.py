@@ -4,12 +4,14 @@ import random
 from collections import defaultdict, deque
 from datetime import date, timedelta
 from decimal import Decimal
+from fractions import Fraction
 
 import pytest
 
-from foliomark.catalog import HOLDINGS, MARKET_DATA, TRANSACTIONS
+from foliomark.catalog import HOLDINGS, MARKET_DATA, SPLIT_TERMS, TRANSACTIONS
 from foliomark.operators import allocation, ledger, lots, queries, returns, valuation
 from foliomark.operators.staging import executed_trades
+from foliomark.plans.refresh import rebuild_lots
 from foliomark.settings import DEFAULTS
 from foliomark.sources.tables import literal_rows, read_table
 from tests.builders import frame, holding, tick, trade
@@ -150,3 +152,35 @@ def test_rebalancing_matches_cutting_and_spreading(spark, cap):
 def test_a_total_loss_is_not_compounded_away(spark):
     days = literal_rows(spark, [{"daily_return": value} for value in (0.5, -1.0, 0.5)], "daily_return double")
     assert days.agg(returns.compounded("daily_return")).first()[0] == -1
+
+
+def test_open_lots_match_a_queue_that_is_split_in_place(spark, run):
+    pick, actions = random.Random(5).choice, ["BUY"] * 9 + ["TRANSFER_IN", "TRANSFER_OUT"] + ["SELL"] * 7 + ["SPLIT"]
+    rows = [row | {"action": pick(actions), "symbol": pick("AAABCD")} for row in _made_up_trades()]
+    notices = [(row["transaction_id"], *pick([(2, 1), (3, 2), (1, 3), (0, 1), (None, 1)])) for row in rows * 2]
+    ratios = {name: Fraction(new, old) for name, new, old in notices if new}
+    phases = {"SPLIT": 0, "BUY": 1, "TRANSFER_IN": 1, "SELL": 2, "TRANSFER_OUT": 2}
+    booked = [row for row in rows if row["transaction_date"] <= DEFAULTS.today]
+    queues = defaultdict(list)
+    for row in sorted(booked, key=lambda r: (r["transaction_date"], phases[r["action"]], r["transaction_id"].encode())):
+        queue, shares, phase = queues[row["symbol"]], Fraction(row["shares"]), phases[row["action"]]
+        if phase == 0:
+            for lot in queue:
+                lot.update({name: lot[name] * ratios.get(row["transaction_id"], 1) for name in ("left", "factor")})
+        elif min(shares, Fraction(row["price"])) > 0 and phase == 1:
+            queue.append(row | {"left": shares, "factor": 1})
+        elif min(shares, Fraction(row["price"])) > 0:
+            for lot in queue:
+                shares, lot["left"] = max(0, shares - lot["left"]), max(0, lot["left"] - shares)
+    still_open = [[lot for lot in queue if lot["left"] >= Fraction(1, 10**6)] for queue in queues.values()]
+    expected = [
+        ("main", lot["symbol"], lot["transaction_id"], lot["transaction_date"], *map(float, figures))
+        for queue in still_open
+        for lot in queue
+        for figures in [(lot["left"], lot["factor"], Fraction(lot["price"]) / lot["factor"], sum(o["left"] for o in queue))]
+    ]
+    run.store.append(TRANSACTIONS, frame(spark, TRANSACTIONS, rows))
+    terms = [dict(zip(("transaction_id", "new_shares", "old_shares"), notice, strict=True)) for notice in notices]
+    assert_rows(rows_of(rebuild_lots(run, frame(spark, SPLIT_TERMS, terms))), expected)
+    without_ratio = [row for row in booked if row["action"] == "SPLIT" and row["transaction_id"] not in ratios]
+    assert run.quarantined("rebuild_lots", "splits").count() == len(without_ratio) > 0
