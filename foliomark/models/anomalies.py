@@ -9,8 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foliomark.catalog import Table
 from foliomark.functions.dates import SECONDS_PER_HOUR, time_slot, utc_date
 from foliomark.functions.money import or_zero
+from foliomark.models.stored import StoredModel
 from foliomark.operators.keyed import lookup
 from foliomark.workspace import pin
 
@@ -20,10 +22,10 @@ _LEVEL_REACH_DAYS = 3
 _NORMAL_IQR = 1.349
 # The least spread assumed for log price and log volume, so that a constant series can still be scored.
 _MIN_PRICE_SPREAD, _MIN_VOLUME_SPREAD = 0.01, 0.5
-# The highest score in any one respect, given to impossible values such as a negative price.
-_MAX_SCORE = 100.0
 # A tick is flagged from this score on. Scores read like standard deviations.
 ANOMALY_SCORE = 8.0
+# An hour reaches that score if the symbol's most regular hour has had ticks on this many times as many days.
+_RARE_HOUR = 32
 
 
 def tick_features(ticks: DataFrame) -> DataFrame:
@@ -49,13 +51,18 @@ def _spread(value: Column, least: float) -> Column:
     return F.greatest((quartiles[1] - quartiles[0]) / _NORMAL_IQR, F.lit(least))
 
 
-def _score(is_impossible: Column, deviation: Column) -> Column:
-    return F.when(is_impossible, _MAX_SCORE).otherwise(F.least(or_zero(F.abs(deviation)), F.lit(_MAX_SCORE)))
-
-
 @dataclass(frozen=True)
-class TickModel:
-    """The usual price of each symbol on each day, and each symbol's usual spreads, volume and sessions."""
+class TickModel(StoredModel):
+    """The usual price of each symbol on each day, and each symbol's last price, spreads, volume and sessions."""
+
+    TABLES = (
+        Table("tick_model_levels", "symbol string, price_date date, usual_log_price double"),
+        Table(
+            "tick_model_habits",
+            """symbol string, price_spread double, last_date date, last_log_price double, usual_log_volume double,
+            volume_spread double, session_days map<int, bigint>, most_session_days bigint""",
+        ),
+    )
 
     levels: DataFrame
     habits: DataFrame
@@ -67,46 +74,64 @@ class TickModel:
         around = history.rowsBetween(-_LEVEL_REACH_DAYS, _LEVEL_REACH_DAYS)
         nearby = F.sort_array(F.collect_list("middle").over(around))
         days = pin(
-            features.groupBy("symbol", "price_date")
+            features.dropna(subset="log_price")
+            .groupBy("symbol", "price_date")
             .agg(F.median(F.round("log_price", 4)).alias("middle"))
             .withColumn("usual_log_price", F.get(nearby, F.shiftright(F.array_size(nearby), 1)))
             .withColumn("move", F.col("middle") - F.lag("middle").over(history))
+            .withColumn("valid_until", F.coalesce(F.date_sub(F.lead("price_date").over(history), 1), "price_date"))
+        )
+        prices = days.groupBy("symbol").agg(
+            _spread(F.col("move"), _MIN_PRICE_SPREAD).alias("price_spread"),
+            F.max("price_date").alias("last_date"),
+            F.max_by("usual_log_price", "price_date").alias("last_log_price"),
         )
-        prices = days.groupBy("symbol").agg(_spread(F.col("move"), _MIN_PRICE_SPREAD).alias("price_spread"))
         log_volume = F.round("log_volume", 2)
         volumes = features.groupBy("symbol").agg(
             F.median(log_volume).alias("usual_log_volume"),
             _spread(log_volume, _MIN_VOLUME_SPREAD).alias("volume_spread"),
         )
-        sessions = features.groupBy("symbol", "session").count().groupBy("symbol").agg(
-            F.map_from_entries(F.collect_list(F.struct("session", "count"))).alias("session_ticks"),
-            F.max("count").alias("busiest_session_ticks"),
+        sessions = (
+            features.groupBy("symbol", "session")
+            .agg(F.count_distinct("price_date").alias("days"))
+            .groupBy("symbol")
+            .agg(
+                F.map_from_entries(F.collect_list(F.struct("session", "days"))).alias("session_days"),
+                F.max("days").alias("most_session_days"),
+            )
         )
-        levels = days.select("symbol", "price_date", "usual_log_price")
-        return cls(levels, prices.join(volumes, "symbol").join(sessions, "symbol"))
+        every_day = F.explode(F.sequence(F.unix_date("price_date"), F.unix_date("valid_until")))
+        levels = days.withColumn("day", every_day).withColumn("price_date", F.date_from_unix_date("day"))
+        habits = volumes.join(sessions, "symbol").join(prices, "symbol", "left")
+        return cls(levels.select("symbol", "price_date", "usual_log_price"), habits)
 
     def score(self, features: DataFrame) -> DataFrame:
-        """Score ``tick_features``. What the model knows nothing about, such as a null volume, scores 0."""
-        seen = or_zero(F.try_element_at("session_ticks", F.col("session")))
-        price_deviation = (F.col("log_price") - F.col("usual_log_price")) / F.col("price_spread")
-        volume_deviation = (F.col("log_volume") - F.col("usual_log_volume")) / F.col("volume_spread")
-        # The deviation at which a normal density has fallen as far as this session's ticks have.
-        timing_deviation = F.sqrt(2 * F.log((F.col("busiest_session_ticks") + 1) / (seen + 1)))
-        scores = {
-            "price_score": _score(F.col("price") <= 0, price_deviation),
-            "volume_score": _score(F.col("volume") < 0, volume_deviation),
-            "timing_score": or_zero(timing_deviation),
+        """Score ``tick_features``. What the model knows nothing about, such as a null volume, scores 0.
+
+        A day outside the fit is judged by the symbol's last level, with the room that a random walk would need to
+        get there. A price that is not positive or a negative volume has no score, but ``is_impossible``.
+        """
+        is_unseen_day, level = F.isnull("usual_log_price"), F.coalesce("usual_log_price", "last_log_price")
+        room = F.when(is_unseen_day, F.sqrt(F.abs(F.datediff("price_date", "last_date")) + _LEVEL_REACH_DAYS / 2))
+        seen = or_zero(F.try_element_at("session_days", F.col("session")))
+        deviations = {
+            "price_score": (F.col("log_price") - level) / (F.col("price_spread") * room.otherwise(1)),
+            "volume_score": (F.col("log_volume") - F.col("usual_log_volume")) / F.col("volume_spread"),
+            "timing_score": ANOMALY_SCORE * F.log(float(_RARE_HOUR), (F.col("most_session_days") + 1) / (seen + 1)),
         }
-        total = F.sqrt(sum(F.col(name) ** 2 for name in scores))
+        total = F.sqrt(sum(F.col(name) ** 2 for name in deviations))
+        is_impossible = (F.col("price") <= 0) | (or_zero("volume") < 0)
         known = lookup(lookup(features, self.levels, ["symbol", "price_date"]), self.habits, "symbol")
-        return known.withColumns(scores).select(
+        return known.withColumns({name: or_zero(F.abs(value)) for name, value in deviations.items()}).select(
             "id",
             "symbol",
             "price_timestamp",
             "price",
             "volume",
-            F.exp("usual_log_price").alias("usual_price"),
-            *scores,
+            F.exp(level).alias("usual_price"),
+            *deviations,
             total.alias("anomaly_score"),
-            (total >= ANOMALY_SCORE).alias("is_anomaly"),
+            F.isnull("session_days").alias("is_unknown_symbol"),
+            is_impossible.alias("is_impossible"),
+            (is_impossible | (total >= ANOMALY_SCORE)).alias("is_anomaly"),
         )

@@ -4,6 +4,7 @@ Once a return series is centred and scaled to length 1, a correlation is a dot p
 divided into cells around sampled centres, and each is compared only with the members of the cells
 nearest to it. How many cells that takes depends on the data, so it is measured first: a sample of
 symbols is searched exactly, and the search goes as deep as needed to come within a tolerance of that.
+There are as many cells as the square root of the symbols, and a crowded one is split over several tasks.
 
 The functions that run in tasks are closures, so that executors need NumPy but not this package.
 """
@@ -15,17 +16,17 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from foliomark.functions.evaluation import literal_array
 from foliomark.functions.money import or_zero
 from foliomark.operators.keyed import top_per_key
 from foliomark.sources.tables import literal_rows
 from foliomark.workspace import pin
 
-# Both samples are held in memory and sent to every task, so both have a fixed upper size.
-_MAX_CELLS = 2_048
-_TRIAL_SYMBOLS = 256
+# Four times the usual spread of a symbol's shortfall. The trial's standard error is then a quarter of the tolerance.
+_SHORTFALL_RANGE = 0.32
 # The most correlations that a task computes at once.
 _SCORES_AT_ONCE = 4_000_000
 _MATCHES = "symbol string, neighbour string, correlation double"
@@ -57,8 +58,10 @@ def unit_series(returns: DataFrame, first_day: date, last_day: date, min_returns
     )
 
 
-def _sample(series: DataFrame, size: int, salt: str) -> tuple[np.ndarray, np.ndarray]:
-    rows = series.orderBy(F.xxhash64(F.lit(salt), "symbol"), "symbol").take(size)
+def _sample(series: DataFrame, size: int, total: int, salt: str) -> tuple[np.ndarray, np.ndarray]:
+    """``size`` of ``total`` series. The filter lets through a few more, so the sort's input is that small too."""
+    draw = F.pmod(F.xxhash64(F.lit(salt), "symbol"), total)
+    rows = series.where(draw < 2 * size + 50).orderBy(draw, "symbol").take(size)
     return np.array([row.symbol for row in rows], dtype=object), np.array([row.series for row in rows])
 
 
@@ -85,11 +88,13 @@ class _Cells:
 
     def nearest(self, count: int) -> Column:
         """Each row's ``count`` nearest cells, its own first."""
-        rank_cells = self.ranker()
+        rank_cells, at_once = self.ranker(), max(1, _SCORES_AT_ONCE // len(self.centres))
 
         @F.pandas_udf("array<int>")
         def nearest_cells(symbols: pd.Series, series: pd.Series) -> pd.Series:
-            return pd.Series(list(rank_cells(symbols, np.stack(series))[:, :count]))
+            blocks = (slice(start, start + at_once) for start in range(0, len(symbols), at_once))
+            ranked = (rank_cells(symbols.iloc[rows], np.stack(series.iloc[rows]))[:, :count].copy() for rows in blocks)
+            return pd.Series([cells for block in ranked for cells in block])
 
         return nearest_cells("symbol", "series")
 
@@ -117,9 +122,9 @@ def _best_matcher(count: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataF
     return best_matches
 
 
-def _needed_depth(members: DataFrame, cells: _Cells, count: int, tolerance: float) -> int:
+def _needed_depth(members: DataFrame, size: int, cells: _Cells, count: int, tolerance: float) -> int:
     """How many cells each symbol must search for a trial sample to come within ``tolerance`` of exact."""
-    names, series = _sample(members, _TRIAL_SYMBOLS, "trial")
+    names, series = _sample(members, math.ceil((_SHORTFALL_RANGE / tolerance) ** 2), size, "trial")
     cell_depth = np.argsort(cells.ranker()(pd.Series(names), series), axis=1)
     total = len(cells.centres)
     depths = sorted({min(total, math.ceil(1.5**power)) for power in range(2 * total.bit_length())})
@@ -143,27 +148,49 @@ def _needed_depth(members: DataFrame, cells: _Cells, count: int, tolerance: floa
     return min(depth for depth, mean in quality.items() if mean >= quality[total] - tolerance)
 
 
-def _depth_for_enough_members(members: DataFrame, cells: _Cells, count: int) -> int:
-    """How many cells hold ``count`` other symbols even if they are the smallest ones."""
-    sizes = dict(members.groupBy("cell").count().collect())
-    smallest_first = np.cumsum(sorted(sizes.get(cell, 0) for cell in range(len(cells.centres))))
-    return min(len(cells.centres), int(np.searchsorted(smallest_first, count + 1)) + 1)
+def _matches(
+    members: DataFrame, asking: DataFrame, member_counts: list[int], count: int, group_rows: int
+) -> DataFrame:
+    """Compare each cell's members with those who ask it, at most about ``group_rows`` of either side at a time."""
+    counts = {"member_part": member_counts, "asking_part": _cell_sizes(asking, len(member_counts))}
+    parts = {
+        name: literal_array([max(1, math.ceil(rows / group_rows)) for rows in sizes], "int")[F.col("cell")]
+        for name, sizes in counts.items()
+    }
 
+    def grouped(rows: DataFrame, own: str, other: str) -> GroupedData:
+        place = {own: F.pmod(F.hash("symbol"), parts[own]), other: F.explode(F.sequence(F.lit(0), parts[other] - 1))}
+        return rows.withColumns(place).groupBy("cell", *parts)
 
-def correlated_symbols(series: DataFrame, count: int = 5, tolerance: float = 0.02) -> DataFrame:
+    both = grouped(asking, "asking_part", "member_part").cogroup(grouped(members, "member_part", "asking_part"))
+    return both.applyInPandas(_best_matcher(count), _MATCHES)
+
+
+def _cell_sizes(rows: DataFrame, cells: int) -> list[int]:
+    sizes = dict(rows.groupBy("cell").count().collect())
+    return [sizes.get(cell, 0) for cell in range(cells)]
+
+
+def correlated_symbols(
+    series: DataFrame, count: int = 5, tolerance: float = 0.02, group_rows: int = 10_000
+) -> DataFrame:
     """For each row of ``unit_series``, ``count`` others that moved alike, with their true correlations.
 
     On average, the correlations fall short of those of the exact best ones by about ``tolerance`` at most.
+    ``group_rows`` bounds what a task holds at once, and does not change the result.
     """
     series = pin(series)
     size = series.count()
     if size < 2:
         matches = literal_rows(series.sparkSession, [], _MATCHES)
     else:
-        cells = _Cells(_sample(series, min(_MAX_CELLS, math.isqrt(size)), "centres")[1])
+        cells = _Cells(_sample(series, math.isqrt(size), size, "centres")[1])
         members = pin(series.withColumn("cell", cells.nearest(1)[0]))
-        depth = max(_needed_depth(members, cells, count, tolerance), _depth_for_enough_members(members, cells, count))
-        asking = series.withColumn("cell", F.explode(cells.nearest(depth)))
-        matches = asking.groupBy("cell").cogroup(members.groupBy("cell")).applyInPandas(_best_matcher(count), _MATCHES)
+        sizes = _cell_sizes(members, len(cells.centres))
+        # This many cells hold enough other symbols even if they are the smallest ones.
+        enough = int(np.searchsorted(np.cumsum(sorted(sizes)), count + 1)) + 1
+        depth = max(_needed_depth(members, size, cells, count, tolerance), enough)
+        asking = pin(series.withColumn("cell", cells.nearest(depth))).withColumn("cell", F.explode("cell"))
+        matches = _matches(members, asking, sizes, count, group_rows)
     ranked = top_per_key(matches, ["symbol"], [F.desc("correlation"), "neighbour"], count, "neighbour_rank")
     return ranked.select("symbol", "neighbour", "neighbour_rank", "correlation")

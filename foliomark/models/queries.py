@@ -1,4 +1,8 @@
-"""Ready-made model runs over a folder of input tables. Models are kept in a new store in the shared folder."""
+"""Ready-made model runs over a folder of input tables.
+
+Each saves its model in the ``store`` that it is given, from where the model's ``load`` fetches it again.
+Without one, the model goes to a new store in the shared folder.
+"""
 
 from datetime import date
 
@@ -6,12 +10,12 @@ from dateutil.relativedelta import relativedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliomark.catalog import API_RESPONSES, HOLDINGS, MARKET_DATA
+from foliomark.catalog import API_RESPONSES, HOLDINGS, MARKET_DATA, TICK_FEED
 from foliomark.models import anomalies, neighbours, sectors, segments, volatility
 from foliomark.operators.allocation import symbol_sectors
 from foliomark.operators.returns import symbol_returns
-from foliomark.plans.run import Run
 from foliomark.settings import DEFAULTS, Settings
+from foliomark.sources.store import Store
 from foliomark.sources.tables import read_table
 from foliomark.sources.vendor import company_profiles
 from foliomark.workspace import pin, pin_as_table
@@ -28,41 +32,41 @@ def approx_correlated_symbols(spark: SparkSession, data_dir: str, settings: Sett
     return neighbours.correlated_symbols(series)
 
 
-def account_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def account_segments(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Cluster accounts into five investing styles by sector mix, and store the styles' centres."""
-    accounts, centres = segments.segment_accounts(read_table(spark, data_dir, HOLDINGS))
-    Run.scratch(spark, settings).publish("segment_centres", centres)
+    accounts, model = segments.segment_accounts(read_table(spark, data_dir, HOLDINGS))
+    model.save(store or Store.scratch(spark))
     return accounts
 
 
-def sector_classifier(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def sector_classifier(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Learn sectors from company descriptions, store the model, and predict each symbol held out."""
-    run = Run.scratch(spark, settings)
     profiles = company_profiles(read_table(spark, data_dir, API_RESPONSES))
     symbols = sectors.described_symbols(profiles, symbol_sectors(read_table(spark, data_dir, HOLDINGS)))
-    fitted = sectors.SectorModel.fit(symbols)
-    stored = sectors.SectorModel(
-        run.publish("sector_model_words", fitted.words), run.publish("sector_model_sectors", fitted.sectors)
-    )
-    return stored.predict(symbols)
+    return sectors.SectorModel.fit(symbols).save(store or Store.scratch(spark)).predict(symbols)
 
 
-def volatility_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def volatility_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store: Store | None = None
+) -> DataFrame:
     """Forecast the last three months' swings with a stored model that was fitted on the months before."""
-    test_start = _last_three_months_start(settings)
+    store, test_start = store or Store.scratch(spark), _last_three_months_start(settings)
     returns = symbol_returns(read_table(spark, data_dir, MARKET_DATA), settings)
     inputs = pin(volatility.forecast_inputs(volatility.monthly_swings(returns)))
-    model = Run.scratch(spark, settings).publish("volatility_model", volatility.fit(inputs, test_start))
+    store.write(volatility.VOLATILITY_MODEL, volatility.fit(inputs, test_start), "replace")
     tested = inputs.where(F.col("month_start").between(test_start, settings.today)).dropna(subset="actual_swing")
-    return volatility.predict(tested, model)
+    return volatility.predict(tested, store.read(volatility.VOLATILITY_MODEL))
 
 
-def tick_anomaly_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tick_anomaly_model(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Learn and store each symbol's usual price, volume and timing, and score every tick against them."""
-    run = Run.scratch(spark, settings)
     features = pin_as_table(anomalies.tick_features(read_table(spark, data_dir, MARKET_DATA)))
-    fitted = anomalies.TickModel.fit(features)
-    stored = anomalies.TickModel(
-        run.publish("tick_model_levels", fitted.levels), run.publish("tick_model_habits", fitted.habits)
-    )
-    return stored.score(features)
+    return anomalies.TickModel.fit(features).save(store or Store.scratch(spark)).score(features)
+
+
+def tick_feed_screening(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Score newly landed ticks with the model in ``store``, or without one with a model fitted on the history."""
+    if store is None:
+        tick_anomaly_model(spark, data_dir, store := Store.scratch(spark))
+    feed = read_table(spark, data_dir, TICK_FEED).withColumnRenamed("record_id", "id")
+    return anomalies.TickModel.load(store).score(anomalies.tick_features(feed)).withColumnRenamed("id", "record_id")

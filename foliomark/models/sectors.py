@@ -2,6 +2,10 @@
 
 The model is a table of word counts. Subtracting a symbol's own words from it gives exactly the model
 that was trained without that symbol, so every labelled symbol is scored held out, from a single fit.
+
+A sector's word frequencies are blended with those of all texts. A word that a sector has never used then
+counts the same for every such sector, so a text need only meet the sectors that use its words, and the
+commonest of the rest. Sector is free text, and any number of them is fine.
 """
 
 from dataclasses import dataclass
@@ -9,12 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliomark.operators.allocation import sector_names
-from foliomark.operators.keyed import first_per_key, lookup, overall, union_all
+from foliomark.catalog import Table
+from foliomark.models.stored import StoredModel
+from foliomark.operators.keyed import first_per_key, lookup, overall, top_per_key, union_all
 from foliomark.workspace import pin
 
-# Added to the count of every word in every sector. More than a little drowns out sectors with few symbols.
-_SMOOTHING = 0.1
+# How much all texts weigh in a sector's word frequencies, against 1 for its own.
+_BACKGROUND = 1.0
 
 
 def described_symbols(profiles: DataFrame, known_sectors: DataFrame) -> DataFrame:
@@ -27,22 +32,40 @@ def described_symbols(profiles: DataFrame, known_sectors: DataFrame) -> DataFram
 
 
 @dataclass(frozen=True)
-class SectorModel:
-    """How often each sector uses each word, and each sector's totals."""
+class SectorModel(StoredModel):
+    """Each word's share of all texts and the sectors that use it most; and each sector's totals."""
+
+    TABLES = (
+        Table(
+            "sector_model_words",
+            """word string, share double, max_sectors int,
+            users array<struct<count: bigint, sector: string, symbol_count: bigint, word_count: bigint>>""",
+        ),
+        Table("sector_model_sectors", "sector string, symbol_count bigint, word_count bigint"),
+    )
 
     words: DataFrame
     sectors: DataFrame
 
     @classmethod
-    def fit(cls, symbols: DataFrame) -> "SectorModel":
-        """Count the words of the labelled rows of ``described_symbols``."""
+    def fit(cls, symbols: DataFrame, sectors_per_word: int = 64) -> "SectorModel":
+        """Count the words of the labelled rows of ``described_symbols``.
+
+        A word speaks for the ``sectors_per_word`` sectors that use it most. For any further ones it is background.
+        """
         labelled = symbols.withColumnRenamed("known_sector", "sector").dropna(subset="sector")
-        vocabulary = overall(symbols.select(F.explode("words").alias("word")).distinct(), size=F.count("*"))
-        words = labelled.select("sector", F.explode("words").alias("word")).groupBy("word", "sector").count()
         sectors = labelled.groupBy("sector").agg(
             F.count("*").alias("symbol_count"), F.sum(F.array_size("words")).alias("word_count")
         )
-        return cls(words, sectors.withColumn("vocabulary_size", vocabulary["size"]))
+        counts = labelled.select("sector", F.explode("words").alias("word")).groupBy("word", "sector").count()
+        # One more than needed, to move up when a symbol's own counts are taken out.
+        leading = top_per_key(counts, ["word"], [F.desc("count"), F.desc("sector")], sectors_per_word + 1, "rank")
+        user = F.struct("count", *sectors.columns)
+        users = lookup(leading, sectors, "sector").groupBy("word").agg(F.collect_list(user).alias("users"))
+        all_words = overall(symbols, count=F.sum(F.array_size("words")))["count"]
+        shares = symbols.select(F.explode("words").alias("word")).groupBy("word").count()
+        details = {"share": F.col("count") / all_words, "max_sectors": F.lit(sectors_per_word)}
+        return cls(users.join(shares, "word").withColumns(details).drop("count"), sectors)
 
     def predict(self, symbols: DataFrame) -> DataFrame:
         """The likeliest sector of each symbol.
@@ -50,29 +73,35 @@ class SectorModel:
         A row with a ``known_sector`` must have been part of the fit; its own counts are taken out.
         """
 
-        def others(total: str, own: Column | int) -> Column:
-            return F.col(total) - F.when(F.col("sector") == F.col("known_sector"), own).otherwise(0)
-
-        # Every sector first scores as if it had never used any of the words, then gains for those it has.
-        length = F.array_size("words")
-        unseen_word = -F.log(others("word_count", length) / _SMOOTHING + F.col("vocabulary_size") + 1)
-        candidates = F.lit(sector_names(self.sectors)).cast("array<string>")
-        baseline = (
-            symbols.withColumn("sector", F.explode(candidates))
-            .join(F.broadcast(self.sectors), "sector")
-            .where(others("symbol_count", 1) > 0)
-            .withColumn("score", F.log(others("symbol_count", 1)) + length * unseen_word)
+        def without_own(totals: Column, **own: Column | int) -> Column:
+            for name, count in own.items():
+                taken_out = F.when(totals["sector"] == F.col("known_sector"), count).otherwise(0)
+                totals = totals.withField(name, totals[name] - taken_out)
+            return totals
+
+        words = symbols.select("symbol", "known_sector", F.size("words").alias("length"), F.explode("words").alias("word"))
+        uses = words.groupBy(words.columns).agg(F.count("*").alias("uses"))
+        users = F.transform(
+            "users", lambda user: without_own(user, count=F.col("uses"), symbol_count=1, word_count=F.col("length"))
         )
-        uses = symbols.select("symbol", "known_sector", F.explode("words").alias("word"))
-        uses = uses.groupBy(uses.columns).agg(F.count("*").alias("uses"))
+        gain = F.col("uses") * F.log1p(F.col("count") / F.col("word_count") / (_BACKGROUND * F.col("share")))
         evidence = (
             lookup(uses, self.words, "word", "inner")
-            .where(others("count", F.col("uses")) > 0)
-            .withColumn("score", F.col("uses") * F.log1p(others("count", F.col("uses")) / _SMOOTHING))
+            .select("symbol", "uses", "share", F.inline(F.slice(F.sort_array(users, asc=False), 1, F.col("max_sectors"))))
+            .where(F.col("count") > 0)
+            .withColumn("gain", gain)
+        )
+        # Two of them, since the commonest sector may fall behind without the symbol itself.
+        commonest = self.sectors.orderBy(F.desc("symbol_count"), "sector").limit(2)
+        fallbacks = (
+            symbols.withColumn("common", overall(commonest, all=F.collect_list(F.struct("sector", "symbol_count"))))
+            .select("symbol", F.inline(F.transform("common.all", lambda totals: without_own(totals, symbol_count=1))))
+            .where(F.col("symbol_count") > 0)
+            .withColumn("gain", F.lit(0.0))
         )
-        terms = union_all(part.select("symbol", "sector", "score") for part in (baseline, evidence))
+        terms = union_all(part.select("symbol", "sector", "symbol_count", "gain") for part in (evidence, fallbacks))
         # Rounding keeps the order of summation from deciding between sectors that tie.
-        scores = terms.groupBy("symbol", "sector").agg(F.round(F.sum("score"), 8).alias("score"))
-        best = first_per_key(scores, ["symbol"], [F.desc("score"), "sector"])
+        score = F.round(F.log(F.max("symbol_count")) + F.sum("gain"), 8).alias("score")
+        best = first_per_key(terms.groupBy("symbol", "sector").agg(score), ["symbol"], [F.desc("score"), "sector"])
         predictions = best.select("symbol", F.col("sector").alias("predicted_sector"))
         return symbols.drop("words").join(predictions, "symbol", "left")

@@ -2,108 +2,121 @@
 
 This is k-means, started from the obvious grouping by each account's largest sector. MLlib only offers
 random starts, which can end up worse than that grouping and give other segments on every cluster size.
-Each step is one aggregation over the accounts, of which only the centres are collected.
+Sector is free text, so mixes and centres are sparse rows: any number of sectors is fine, and a step
+collects only a few totals per segment.
 """
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Row
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliomark.functions.evaluation import literal_array
-from foliomark.functions.money import gross, or_zero, ratio
-from foliomark.operators.allocation import sector_names
+from foliomark.catalog import Table
+from foliomark.functions.money import gross, ratio
+from foliomark.models.stored import StoredModel
+from foliomark.operators.keyed import first_per_key, lookup
 from foliomark.operators.staging import valid_holdings
-from foliomark.sources.tables import literal_rows
-from foliomark.workspace import pin
+from foliomark.workspace import pin_as_table
 
-_MAX_STEPS = 30
-# The steps end once no centre moves any sector's fraction by more than this.
-_SETTLED = 0.005
 # Squared distances below this are rounding error.
 _SAME_MIX = 1e-24
+# Squares are added as decimals, so that a centre's length less all its parts is exactly 0.
+_SQUARE = "decimal(28,27)"
 
 
-def _sector_mixes(holdings: DataFrame) -> tuple[DataFrame, Column]:
-    """Each account's ``mix``, the fraction of its cost in each sector, and the sectors in that order."""
+def sector_mixes(holdings: DataFrame) -> DataFrame:
+    """The ``fraction`` of each account's cost in each of its sectors, which are trimmed and in lower case."""
     costs = (
         valid_holdings(holdings)
-        .withColumns({"sector": F.lower(F.trim("sector")), "cost": gross(price="avg_cost")})
+        .groupBy("account_id", F.lower(F.trim("sector")).alias("sector"))
+        .agg(F.sum(gross(price="avg_cost")).alias("cost"))
         .where(F.col("sector") != "")
     )
-    by_sector = F.map_from_entries(F.collect_list(F.struct("sector", "cost")))
-    accounts = (
-        costs.groupBy("account_id", "sector")
-        .agg(F.sum("cost").alias("cost"))
-        .groupBy("account_id")
-        .agg(by_sector.alias("costs"), F.sum("cost").alias("total"))
-    )
-    sectors = F.lit(sector_names(costs)).cast("array<string>")
-    mix = F.transform(sectors, lambda sector: or_zero(ratio(F.try_element_at("costs", sector), "total")))
-    return pin(accounts.select("account_id", mix.alias("mix"))), sectors
-
+    totals = costs.groupBy("account_id").agg(F.sum("cost").alias("total"))
+    return lookup(costs, totals, "account_id").select("account_id", "sector", ratio("cost", "total").alias("fraction"))
 
-def _squared_distance(centre: Column) -> Column:
-    squares = F.zip_with("mix", centre, lambda own, mean: (own - mean) * (own - mean))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
+@dataclass(frozen=True)
+class SegmentModel(StoredModel):
+    """Each sector's mean fraction in every segment that holds it, and how the fit went."""
 
-def _nearest(centres: list[list[float]]) -> Column:
-    """The ``squared`` distance to the nearest centre, and that centre's ``segment`` number."""
+    TABLES = (
+        Table("segment_centres", "sector string, fractions map<int, double>"),
+        Table("segment_summary", "segment int, segment_size bigint, steps int, converged boolean"),
+    )
 
-    def candidate(centre: Column, number: Column) -> Column:
-        return F.struct(_squared_distance(centre).alias("squared"), number.alias("segment"))
+    centres: DataFrame
+    summary: DataFrame
 
-    return F.array_min(F.transform(literal_array(centres, "array<double>"), candidate))
+    def assign(self, mixes: DataFrame) -> DataFrame:
+        """The nearest ``segment`` of each account in ``sector_mixes``, and its ``distance``."""
+        nearest = _distances(mixes, self.centres).withColumn("nearest", F.array_min("distances"))
+        return nearest.select("account_id", "nearest.segment", F.sqrt("nearest.squared").alias("distance"))
 
 
-def _by_largest_sector(mixes: DataFrame, segments: int) -> Column:
-    """A segment for each of the sectors that lead the most accounts, and segment 0 for all the others."""
-    largest = F.array_position("mix", F.array_max("mix"))
-    groups = mixes.groupBy(largest.alias("sector")).count().orderBy(F.desc("count"), "sector")
-    leading = literal_array([group.sector for group in groups.take(segments - 1)], "bigint")
-    return F.array_position(leading, largest).cast("int")
+def _centres(mixes: DataFrame, members: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    size = F.create_map(*(F.lit(part) for pair in sizes.items() for part in pair)).cast("map<int, bigint>")
+    mean = F.struct("segment", F.col("total") / size[F.col("segment")])
+    return (
+        mixes.join(members, "account_id")
+        .groupBy("sector", "segment")
+        .agg(F.sum("fraction").alias("total"))
+        .groupBy("sector")
+        .agg(F.map_from_entries(F.collect_list(mean)).alias("fractions"))
+    )
 
 
-def _describe(mixes: DataFrame, segment: Column) -> list[Row]:
-    """The size and centre of each segment that has accounts."""
-    centre = vector_to_array(Summarizer.mean(array_to_vector("mix")))
-    grouped = mixes.groupBy(segment.alias("segment"))
-    return sorted(grouped.agg(F.count("*").alias("segment_size"), centre.alias("centre")).collect())
+def _distances(mixes: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each account's ``squared`` distance to every ``segment``: within its own sectors, plus the rest of the centre."""
+    square = F.pow("value", 2).cast(_SQUARE)
+    lengths = centres.select(F.explode("fractions")).groupBy("key").agg(F.sum(square)).collect()
+    distances = []
+    for segment, length in lengths:
+        mean = F.coalesce(F.col("fractions")[segment], F.lit(0.0))
+        elsewhere = F.lit(length).cast(_SQUARE) - F.sum(F.pow(mean, 2).cast(_SQUARE)).cast(_SQUARE)
+        squared = F.sum(F.pow(F.col("fraction") - mean, 2)) + elsewhere.cast("double")
+        distances.append(F.struct(squared.alias("squared"), F.lit(segment).alias("segment")))
+    listed = F.array(*distances).cast("array<struct<squared: double, segment: int>>")
+    return mixes.join(centres, "sector", "left").groupBy("account_id").agg(listed.alias("distances"))
 
 
-def _filled_up(mixes: DataFrame, centres: list[list[float]], segments: int) -> list[list[float]]:
-    """``centres`` and, while there are too few, the mix that is farthest from all of them."""
-    while len(centres) < segments:
-        squared, mix = mixes.agg(F.max(F.struct(_nearest(centres)["squared"], "mix"))).first()[0]
-        if squared < _SAME_MIX:
-            break
-        centres = [*centres, mix]
-    return centres
+def _by_largest_sector(mixes: DataFrame, segments: int) -> DataFrame:
+    """A segment for each of the sectors that lead the most accounts, and segment 0 for all the others."""
+    largest = first_per_key(mixes, ["account_id"], [F.desc("fraction"), "sector"])
+    leading = largest.groupBy("sector").count().orderBy(F.desc("count"), "sector").take(segments - 1)
+    place = F.array_position(F.lit([group.sector for group in leading]).cast("array<string>"), F.col("sector"))
+    return pin_as_table(largest.select("account_id", place.cast("int").alias("segment")))
 
 
-def segment_accounts(holdings: DataFrame, segments: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Cluster accounts by sector mix, sectors compared trimmed and in lower case.
+def segment_accounts(
+    holdings: DataFrame, segments: int = 5, max_steps: int = 30, tolerance: float = 0.002
+) -> tuple[DataFrame, SegmentModel]:
+    """Each account's segment, the segment's size and the distance to its centre; and the model.
 
-    Returns:
-        Each account's segment, the segment's size and the distance to its centre; and the centres, as
-        the mean fraction of each sector.
+    The fit has converged once moving every account to its nearest centre would save no more than ``tolerance`` of
+    the squared distances. It ends after ``max_steps`` such moves in any case, and the model says which it was.
     """
-    mixes, sectors = _sector_mixes(holdings)
-    segment = _by_largest_sector(mixes, segments)
-    groups = _describe(mixes, segment)
-    for _ in range(_MAX_STEPS if groups else 0):
-        centres = _filled_up(mixes, [group.centre for group in groups], segments)
-        segment = _nearest(centres)["segment"]
-        groups = _describe(mixes, segment)
-        moves = (abs(new - old) for g in groups for new, old in zip(g.centre, centres[g.segment], strict=True))
-        if len(groups) == len(centres) and max(moves) < _SETTLED:
+    mixes = pin_as_table(sector_mixes(holdings))
+    members, steps = _by_largest_sector(mixes, segments), 0
+    own = F.filter("distances", lambda other: other["segment"] == F.col("segment"))[0]["squared"]
+    nearest = F.array_min("distances")
+    while True:
+        sizes = dict(members.groupBy("segment").count().collect())
+        centres = pin_as_table(_centres(mixes, members, sizes))
+        measured = pin_as_table(members.join(_distances(mixes, centres), "account_id"))
+        farthest = F.max(F.when(own > _SAME_MIX, F.struct(own, "account_id")))["account_id"]
+        settled = F.sum(own - nearest["squared"]) <= tolerance * F.sum(own) + _SAME_MIX
+        outlier, converged = measured.agg(farthest, F.coalesce(settled, F.lit(True))).first()
+        if len(sizes) < segments and outlier is not None:
+            unused = min(set(range(segments)) - sizes.keys())
+            moved = F.when(F.col("account_id") == outlier, unused).otherwise(F.col("segment"))
+        elif converged or steps >= max_steps:
             break
-    schema = "segment int, segment_size bigint, centre array<double>"
-    described = literal_rows(holdings.sparkSession, [group.asDict() for group in groups], schema)
-    members = mixes.withColumn("segment", segment).join(F.broadcast(described), "segment")
-    distance = F.sqrt(_squared_distance(F.col("centre")))
+        else:
+            moved, steps = nearest["segment"], steps + 1
+        members = measured.select("account_id", moved.alias("segment"))
+    counts = measured.groupBy("segment").agg(F.count("*").alias("segment_size"))
     return (
-        members.select("account_id", "segment", "segment_size", distance.alias("distance")),
-        described.withColumn("centre", F.map_from_arrays(sectors, "centre")),
+        measured.join(F.broadcast(counts), "segment").select("account_id", *counts.columns, F.sqrt(own).alias("distance")),
+        SegmentModel(centres, counts.withColumns({"steps": F.lit(steps), "converged": F.lit(converged)})),
     )

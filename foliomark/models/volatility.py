@@ -7,22 +7,26 @@ average swing of the last half year. Working in logarithms keeps a few wild symb
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from foliomark.catalog import Table
 from foliomark.functions.dates import month_number
 from foliomark.operators.keyed import overall
 from foliomark.sources.tables import literal_rows
 
 _MIN_RETURNS_PER_MONTH = 10
 _USUAL_MONTHS = 6
-_MIN_TRAINING_ROWS = 30
 # Added before taking a logarithm, since a symbol that never moves has a swing of 0.
 _FLOOR = 1e-4
 _FEATURES = ("last_log_swing", "last_log_quartile", "usual_log_swing")
 
+VOLATILITY_MODEL = Table(
+    "volatility_model",
+    ", ".join(f"{name} double" for name in ("intercept", *_FEATURES)) + ", trained_before date, training_rows bigint",
+)
+
 
 def monthly_swings(returns: DataFrame) -> DataFrame:
     """The median and upper quartile of each symbol's absolute returns, in months that have enough."""
@@ -53,18 +57,22 @@ def forecast_inputs(swings: DataFrame) -> DataFrame:
     )
 
 
-def fit(inputs: DataFrame, before: date) -> DataFrame:
-    """The one-row model, fitted on the months before a date. With too few, it repeats the last swing."""
+def fit(inputs: DataFrame, before: date, shrinkage: float = 1.0) -> DataFrame:
+    """The one row of ``VOLATILITY_MODEL``, fitted on the months before a date.
+
+    This is ridge regression on the change from the last swing. The fewer rows there are, the closer ``shrinkage``
+    holds the model to repeating that swing. Only the sums of products of the features are collected.
+    """
     training = inputs.where(F.col("month_start") < before).dropna(subset="actual_swing")
-    count, intercept, weights = training.count(), 0.0, [1.0, 0.0, 0.0]
-    if count >= _MIN_TRAINING_ROWS:
-        labelled = training.withColumn("label", F.log(F.col("actual_swing") + _FLOOR))
-        points = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(labelled)
-        line = LinearRegression(solver="normal", regParam=1e-6).fit(points)
-        intercept, weights = line.intercept, line.coefficients.toArray().tolist()
-    model = {"intercept": intercept, **dict(zip(_FEATURES, weights, strict=True))}
-    schema = ", ".join(f"{name} double" for name in model) + ", trained_before date, training_rows bigint"
-    return literal_rows(inputs.sparkSession, [model | {"trained_before": before, "training_rows": count}], schema)
+    features = [F.lit(1.0), *map(F.col, _FEATURES)]
+    change = F.log(F.col("actual_swing") + _FLOOR) - F.col("last_log_swing")
+    products = training.agg(*(F.sum(row * column) for row in features for column in (*features, change))).first()
+    sums = np.nan_to_num(np.array(products, float)).reshape(len(features), -1)
+    weights = np.linalg.solve(sums[:, :-1] + shrinkage * np.eye(len(features)), sums[:, -1])
+    model = dict(zip(("intercept", *_FEATURES), weights.tolist(), strict=True))
+    model["last_log_swing"] += 1
+    model |= {"trained_before": before, "training_rows": int(sums[0, 0])}
+    return literal_rows(inputs.sparkSession, [model], VOLATILITY_MODEL.schema)
 
 
 def predict(inputs: DataFrame, model: DataFrame) -> DataFrame:

@@ -14,16 +14,6 @@ from foliomark.settings import Settings
 from foliomark.workspace import pin
 
 _LEVELS = ("asset_class", "sector", "industry")
-# More distinct values than this mean that the column holds something other than sectors.
-_MAX_SECTORS = 10_000
-
-
-def sector_names(rows: DataFrame) -> list[str]:
-    """The distinct values of ``sector`` in order, for a model that holds one entry for each in memory."""
-    names = rows.select("sector").distinct().take(_MAX_SECTORS + 1)
-    if len(names) > _MAX_SECTORS:
-        raise ValueError(f"there are more than {_MAX_SECTORS} sectors")
-    return sorted(name for (name,) in names)
 
 
 def symbol_sectors(holdings: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Sketches and models against exact answers and held-out data."""
 
-import os
 from collections import Counter
 from datetime import date, timedelta
 
@@ -9,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from foliomark import Store
 from foliomark.catalog import HOLDINGS, MARKET_DATA, TRANSACTIONS
 from foliomark.definitions import sql_definitions
 from foliomark.models import anomalies, neighbours, queries, segments, volatility
@@ -21,11 +21,6 @@ from tests.builders import at, frame, holding, tick, trade
 from tests.comparison import duckdb_over, rows_of
 
 
-@pytest.fixture(scope="module")
-def large_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-
-
 def _defined(name: str, folder: str) -> pd.DataFrame:
     return duckdb_over(folder).sql(sql_definitions()[name]).df()
 
@@ -119,8 +114,8 @@ def test_all_segments_are_used_as_soon_as_there_are_enough_mixes(spark):
     for number in range(1, 5):
         rows.append(holding("A", 100**number, 1, sector="Tech", account_id=f"almost {number}"))
         rows.append(holding("B", 1, 1, sector="Food", account_id=f"almost {number}"))
-    accounts, centres = segments.segment_accounts(frame(spark, HOLDINGS, [*rows, holding("A", 1, 1, sector=" ")]))
-    assert rows_of(centres, "segment_size") == [(1,)] * 4 + [(60,)]
+    accounts, model = segments.segment_accounts(frame(spark, HOLDINGS, [*rows, holding("A", 1, 1, sector=" ")]))
+    assert rows_of(model.summary, "segment_size") == [(1,)] * 4 + [(60,)]
     assert accounts.count() == 64
 
 
@@ -189,6 +184,62 @@ def test_made_up_faults_stand_out_in_their_own_respect(spark):
     features = anomalies.tick_features(frame(spark, MARKET_DATA, rows + faults * 2))
     scores = anomalies.TickModel.fit(features).score(features).toPandas().set_index("id")
     assert len(scores) == len(rows) + len(faults)
-    assert set(scores.index[scores["is_anomaly"]]) == {"price", "volume", "impossible"}
+    assert set(scores.index[scores["is_anomaly"]]) == {"price", "volume", "timing", "impossible"}
     for respect in ("price", "volume", "timing"):
         assert scores.drop("impossible")[f"{respect}_score"].idxmax() == respect
+
+
+def test_a_reloaded_model_judges_the_next_day(spark, store):
+    history = [tick("A", 100 + day % 3, at("2025-03-03 15:00") + timedelta(day), volume=500) for day in range(120)]
+    anomalies.TickModel.fit(anomalies.tick_features(frame(spark, MARKET_DATA, history))).save(store)
+    arrivals = {"usual": (102, 15), "triple": (300, 15), "wild": (40_000, 15), "night": (101, 3), "negative": (-1, 15)}
+    ticks = [tick("A", price, f"2025-07-01 {hour:02d}:00", id=name) for name, (price, hour) in arrivals.items()]
+    features = anomalies.tick_features(frame(spark, MARKET_DATA, [*ticks, tick("NEW", 5, id="unknown")]))
+    scores = anomalies.TickModel.load(Store(spark, store.root)).score(features).toPandas().set_index("id")
+    assert set(scores.index[scores["is_anomaly"]]) == {"triple", "wild", "night", "negative"}
+    assert scores.loc["wild", "price_score"] > 5 * scores.loc["triple", "price_score"]
+    assert [list(scores.index[scores[flag]]) for flag in ("is_impossible", "is_unknown_symbol")] == [["negative"], ["unknown"]]
+
+
+def test_the_next_days_feed_is_mostly_passed_but_for_prices_far_off(spark, sample_data):
+    scores = queries.tick_feed_screening(spark, sample_data).toPandas()
+    factor = scores["price"].astype(float) / scores["usual_price"]
+    assert scores["is_anomaly"][(factor > 5) | (factor < 0.2)].mean() > 0.95
+    assert scores["is_anomaly"].mean() < 0.1
+
+
+def test_no_task_holds_a_whole_crowded_cell(spark, monkeypatch):
+    matcher = neighbours._best_matcher(5)
+
+    def bounded(asking: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        if max(len(asking), len(members)) > 30:
+            raise MemoryError
+        return matcher(asking, members)
+
+    noise = np.random.default_rng(3).normal(size=(300, 8))
+    rows = [{"symbol": str(n), "series": (row / np.linalg.norm(row)).tolist()} for n, row in enumerate(noise)]
+    series = literal_rows(spark, rows, "symbol string, series array<double>")
+    whole = rows_of(neighbours.correlated_symbols(series).drop("correlation"))
+    monkeypatch.setattr(neighbours, "_best_matcher", lambda _: bounded)
+    assert rows_of(neighbours.correlated_symbols(series, group_rows=12).drop("correlation")) == whole
+
+
+def test_both_sector_models_take_twenty_thousand_sectors_and_can_be_reloaded(spark, store):
+    sector = F.concat(F.lit("sector"), F.col("id") % 20_000)
+    symbols = spark.range(40_000).select(
+        F.col("id").cast("string").alias("symbol"), F.array(F.lit("the"), sector).alias("words"), sector.alias("known_sector")
+    )
+    SectorModel.fit(symbols, sectors_per_word=4).save(store)
+    new = literal_rows(spark, [{"symbol": "NEW", "words": ["the", "sector77"]}], "symbol string, words array<string>, known_sector string")
+    assert rows_of(SectorModel.load(store).predict(new), "predicted_sector") == [("sector77",)]
+
+    holdings = symbols.selectExpr("left(symbol, 3) account_id", "known_sector sector", "1.0 shares", "1.0 avg_cost")
+    accounts, model = segments.segment_accounts(holdings, max_steps=0, tolerance=0)
+    assert accounts.count() == 1000
+    assert rows_of(model.save(store).summary, "segment", "steps") == [(segment, 0) for segment in range(5)]
+    assert segments.SegmentModel.load(store).assign(segments.sector_mixes(holdings)).count() == 1000
+
+
+def test_a_model_that_was_never_saved_is_not_taken_for_an_empty_one(store):
+    with pytest.raises(FileNotFoundError):
+        SectorModel.load(store)
