@@ -68,7 +68,7 @@ def fresh_prices_with_change(
     )
     older = _ticks_of(staging.valid_ticks(ticks, settings).where(~is_recent), newest.where(F.isnull("previous")))
     change = staging.price_change(F.coalesce("previous", "long_ago")).alias("daily_change_pct")
-    long_ago = latest_prices(older).select("symbol", F.col("price").alias("long_ago"))
+    long_ago = first_per_key(older, ["symbol"], order).select("symbol", F.col("price").alias("long_ago"))
     return newest.join(long_ago, "symbol", "left").select("symbol", "price", "volume", "price_timestamp", change)
 
 
