@@ -11,7 +11,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from foliomark.llm.expressions import let
@@ -59,8 +59,8 @@ class Shard:
         terms, owners = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths())
         weights = documents["weights"].combine_chunks().flatten().to_numpy().astype(score_type)
         order = np.argsort(terms, kind="stable")
-        runs = np.split(order, np.flatnonzero(np.diff(terms[order])) + 1)
-        self.postings = {int(terms[run[0]]): _Postings(owners[run], weights[run], len(lists)) for run in runs if len(run)}
+        runs = filter(len, np.split(order, np.flatnonzero(np.diff(terms[order])) + 1))
+        self.postings = {int(terms[run[0]]): _Postings(owners[run], weights[run], len(lists)) for run in runs}
 
     def search(self, terms: list[int], factors: list[int], k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best ``k`` documents, best first, ties to the smaller id."""
@@ -87,7 +87,7 @@ class Shard:
             competitive = np.flatnonzero(scores >= threshold - rest)
             candidates, scores = candidates.take(competitive), scores.take(competitive)
         best = np.argsort(-scores, kind="stable")[:k]
-        return self.ids[candidates[best]], scores[best].astype(np.int64)
+        return self.ids[candidates[best]], scores[best]
 
 
 def quantised(vector: Column, scale: int) -> Column:
@@ -103,9 +103,8 @@ def quantised(vector: Column, scale: int) -> Column:
 def _prepared(rows: DataFrame) -> DataFrame:
     vector = F.map_filter(F.col("vector").cast("map<bigint, bigint>"), lambda _, weight: weight != 0)
     lists = let(vector, lambda kept: F.struct(F.map_keys(kept).alias("terms"), F.map_values(kept).alias("weights")))
-    squared_length = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + F.pow(weight, 2))
     rows = rows.select(F.col("id").cast("bigint"), F.inline(F.array(lists)))
-    return first_per_key(rows.where(F.col("id").isNotNull() & (squared_length < 2.0**62)), ["id"], ["terms", "weights"])
+    return first_per_key(rows.dropna(), ["id"], ["terms", "weights"])
 
 
 def _longest(vectors: pa.Table) -> float:
@@ -114,6 +113,12 @@ def _longest(vectors: pa.Table) -> float:
     return math.sqrt(np.bincount(weights.value_parent_indices(), squares).max(initial=0))
 
 
+def _score_type(queries: pa.Table, documents: pa.Table) -> type:
+    """The narrowest type in which no score can overflow."""
+    largest = max(1, _longest(queries)) * max(1, _longest(documents))
+    return np.int32 if largest < 2**30 else np.int64 if largest < 2**62 else object
+
+
 def top_k(
     queries: DataFrame,
     documents: DataFrame,
@@ -127,8 +132,8 @@ def top_k(
 
     Both inputs have an ``id`` and a ``vector``, a map from integer terms to integer weights of either sign. Ties go
     to the smaller id. An absent or null weight is 0, so an empty vector scores 0 with everything. Rows with a null
-    id or vector take no part, nor do vectors of length 2^31 or more, whose scores might not fit a long. A repeated
-    id counts once, with its least vector. Other columns are ignored, and an empty input gives no rows.
+    id or vector take no part. A repeated id counts once, with its least vector. A score beyond the range of a long
+    counts as the nearest long. Other columns are ignored, and an empty input gives no rows.
 
     A task holds about ``shard_documents`` documents and ``block_queries`` queries. Every document is sent to every
     block, so raise ``block_queries`` for a large batch. Neither changes the result.
@@ -140,14 +145,14 @@ def top_k(
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         if not block.num_rows or not shard.num_rows:
             return schema.empty_table()
-        narrow = max(1, _longest(block)) * max(1, _longest(shard)) < 2**30
-        index, found = Shard(shard, np.int32 if narrow else np.int64), []
+        index, found = Shard(shard, _score_type(block, shard)), []
         for query in block.to_pylist():
             ids, scores = index.search(query["terms"], query["weights"], k + exclude_own_id)
             found.append((np.full(len(ids), query["id"]), ids, scores))
-        return pa.table(list(map(np.concatenate, zip(*found, strict=True))), schema)
+        query_ids, ids, scores = map(np.concatenate, zip(*found, strict=True))
+        return pa.table([query_ids, ids, scores.clip(-(2**63), 2**63 - 1).astype(np.int64)], schema)
 
-    def in_cells(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
+    def in_cells(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
         places = {
             own: F.pmod(F.xxhash64("id"), own_count).cast("int"),
             other: F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))),
@@ -161,4 +166,5 @@ def top_k(
     found = asking.cogroup(indexed).applyInArrow(search, "query_id bigint, id bigint, score bigint")
     if exclude_own_id:
         found = found.where(F.col("id") != F.col("query_id"))
-    return top_per_key(found, ["query_id"], [F.desc("score"), "id"], k, "rank").select("query_id", "rank", "id", "score")
+    merged = top_per_key(found, ["query_id"], [F.desc("score"), "id"], k, "rank")
+    return merged.select("query_id", "rank", "id", "score")

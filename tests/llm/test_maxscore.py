@@ -50,15 +50,19 @@ def test_non_essential_postings_are_probed_and_never_traversed(monkeypatch):
 def test_odd_rows(spark):
     rows = [(1, {0: 2}), (1, {0: 2}), (2, {0: -3, 1: None}), (3, {}), (4, None), (None, {0: 9}), (5, {0: 2**40})]
     found = maxscore.top_k(vectors(spark, rows[:2] + rows[3:]), vectors(spark, rows), 9)
-    assert rows_of(found) == [(1, 1, 1, 4), (1, 2, 3, 0), (1, 3, 2, -6), (3, 1, 1, 0), (3, 2, 2, 0), (3, 3, 3, 0)]
+    assert rows_of(found) == [
+        *[(1, 1, 5, 2**41), (1, 2, 1, 4), (1, 3, 3, 0), (1, 4, 2, -6)],
+        *[(3, 1, 1, 0), (3, 2, 2, 0), (3, 3, 3, 0), (3, 4, 5, 0)],
+        *[(5, 1, 5, 2**63 - 1), (5, 2, 1, 2**41), (5, 3, 3, 0), (5, 4, 2, -3 * 2**40)],
+    ]
     assert maxscore.top_k(vectors(spark, []), vectors(spark, rows), 9).isEmpty()
     assert maxscore.top_k(vectors(spark, rows), vectors(spark, []), 9).isEmpty()
 
 
 def test_quantising_floors_and_refuses_what_is_not_finite(spark):
-    given = [[0.5, -0.001], [], None, [1.0, None], [math.nan], [-math.inf]]
+    given = [[0.5, -0.001, 3e38], [], None, [1.0, None], [math.nan], [-math.inf]]
     found = evaluate(spark, lambda vector: maxscore.quantised(vector, 64), given, "array<float>")
-    assert found == [[(0, 32), (1, -1)], [], None, None, None, None]
+    assert found == [[(0, 32), (1, -1), (2, 2**63 - 1)], [], None, None, None, None]
 
 
 def test_nearest_embeddings_match_their_sql(spark, sample_data):
