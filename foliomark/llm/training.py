@@ -15,7 +15,7 @@ def sigmoid(margin: np.ndarray | float) -> np.ndarray:
 
 
 def labelled_sample(docs: DataFrame, example: Column, labels: DataFrame, max_rows: int) -> pa.Table:
-    """At most ``max_rows`` labelled documents: the ``example`` computed from each, and its labels as a struct ``label``.
+    """At most ``max_rows`` labelled documents: the ``example`` computed from each, and the struct ``label``.
 
     The sample is uniform, and it and its order are the same in every run. Labels without a document, with a null
     ``doc_id`` or with a null value are left out. An id that is repeated counts once, with its greatest labels.
@@ -27,8 +27,7 @@ def labelled_sample(docs: DataFrame, example: Column, labels: DataFrame, max_row
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
     # The filter leaves a little more than is needed, so the sort's input is bounded too.
     share = (1.1 * max_rows + 100) / max(1, usable.count())
-    chosen = usable.where(draw < share).orderBy(draw, "doc_id").limit(max_rows)
-    examples = docs.join(F.broadcast(chosen.select("doc_id", F.col("label").alias("_sampled_label"))), "doc_id")
-    examples = examples.select("doc_id", example.alias("example"), F.col("_sampled_label").alias("label"))
-    once = first_per_key(examples, ["doc_id"], [F.xxhash64("example")])
+    chosen = F.broadcast(usable.where(draw < share).orderBy(draw, "doc_id").limit(max_rows))
+    examples = docs.join(chosen, "doc_id", "left_semi").select("doc_id", example.alias("example"))
+    once = first_per_key(examples, ["doc_id"], [F.xxhash64("example")]).join(chosen, "doc_id")
     return once.withColumn("draw", draw).toArrow().sort_by([("draw", "ascending"), ("doc_id", "ascending")])
