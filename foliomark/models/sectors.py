@@ -79,15 +79,17 @@ class SectorModel(StoredModel):
                 totals = totals.withField(name, totals[name] - taken_out)
             return totals
 
-        words = symbols.select("symbol", "known_sector", F.size("words").alias("length"), F.explode("words").alias("word"))
+        length = F.array_size("words").alias("length")
+        words = symbols.select("symbol", "known_sector", length, F.explode("words").alias("word"))
         uses = words.groupBy(words.columns).agg(F.count("*").alias("uses"))
         users = F.transform(
             "users", lambda user: without_own(user, count=F.col("uses"), symbol_count=1, word_count=F.col("length"))
         )
+        leading = F.slice(F.sort_array(users, asc=False), 1, F.col("max_sectors"))
         gain = F.col("uses") * F.log1p(F.col("count") / F.col("word_count") / (_BACKGROUND * F.col("share")))
         evidence = (
             lookup(uses, self.words, "word", "inner")
-            .select("symbol", "uses", "share", F.inline(F.slice(F.sort_array(users, asc=False), 1, F.col("max_sectors"))))
+            .select("symbol", "uses", "share", F.inline(leading))
             .where(F.col("count") > 0)
             .withColumn("gain", gain)
         )

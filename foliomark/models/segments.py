@@ -116,7 +116,6 @@ def segment_accounts(
             moved, steps = nearest["segment"], steps + 1
         members = measured.select("account_id", moved.alias("segment"))
     counts = measured.groupBy("segment").agg(F.count("*").alias("segment_size"))
-    return (
-        measured.join(F.broadcast(counts), "segment").select("account_id", *counts.columns, F.sqrt(own).alias("distance")),
-        SegmentModel(centres, counts.withColumns({"steps": F.lit(steps), "converged": F.lit(converged)})),
-    )
+    accounts = measured.join(F.broadcast(counts), "segment").withColumn("distance", F.sqrt(own))
+    model = SegmentModel(centres, counts.withColumns({"steps": F.lit(steps), "converged": F.lit(converged)}))
+    return accounts.select("account_id", "segment", "segment_size", "distance"), model

@@ -98,7 +98,8 @@ def average_cost_ledger(trades: DataFrame) -> DataFrame:
 def split_ratios(transactions: DataFrame, terms: DataFrame, settings: Settings) -> DataFrame:
     """The splits booked by the as-of date, each with the ``ratio`` of its latest usable notice; null without one."""
     usable = terms.where((F.col("new_shares") > 0) & (F.col("old_shares") > 0))
-    ratios = usable.groupBy("transaction_id").agg(F.max_by(ratio("new_shares", "old_shares"), "record_id").alias("ratio"))
+    latest = F.max_by(ratio("new_shares", "old_shares"), "record_id")
+    ratios = usable.groupBy("transaction_id").agg(latest.alias("ratio"))
     splits = transactions.where((F.col("action") == "SPLIT") & dated_within(end=settings.today))
     return splits.select("transaction_id", *_POSITION_KEY, "transaction_date").join(ratios, "transaction_id", "left")
 

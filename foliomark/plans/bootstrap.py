@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,7 +89,8 @@ def append_export(run: Run, source: str, created_before: datetime | None = None)
             "appended": run.store.rows_written(table, run.label("append_unique")),
             "rows_after": run.store.read(table),
         }
-        tallies = reduce(DataFrame.union, (part.select(F.lit(name), F.lit(1)) for name, part in counted.items()), rejected)
+        ones = (part.select(F.lit(name), F.lit(1)).toDF(*rejected.columns) for name, part in counted.items())
+        tallies = union_all([rejected, *ones])
         totals = (or_zero(F.sum(F.when(F.col("reason") == name, F.col("copies")))).alias(name) for name in _TALLIES)
         return tallies.agg(F.lit(table.name).alias("table_name"), *totals)
 

@@ -135,7 +135,8 @@ def transactions_csv_load(spark: SparkSession, data_dir: str, settings: Settings
 
 def split_adjusted_positions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write every position's open lots after its splits and transfers, and quarantine splits that lack a ratio."""
-    return refresh.rebuild_lots(Run.scratch(spark, settings, data_dir), read_table(spark, data_dir, catalog.SPLIT_TERMS))
+    terms = read_table(spark, data_dir, catalog.SPLIT_TERMS)
+    return refresh.rebuild_lots(Run.scratch(spark, settings, data_dir), terms)
 
 
 def historical_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,7 +3,6 @@
 import logging
 from dataclasses import dataclass, field
 from datetime import timedelta
-from decimal import Decimal
 from functools import partial
 from time import monotonic
 from typing import Literal

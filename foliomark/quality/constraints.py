@@ -203,7 +203,8 @@ def screen_unique(rows: DataFrame, stored: DataFrame, keys: Sequence[Sequence[st
         rows = rows.drop("_known")
     rows, precedence = pin_as_table(rows), F.struct("id", F.xxhash64(F.to_json(F.struct(columns))).alias("content"))
     for key in map(list, keys):
-        groups = rows.where(reason.isNull()).groupBy(key).agg(F.min(precedence).alias("_first"), F.count("*").alias("_n"))
+        remaining = rows.where(reason.isNull())
+        groups = remaining.groupBy(key).agg(F.min(precedence).alias("_first"), F.count("*").alias("_n"))
         rows = lookup(rows, groups.where("_n > 1").drop("_n"), key)
         rows = marked(rows, precedence > F.col("_first"), "repeated", key).drop("_first")
     has_spares = reason.isNull() & (copies > 1)

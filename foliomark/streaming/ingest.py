@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -56,11 +56,15 @@ def price_ingest(responses: DataFrame, store: Store, settings: Settings) -> Data
 
 def _trade_index(store: Store, buckets: int) -> Table:
     """What an amendment must know of each stored trade, by hash bucket of its id, caught up with the trade table."""
+
+    def bucket(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), buckets).cast("string")
+
     index = Table(
         f"transaction_index_{buckets}",
         """transaction_id string, id string, created_at timestamp, record_id bigint, created_by_stream boolean,
         indexed_through bigint""",
-        partitioning=Partitioning("bucket", "transaction_id", lambda key: F.pmod(F.xxhash64(key), buckets).cast("string")),
+        partitioning=Partitioning("bucket", "transaction_id", bucket),
         order=("transaction_id",),
     )
     trades, through = store.unseen_rows(STREAMED_TRANSACTIONS, max(map(int, store.labels(index)), default=None))

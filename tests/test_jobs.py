@@ -207,7 +207,8 @@ def test_the_mart_opens_old_months_only_for_a_held_symbol_that_needs_them(spark,
 
 def test_a_feed_may_leave_out_optional_columns_but_not_required_ones(spark, run, tmp_path):
     feed = frame(spark, HOLDINGS_FEED, [holding("A", 1, 1, account_id=None)])
-    variants = {"whole": feed, "lean": feed.drop("account_id", "currency"), "broken": feed.drop("avg_cost"), "empty": feed.limit(0)}
+    lean, broken = feed.drop("account_id", "currency"), feed.drop("avg_cost")
+    variants = {"whole": feed, "lean": lean, "broken": broken, "empty": feed.limit(0)}
     for name, rows in variants.items():
         rows.write.parquet(f"{tmp_path}/{name}/holdings_feed.parquet")
     assert [rows_of(quality.validate_holdings(spark, f"{tmp_path}/{name}")) for name in variants] == [

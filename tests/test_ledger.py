@@ -172,13 +172,13 @@ def test_open_lots_match_a_queue_that_is_split_in_place(spark, run):
         elif min(shares, Fraction(row["price"])) > 0:
             for lot in queue:
                 shares, lot["left"] = max(0, shares - lot["left"]), max(0, lot["left"] - shares)
-    still_open = [[lot for lot in queue if lot["left"] >= Fraction(1, 10**6)] for queue in queues.values()]
-    expected = [
-        ("main", lot["symbol"], lot["transaction_id"], lot["transaction_date"], *map(float, figures))
-        for queue in still_open
-        for lot in queue
-        for figures in [(lot["left"], lot["factor"], Fraction(lot["price"]) / lot["factor"], sum(o["left"] for o in queue))]
-    ]
+    expected = []
+    for symbol, queue in queues.items():
+        still_open = [lot for lot in queue if lot["left"] >= Fraction(1, 10**6)]
+        total = sum(lot["left"] for lot in still_open)
+        for lot in still_open:
+            figures = lot["left"], lot["factor"], Fraction(lot["price"]) / lot["factor"], total
+            expected.append(("main", symbol, lot["transaction_id"], lot["transaction_date"], *map(float, figures)))
     run.store.append(TRANSACTIONS, frame(spark, TRANSACTIONS, rows))
     terms = [dict(zip(("transaction_id", "new_shares", "old_shares"), notice, strict=True)) for notice in notices]
     assert_rows(rows_of(rebuild_lots(run, frame(spark, SPLIT_TERMS, terms))), expected)

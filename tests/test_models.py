@@ -198,7 +198,8 @@ def test_a_reloaded_model_judges_the_next_day(spark, store):
     scores = anomalies.TickModel.load(Store(spark, store.root)).score(features).toPandas().set_index("id")
     assert set(scores.index[scores["is_anomaly"]]) == {"triple", "wild", "night", "negative"}
     assert scores.loc["wild", "price_score"] > 5 * scores.loc["triple", "price_score"]
-    assert [list(scores.index[scores[flag]]) for flag in ("is_impossible", "is_unknown_symbol")] == [["negative"], ["unknown"]]
+    assert list(scores.index[scores["is_impossible"]]) == ["negative"]
+    assert list(scores.index[scores["is_unknown_symbol"]]) == ["unknown"]
 
 
 def test_the_next_days_feed_is_mostly_passed_but_for_prices_far_off(spark, sample_data):
@@ -227,10 +228,12 @@ def test_no_task_holds_a_whole_crowded_cell(spark, monkeypatch):
 def test_both_sector_models_take_twenty_thousand_sectors_and_can_be_reloaded(spark, store):
     sector = F.concat(F.lit("sector"), F.col("id") % 20_000)
     symbols = spark.range(40_000).select(
-        F.col("id").cast("string").alias("symbol"), F.array(F.lit("the"), sector).alias("words"), sector.alias("known_sector")
+        F.col("id").cast("string").alias("symbol"),
+        F.array(F.lit("the"), sector).alias("words"),
+        sector.alias("known_sector"),
     )
     SectorModel.fit(symbols, sectors_per_word=4).save(store)
-    new = literal_rows(spark, [{"symbol": "NEW", "words": ["the", "sector77"]}], "symbol string, words array<string>, known_sector string")
+    new = spark.sql("SELECT 'NEW' symbol, array('the', 'sector77') words, NULL::string known_sector")
     assert rows_of(SectorModel.load(store).predict(new), "predicted_sector") == [("sector77",)]
 
     holdings = symbols.selectExpr("left(symbol, 3) account_id", "known_sector sector", "1.0 shares", "1.0 avg_cost")

@@ -53,6 +53,10 @@ def table_of(table: Table, columns: str, *rows: tuple) -> tuple[Table, list[Row]
     return table, [dict(zip(columns.split(), row, strict=True)) for row in rows]
 
 
+def history(*bars: dict) -> Row:
+    return response(json.dumps({"results": bars}), "daily_bars")
+
+
 def company(day: int, **results: object) -> Row:
     return response(json.dumps({"results": results}), "company", fetched_at=str(june(day)))
 
@@ -158,7 +162,10 @@ EXAMPLES = {
                 *("main", june(20), "AAA", "SELL", 0.5, 0.25, 1, Decimal("-0.88"), None, None),
                 *(-0.875, -0.5, 2025, 6, 2, True, True, True),
             ),
-            ("main", date(2025, 7, 1), "AAA", "BUY", 2, 0, None, None, None, None, 0, 2, 2025, 7, 3, True, False, False),
+            (
+                *("main", date(2025, 7, 1), "AAA", "BUY", 2, 0, None, None, None, None),
+                *(0, 2, 2025, 7, 3, True, False, False),
+            ),
         ],
     ),
     "trade_slippage": Example(
@@ -235,7 +242,7 @@ EXAMPLES = {
         ],
     ),
     "historical_bars": Example(
-        [responses(*(response(json.dumps({"results": bars}), "daily_bars") for bars in ([BAR], [BAR, BAR | {"v": None}])))],
+        [responses(history(BAR), history(BAR, BAR | {"v": None}))],
         [(1, 1, "AAA", at("2025-06-01"), 2, Decimal("1.0001"), 3, 0.5, 2, 7, "polygon")],
     ),
     "company_info": Example(
@@ -243,7 +250,7 @@ EXAMPLES = {
         [(1, at("2025-06-01"), "A", "Café", *[None] * 8, 1.5e9, None, None)],
     ),
     "company_profile_history": Example(
-        [responses(*(company(day, ticker="A", name=name, market=day) for day, name in enumerate(["X", "X", None, "X"], 1)))],
+        [responses(*(company(day, ticker="A", name=None if day == 3 else "X", market=day) for day in range(1, 5)))],
         [
             ("A", 1, "X", None, None, None, at("2025-06-01"), at("2025-06-03"), 2),
             ("A", 2, None, None, None, None, at("2025-06-03"), at("2025-06-04"), 1),
@@ -253,7 +260,9 @@ EXAMPLES = {
     "failed_symbols": Example(
         [
             holdings(*(holding(symbol, 1, 1) for symbol in ("AAA", "PRICED", "YESTERDAY")), holding("SOLD", 0, 1)),
-            responses(*[response("", response_id=9)] * 2, quote("PRICED", -1), quote("YESTERDAY", 1, fetched_at="2025-06-29")),
+            responses(
+                *[response("", response_id=9)] * 2, quote("PRICED", -1), quote("YESTERDAY", 1, fetched_at="2025-06-29")
+            ),
         ],
         [("AAA", 1, at("2025-06-30 19:00"), 1), ("YESTERDAY", 0, None, 1)],
     ),
@@ -290,7 +299,16 @@ EXAMPLES = {
         ],
     ),
     "validate_holdings": Example(
-        [table_of(catalog.HOLDINGS_FEED, "account_id shares avg_cost", ("a", 0, None), ("b", 1, 1), ("b", 1, 0), (None, -1, 1))],
+        [
+            table_of(
+                catalog.HOLDINGS_FEED,
+                "account_id shares avg_cost",
+                ("a", 0, None),
+                ("b", 1, 1),
+                ("b", 1, 0),
+                (None, -1, 1),
+            )
+        ],
         [("a", 1, 0, True, "valid"), ("b", 2, 1, False, "bad_values"), (None, 1, 1, False, "bad_values")],
     ),
     "validate_transactions": Example(
@@ -298,13 +316,19 @@ EXAMPLES = {
             table_of(
                 catalog.TRANSACTIONS_FEED,
                 "batch_id action transaction_date",
-                *((1, "SPLIT", "2025-05-31"), (1, "buy", "2025-05-30"), (2, None, june(1)), (2, "TRANSFER_IN", june(1))),
+                (1, "SPLIT", "2025-05-31"),
+                (1, "buy", "2025-05-30"),
+                (2, None, june(1)),
+                (2, "TRANSFER_IN", june(1)),
             )
         ],
         [(1, 1, 0, True, "valid"), (2, 2, 2, False, "bad_values")],
     ),
     "partition_by_year": Example(
-        [ticks(tick("A", 1, "2024-12-31 23:59"), tick("A", -2, "2025-01-01"), tick("a", 5)), benchmark(tick("SPY", 9, "1999-05-05"))],
+        [
+            ticks(tick("A", 1, "2024-12-31 23:59"), tick("A", -2, "2025-01-01"), tick("a", 5)),
+            benchmark(tick("SPY", 9, "1999-05-05")),
+        ],
         [
             ("raw_benchmark_data", 1999, 1, 1, at("1999-05-05"), at("1999-05-05"), 9),
             ("raw_market_data", 2024, 1, 1, at("2024-12-31 23:59"), at("2024-12-31 23:59"), 1),
