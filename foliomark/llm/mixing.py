@@ -119,7 +119,8 @@ def _block_shards(sources: DataFrame, recipe: Recipe) -> DataFrame:
     start = (F.col("end") - F.col("blocks")).alias("start")
     stretches = sources.select(F.struct("origin", "blocks").alias("source"), start, "end")
     run = F.sequence("earlier", F.col("earlier") + F.col("count") - 1)
-    slots = split_quotas(stretches, blocks, shards, recipe.seed).select("source.*", "shard", F.explode(run).alias("slot"))
+    shares = split_quotas(stretches, blocks, shards, recipe.seed)
+    slots = shares.select("source.*", "shard", F.explode(run).alias("slot"))
     key = F.concat(F.lit(f"{recipe.seed}|"), F.to_json("origin"))
     block = permute_number(F.col("slot"), F.col("blocks"), key)
     return pin_as_table(slots.select("origin", block.alias("block"), "shard"))
@@ -128,7 +129,8 @@ def _block_shards(sources: DataFrame, recipe: Recipe) -> DataFrame:
 def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     """Decide which documents of ``docs`` (``doc_id``, ``source``, ``text``) go where. Texts are read once."""
     origin, size = F.struct("source").alias("origin"), F.col("size")
-    measured = docs.select(identity("source", "text").alias("identity"), origin, word_count(F.col("text")).alias("size"))
+    key = identity("source", "text").alias("identity")
+    measured = docs.select(key, origin, word_count(F.col("text")).alias("size"))
     documents = pin_as_table(measured.distinct())
 
     def deal_blocks() -> tuple[DataFrame, DataFrame]:

@@ -41,7 +41,8 @@ def merged_step_by_step(word: list[int], merges: list[tuple]) -> list[int]:
 def test_random_merges_on_every_short_word(seed):
     draw, pairs = random.Random(seed), []
     while len(pairs) < 14:
-        if (pair := (draw.randrange(2 + len(pairs)), draw.randrange(2 + len(pairs) // 2))[:: draw.choice([1, -1])]) not in pairs:
+        pair = (draw.randrange(2 + len(pairs)), draw.randrange(2 + len(pairs) // 2))[:: draw.choice([1, -1])]
+        if pair not in pairs:
             pairs.append(pair)
     merges = [(*pair, 2 + number) for number, pair in enumerate(pairs)]
     words = [list(word) for length in range(10) for word in product((0, 1), repeat=length)]

@@ -18,7 +18,8 @@ def vectors(spark, rows):
 def brute_force(asking: dict, indexed: dict, k: int) -> list[tuple]:
     found = []
     for query_id, query in sorted(asking.items()):
-        scores = {n: sum(w * vector.get(t, 0) for t, w in query.items()) for n, vector in indexed.items() if n != query_id}
+        others = indexed.keys() - {query_id}
+        scores = {n: sum(weight * indexed[n].get(term, 0) for term, weight in query.items()) for n in others}
         best = sorted(scores, key=lambda n: (-scores[n], n))[:k]
         found += [(query_id, rank, n, scores[n]) for rank, n in enumerate(best, 1)]
     return found
@@ -31,7 +32,8 @@ def brute_force(asking: dict, indexed: dict, k: int) -> list[tuple]:
 )
 def test_search_equals_brute_force_over_shards_and_blocks(spark, terms, filled, least, greatest):
     draw = random.Random(terms)
-    indexed = {n: {t: draw.randint(least, greatest) for t in draw.sample(range(terms), filled)} for n in range(-50, 650)}
+    ids = range(-50, 650)
+    indexed = {n: {term: draw.randint(least, greatest) for term in draw.sample(range(terms), filled)} for n in ids}
     asking = {n: vector for n, vector in indexed.items() if n % 20 == 0}
     limits = {"exclude_own_id": True, "shard_documents": 250, "block_queries": 16}
     found = maxscore.top_k(vectors(spark, asking.items()), vectors(spark, indexed.items()), 5, **limits)
@@ -40,7 +42,8 @@ def test_search_equals_brute_force_over_shards_and_blocks(spark, terms, filled,
 
 def test_non_essential_postings_are_probed_and_never_traversed(monkeypatch):
     rare, common = 1, 2
-    rows = [{"id": n, "terms": [common, rare][: 1 + (n < 9)], "weights": [1, 10 + n][: 1 + (n < 9)]} for n in range(999)]
+    rows = [{"id": n, "terms": [common, rare], "weights": [1, 10 + n]} for n in range(9)]
+    rows += [{"id": n, "terms": [common], "weights": [1]} for n in range(9, 999)]
     shard = maxscore.Shard(pa.Table.from_pylist(rows))
     monkeypatch.setattr(shard.postings[common], "traverse", lambda *_: pytest.fail("traversed"))
     ids, scores = shard.search([common, rare], [1, 5], 3)

@@ -91,7 +91,7 @@ def test_blocks_are_disjoint_and_reruns_agree_however_the_input_is_laid_out(spar
 
 def test_odd_rows(spark):
     long = "w " * 100_000
-    rows = [(1, "a", long), (1, "a", long), (2, "B", None), (None, None, "x y\tz " * 100_000), (3, "é", ""), (3, "é", "p q")]
+    rows = [(1, "a", long)] * 2 + [(2, "B", None), (None, None, "x y\tz " * 100_000), (3, "é", ""), (3, "é", "p q")]
     usage = mixing.plan_mix(corpus(spark, rows), queries.RECIPE).usage()
     assert rows_of(usage, "doc_id", "size", "source_size", "target", "taken") == [
         (None, 300_000, 300_000, pytest.approx(599_999 * 5 / 7), 428_571),
@@ -106,4 +106,5 @@ def test_odd_rows(spark):
 def test_a_budget_beyond_all_caps_takes_the_caps_and_no_unweighted_source(spark):
     docs = corpus(spark, [(1, "a", "x y"), (2, "b", "x y z"), (3, "c", "x")])
     recipe = mixing.Recipe(mixing.named_weights({"a": 9, "b": 1}), budget=5, max_epochs=1.5, min_shards=1)
-    assert rows_of(mixing.plan_mix(docs, recipe).usage(), "doc_id", "target", "taken") == [(1, 3, 3), (2, 4.5, 4), (3, 0, 0)]
+    usage = mixing.plan_mix(docs, recipe).usage()
+    assert rows_of(usage, "doc_id", "target", "taken") == [(1, 3, 3), (2, 4.5, 4), (3, 0, 0)]

@@ -42,7 +42,8 @@ def test_differences_of_any_size_are_recovered_exactly(spark):
 
 def test_a_small_edit_of_a_very_long_text_needs_no_retry(spark):
     (found,) = compare(spark, [[lines(range(50_000)), lines(range(1, 50_001))]])
-    assert (found["removed"], found["added"], found["width"]) == (["Paragraph 0."], ["Paragraph 50000."], sketches.WIDTH)
+    assert (found["removed"], found["added"]) == (["Paragraph 0."], ["Paragraph 50000."])
+    assert found["width"] == sketches.WIDTH
 
 
 def test_odd_texts(spark):

@@ -23,7 +23,8 @@ def folder(spark, tmp_path) -> str:
     texts += [prose(n).upper().replace(" ", "!! ") for n in range(100, 140)]
     texts += [texts[1], f"{texts[0]} Ka.", f"{prose(142)} {CARD} {prose(143)}", None, ""]
     rows = [(n, text, "en", ("a", "b", None)[n % 3], text and len(text) or None) for n, text in enumerate(texts)]
-    with_clashing_columns(spark.createDataFrame(rows + rows[5:6], COLUMNS)).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.createDataFrame(rows + rows[5:6], COLUMNS)
+    with_clashing_columns(docs).write.parquet(f"{tmp_path}/documents.parquet")
     labels = [(n, int(n < 100), 0) for n in range(20, 130)] + [(143, 0, 0), (144, 0, None)]
     spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     return str(tmp_path)

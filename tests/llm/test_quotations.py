@@ -17,7 +17,8 @@ def quoted(text: str) -> str:
 
 
 def test_levels_are_parsed_without_their_attributions(spark):
-    text = "Yes.\r\n\r\nOn Monday, Kim wrote:\r\n> Lee wrote:\r\n>> Lunch?\r\n> > At noon?\r\n> Where?\r\nAs I wrote:\r\n2 > 1"
+    lines = ["Yes.", "", "On Monday, Kim wrote:", "> Lee wrote:", ">> Lunch?", "> > At noon?", "> Where?"]
+    text = "\r\n".join([*lines, "As I wrote:", "2 > 1"])
     assert evaluate(spark, quote_levels, [text, None]) == [
         [
             {"depth": 0, "text": "Yes.\n\n\n\n\nAs I wrote:\n2 > 1"},

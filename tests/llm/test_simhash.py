@@ -59,14 +59,16 @@ def test_links_connect_what_all_close_pairs_connect(spark, max_distance, shard_v
 
 def test_components_of_a_long_chain_and_a_large_star(spark):
     links = [(n, n + 1) for n in range(300)] + [(2000, n) for n in range(1000, 1900)] + [(-1, -2), (-2, -1)]
-    found = dict(rows_of(connected_components(spark.createDataFrame([*links, (7000, 7000), (1, None)], "a long, b long"))))
+    graph = spark.createDataFrame([*links, (7000, 7000), (1, None)], "a long, b long")
+    found = dict(rows_of(connected_components(graph)))
     assert smallest_reachable(found, found.items()) == smallest_reachable({n for link in links for n in link}, links)
 
 
 def test_sample_documents_match_brute_force(spark, sample_data):
     docs = rows_of(spark.read.parquet(f"{sample_data}/documents.parquet"), "doc_id", "text")
     hashes = {doc_id: plain_simhash(text) for doc_id, text in docs}
-    names = smallest_reachable(hashes, [(a, b) for a, b in combinations(hashes, 2) if distance(hashes[a], hashes[b]) <= 4])
+    close = [(a, b) for a, b in combinations(hashes, 2) if distance(hashes[a], hashes[b]) <= 4]
+    names = smallest_reachable(hashes, close)
     expected = [(doc_id, f"{value % 2**64:016x}", names[doc_id]) for doc_id, value in hashes.items()]
     assert rows_of(queries.simhash_components(spark, sample_data)) == expected
 
