@@ -90,9 +90,10 @@ def compact(run: Run) -> DataFrame:
 
 
 def _finish_move(run: Run) -> None:
-    """Take the ticks of the archive's last write out of the live table, unless that has been done."""
+    """Take the ticks of the last move to the archive out of the live table, unless that has been done."""
     store = run.store
-    for label in set(store.labels(PRICE_ARCHIVE)[-1:]) - set(store.labels(MARKET_DATA)):
+    moves = [label for label in store.labels(PRICE_ARCHIVE) if label.startswith("archive.")]
+    for label in set(moves[-1:]) - set(store.labels(MARKET_DATA)):
         months = partitions_of(store.rows_written(PRICE_ARCHIVE, label), MARKET_DATA)
         live = store.as_stored(MARKET_DATA, months)
         moved = store.rows_written(replace(live, name=PRICE_ARCHIVE.name), label)

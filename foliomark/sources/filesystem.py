@@ -38,6 +38,10 @@ class FileSystem:
         if not self._files.rename(self._path(path), self._path(new_path)):
             raise OSError(f"cannot rename {path} to {new_path}")
 
+    def remove_at_exit(self, path: str) -> None:
+        """Remove a scratch folder that this application has made, once the application ends."""
+        self._files.deleteOnExit(self._path(path))
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._files.getContentSummary(self._path(path)).getLength()

@@ -327,7 +327,8 @@ class Store:
             if attempt.path < path and attempt not in finished:
                 # With a folder in the place of its marker, an earlier write can never finish.
                 self._files.make_folder(f"{attempt.path}/{_MARKER}")
-        if based_on is not None and set(self._writes(table)) - set(based_on):
+        # Writes that began after this one stay on top of it, so only earlier ones can be lost.
+        if based_on is not None and any(write.path < path for write in set(self._writes(table)) - set(based_on)):
             raise ConcurrentWriteError(f"{table.name} has changed since it was read")
 
 

@@ -71,8 +71,7 @@ def _update_bars(run: Run, ticks: DataFrame) -> None:
     additions = pin(_merged(_one_tick_bars(first_deliveries(run, COUNTED_TICKS, ticks))))
     months, days = additions.agg(F.collect_set(DAILY_BARS.partitioning.value()), F.collect_set("price_date")).first()
     if days:
-        on_days = F.expr(f"price_date IN ({', '.join(f'DATE {str(day)!r}' for day in days)})")
-        stored = run.store.read_partitions(DAILY_BARS, months).where(on_days)
+        stored = run.store.read_partitions(DAILY_BARS, months).where(F.col("price_date").isin(days))
         bars = _merged(union_all([stored.join(additions, list(DAILY_BARS.key), "left_semi"), additions]))
         run.store.upsert(DAILY_BARS, bars, run.label("daily_bars"))
 

@@ -80,6 +80,7 @@ def replay(
     history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
     files, landing = FileSystem(spark, folder), f"{folder}/landing"
     files.make_folder(landing)
+    files.remove_at_exit(folder)
     for number in range(deliveries):
         if files.exists(waiting := f"{folder}/waiting/delivery={number}"):
             files.rename(waiting, f"{landing}/{number}")

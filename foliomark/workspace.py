@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from foliomark.sources.filesystem import FileSystem
+
 Result = TypeVar("Result")
 
 
@@ -45,9 +47,13 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def pin_as_table(rows: DataFrame) -> DataFrame:
-    """Like ``pin``, but as Parquet: Spark then knows the true size and can plan a broadcast up front."""
+    """Like ``pin``, but as Parquet: Spark then knows the true size and can plan a broadcast up front.
+
+    The files go when the application ends.
+    """
     path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
+    FileSystem(rows.sparkSession, path).remove_at_exit(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
