@@ -1,15 +1,15 @@
 """From messages that quote one another to conversations without quotes, in built-in expressions only.
 
 Mail and forum archives rarely say which message answers which, but their quotes do. Each text is parsed into its
-levels of ``>`` quoting. Every line and every sentence of a level is normalised and hashed, so a quote is found even
-if it was cut down or wrapped anew. Only these digests are joined, each to the one message that first wrote it.
+levels of ``>`` quoting. Every sentence of a level is normalised and hashed, so a quote is found even if it was cut
+down or wrapped anew. Only these digests are joined, each to the one message that first wrote it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomark.llm.expressions import let, or_empty
-from foliomark.operators.keyed import lookup
+from foliomark.operators.keyed import lookup, union_all
 from foliomark.operators.ordered import OrderedGroups, running_sum
 from foliomark.workspace import pin_as_table
 
@@ -18,7 +18,11 @@ CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 _MARKERS = r"^[ \t]*+>[ \t>]*+"
 # How mail programs introduce a quote in English, German, French and Spanish.
 _ATTRIBUTION = r"(?i)\b(?:wrote|writes|said|schrieb|a écrit|escribió)[^:]{0,120}:\s*+$"
-_SENTENCE_END = r"(?<=[.!?])\s++|\n[ \t]*+\n"
+_SENTENCE_ENDS = (". ", ".\n", "? ", "?\n", "! ", "!\n", "。", "\n\n")
+_SPACES = (" ", "\t", "\N{NO-BREAK SPACE}")
+_CUT = "\x1e"
+_MESSAGE = ["thread", "message"]
+_LAST_ID = 2**63 - 1
 
 
 def _lines(text: Column) -> Column:
@@ -39,7 +43,8 @@ def _lines(text: Column) -> Column:
 
         return F.filter(lines, is_text)
 
-    return let(F.transform(F.split(F.replace(or_empty(text), F.lit("\r\n"), F.lit("\n")), "\n"), parsed), without_attributions)
+    lines = F.split(F.replace(or_empty(text), F.lit("\r\n"), F.lit("\n")), "\n")
+    return let(F.transform(lines, parsed), without_attributions)
 
 
 def quote_levels(text: Column) -> Column:
@@ -62,73 +67,81 @@ def without_quotes(text: Column) -> Column:
 
 
 def _passages(text: Column) -> Column:
-    """The distinct lines and sentences of a text, in lower case and without white space."""
+    """The distinct sentences of a text, in lower case and without white space.
 
-    def pieces(lowered: Column) -> Column:
-        found = F.array_union(F.split(lowered, "\n"), F.split(lowered, _SENTENCE_END))
-        return F.transform(found, lambda piece: F.regexp_replace(piece, r"[\s\h]+", ""))
+    A line break may be mere wrapping or may end an unpunctuated remark, so a sentence counts whole and line by line.
+    """
+    cut = F.concat(F.lower(text), F.lit("\n"))
+    for marks, replacement in ((_SENTENCE_ENDS, _CUT), (_SPACES, "")):
+        for mark in marks:
+            cut = F.replace(cut, F.lit(mark), F.lit(replacement))
+
+    def pieces(cut: Column) -> Column:
+        return F.array_union(*(F.split(F.replace(cut, F.lit("\n"), F.lit(joint)), _CUT) for joint in ("", _CUT)))
 
-    return F.array_remove(F.array_distinct(let(F.lower(text), pieces)), "")
+    return F.array_remove(let(cut, pieces), "")
 
 
 def _parents(messages: DataFrame) -> DataFrame:
-    """``(message, parent)``: of the earlier messages quoted least deeply, the one quoted most, then the latest."""
-    passages = (
-        messages.select("message", F.inline(quote_levels(F.col("text"))))
-        .select("message", "depth", F.explode(_passages(F.col("text"))).alias("passage"))
-        .select("message", "depth", F.xxhash64("passage").alias("digest"), F.length("passage").alias("length"))
-    )
-    passages, key = pin_as_table(passages).withColumn("thread", F.col("message.thread")), ["digest", "thread"]
-    originals = passages.where("depth = 0").groupBy(key).agg(F.min("message").alias("parent"))
-    matches = lookup(passages.where("depth > 0"), originals, key, "inner").where("parent < message")
-    evidence = matches.groupBy("message", "parent", "depth").agg(F.sum("length").alias("length"))
+    """Each reply's ``parent``: of the earlier messages quoted least deeply, the one quoted most, then the latest."""
+    levels, key = messages.select(*_MESSAGE, F.inline(quote_levels(F.col("text")))), ["digest", "thread"]
+
+    def passages(levels: DataFrame) -> DataFrame:
+        found = levels.withColumn("passage", F.explode(_passages(F.col("text"))))
+        return found.withColumns({"digest": F.xxhash64("passage"), "length": F.octet_length("passage")})
+
+    originals = passages(levels.where("depth = 0")).groupBy(key).agg(F.min("message").alias("parent"))
+    matches = lookup(passages(levels.where("depth > 0")), originals, key, "inner").where("parent < message")
+    evidence = matches.groupBy(*_MESSAGE, "parent", "depth").agg(F.sum("length").alias("length"))
     best = F.max(F.struct(-F.col("depth"), "length", "parent"))["parent"]
-    return evidence.groupBy("message").agg(best.alias("parent"))
+    return evidence.groupBy(_MESSAGE).agg(best.alias("parent"))
 
 
 def _with_roots(replies: DataFrame) -> DataFrame:
-    """Add each reply's ``root`` and ``depth`` below it. Pointers are doubled, so a chain of n takes log n rounds."""
+    """Add each reply's ``root`` and ``depth`` below it. Pointers are doubled, so a chain of n takes log n rounds.
+
+    A round writes only the replies that had not reached their root before it.
+    """
     paths = pin_as_table(replies.withColumns({"root": F.col("parent"), "depth": F.lit(1), "open": F.lit(True)}))
     jump = {
         "root": F.coalesce("above.root", "root"),
         "depth": F.col("depth") + F.coalesce("above.depth", F.lit(0)),
         "open": F.coalesce("above.open", F.lit(False)),
     }
+    pointer, arrived = F.struct("root", "depth", "open").alias("above"), []
     while not paths.where("open").isEmpty():
-        above = paths.select(F.struct("root", "depth", "open").alias("above"), F.col("message").alias("root"))
-        moved = paths.where("open").join(above, "root", "left").withColumns(jump).drop("above")
-        paths = pin_as_table(paths.where("not open").unionByName(moved))
-    return paths.drop("open")
+        above = union_all([*arrived, paths]).select(pointer, "thread", F.col("message").alias("root"))
+        arrived.append(paths.where("not open"))
+        moved = paths.where("open").join(above, ["thread", "root"], "left")
+        paths = pin_as_table(moved.withColumns(jump).drop("above"))
+    return union_all([*arrived, paths]).drop("open")
 
 
 def link_conversations(messages: DataFrame, template: str = CHAT_TEMPLATE) -> DataFrame:
     """Arrange ``messages`` (``thread_id``, ``message_id``, ``role``, ``text``) into conversations by their quotes.
 
-    Quotes are looked up within a thread, which may be as large as a whole mailing list; ids ascend with time.
+    Quotes are looked up within a thread, which may be as large as a whole mailing list. Message ids are integers
+    that ascend with time.
+
     A conversation is a message that answers none and all that descend from it. Every row comes back with its
     ``parent_id``, the ``root_id`` of its conversation, its ``depth`` and its ``position`` there (from 0, by depth
     and then id, so always after its parent), its ``text`` without quotes, and that text ``formatted`` by
     ``template``. A conversation stays one row per turn, however long it is.
 
     A null text is empty and a null role is formatted as ``user``. Null thread ids form one thread, and a null
-    message id is later than all others. Equal rows are one message and come back repeated; other rows that share
-    an id are ordered by a hash. Quotes with no earlier original link nothing. Other columns are ignored.
+    message id is later than all others. Rows that share an id, equal or not, are one message and all come back in
+    its place. Quotes with no earlier original link nothing. Other columns are ignored, and no rows give no rows.
     """
-    message = F.struct(
-        F.struct("thread_id").alias("thread"),
-        F.isnull("message_id").alias("undated"),
-        F.col("message_id").alias("id"),
-        F.xxhash64("role", "text").alias("content"),
-    )
-    messages = messages.select(message.alias("message"), "role", "text")
-    ordered = OrderedGroups.of(_with_roots(_parents(messages)), ["root"], ["depth", "message"])
+    keys = {"thread": F.concat_ws("=", F.lit(""), "thread_id"), "message": F.coalesce("message_id", F.lit(_LAST_ID))}
+    messages = messages.select("thread_id", "message_id", "role", "text").withColumns(keys)
+    ordered = OrderedGroups.of(_with_roots(_parents(messages)), ["thread", "root"], ["depth", "message"])
     replies = ordered.with_running(position=running_sum(1)).to_frame()
-    turns = messages.withColumn("text", without_quotes(F.col("text"))).join(replies, "message", "left")
+    turns = messages.withColumn("text", without_quotes(F.col("text"))).join(replies, _MESSAGE, "left")
     return turns.select(
-        "message.thread.thread_id",
-        F.col("message.id").alias("message_id"),
-        F.col("parent.id").alias("parent_id"),
-        F.coalesce("root", "message")["id"].alias("root_id"),
+        "thread_id",
+        "message_id",
+        F.col("parent").alias("parent_id"),
+        F.coalesce("root", "message_id").alias("root_id"),
         F.coalesce("depth", F.lit(0)).alias("depth"),
         F.coalesce("position", F.lit(0)).alias("position"),
         "role",
