@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 
 from foliomark.llm.batches import in_slices
 from foliomark.llm.expressions import or_empty
-from foliomark.llm.training import labelled_sample, sigmoid
+from foliomark.llm.training import MAX_FEATURES, labelled_sample, sigmoid
 
 WORD_BUCKETS = 2**16
 METADATA_BUCKETS = 2**12
@@ -128,6 +128,7 @@ class QualityClassifier:
         metadata: Sequence[Column] = (),
         *,
         max_rows: int = 10_000,
+        max_features: int = MAX_FEATURES,
         rank: int = 8,
         steps: int = 20_000,
         rate: float = 0.1,
@@ -136,18 +137,19 @@ class QualityClassifier:
         """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1) and the ``text`` of ``docs``.
 
         Each ``metadata`` expression over ``docs`` is taken as a category, null being one of its own. The fit takes
-        ``steps`` gradient steps over a ``labelled_sample`` of at most ``max_rows`` documents. Without any usable
-        label, every score is 0.5.
+        ``steps`` gradient steps over a ``labelled_sample`` of at most ``max_rows`` documents and ``max_features``
+        features. Without any usable label, every score is 0.5.
         """
         classes = _character_classes()
 
         def featurise(documents: pa.Array) -> pa.Array:
-            columns = zip(*(_features(document, classes) for document in documents), strict=True)
-            return pa.StructArray.from_arrays(list(map(pa.array, columns)), ["numbers", "values"])
+            numbers, values = zip(*(_features(document, classes) for document in documents), strict=True)
+            pairs = pa.StructArray.from_arrays([np.concatenate(numbers), np.concatenate(values)], ["number", "value"])
+            return pa.ListArray.from_arrays(np.cumsum([0, *map(len, numbers)]), pairs)
 
-        example = in_slices(featurise, _document(metadata), "numbers array<int>, values array<float>")
-        sample = labelled_sample(docs, example, labels.select("doc_id", "quality"), max_rows)
-        examples = [[part.values.to_numpy() for part in example.values()] for example in sample["example"]]
+        example = in_slices(featurise, _document(metadata), "array<struct<number: int, value: float>>")
+        sample = labelled_sample(docs, example, labels.select("doc_id", "quality"), max_rows, max_features)
+        examples = [[part.to_numpy() for part in example.values.flatten()] for example in sample["example"]]
         parameters = np.zeros((_STATISTICS + METADATA_BUCKETS + WORD_BUCKETS, 1 + rank))
         if not examples:
             return cls(FactorisationMachine(0.0, parameters, np.zeros(_STATISTICS), np.ones(_STATISTICS)), metadata)

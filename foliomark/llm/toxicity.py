@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest
 
 from foliomark.llm.batches import in_slices
 from foliomark.llm.expressions import or_empty
-from foliomark.llm.training import labelled_sample, sigmoid
+from foliomark.llm.training import MAX_FEATURES, labelled_sample, sigmoid
 
 # Common English words that mark a kind of abuse. They only sort documents that are labelled toxic already.
 CATEGORY_SEEDS = {
@@ -28,17 +28,24 @@ CATEGORY_SEEDS = {
 }
 
 _WORD = re.compile(r"\w+")
+# A word's first letters count as words too, so that one inflected form teaches the others in any language.
+_STEM_LENGTHS = (4, 5)
+# Texts that agree in this many of their smallest word hashes are taken for near copies.
+_SIGNATURE_HASHES = 6
 # The likelihood ratio that a word unrelated to the label exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
+# How many times commoner a word must be in positive rows. Less than this mostly tells their language or length.
+_LEAST_LIFT = 3
 _NEWTON_STEPS, _CONJUGATE_STEPS = 25, 30
 
 
-def _word_hashes(texts: pa.Array) -> pa.ListArray:
-    """The sorted hashes of each text's distinct words. One abusive word weighs the same in a text of any length."""
+def _word_hashes(texts: pa.Array, stem_lengths: Sequence[int] = _STEM_LENGTHS) -> pa.ListArray:
+    """The sorted hashes of each text's distinct words and stems. A word weighs the same in a text of any length."""
 
     def hashes(text: pa.BinaryScalar) -> np.ndarray:
         chunks = set(text.as_py().decode(errors="replace").casefold().split())
         words = set(_WORD.findall(" ".join(chunks)))
+        words |= {word[:length] for length in stem_lengths for word in words}
         return np.sort(np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64).view(np.int64))
 
     return pa.array([hashes(text) for text in texts], pa.list_(pa.int64()))
@@ -104,7 +111,8 @@ def _telling_words(texts: pa.ListArray, labels: np.ndarray, used: np.ndarray, ma
         return sum(n * np.log(np.maximum(whole, 1) / np.maximum(n, 1)) for n in (part, whole - part))
 
     ratio = 2 * (entropy(positives, rows) - entropy(hits, total) - entropy(positives - hits, rows - total))
-    telling = np.flatnonzero((ratio > _SIGNIFICANT) & (hits * rows > total * positives))
+    lifted = hits * (rows - positives) > _LEAST_LIFT * (total - hits) * positives
+    telling = np.flatnonzero((ratio > _SIGNIFICANT) & lifted)
     return words[telling[np.argsort(-ratio[telling], kind="stable")[:max_words]]]
 
 
@@ -157,6 +165,7 @@ class ToxicityChain:
         seeds: Mapping[str, Sequence[str]] | None = None,
         *,
         max_rows: int = 20_000,
+        max_features: int = MAX_FEATURES,
         folds: int = 4,
         max_words: int = 4096,
         penalty: float = 0.1,
@@ -165,11 +174,12 @@ class ToxicityChain:
 
         Where labels are coarse, ``seeds`` puts finer categories ahead of them: a document belongs to one if it
         has any label and one of the seed words. The fit uses a ``labelled_sample`` of at most ``max_rows``
-        documents, and each model at most ``max_words`` words. Copies of a text share a fold. Without any usable
+        documents and ``max_features`` features, and each model at most ``max_words`` words. Without any usable
         label, every probability is 0.5.
         """
         example = in_slices(_word_hashes, or_empty(F.col("text")).cast("binary"), "array<bigint>")
-        sample = labelled_sample(docs, example, labels.select("doc_id", *categories), max_rows)
+        labels = labels.select("doc_id", *categories)
+        sample = _without_copies(labelled_sample(docs, example, labels, max_rows, max_features))
         texts = sample["example"].combine_chunks()
         given = {name: np.array(pc.struct_field(sample["label"], name)).astype(bool) for name in categories}
         seeded = {
@@ -177,7 +187,7 @@ class ToxicityChain:
             for name, words in (seeds or {}).items()
         }
         targets = seeded | given
-        fold = np.array([np.bitwise_xor.reduce(text.values.to_numpy()) % folds for text in texts])
+        fold = np.arange(len(texts)) % folds
         links, _ = fit_chain(texts, np.stack(list(targets.values()), axis=1), fold, max_words, penalty)
         return cls(dict(zip(targets, links, strict=True)))
 
@@ -197,6 +207,12 @@ class ToxicityChain:
         return in_slices(along_chain, or_empty(text).cast("binary"), ", ".join(f"`{name}` double" for name in links))
 
 
+def _without_copies(sample: pa.Table) -> pa.Table:
+    """Copies would leak from fold to fold, and make every word of a much-copied abusive text look telling."""
+    signatures = (text.values[:_SIGNATURE_HASHES].to_numpy().tobytes() for text in sample["example"])
+    return sample.take(pa.array({signature: row for row, signature in enumerate(signatures)}.values(), pa.int64()))
+
+
 def _holds_any(texts: pa.ListArray, words: Sequence[str]) -> np.ndarray:
-    hashes = _word_hashes(pa.array([" ".join(words).encode()])).flatten().to_numpy()
+    hashes = _word_hashes(pa.array([" ".join(words).encode()]), stem_lengths=()).flatten().to_numpy()
     return np.bincount(_Design.of(texts, hashes, np.zeros((len(texts), 0))).rows, minlength=len(texts)) > 0

@@ -8,17 +8,23 @@ from pyspark.sql import functions as F
 from foliomark.operators.keyed import first_per_key
 from foliomark.workspace import pin_as_table
 
+# At eight bytes each, a sample stays within 128 MiB however long its documents are.
+MAX_FEATURES = 2**24
+
 
 def sigmoid(margin: np.ndarray | float) -> np.ndarray:
     """The logistic function, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * margin)
 
 
-def labelled_sample(docs: DataFrame, example: Column, labels: DataFrame, max_rows: int) -> pa.Table:
-    """At most ``max_rows`` labelled documents: the ``example`` computed from each, and the struct ``label``.
+def labelled_sample(
+    docs: DataFrame, example: Column, labels: DataFrame, max_rows: int, max_features: int = MAX_FEATURES
+) -> pa.Table:
+    """Labelled documents: the array of features ``example`` computed from each, and the struct ``label``.
 
-    The sample is uniform, and it and its order are the same in every run. Labels without a document, with a null
-    ``doc_id`` or with a null value are left out. An id that is repeated counts once, with its greatest labels.
+    Documents are drawn uniformly, in the same order in every run, until there are ``max_rows`` of them or the next
+    would bring their features above ``max_features``. Labels without a document, with a null ``doc_id`` or with a
+    null value are left out. An id that is repeated counts once, with its greatest labels.
     Only the chosen ids are broadcast, and ``example`` is computed for them alone, so no text is shuffled.
     """
     greatest = F.struct(*(F.max(name).alias(name) for name in labels.columns if name != "doc_id"))
@@ -29,5 +35,7 @@ def labelled_sample(docs: DataFrame, example: Column, labels: DataFrame, max_row
     share = (1.1 * max_rows + 100) / max(1, usable.count())
     chosen = F.broadcast(usable.where(draw < share).orderBy(draw, "doc_id").limit(max_rows))
     examples = docs.join(chosen, "doc_id", "left_semi").select("doc_id", example.alias("example"))
-    once = first_per_key(examples, ["doc_id"], [F.xxhash64("example")]).join(chosen, "doc_id")
-    return once.withColumn("draw", draw).toArrow().sort_by([("draw", "ascending"), ("doc_id", "ascending")])
+    once = pin_as_table(first_per_key(examples, ["doc_id"], [F.xxhash64("example")]).join(chosen, "doc_id"))
+    sizes = once.select(draw.alias("draw"), F.size("example").alias("size")).toArrow().sort_by("draw")
+    beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["size"]) > max_features]
+    return once.where(draw < beyond.min(initial=1.0)).orderBy(draw, "doc_id").toArrow()
