@@ -79,9 +79,15 @@ def sector_correlations(returns: DataFrame, sectors: DataFrame) -> DataFrame:
     """Covariance and correlation between the sectors' mean daily returns.
 
     Symbols are averaged away first, so the pairing works on one row per sector and day.
+    A sector with too few days for any pair is dropped before it.
     """
     sector_days = (
-        returns.join(sectors, "symbol").groupBy("price_date", "sector").agg(F.avg("daily_return"))
+        returns.join(sectors, "symbol")
+        .groupBy("price_date", "sector")
+        .agg(F.avg("daily_return"))
+        .withColumn("days", F.count("*").over(Window.partitionBy("sector")))
+        .where(F.col("days") >= MIN_DAYS)
+        .drop("days")
     )
     return (
         sector_days.toDF("price_date", "sector_a", "a")

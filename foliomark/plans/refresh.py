@@ -17,7 +17,7 @@ from foliomark.operators.keyed import overall
 from foliomark.plans import loads, validation
 from foliomark.plans.run import Run
 from foliomark.quality import monitoring
-from foliomark.sources.tables import literal_rows, read_table
+from foliomark.sources.tables import literal_rows, missing_columns, read_table
 from foliomark.sources.views import register_staging
 from foliomark.workspace import concurrently
 
@@ -77,9 +77,15 @@ def rebuild_lots(run: Run, split_terms: DataFrame) -> DataFrame:
     return published
 
 
+def _read_feed(run: Run, landing: str, feed: catalog.Table) -> DataFrame:
+    if missing := missing_columns(run.spark, landing, feed):
+        raise loads.LoadRefusedError(f"{feed.name} lacks {', '.join(missing)}")
+    return read_table(run.spark, landing, feed)
+
+
 def _load_holdings_and_prices(run: Run, landing: str, stop_after: Load | None) -> dict[Load, int]:
     """Prices come after holdings, so that a new position is priced in the same run."""
-    feed = read_table(run.spark, landing, catalog.HOLDINGS_FEED)
+    feed = _read_feed(run, landing, catalog.HOLDINGS_FEED)
     if feed.isEmpty():
         raise loads.NothingToLoadError("the holdings feed is empty")
     records = {"holdings": loads.replace_holdings(run, feed).count}
@@ -91,7 +97,7 @@ def _load_holdings_and_prices(run: Run, landing: str, stop_after: Load | None) -
 def _load_trades(run: Run, landing: str) -> dict[Load, int]:
     """The mart does not need the trades, so their failure is only logged."""
     try:
-        feed = read_table(run.spark, landing, catalog.TRANSACTIONS_FEED)
+        feed = _read_feed(run, landing, catalog.TRANSACTIONS_FEED)
         return {"trades": loads.append_transactions(run, feed).count}
     except Exception:
         logger.exception("the trade load failed; going on without new trades")

@@ -59,7 +59,7 @@ def first_deliveries(run: Run, seen: Table, rows: DataFrame) -> DataFrame:
     """
     (key,) = seen.key
     new_keys = append_unseen(run, seen, rows.select(seen.schema.names), key)
-    return rows.dropDuplicates([key]).join(new_keys, key, "left_semi")
+    return rows.distinct().join(new_keys, key, "left_semi")
 
 
 def replay(

@@ -217,6 +217,7 @@ def test_a_feed_may_leave_out_optional_columns_but_not_required_ones(spark, run,
         [(None, 1, 0, False, "missing_columns")],
         [(None, 0, 0, False, "empty")],
     ]
+    assert refresh.daily_refresh(run, f"{tmp_path}/broken").stopped_because == "holdings_feed lacks avg_cost"
     loaded = loads.replace_holdings(run, read_table(spark, f"{tmp_path}/lean", HOLDINGS_FEED)).rows
     assert rows_of(loaded, "account_id", "currency", "asset_class") == [("default", "USD", None)]
 
