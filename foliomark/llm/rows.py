@@ -14,7 +14,9 @@ def rows_for(docs: DataFrame, decisions: DataFrame, *content: str) -> DataFrame:
 
     Of several rows with one identity, the same one is taken in every run. Texts are shuffled once.
     """
-    rows = docs.select(identity(*content).alias("identity"), F.struct("*").alias("row"))
+    # Only with exactly the same type on both sides does the join reuse the window's shuffle.
+    key = identity(*content).cast(decisions.schema["identity"].dataType)
+    rows = docs.select(key.alias("identity"), F.struct("*").alias("row"))
     details = F.to_json(F.col("row").dropFields(*content))
     number = F.row_number().over(Window.partitionBy("identity").orderBy(details))
     return rows.withColumn("_copy", number).where("_copy = 1").drop("_copy").join(decisions, "identity")

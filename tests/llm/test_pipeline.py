@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from foliomark.llm import mixing, paragraph_sketch, queries, quotations
+from foliomark.llm.rows import identity, rows_for
+from foliomark.workspace import pin_as_table
 from tests.comparison import rows_of
 from tests.llm.corpus import prose, with_clashing_columns
 
@@ -65,3 +67,11 @@ def test_native_operators_plan_no_python_and_no_cross_join(spark, folder):
     ):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+
+
+def test_fetching_whole_rows_shuffles_them_once(spark, folder, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    decisions = pin_as_table(docs.select(identity("text").alias("identity")))
+    plan = rows_for(docs, decisions, "text")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2
