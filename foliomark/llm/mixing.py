@@ -76,6 +76,7 @@ class Mix:
     documents: DataFrame
     sources: DataFrame
     draws: DataFrame
+    shards: int
 
     def usage(self) -> DataFrame:
         """For every document, its source's size and target, the words ``taken`` and where it first appears."""
@@ -112,10 +113,8 @@ def _quotas(documents: DataFrame, recipe: Recipe) -> DataFrame:
     return pin_as_table(quotas.to_frame().select(F.struct("source").alias("origin"), *kept))
 
 
-def _block_shards(sources: DataFrame, recipe: Recipe) -> DataFrame:
+def _block_shards(sources: DataFrame, blocks: int, shards: int, recipe: Recipe) -> DataFrame:
     """``(origin, block, shard)``: the shards take consecutive, and so disjoint, runs of a source's permuted blocks."""
-    blocks = sources.agg(F.sum("blocks")).first()[0] or 0
-    shards = max(recipe.min_shards, math.ceil(blocks / recipe.shard_blocks))
     start = (F.col("end") - F.col("blocks")).alias("start")
     stretches = sources.select(F.struct("origin", "blocks").alias("source"), start, "end")
     run = F.sequence("earlier", F.col("earlier") + F.col("count") - 1)
@@ -133,15 +132,17 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     measured = docs.select(key, origin, word_count(F.col("text")).alias("size"))
     documents = pin_as_table(measured.distinct())
 
-    def deal_blocks() -> tuple[DataFrame, DataFrame]:
+    def deal_blocks() -> tuple[DataFrame, int, DataFrame]:
         sources = _quotas(documents, recipe)
-        return sources, _block_shards(sources, recipe)
+        blocks = sources.agg(F.sum("blocks")).first()[0] or 0
+        shards = max(recipe.min_shards, math.ceil(blocks / recipe.shard_blocks))
+        return sources, shards, _block_shards(sources, blocks, shards, recipe)
 
     def line_up() -> DataFrame:
         ordered = OrderedGroups.of(documents, ["origin"], [F.xxhash64(F.lit(recipe.seed), "identity"), "identity"])
         return ordered.with_running(words_so_far=running_sum(size)).to_frame()
 
-    (sources, block_shards), lines = concurrently(docs.sparkSession, deal_blocks, line_up)
+    (sources, shards, block_shards), lines = concurrently(docs.sparkSession, deal_blocks, line_up)
     start = F.col("epoch") * F.col("source_size") + F.col("words_so_far") - size
     words = F.least(size, F.col("quota") - start)
     if recipe.whole_documents:
@@ -155,13 +156,13 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
         .join(block_shards, ["origin", "block"])
         .withColumn("position", F.row_number().over(shuffled))
     )
-    return Mix(documents, sources, draws)
+    return Mix(documents, sources, draws, shards)
 
 
 def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mix itself: a whole row of ``docs`` for every draw, each shard within one partition and in its order."""
+    """The mix itself: a whole row of ``docs`` for every draw, one partition per shard and in its order."""
     if not recipe.whole_documents:
         raise ValueError("rows are never cut, so the recipe must ask for whole documents")
-    draws = plan_mix(docs, recipe).draws.select("identity", "shard", "position")
-    rows = rows_for(docs, draws, "source", "text")
-    return rows.repartition("shard").sortWithinPartitions("shard", "position").select("row.*")
+    mix = plan_mix(docs, recipe)
+    rows = rows_for(docs, mix.draws.select("identity", "shard", "position"), "source", "text")
+    return rows.repartitionById(mix.shards, F.col("shard").cast("int")).sortWithinPartitions("position").select("row.*")

@@ -83,9 +83,7 @@ def test_blocks_are_disjoint_and_reruns_agree_however_the_input_is_laid_out(spar
     assert Counter(row[2] for row in draws) == {"hot": 300, "cold": 300}
     assert len({row[4:] for row in draws}) == 600 and len({(row[0], *row[2:4]) for row in draws}) == 300
     mixed = mixing.mixed_documents(docs.repartition(7), replace(recipe, whole_documents=True))
-    in_files = [row.doc_id for row in mixed.collect()]
-    shards = [[row[4] for row in draws if row[0] == shard] for shard in range(5)]
-    assert sorted(in_files[start : start + 120] for start in range(0, 600, 120)) == sorted(shards)
+    assert [row.doc_id for row in mixed.collect()] == [row[4] for row in draws]
     assert mixed.dtypes == docs.dtypes
 
 
