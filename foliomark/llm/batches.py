@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 
 def in_slices(function: Callable[[pa.Array], pa.Array], values: Column, result_type: str) -> Column:
