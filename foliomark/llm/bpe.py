@@ -29,6 +29,7 @@ _ALPHABET = [chr(character) for character in sorted(_BYTE_OF, key=_BYTE_OF.get)]
 _WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Most chunks are one word of lower-case Latin letters, which no supported normaliser changes.
 _PLAIN_CHUNK = "^ ?[a-zß-öø-ÿ]+$"
+_NO_MODEL = {"type": "BPE", "vocab": {}, "merges": []}
 
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # The bytes that can start a white-space character in UTF-8.
@@ -92,7 +93,7 @@ class Tokenizer:
         self._last_symbol_shift = len(symbols) - len(_ALPHABET)
         self._drops_spaces = len(_steps(spec["pre_tokenizer"])) > 1
         self._added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
-        declared = tokenizers.Tokenizer.from_str(definition)
+        declared = tokenizers.Tokenizer.from_str(json.dumps(spec | {"model": _NO_MODEL, "added_tokens": []}))
         self._normalizer, self._pre_tokenizer = declared.normalizer, declared.pre_tokenizer
         labels = {
             token: label.translate(_BYTE_OF).encode("latin-1") if spec["decoder"] else label.encode()

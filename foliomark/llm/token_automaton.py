@@ -12,6 +12,8 @@ import numpy as np
 START = 0
 _NO_TOKEN = -1
 
+# The table of arcs grows by this many states or columns at a time.
+_GROWTH = 8192
 # A trie node's children are stored in pages of this many symbols, and only the pages in use exist.
 _PAGE = 32
 # With fewer unfinished words than this, stepping them together costs more than it saves.
@@ -25,10 +27,10 @@ class _Construction:
     column, and bit ``column[token]`` of row ``closed[state]`` says that the state has no arc for the token.
     """
 
-    def __init__(self, symbols: Sequence[int], merges: int) -> None:
+    def __init__(self, symbols: Sequence[int]) -> None:
         self.target = dict.fromkeys(symbols, START)
         self.column = dict.fromkeys(symbols, 0)
-        self.closed = np.zeros((merges + 1, merges // 8 + 1), np.uint8)
+        self.closed = np.zeros((_GROWTH, _GROWTH // 8), np.uint8)
         # The start of a word counts as one more user of its state, which therefore never changes.
         self.state_users = Counter({START: len(symbols) + 1})
         self.column_users = Counter({0: len(symbols)})
@@ -52,6 +54,8 @@ class _Construction:
     def _separate_column(self, token: int) -> None:
         old, new = self.column[token], len(self.column_users)
         if self.column_users[old] > 1:
+            if new % _GROWTH == 0:
+                self.closed = np.pad(self.closed, [(0, 0), (0, _GROWTH // 8)])
             states = self.closed[: len(self.state_users)]
             states[np.flatnonzero(states[:, old // 8] & (1 << old % 8)), new // 8] |= 1 << new % 8
             self.column_users.update({old: -1, new: 1})
@@ -60,17 +64,19 @@ class _Construction:
     def _separate_state(self, token: int) -> None:
         old, new = self.target[token], len(self.state_users)
         if self.state_users[old] > 1:
+            if new % _GROWTH == 0:
+                self.closed = np.pad(self.closed, [(0, _GROWTH), (0, 0)])
             self.closed[new] = self.closed[old]
             self.state_users.update({old: -1, new: 1})
             self.target[token] = new
 
 
 class TokenAutomaton:
-    """The compiled tables. Their size depends on the merges alone: about 45 MB for 50,000."""
+    """The compiled tables. Their size depends on the merges alone: about 35 MB for 50,000."""
 
     def __init__(self, symbols: Sequence[int], merges: Sequence[tuple[int, int, int]]) -> None:
         """Compile ``(left, right, merged)`` token ids, first merge first. ``symbols[n]`` is the token of symbol n."""
-        construction = _Construction(symbols, len(merges))
+        construction = _Construction(symbols)
         spellings = {token: (symbol,) for symbol, token in enumerate(symbols)}
         for left, right, merged in merges:
             if left not in spellings or right not in spellings or merged in spellings:
@@ -90,16 +96,16 @@ class TokenAutomaton:
 
     def _index_labels(self, labels: Mapping[int, tuple[int, ...]]) -> None:
         """A trie that finds the longest arc label at a place, and each label's next shorter one."""
-        children: dict[tuple[int, int], int] = {}
+        children: dict[int, int] = {}
         longest, self._shorter = [_NO_TOKEN], np.full_like(self._length, _NO_TOKEN)
         for token in sorted(labels, key=self._length.__getitem__):
             node = 0
             for symbol in labels[token]:
-                parent, node = node, children.setdefault((node, symbol), len(longest))
+                parent, node = node, children.setdefault(node * self._end_of_word + symbol, len(longest))
                 if node == len(longest):
                     longest.append(longest[parent])
             self._shorter[token], longest[node] = longest[node], token
-        parents, symbols = np.array(list(children)).T
+        parents, symbols = np.divmod(list(children), self._end_of_word)
         self._longest = np.array(longest)
         self._page = np.zeros((len(longest), self._end_of_word // _PAGE + 1), np.int32)
         self._page[parents, symbols // _PAGE] = 1
