@@ -131,6 +131,7 @@ class QualityClassifier:
         max_features: int = MAX_FEATURES,
         rank: int = 8,
         steps: int = 20_000,
+        max_epochs: int = 100,
         rate: float = 0.1,
         decay: float = 1e-3,
     ) -> "QualityClassifier":
@@ -138,7 +139,7 @@ class QualityClassifier:
 
         Each ``metadata`` expression over ``docs`` is taken as a category, null being one of its own. The fit takes
         ``steps`` gradient steps over a ``labelled_sample`` of at most ``max_rows`` documents and ``max_features``
-        features. Without any usable label, every score is 0.5.
+        features, but passes over it no more than ``max_epochs`` times. Without any usable label, every score is 0.5.
         """
         classes = _character_classes()
 
@@ -157,6 +158,7 @@ class QualityClassifier:
         parameters[:, 1:] = np.random.default_rng(0).normal(scale=0.02, size=(len(parameters), rank))
         machine = FactorisationMachine(0.0, parameters, statistics.mean(axis=0), statistics.std(axis=0) + 0.02)
         targets = [float(label["quality"]) for label in sample["label"].to_pylist()]
+        steps = min(steps, max_epochs * len(examples))
         for step in range(steps):
             (numbers, values), target = examples[step % len(examples)], targets[step % len(examples)]
             machine.learn(numbers, machine.standardised(values), target, rate * (1 - step / steps), decay)
