@@ -11,6 +11,8 @@ paragraphs, so neither their order nor repeats count, and null, empty and blank
 Everything here works within one row: repeated rows, other columns and empty tables need no care.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ GROWTH = 4
 
 # Enough for the sketch to outgrow the paragraphs of any text that fits in a row.
 _MOST_RETRIES = 13
+# A round takes all digests that are free. Only a nearly full sketch needs more than these, and it counts as stuck.
+_ROUNDS = 10
 _WHITE_SPACE = " \t\r\x0b\x0c"
 _LOW_HALF = 2**32 - 1
 _CELL_DIGITS = 32
@@ -52,6 +56,10 @@ def _cell(count: Column, digest: Column, check: Column) -> Column:
     return F.struct(count.alias("count"), digest.alias("digest"), check.alias("check"))
 
 
+def _is_filled(cell: Column) -> Column:
+    return (cell["count"] != 0) | (cell["digest"] != 0) | (cell["check"] != 0)
+
+
 def _signed(digests: Column, sign: int) -> Column:
     return F.transform(digests, lambda digest: _cell(F.lit(sign), digest, _check(digest)))
 
@@ -66,8 +74,8 @@ def _home(digest: Column, table: int, width: Column) -> Column:
     return table * width + F.pmod(F.xxhash64(F.lit(table), width, digest), width)
 
 
-def _summed(items: Column, width: Column) -> Column:
-    """The sketch of ``items``, which are cells of one digest each.
+def _applied(items: Column, sign: int, before: Callable[[Column], Column], width: Column) -> Column:
+    """The cells ``before(number)`` with ``items``, which are cells of one digest each, added or taken out.
 
     An entry is a cell's number above an item's. With one entry for item 0 ahead of every cell, sorting leaves
     each cell's items between two such fences, so no cell has to search all items.
@@ -79,12 +87,13 @@ def _summed(items: Column, width: Column) -> Column:
 
         def between_fences(entries: Column) -> Column:
             def cell(fence: Column, next_fence: Column) -> Column:
-                zero = F.lit(0).cast("bigint")
-                return F.aggregate(
+                start = before(F.shiftright(entries[fence], 32))
+                changed = F.aggregate(
                     F.slice(entries, fence + 2, next_fence - fence - 1),
-                    _cell(F.lit(0), zero, zero),
-                    lambda total, entry: _combined(total, items[entry.bitwiseAND(_LOW_HALF) - 1], 1),
+                    start,
+                    lambda total, entry: _combined(total, items[entry.bitwiseAND(_LOW_HALF) - 1], sign),
                 )
+                return F.when(next_fence - fence == 1, start).otherwise(changed)
 
             places = F.sequence(F.lit(0), F.size(entries) - 1)
             fences = F.filter(places, lambda place: entries[place].bitwiseAND(_LOW_HALF) == 0)
@@ -98,7 +107,8 @@ def _summed(items: Column, width: Column) -> Column:
 
 def sketch(digests: Column, width: Column | int = WIDTH) -> Column:
     """``TABLES * width`` cells, each with the ``count`` of its digests, their XOR ``digest`` and a ``check``."""
-    return _summed(_signed(digests, 1), F.lit(width))
+    zero = F.lit(0).cast("bigint")
+    return _applied(_signed(digests, 1), 1, lambda _: _cell(F.lit(0), zero, zero), F.lit(width))
 
 
 def subtract(cells: Column, other: Column) -> Column:
@@ -121,9 +131,11 @@ def peel(cells: Column, width: Column | int = WIDTH) -> Column:
             return (F.abs(cell["count"]) == 1) & (cell["check"] == _check(cell["digest"])) & (first == place)
 
         def without(pure: Column) -> Column:
-            rest = subtract(before["cells"], _summed(pure, width))
+            rest = _applied(pure, -1, lambda number: before["cells"][number], width)
             after = state(rest, F.concat(before["found"], pure), F.lit(False))
-            return F.when(F.size(pure) > 0, after).otherwise(state(before["cells"], before["found"], F.lit(True)))
+            # Spark copies the state after every round, idle or not, so at the end only unpeeled cells stay in it.
+            end = state(F.filter(before["cells"], _is_filled), before["found"], F.lit(True))
+            return F.when(F.size(pure) > 0, after).otherwise(end)
 
         return F.when(before["stuck"], before).otherwise(let(F.filter(before["cells"], gives_digest), without))
 
@@ -131,12 +143,11 @@ def peel(cells: Column, width: Column | int = WIDTH) -> Column:
         def with_count(count: int) -> Column:
             return F.sort_array(F.filter(end["found"], lambda cell: cell["count"] == count)["digest"])
 
-        empty = F.forall(end["cells"], lambda cell: (cell["count"] == 0) & (cell["digest"] == 0) & (cell["check"] == 0))
+        empty = ~F.exists(end["cells"], _is_filled)
         return F.struct(with_count(1).alias("added"), with_count(-1).alias("removed"), empty.alias("complete"))
 
     nothing = _signed(F.array().cast("array<bigint>"), 1)
-    # Every round but the last empties a cell for good.
-    return F.aggregate(F.sequence(F.lit(1), TABLES * width), state(cells, nothing, F.lit(False)), one_round, outcome)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), state(cells, nothing, F.lit(False)), one_round, outcome)
 
 
 def difference(old: Column, new: Column, width: int = WIDTH) -> Column:
@@ -160,7 +171,9 @@ def difference(old: Column, new: Column, width: int = WIDTH) -> Column:
 
         widths = F.lit([width * GROWTH**retry for retry in range(_MOST_RETRIES) if width * GROWTH**retry < 2**29])
         none = F.lit(None).cast("struct<added: array<bigint>, removed: array<bigint>, width: int, likeness: double>")
-        return F.aggregate(widths, none, lambda found, width: F.coalesce(found, attempt(width)))
+        # A cell gives away one digest at most, so a sketch below the difference in sizes cannot succeed.
+        hopeful = F.filter(widths, lambda width: TABLES * width >= F.abs(F.size(versions[0]) - F.size(versions[1])))
+        return F.aggregate(hopeful, none, lambda found, width: F.coalesce(found, attempt(width)))
 
     return let(F.array(old, new), compared)
 
