@@ -13,7 +13,7 @@ from foliomark.catalog import Table
 from foliomark.functions.dates import SECONDS_PER_HOUR, time_slot, utc_date
 from foliomark.functions.money import or_zero
 from foliomark.models.stored import StoredModel
-from foliomark.operators.keyed import lookup
+from foliomark.operators.keyed import lookup, overall
 from foliomark.workspace import pin
 
 # A day's usual price is the median over that day and this many observed days on either side.
@@ -51,6 +51,28 @@ def _spread(value: Column, least: float) -> Column:
     return F.greatest((quartiles[1] - quartiles[0]) / _NORMAL_IQR, F.lit(least))
 
 
+def _session_habits(features: DataFrame) -> DataFrame:
+    """On how many days each symbol is expected to trade in each session, and in its most regular one.
+
+    A thinly traded symbol may not have used every ordinary hour yet, so it is credited with the market's pattern.
+    """
+    by_session = F.map_from_entries(F.collect_list(F.struct("session", "days")))
+    days = pin(features.groupBy("symbol", "session").agg(F.count_distinct("price_date").alias("days")))
+    market = overall(days.groupBy("session").agg(F.sum("days").alias("days")), days=by_session, most=F.max("days"))
+
+    def expected(session: Column, market_days: Column) -> Column:
+        credited = F.floor(F.col("most_session_days") * market_days / F.col("market.most"))
+        return F.greatest(F.col("session_days")[session], credited)
+
+    return (
+        days.groupBy("symbol")
+        .agg(by_session.alias("session_days"), F.max("days").alias("most_session_days"))
+        .withColumn("market", market)
+        .withColumn("session_days", F.transform_values("market.days", expected))
+        .drop("market")
+    )
+
+
 @dataclass(frozen=True)
 class TickModel(StoredModel):
     """The usual price of each symbol on each day, and each symbol's last price, spreads, volume and sessions."""
@@ -91,15 +113,7 @@ class TickModel(StoredModel):
             F.median(log_volume).alias("usual_log_volume"),
             _spread(log_volume, _MIN_VOLUME_SPREAD).alias("volume_spread"),
         )
-        sessions = (
-            features.groupBy("symbol", "session")
-            .agg(F.count_distinct("price_date").alias("days"))
-            .groupBy("symbol")
-            .agg(
-                F.map_from_entries(F.collect_list(F.struct("session", "days"))).alias("session_days"),
-                F.max("days").alias("most_session_days"),
-            )
-        )
+        sessions = _session_habits(features)
         every_day = F.explode(F.sequence(F.unix_date("price_date"), F.unix_date("valid_until")))
         levels = days.withColumn("day", every_day).withColumn("price_date", F.date_from_unix_date("day"))
         habits = volumes.join(sessions, "symbol").join(prices, "symbol", "left")

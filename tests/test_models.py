@@ -202,6 +202,14 @@ def test_a_reloaded_model_judges_the_next_day(spark, store):
     assert list(scores.index[scores["is_unknown_symbol"]]) == ["unknown"]
 
 
+def test_an_ordinary_market_hour_is_not_odd_for_a_symbol_that_has_not_used_it_yet(spark):
+    starts = {"BARS": at("2025-03-03"), "BUSY": at("2025-03-03 15:00")}
+    history = [tick(symbol, 100, start + timedelta(day)) for symbol, start in starts.items() for day in range(120)]
+    model = anomalies.TickModel.fit(anomalies.tick_features(frame(spark, MARKET_DATA, history)))
+    arrivals = frame(spark, MARKET_DATA, [tick("BARS", 100, f"2025-07-01 {hour}:00", id=hour) for hour in ("03", "15")])
+    assert rows_of(model.score(anomalies.tick_features(arrivals)), "id", "is_anomaly") == [("03", True), ("15", False)]
+
+
 def test_the_next_days_feed_is_mostly_passed_but_for_prices_far_off(spark, sample_data):
     scores = queries.tick_feed_screening(spark, sample_data).toPandas()
     factor = scores["price"].astype(float) / scores["usual_price"]
