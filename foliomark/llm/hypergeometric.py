@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from foliomark.llm.expressions import let, quotient
 from foliomark.workspace import shuffle_partitions
 
-# Rows double at every level of the tree, so they are spread anew after this many.
-_LEVELS_PER_STAGE = 6
+# Rows double at every level of the tree, so they are spread anew after this many and at the end.
+_LEVELS_PER_STAGE = 5
 
 
 def hypergeometric(total: Column, good: Column, draws: Column, seed: Column) -> Column:
@@ -93,8 +93,8 @@ def split_quotas(quotas: DataFrame, items: int, shards: int, seed: int) -> DataF
     children = F.inline(let(going_left, halves))
     root = (F.lit(value).cast("bigint") for value in (0, shards, start, end, 0))
     nodes = quotas.where(end > start).select("source", *map(Column.alias, root, names))
-    for level in range(1, (shards - 1).bit_length() + 1):
+    for levels_left in reversed(range((shards - 1).bit_length())):
         nodes = nodes.select("source", children)
-        if level % _LEVELS_PER_STAGE == 0:
+        if levels_left % _LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition(shuffle_partitions(quotas.sparkSession), "source", "shard")
     return nodes.select("source", "shard", "earlier", (end - start).alias("count"))
