@@ -138,12 +138,13 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 4, shard_vari
         return pa.table({"a": a, "b": b})
 
     moves = F.lit(np.array(list(ball.flips_by_move), np.int64))
+    # Both sides get a fixed number of tasks, since Spark would size them by their few input bytes.
     packed = (
-        distinct.withColumn("home", home_shard("fingerprint"))
+        distinct.repartition(tasks, "fingerprint")
+        .withColumn("home", home_shard("fingerprint"))
         .withColumn("move", F.explode(moves))
         .select(F.col("home").bitwiseXOR(F.col("move")).alias("shard"), "fingerprint")
     )
-    # A fixed number of tasks, since adaptive execution would size them by the packed bytes.
     return packed.repartition(tasks, "shard").groupBy("shard").applyInArrow(collide, "a bigint, b bigint")
 
 
