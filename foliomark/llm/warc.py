@@ -11,15 +11,17 @@ import gzip
 import hashlib
 import io
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from foliomark.operators.keyed import lookup
+from foliomark.operators.keyed import first_per_key, lookup
 from foliomark.sources.filesystem import FileSystem
 from foliomark.workspace import pin_as_table
 
@@ -32,19 +34,26 @@ _FIELDS = {
     "refers_to": "WARC-Refers-To",
     "refers_to_uri": "WARC-Refers-To-Target-URI",
     "refers_to_date": "WARC-Refers-To-Date",
+    "concurrent_to": "WARC-Concurrent-To",
+    "profile": "WARC-Profile",
     "content_type": "Content-Type",
 }
 _CAPTURE_FIELD = "Capture-ID"
+# Fields that hold only for the block or the archive as it was read.
+_STALE_FIELDS = ("warc-block-digest", "warc-warcinfo-id")
+_VISITS = ("response", "revisit")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORD = pa.schema(
-    dict.fromkeys([*_FIELDS, "payload_digest"], pa.string())
+    dict.fromkeys([*_FIELDS, "other_fields", "payload_digest"], pa.string())
     | dict.fromkeys(["capture_id", "payload_bytes"], pa.int64())
     | dict.fromkeys(["http_headers", "payload"], pa.binary())
 )
 
 _MEMBER_BYTES = 2**24 - 1
 _BATCH_BYTES = 8 * 2**20
+# Every record starts with this, so an archive that is cut wherever it stands has no piece longer than a record.
+_CUT = b"WARC/1."
 
 
 def _record_id(*parts: Column | str) -> Column:
@@ -68,7 +77,6 @@ def responses(captures: DataFrame, captured_at: datetime, media_type: str = "tex
         F.lit("response").alias("record_type"),
         F.lit(f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}").alias("date"),
         uri.alias("target_uri"),
-        *(F.lit(None).cast("string").alias(name) for name in _FIELDS if name.startswith("refers_to")),
         F.lit("application/http; msgtype=response").alias("content_type"),
         F.sha1(payload).alias("payload_digest"),
         F.length(payload).cast("bigint").alias("payload_bytes"),
@@ -76,17 +84,19 @@ def responses(captures: DataFrame, captured_at: datetime, media_type: str = "tex
         payload.alias("payload"),
     )
     record_id = _record_id("capture_id", "target_uri", "date", "payload_digest")
-    return records.withColumn("record_id", record_id).select(RECORD.names)
+    unset = {name: F.lit(None).cast("string") for name in RECORD.names if name not in records.columns}
+    return records.withColumns(unset | {"record_id": record_id}).select(RECORD.names)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """The headers of all ``records``, each with the ``original`` response of its payload.
+    """The headers of the responses and revisits in ``records``, each with the ``original`` response of its payload.
 
     The original is the response with that digest and the greatest capture id, null lowest, then the latest date.
     ``original`` holds its ``capture_id``, ``date``, ``record_id``, ``target_uri`` and ``payload_bytes``. It is null
     for a revisit whose payload no response in ``records`` holds.
     """
-    headers = pin_as_table(records.select(RECORD.names).drop("http_headers", "payload"))
+    visits = records.select(RECORD.names).where(F.col("record_type").isin(*_VISITS))
+    headers = pin_as_table(visits.drop("other_fields", "http_headers", "payload"))
     original = F.max(F.struct("capture_id", "date", "record_id", "target_uri", "payload_bytes")).alias("original")
     originals = headers.where(F.col("record_type") == "response").groupBy("payload_digest").agg(original)
     return lookup(headers, originals, "payload_digest")
@@ -96,37 +106,51 @@ def deduplicate(records: DataFrame, min_payload_bytes: int = 1000) -> DataFrame:
     """Turn each response that repeats a payload of at least ``min_payload_bytes`` into a revisit of its original.
 
     Records that are revisits already are pointed to the original too; if there is none they stay as they are.
-    Every new revisit gets a fresh id. No record is dropped, so an exact repeat of an original is a response too.
+    Every new revisit gets a fresh id, and a request or metadata record that named the old id names the fresh one.
+    No record is dropped, so an exact repeat of an original is a response too.
     Payloads are shuffled only if there are too many revisits for Spark to broadcast their headers.
     """
     repeats = (F.col("record_type") == "revisit") | (F.col("payload_bytes") >= min_payload_bytes)
-    key, original = ["record_id", "payload_digest"], F.col("original")
-    revisits = resolve_revisits(records).where(repeats & (F.col("record_id") != original["record_id"]))
+    revisits = resolve_revisits(records).where(repeats & (F.col("record_id") != F.col("original.record_id")))
+    revisits = first_per_key(revisits, ["record_id"], ["payload_digest"]).select(
+        F.col("record_id").alias("old_id"),
+        _record_id("record_id", "original").alias("fresh_id"),
+        F.col("payload_digest").alias("repeated_digest"),
+        "original",
+    )
+    is_visit = F.col("record_type").isin(*_VISITS)
+    subject = F.coalesce(F.when(~is_visit, F.coalesce("concurrent_to", "refers_to")), "record_id")
+    joined = records.select(*RECORD.names, subject.alias("old_id")).join(pin_as_table(revisits), "old_id", "left")
     fresh = {
         "record_type": F.lit("revisit"),
-        "record_id": _record_id("record_id", "original"),
-        "refers_to": original["record_id"],
-        "refers_to_uri": original["target_uri"],
-        "refers_to_date": original["date"],
+        "record_id": F.col("fresh_id"),
+        "profile": F.coalesce("profile", F.lit(_REVISIT_PROFILE)),
+        "refers_to": F.col("original.record_id"),
+        "refers_to_uri": F.col("original.target_uri"),
+        "refers_to_date": F.col("original.date"),
         "payload_bytes": F.lit(None),
         "payload": F.lit(None),
     }
-    joined = records.select(RECORD.names).join(pin_as_table(revisits.select(*key, original).distinct()), key, "left")
-    changes = {name: F.when(original.isNull(), F.col(name)).otherwise(value) for name, value in fresh.items()}
-    return joined.withColumns(changes).select(RECORD.names)
+    is_repeat = is_visit & (F.col("payload_digest") == F.col("repeated_digest"))
+    changes = {name: F.when(is_repeat, value).otherwise(F.col(name)) for name, value in fresh.items()}
+    links = {
+        name: F.coalesce(F.when(F.col(name) == F.col("old_id"), F.col("fresh_id")), name)
+        for name in ("concurrent_to", "refers_to")
+    }
+    return joined.withColumns(links).withColumns(changes).select(RECORD.names)
 
 
 def _serialised(record: dict) -> bytes:
     block = (record.get("http_headers") or b"") + (record["payload"] or b"")
     payload_digest = bytes.fromhex(record.get("payload_digest") or "")
     fields = {field: record.get(name) for name, field in _FIELDS.items()} | {
-        "WARC-Profile": _REVISIT_PROFILE if record["record_type"] == "revisit" else None,
         "WARC-Payload-Digest": f"sha1:{base64.b32encode(payload_digest).decode()}" if payload_digest else None,
         "WARC-Block-Digest": f"sha1:{base64.b32encode(hashlib.sha1(block).digest()).decode()}",
         _CAPTURE_FIELD: record.get("capture_id"),
         "Content-Length": len(block),
     }
     header = "".join(f"{field}: {value}\r\n" for field, value in fields.items() if value is not None)
+    header += record.get("other_fields") or ""
     return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (header.encode(), block)
 
 
@@ -175,56 +199,99 @@ def _declared_digest(value: str) -> str | None:
     return base64.b32decode(digits, casefold=True).hex() if len(digits) == 32 else digits.lower()
 
 
-def _parsed(content: bytes, path: str) -> Iterator[dict]:
-    stream = io.BytesIO(content)
-    stream = gzip.GzipFile(fileobj=stream) if content.startswith(b"\x1f\x8b") else stream
-    for version in filter(bytes.strip, stream):
-        fields = {}
-        while line := stream.readline().rstrip(b"\r\n"):
-            name, _, value = line.decode(errors="replace").partition(":")
-            fields[name.lower()] = value.strip(" \t")
-        length = fields.get("content-length", "")
-        if not (version.startswith(b"WARC/") and length.isdecimal()):
-            raise ValueError(f"{path} holds something that is no WARC record")
-        if len(block := stream.read(int(length))) < int(length):
-            raise ValueError(f"{path} ends within a record")
-        record = {name: fields.get(field.lower()) for name, field in _FIELDS.items()}
-        capture_id = fields.get(_CAPTURE_FIELD.lower())
-        end = block.find(b"\r\n\r\n") if (record["content_type"] or "").startswith("application/http") else -4
-        start = len(block) if end == -1 else end + 4
-        record |= {"capture_id": capture_id and int(capture_id), "http_headers": block[:start]}
-        if record["record_type"] == "response":
-            payload = block[start:]
-            digest = hashlib.sha1(payload).hexdigest()
-            yield record | {"payload": payload, "payload_bytes": len(payload), "payload_digest": digest}
-        elif record["record_type"] == "revisit":
-            yield record | {"payload_digest": _declared_digest(fields.get("warc-payload-digest", ""))}
+class _Rejoined(io.RawIOBase):
+    """An archive as a file, given its pieces between one ``_CUT`` and the next. It holds one piece at a time."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._pieces = filter(None, (_CUT + piece if number else piece for number, piece in enumerate(pieces)))
+        self._unread = memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        unread = self._unread or memoryview(next(self._pieces, b""))
+        size = min(len(buffer), len(unread))
+        buffer[:size], self._unread = unread[:size], unread[size:]
+        return size
+
+
+def _header(stream: io.BufferedIOBase) -> dict[str, list[str]]:
+    """A record's header lines by their field's name in lower case. A line that was folded is put together."""
+    fields, lines = {}, [""]
+    while line := stream.readline().rstrip(b"\r\n").decode(errors="replace"):
+        if line[0] in " \t":
+            lines[-1] += f" {line.lstrip()}"
+        else:
+            lines = fields.setdefault(line.partition(":")[0].lower(), [])
+            lines.append(line)
+    return fields
+
+
+def _next_record(stream: io.BufferedIOBase, version: bytes, path: str) -> dict:
+    fields = _header(stream)
+
+    def take(field: str) -> str | None:
+        lines = fields.get(field.lower())
+        return lines.pop(0).partition(":")[2].strip(" \t") if lines else None
+
+    length = take("Content-Length") or ""
+    if not (version.startswith(b"WARC/") and length.isdecimal()):
+        raise ValueError(f"{path} holds something that is no WARC record")
+    if len(block := stream.read(int(length))) < int(length):
+        raise ValueError(f"{path} ends within a record")
+    record, capture_id = {name: take(field) for name, field in _FIELDS.items()}, take(_CAPTURE_FIELD)
+    end = block.find(b"\r\n\r\n") if (record["content_type"] or "").startswith("application/http") else -4
+    start = len(block) if end == -1 else end + 4
+    record |= {"capture_id": int(capture_id) if capture_id else None, "http_headers": block[:start]}
+    if record["record_type"] != "revisit" or start < len(block):
+        record |= {"payload": block[start:], "payload_bytes": len(block) - start}
+    if record["record_type"] == "response" and "warc-segment-number" not in fields:
+        record["payload_digest"] = hashlib.sha1(record["payload"]).hexdigest()
+    elif record["record_type"] == "revisit" and (declared := fields.get("warc-payload-digest")):
+        record["payload_digest"] = _declared_digest(declared[0].partition(":")[2].strip())
+    if record.get("payload_digest"):
+        take("WARC-Payload-Digest")
+    others = (line for name, lines in fields.items() if name not in _STALE_FIELDS for line in lines)
+    return record | {"other_fields": "".join(f"{line}\r\n" for line in others) or None}
+
+
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The records in rows of ``path`` and ``piece``, where each archive's pieces come together and in order."""
+    rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["piece"], strict=True))
+    for path, pieces in groupby(rows, itemgetter(0)):
+        stream = io.BufferedReader(_Rejoined(piece.as_py() for _, piece in pieces))
+        stream = gzip.GzipFile(fileobj=stream) if stream.peek().startswith(b"\x1f\x8b") else stream
+        records = (_next_record(stream, version, path) for version in filter(bytes.strip, stream))
+        yield from (record for record in records if record["record_type"] != "warcinfo")
 
 
 def read_archives(spark: SparkSession, path: str, *, payloads: bool = True) -> DataFrame:
-    """The response and revisit records of the ``.warc`` and ``.warc.gz`` files at ``path``.
+    """The records of the ``.warc`` and ``.warc.gz`` files at ``path``, but for the ``warcinfo`` about each file.
 
-    A response's digest and size are computed from its payload. A revisit has the digest that it declares, and no
-    payload or size. Without ``payloads`` the payload column is null. A damaged archive raises an error that names
-    it. A task holds one whole compressed archive at a time, which must be smaller than 2 GB.
+    A response's digest and size are computed from its payload; a mere segment of one has no digest. A revisit has
+    the SHA-1 digest that it declares. Header lines without a column of their own are in ``other_fields``.
+    Without ``payloads`` the payload column is null. A damaged archive raises an error that names it.
+    A ``.warc.gz`` is streamed and may have any size. A plain ``.warc`` is held whole and must be under 2 GB.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for batch in batches:
-            for content, file in zip(batch["content"], batch["path"], strict=True):
-                for record in _parsed(content.as_py(), file.as_py()):
-                    rows.append(record if payloads else record | {"payload": None})
-                    size += 1000 + record.get("payload_bytes", 0)
-                    if size >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, RECORD)
-                        rows, size = [], 0
+        for record in _parsed(batches):
+            rows.append(record if payloads else record | {"payload": None})
+            size += 1000 + record.get("payload_bytes", 0)
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, RECORD)
+                rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, RECORD)
 
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
-    return files.select("path", "content").mapInArrow(parse, from_arrow_schema(RECORD))
+    # Spark never splits a gzip file between tasks. It would split a plain one, perhaps in the middle of a payload.
+    compressed = spark.read.text(path, lineSep=_CUT.decode(), pathGlobFilter="*.warc.gz")
+    pieces = compressed.select(F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary").alias("piece"))
+    plain = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc").select("path", "content")
+    return pieces.union(plain).mapInArrow(parse, from_arrow_schema(RECORD))
 
 
 def deduplicate_archives(spark: SparkSession, source: str, target: str, min_payload_bytes: int = 1000) -> None:
-    """Rewrite the responses and revisits of the archives at ``source`` as deduplicated archives at ``target``."""
+    """Rewrite the archives at ``source`` as deduplicated archives at ``target``, each with a fresh ``warcinfo``."""
     write_archives(deduplicate(read_archives(spark, source), min_payload_bytes), target)

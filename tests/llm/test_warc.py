@@ -92,3 +92,57 @@ def test_a_cut_off_archive_is_named(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 99\r\n\r\nshort")
     with pytest.raises(Exception, match="cut.warc ends within a record"):
         warc.read_archives(spark, str(tmp_path)).collect()
+
+
+def crawled(kind: str, name: str, block: bytes, *fields: str) -> bytes:
+    """A record as another program might write it."""
+    lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", f"WARC-Target-URI: {name}", *fields]
+    return "\r\n".join([*lines, f"content-length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize(("name", "pack"), [("crawl.warc", bytes), ("crawl.warc.gz", gzip.compress)])
+def test_a_rewrite_keeps_other_records_and_fields_and_their_links(spark, tmp_path, name, pack):
+    crawl = [
+        crawled("warcinfo", "info", b"software: other"),
+        crawled("request", "ask-a", b"GET /a", "WARC-Concurrent-To: <a>", "WARC-Concurrent-To: <note>"),
+        crawled("response", "a", TRICKY, "WARC-IP-Address: 192.0.2.1", "WARC-Warcinfo-ID: <info>"),
+        crawled("metadata", "note", b"took: 3", "WARC-Refers-To: <a>", "Remark: folded", "\tin two"),
+        crawled("request", "ask-b", b"GET /b", "WARC-Concurrent-To: <b>"),
+        crawled("response", "b", TRICKY),
+        crawled("resource", "file", TRICKY),
+        crawled("response", "part", TRICKY, "WARC-Segment-Number: 1"),
+        crawled("revisit", "same", b"", "WARC-Profile: not-modified", "WARC-Payload-Digest: sha256:00"),
+    ]
+    (tmp_path / name).write_bytes(b"".join(map(pack, crawl)))
+    warc.deduplicate_archives(spark, str(tmp_path / name), f"{tmp_path}/out")
+    found = {row.target_uri: row for row in warc.read_archives(spark, f"{tmp_path}/out").collect()}
+    assert {uri: (row.record_type, row.payload, row.other_fields) for uri, row in found.items()} == {
+        "ask-a": ("request", b"GET /a", "WARC-Concurrent-To: <note>\r\n"),
+        "a": ("revisit", None, "WARC-IP-Address: 192.0.2.1\r\n"),
+        "note": ("metadata", b"took: 3", "Remark: folded in two\r\n"),
+        "ask-b": ("request", b"GET /b", None),
+        "b": ("response", TRICKY, None),
+        "file": ("resource", TRICKY, None),
+        "part": ("response", TRICKY, "WARC-Segment-Number: 1\r\n"),
+        "same": ("revisit", None, "WARC-Payload-Digest: sha256:00\r\n"),
+    }
+    assert found["ask-a"].concurrent_to == found["note"].refers_to == found["a"].record_id != "<a>"
+    assert found["ask-b"].concurrent_to == found["a"].refers_to == "<b>"
+    assert found["a"].profile.endswith("identical-payload-digest") and found["same"].profile == "not-modified"
+
+
+def test_compressed_archives_are_neither_held_whole_nor_split(spark, tmp_path, configure):
+    configure({"spark.sql.sources.binaryFile.maxLength": "1000", "spark.sql.files.maxPartitionBytes": "1000"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    payloads = [b"WWARC/1WARC/1." * number + TRICKY + b"WARC/"[: number % 6] for number in range(120)]
+    crawl = (crawled("response", f"{number:03}", payload) for number, payload in enumerate(payloads))
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, crawl)))
+    found = rows_of(warc.read_archives(spark, str(tmp_path)), "target_uri", "payload")
+    assert [payload for _, payload in found] == payloads
+
+
+def test_a_cut_off_compressed_archive_is_named(spark, tmp_path):
+    # Damaged on purpose.
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(crawled("response", "a", TRICKY))[:-20])
+    with pytest.raises(Exception, match="cut.warc.gz"):
+        warc.read_archives(spark, str(tmp_path)).collect()
