@@ -18,13 +18,39 @@ from foliomark.llm.expressions import let
 from foliomark.llm.feistel import permute_digits, permute_number
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
-# Tried in this order, so a date with slashes is read day first only if it cannot be read month first.
-DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "MM/dd/yyyy", "dd/MM/yyyy", "dd.MM.yyyy")
+MONTHS = (
+    *("January", "February", "March", "April", "May", "June"),
+    *("July", "August", "September", "October", "November", "December"),
+)
 
+# The countries whose IBANs end in a full group of four, by their number of groups after the check digits.
+# Only that number tells the last group from a short word or number that follows it.
+_FULL_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    7: "LC",
+}
 # International calling codes have one digit, or two from this list, or else three.
 _CALLING_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SYMBOL = "[0-9A-Za-z]"
+_IBAN = r"(?=[A-Z]{2}\d\d)(?:%s|.{4}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?))" % "|".join(
+    rf"(?:{countries})\d\d(?: [A-Z\d]{{4}}){{{groups}}}" for groups, countries in _FULL_IBAN_GROUPS.items()
+)
+_CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{4}(?![-/]\d| \d{4}))?|\d{4}[ -]\d{6}[ -]\d{4,5}"
+_MONTH = "(?=[A-Z])(?i:{}|Sept)".format("|".join(f"{name}|{name[:3]}" for name in MONTHS))
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
+_DATE_FIELD = r"\d+[a-z]*|[A-Za-z]+"
+_DATE = "|".join(
+    (
+        r"\d{4}[-/]\d\d?[-/]\d\d?",
+        r"\d\d?[-/]\d\d?[-/]\d{4}|\d\d\.\d\d\.\d{4}",
+        rf"{_MONTH}\.? {_DAY},? \d{{4}}",
+        rf"{_DAY}[ -]{_MONTH}\.?,?[ -]\d{{4}}",
+    )
+)
 
 
 def _interleaved(gaps: Column, values: Column) -> Column:
@@ -67,11 +93,22 @@ def _with_luhn_digit(body: Column) -> Column:
 
 
 def _card(value: Column, key: Column) -> Column:
-    """Keeps the first digit, which names the network, and a right Luhn digit."""
-    digits = _symbols(value)
-    network, account = F.left(digits, F.lit(1)), F.substring(digits, 2, F.length(digits) - 2)
-    valid = network.between("2", "6") & (_with_luhn_digit(F.concat(network, account)) == digits)
-    return F.when(valid, _in_layout(value, let(F.concat(network, _scrambled(account, key)), _with_luhn_digit)))
+    """Keeps the first digit, which names the network, and a right Luhn digit.
+
+    Of five groups of digits, the card is the first four or else the last four, as after a year.
+    """
+
+    def is_card(written: Column) -> Column:
+        digits = _symbols(written)
+        return digits.rlike("^[2-6]") & (_with_luhn_digit(F.left(digits, F.length(digits) - 1)) == digits)
+
+    def replaced(written: Column) -> Column:
+        digits = _symbols(written)
+        body = F.concat(F.left(digits, F.lit(1)), _scrambled(F.substring(digits, 2, F.length(digits) - 2), key))
+        return F.when(written.isNotNull(), F.replace(value, written, _in_layout(written, let(body, _with_luhn_digit))))
+
+    readings = F.array(F.left(value, F.lit(19)), F.right(value, F.lit(19)))
+    return let(F.get(F.filter(readings, is_card), 0), replaced)
 
 
 def _iban(value: Column, key: Column) -> Column:
@@ -121,28 +158,51 @@ def _ip_address(value: Column, key: Column) -> Column:
     return F.concat_ws(".", written)
 
 
+def _field_order(value: Column) -> Column:
+    """Which of year (0), month (1) and day (2) each field of a date is. Where both would do, the month is first."""
+    day_first = value.rlike(r"^(?:\d+\.|\d+[a-z]*[ -][A-Z]|1[3-9]|[23]\d)")
+    order = F.when(value.rlike(r"^\d{4}"), F.lit([0, 1, 2]))
+    return order.when(day_first, F.lit([2, 1, 0])).otherwise(F.lit([1, 2, 0]))
+
+
+def _field_number(field: Column) -> Column:
+    month = F.array_position(F.lit([name[:3].lower() for name in MONTHS]), F.lower(F.left(field, F.lit(3))))
+    return F.coalesce(F.regexp_extract(field, r"\d+", 0).try_cast("int"), month.cast("int"))
+
+
+def _written_like(field: Column, number: Column, value: Column) -> Column:
+    """``number`` in the style of a ``field`` of the date ``value``: as a name, an ordinal, or padded or bare digits."""
+    name = F.get(F.lit(list(MONTHS)), number - 1)
+    in_full = F.initcap(field).isin(*MONTHS) & ~value.rlike("(?i)May[.-]")
+    name = F.when(in_full, name).otherwise(F.left(name, F.lit(3)))
+    ending = F.when(~number.between(11, 13), F.get(F.lit(["th", "st", "nd", "rd"]), number % 10))
+    padded = field.startswith("0") | ~value.rlike(r" |\b\d\b")
+    return (
+        F.when(field.rlike("^[A-Z]+$"), F.upper(name))
+        .when(field.rlike("^[A-Z]"), name)
+        .when(field.rlike("[a-z]"), F.concat(number.cast("string"), F.coalesce(ending, F.lit("th"))))
+        .when(padded, F.format_string("%02d", number))
+        .otherwise(number.cast("string"))
+    )
+
+
 def _date(value: Column, key: Column) -> Column:
     """Maps a calendar day from ``FIRST_DAY`` to ``LAST_DAY`` to another, the same one in every layout."""
+    fields, order = F.regexp_extract_all(value, F.lit(_DATE_FIELD), 0), _field_order(value)
 
-    def reading(layout: str) -> Column:
-        fields = (F.substring(value, layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd"))
-        fits = F.regexp_replace(value, r"\d", "0") == layout.translate(str.maketrans("yMd", "000"))
-        day = F.when(fits, F.concat_ws("-", *fields).try_cast("date"))
-        found = F.struct(F.datediff(day, F.lit(FIRST_DAY)).alias("number"), F.lit(layout).alias("layout"))
-        return F.when(day.between(FIRST_DAY, LAST_DAY), found)
+    def written(parts: Column) -> Column:
+        new_fields = F.zip_with(fields, order, lambda field, part: _written_like(field, parts[part].cast("int"), value))
+        return _interleaved(F.split(value, _DATE_FIELD), new_fields)
 
-    def replaced(read: Column) -> Column:
-        def written(iso: Column) -> Column:
-            text = read["layout"]
-            for place, field in enumerate(("yyyy", "MM", "dd")):
-                text = F.replace(text, F.lit(field), iso[place])
-            return text
+    def replaced(day: Column) -> Column:
+        number = permute_number(F.datediff(day, F.lit(FIRST_DAY)), F.lit((LAST_DAY - FIRST_DAY).days + 1), key)
+        other = F.date_add(F.lit(FIRST_DAY), number.cast("int"))
+        return F.when(day.between(FIRST_DAY, LAST_DAY), let(F.split(other.cast("string"), "-"), written))
 
-        number = permute_number(read["number"], F.lit((LAST_DAY - FIRST_DAY).days + 1), key)
-        day = F.date_add(F.lit(FIRST_DAY), number.cast("int"))
-        return F.when(read.isNotNull(), let(F.split(day.cast("string"), "-"), written))
+    def read(parts: Column) -> Column:
+        return F.format_string("%04d-%d-%d", parts[0], parts[1], parts[2]).try_cast("date")
 
-    return let(F.coalesce(*map(reading, DATE_LAYOUTS)), replaced)
+    return let(let(F.map_from_arrays(order, F.transform(fields, _field_number)), read), replaced)
 
 
 def _email(value: Column, key: Column) -> Column:
@@ -163,10 +223,10 @@ class Format:
 # Every match of a pattern holds a digit or an @.
 FORMATS = (
     Format("email", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)", _iban),
-    Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    Format("iban", _IBAN, _iban),
+    Format("card", _CARD, _card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
-    Format("date", r"\d{4}[-/]\d\d[-/]\d\d|\d\d[./]\d\d[./]\d{4}", _date),
+    Format("date", _DATE, _date),
     Format("ip", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
     Format(
         "phone",
@@ -184,8 +244,9 @@ _CANDIDATE = r"(?<![0-9A-Za-z])(?<!\d\.)(?:{})(?!(?!T\d)[0-9A-Za-z]|\.\d)".forma
 def pseudonymised(text: Column, key: str) -> Column:
     """A struct of the ``text`` with pseudonyms, and its ``replacements``: each one's ``kind`` and ``pseudonym``.
 
-    A text keeps its length and everything but the values of ``FORMATS``; candidates that fail validation stay
-    too. A null text stays null, and like an empty one has no replacements. The time is linear in the text.
+    A text keeps everything but the values of ``FORMATS``; candidates that fail validation stay too. Only a date
+    with a month's name or unpadded numbers can change its length. A null text stays null, and like an empty one
+    has no replacements. The time is linear in the text.
     """
     if not key:
         raise ValueError("pseudonyms need a key")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomark.llm import bpe, maxscore, mixing, pseudonyms, simhash, warc
+from foliomark.llm.expressions import or_empty
 from foliomark.llm.quality import QualityClassifier
 from foliomark.llm.toxicity import CATEGORY_SEEDS, ToxicityChain
 from foliomark.settings import DEFAULTS
@@ -171,8 +172,10 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Stage: put pseudonyms in every text. Lengths do not change, so ``n_chars`` stays true."""
-    return pseudonyms.pseudonymise(docs, _pseudonym_key(spark))
+    """Stage: put pseudonyms in every text. ``n_chars`` changes by as much as the text's length does."""
+    n_chars, length = F.col("n_chars"), F.length(or_empty(F.col("text")))
+    rewritten = pseudonyms.pseudonymise(docs.withColumn("n_chars", n_chars - length), _pseudonym_key(spark))
+    return rewritten.withColumn("n_chars", n_chars + length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

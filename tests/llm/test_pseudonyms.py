@@ -10,6 +10,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from foliomark.llm import queries
 from foliomark.llm.feistel import permute_number
 from foliomark.llm.pseudonyms import pseudonymise, pseudonymised
 from tests.comparison import rows_of
@@ -81,6 +82,37 @@ def test_equal_values_stay_linked_across_layouts(pseudonym):
     assert len({datetime.strptime(pseudonym[value], written) for value, written in layouts.items()}) == 1
 
 
+def test_a_neighbouring_word_or_number_hides_no_account_or_card(rewrite):
+    values = ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "4111 1111 1111 1111", "1984-02-29"]
+    settings = ["{0} BIC GKCCBEBB", "{1} 250 EUR", "{0} {3}", "since 2023 {2}.", "{2} 2023", "{2} {3}", "{2} {2}"]
+    alone = [result["text"] for result in rewrite(values)]
+    assert not set(alone) & set(values)
+    found = rewrite([setting.format(*values) for setting in settings])
+    assert [result["text"] for result in found] == [setting.format(*alone) for setting in settings]
+
+
+def test_dates_with_names_or_bare_numbers_keep_their_style_and_stay_linked(rewrite):
+    def styles(day: date) -> str:
+        ending = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}.get(day.day, "th")
+        named = f"{day:%B} {day.day}, {day:%Y}; {day.day}{ending} {day:%B %Y}; {day:%b}. {day.day} {day:%Y}"
+        return f"{day}; {named}; {format(day, '%d-%b-%Y').upper()}; {day.month}/{day.day}/{day.year}"
+
+    days = [date(1950 + number, 1 + number % 12, 1 + number % 9) for number in range(108)]
+    for day, result in zip(days, rewrite(list(map(styles, days))), strict=True):
+        assert result["text"] == styles(date.fromisoformat(result["text"][:10])) != styles(day)
+    no_dates = ["February 30, 1984", "May 1984", "Marchers 7, 1984", "13/13/1984", "0/0/0000", "version 1.2.2019"]
+    assert [result["text"] for result in rewrite(no_dates)] == no_dates
+
+
+def test_the_stage_keeps_the_number_of_characters_true(spark):
+    texts = [f"Born May {day}, 1984." for day in range(1, 9)]
+    rows = [(text, len(text)) for text in texts] + [(None, 0), ("", None)]
+    docs = spark.createDataFrame(rows, "text string, n_chars bigint").coalesce(1)
+    *dated, null, empty = queries.replace_personal_data(spark, docs, "").collect()
+    assert all(len(text) == n_chars for text, n_chars in dated) and {n for _, n in dated} != {len(texts[0])}
+    assert (tuple(null), tuple(empty)) == ((None, 0), ("", None))
+
+
 def test_different_values_never_share_a_pseudonym(rewrite):
     days = [str(date(1999, 1, 1) + timedelta(number)) for number in range(1500)]
     assert len({date.fromisoformat(result["text"]) for result in rewrite(days)}) == len(days)
