@@ -1,13 +1,16 @@
 """Toxicity categories by a classifier chain (Read, Pfahringer, Holmes and Frank, 2011).
 
-One logistic model per category sees which words a text holds, and the probabilities of the categories before it.
-While fitting, those probabilities come from models that never saw the row. A later model therefore learns how
-far an earlier one can be trusted on new text, not how well it remembers its training rows.
+One logistic model per category sees which words a text holds, which of them it uses often, and the probabilities
+of the categories before it. While fitting, those probabilities come from models that never saw the row. A later
+model therefore learns how far an earlier one can be trusted on new text, not how well it remembers its own rows.
 """
 
+import math
 import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,8 @@ CATEGORY_SEEDS = {
 _WORD = re.compile(r"\w+")
 # A word's first letters count as words too, so that one inflected form teaches the others in any language.
 _STEM_LENGTHS = (4, 5)
+# A repeated word counts anew if it is one in this many of a text's words. That tells its use from a stray mention.
+_FREQUENCIES = (512, 128)
 # Texts that agree in this many of their smallest word hashes are taken for near copies.
 _SIGNATURE_HASHES = 6
 # The likelihood ratio that a word unrelated to the label exceeds once in a thousand times.
@@ -40,13 +45,19 @@ _NEWTON_STEPS, _CONJUGATE_STEPS = 25, 30
 
 
 def _word_hashes(texts: pa.Array, stem_lengths: Sequence[int] = _STEM_LENGTHS) -> pa.ListArray:
-    """The sorted hashes of each text's distinct words and stems. A word weighs the same in a text of any length."""
+    """The sorted hashes of each text's distinct words and stems, and of each with the ``_FREQUENCIES`` it reaches."""
 
     def hashes(text: pa.BinaryScalar) -> np.ndarray:
-        chunks = set(text.as_py().decode(errors="replace").casefold().split())
-        words = set(_WORD.findall(" ".join(chunks)))
-        words |= {word[:length] for length in stem_lengths for word in words}
-        return np.sort(np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64).view(np.int64))
+        words = _WORD.findall(text.as_py().decode(errors="replace").casefold())
+        counts = dict(Counter(words))
+        for length in stem_lengths[::-1]:
+            counts.update(Counter(map(itemgetter(slice(length)), words)))
+        features = list(counts)
+        for one_in in _FREQUENCIES:
+            least = max(2, math.ceil(len(words) / one_in))
+            counts = {word: count for word, count in counts.items() if count >= least}
+            features += (f"{word} {one_in}" for word in counts)
+        return np.sort(np.fromiter(map(xxh3_64_intdigest, map(str.encode, features)), np.uint64).view(np.int64))
 
     return pa.array([hashes(text) for text in texts], pa.list_(pa.int64()))
 
@@ -179,9 +190,8 @@ class ToxicityChain:
         """
         example = in_slices(_word_hashes, or_empty(F.col("text")).cast("binary"), "array<bigint>")
         labels = labels.select("doc_id", *categories)
-        sample = _without_copies(labelled_sample(docs, example, labels, max_rows, max_features))
-        texts = sample["example"].combine_chunks()
-        given = {name: np.array(pc.struct_field(sample["label"], name)).astype(bool) for name in categories}
+        texts, known = _without_copies(labelled_sample(docs, example, labels, max_rows, max_features))
+        given = {name: np.array(pc.struct_field(known, name)).astype(bool) for name in categories}
         seeded = {
             name: _holds_any(texts, words) & np.any(list(given.values()), axis=0)
             for name, words in (seeds or {}).items()
@@ -207,10 +217,14 @@ class ToxicityChain:
         return in_slices(along_chain, or_empty(text).cast("binary"), ", ".join(f"`{name}` double" for name in links))
 
 
-def _without_copies(sample: pa.Table) -> pa.Table:
-    """Copies would leak from fold to fold, and make every word of a much-copied abusive text look telling."""
+def _without_copies(sample: pa.Table) -> tuple[pa.ListArray, pa.ChunkedArray]:
+    """The examples and labels of one of each group of near copies.
+
+    Copies would leak from fold to fold, and make every word of a much-copied abusive text look telling.
+    """
     signatures = (text.values[:_SIGNATURE_HASHES].to_numpy().tobytes() for text in sample["example"])
-    return sample.take(pa.array({signature: row for row, signature in enumerate(signatures)}.values(), pa.int64()))
+    kept = sample.take(pa.array({signature: row for row, signature in enumerate(signatures)}.values(), pa.int64()))
+    return kept["example"].combine_chunks(), kept["label"]
 
 
 def _holds_any(texts: pa.ListArray, words: Sequence[str]) -> np.ndarray:

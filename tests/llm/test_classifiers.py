@@ -27,7 +27,7 @@ def test_quality_is_accurate_on_held_out_documents(spark, sample_data):
     assert min(held_out_accuracy(spark, sample_data, scores, "predicted", "quality")) >= 0.9
 
 
-@pytest.mark.xfail(strict=True, reason="37 toxic examples do not teach the rarer languages' abuse: 9 of 14 are found")
+@pytest.mark.xfail(strict=True, reason="37 toxic examples do not teach the rarer languages' abuse: 10 of 14 are found")
 def test_toxicity_is_accurate_on_held_out_documents(spark, sample_data):
     scores = queries.toxicity_scores(spark, sample_data)
     assert min(held_out_accuracy(spark, sample_data, scores, "toxic", "toxic")) >= 0.9
@@ -35,7 +35,7 @@ def test_toxicity_is_accurate_on_held_out_documents(spark, sample_data):
 
 def test_toxicity_with_ten_times_the_labels_finds_most_abuse_and_spares_clean_documents(spark, large_data):
     spared, found = held_out_accuracy(spark, large_data, queries.toxicity_scores(spark, large_data), "toxic", "toxic")
-    assert spared >= 0.99 and found >= 0.85
+    assert spared >= 0.99 and found >= 0.9
 
 
 def test_copies_of_one_abusive_text_do_not_taint_its_other_words_and_stems_carry_over(spark):
@@ -47,6 +47,15 @@ def test_copies_of_one_abusive_text_do_not_taint_its_other_words_and_stems_carry
     assert clean["toxic"] < 0.1 < 0.5 < inflected["toxic"]
 
 
+def test_a_word_that_is_used_over_and_over_differs_from_a_stray_mention(spark):
+    texts = [prose(n, 100) + " grobnik" * (4 if n < 60 else n < 200) for n in range(600)]
+    docs = documents(spark, list(enumerate(texts)))
+    chain = ToxicityChain.fit(docs, docs.select("doc_id", (F.col("doc_id") < 60).cast("int").alias("toxic")))
+    new = [prose(700, 100) + " grobnik", prose(701, 20_000) + " grobnik" * 4, prose(702, 100) + " grobnik" * 4]
+    once, diluted, often = (found["toxic"] for found in evaluate(spark, chain.probabilities, new))
+    assert max(once, diluted) < 0.5 < often
+
+
 def test_the_linear_time_margin_equals_the_sum_over_all_pairs():
     draw = np.random.default_rng(7)
     parameters, numbers, values = draw.normal(size=(50, 5)), draw.permutation(50)[:20], draw.normal(size=20)
