@@ -42,13 +42,15 @@ _IBAN = r"(?=[A-Z]{2}\d\d)(?:%s|.{4}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A
 _CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{4}(?![-/]\d| \d{4}))?|\d{4}[ -]\d{6}[ -]\d{4,5}"
 _MONTH = "(?=[A-Z])(?i:{}|Sept)".format("|".join(f"{name}|{name[:3]}" for name in MONTHS))
 _DAY = r"\d\d?(?:st|nd|rd|th)?"
+# After a space, any four digits would also take in the first group of a card.
+_YEAR = r"(?:19|20)\d\d"
 _DATE_FIELD = r"\d+[a-z]*|[A-Za-z]+"
 _DATE = "|".join(
     (
         r"\d{4}[-/]\d\d?[-/]\d\d?",
         r"\d\d?[-/]\d\d?[-/]\d{4}|\d\d\.\d\d\.\d{4}",
-        rf"{_MONTH}\.? {_DAY},? \d{{4}}",
-        rf"{_DAY}[ -]{_MONTH}\.?,?[ -]\d{{4}}",
+        rf"{_MONTH}\.? {_DAY},? {_YEAR}",
+        rf"{_DAY}[ -]{_MONTH}\.?,?[ -]{_YEAR}",
     )
 )
 

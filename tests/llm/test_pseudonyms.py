@@ -85,6 +85,7 @@ def test_equal_values_stay_linked_across_layouts(pseudonym):
 def test_a_neighbouring_word_or_number_hides_no_account_or_card(rewrite):
     values = ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "4111 1111 1111 1111", "1984-02-29"]
     settings = ["{0} BIC GKCCBEBB", "{1} 250 EUR", "{0} {3}", "since 2023 {2}.", "{2} 2023", "{2} {3}", "{2} {2}"]
+    settings += ["May 5, {2}", "5 May {2}"]
     alone = [result["text"] for result in rewrite(values)]
     assert not set(alone) & set(values)
     found = rewrite([setting.format(*values) for setting in settings])
