@@ -12,6 +12,7 @@ import hashlib
 import io
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from itertools import groupby
 from operator import itemgetter
@@ -52,6 +53,8 @@ RECORD = pa.schema(
 
 _MEMBER_BYTES = 2**24 - 1
 _BATCH_BYTES = 8 * 2**20
+# An object store takes seconds to rename a file, and a large crawl has very many.
+_RENAMES_AT_ONCE = 32
 # Every record starts with this, so an archive that is cut wherever it stands has no piece longer than a record.
 _CUT = b"WARC/1."
 
@@ -186,9 +189,9 @@ def write_archives(records: DataFrame, folder: str, compression_level: int = 1)
     compressed = records.select(RECORD.names).mapInArrow(compress, "value binary")
     compressed.select(F.col("value").cast("string")).write.text(folder, compression="none", lineSep="\0")
     files = FileSystem(records.sparkSession, folder)
-    for name in files.names(folder):
-        if name.endswith(".txt"):
-            files.rename(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    stems = [f"{folder}/{name.removesuffix('.txt')}" for name in files.names(folder) if name.endswith(".txt")]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(lambda stem: files.rename(f"{stem}.txt", f"{stem}.warc.gz"), stems))
 
 
 def _declared_digest(value: str) -> str | None:
@@ -272,7 +275,7 @@ def read_archives(spark: SparkSession, path: str, *, payloads: bool = True) -> D
     A response's digest and size are computed from its payload; a mere segment of one has no digest. A revisit has
     the SHA-1 digest that it declares. Header lines without a column of their own are in ``other_fields``.
     Without ``payloads`` the payload column is null. A damaged archive raises an error that names it.
-    A ``.warc.gz`` is streamed and may have any size. A plain ``.warc`` is held whole and must be under 2 GB.
+    Archives are streamed and may have any size. A plain ``.warc`` costs a shuffle, which a ``.warc.gz`` does not.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,11 +288,15 @@ def read_archives(spark: SparkSession, path: str, *, payloads: bool = True) -> D
                 rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, RECORD)
 
-    # Spark never splits a gzip file between tasks. It would split a plain one, perhaps in the middle of a payload.
-    compressed = spark.read.text(path, lineSep=_CUT.decode(), pathGlobFilter="*.warc.gz")
-    pieces = compressed.select(F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary").alias("piece"))
-    plain = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc").select("path", "content")
-    return pieces.union(plain).mapInArrow(parse, from_arrow_schema(RECORD))
+    def pieces(pattern: str, *further: Column) -> DataFrame:
+        rows = spark.read.text(path, lineSep=_CUT.decode(), pathGlobFilter=pattern)
+        piece = F.col("value").cast("binary").alias("piece")
+        return rows.select(F.col("_metadata.file_path").alias("path"), piece, *further)
+
+    # Spark never splits a gzip file between tasks. It does split a plain one, perhaps in the middle of a payload.
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    plain = pieces("*.warc", place).repartition("path").sortWithinPartitions("path", "place").drop("place")
+    return pieces("*.warc.gz").union(plain).mapInArrow(parse, from_arrow_schema(RECORD))
 
 
 def deduplicate_archives(spark: SparkSession, source: str, target: str, min_payload_bytes: int = 1000) -> None:

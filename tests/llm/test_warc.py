@@ -131,12 +131,14 @@ def test_a_rewrite_keeps_other_records_and_fields_and_their_links(spark, tmp_pat
     assert found["a"].profile.endswith("identical-payload-digest") and found["same"].profile == "not-modified"
 
 
-def test_compressed_archives_are_neither_held_whole_nor_split(spark, tmp_path, configure):
+@pytest.mark.parametrize(("name", "pack"), [("crawl.warc", bytes), ("crawl.warc.gz", gzip.compress)])
+def test_archives_are_not_held_whole_and_no_payload_is_torn(spark, tmp_path, configure, name, pack):
     configure({"spark.sql.sources.binaryFile.maxLength": "1000", "spark.sql.files.maxPartitionBytes": "1000"})
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     payloads = [b"WWARC/1WARC/1." * number + TRICKY + b"WARC/"[: number % 6] for number in range(120)]
-    crawl = (crawled("response", f"{number:03}", payload) for number, payload in enumerate(payloads))
-    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, crawl)))
+    crawl = [crawled("response", f"{number:03}", payload) for number, payload in enumerate(payloads)]
+    for part in range(3):
+        (tmp_path / f"{part}-{name}").write_bytes(b"".join(map(pack, crawl[part::3])))
     found = rows_of(warc.read_archives(spark, str(tmp_path)), "target_uri", "payload")
     assert [payload for _, payload in found] == payloads
 
