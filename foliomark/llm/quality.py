@@ -5,6 +5,7 @@ Every feature has a weight and a short vector, and every pair of features adds t
 All pairs together are half of (the square of the sum minus the sum of the squares), which takes linear time.
 """
 
+import logging
 import math
 import string
 import sys
@@ -23,6 +24,8 @@ from foliomark.llm.batches import in_slices
 from foliomark.llm.expressions import or_empty
 from foliomark.llm.training import MAX_FEATURES, labelled_sample, sigmoid
 
+logger = logging.getLogger(__name__)
+
 WORD_BUCKETS = 2**16
 METADATA_BUCKETS = 2**12
 
@@ -115,9 +118,10 @@ class FactorisationMachine:
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A fitted machine, and the metadata expressions that it was fitted on."""
+    """A fitted machine, with the number of examples and the metadata expressions that it was fitted on."""
 
     machine: FactorisationMachine
+    examples: int
     metadata: Sequence[Column] = ()
 
     @classmethod
@@ -153,7 +157,7 @@ class QualityClassifier:
         examples = [[part.to_numpy() for part in example.values.flatten()] for example in sample["example"]]
         parameters = np.zeros((_STATISTICS + METADATA_BUCKETS + WORD_BUCKETS, 1 + rank))
         if not examples:
-            return cls(FactorisationMachine(0.0, parameters, np.zeros(_STATISTICS), np.ones(_STATISTICS)), metadata)
+            return cls(FactorisationMachine(0.0, parameters, np.zeros(_STATISTICS), np.ones(_STATISTICS)), 0, metadata)
         statistics = np.array([values[:_STATISTICS] for _, values in examples])
         parameters[:, 1:] = np.random.default_rng(0).normal(scale=0.02, size=(len(parameters), rank))
         machine = FactorisationMachine(0.0, parameters, statistics.mean(axis=0), statistics.std(axis=0) + 0.02)
@@ -162,7 +166,7 @@ class QualityClassifier:
         for step in range(steps):
             (numbers, values), target = examples[step % len(examples)], targets[step % len(examples)]
             machine.learn(numbers, machine.standardised(values), target, rate * (1 - step / steps), decay)
-        return cls(machine, metadata)
+        return cls(machine, len(examples), metadata)
 
     def score(self) -> Column:
         """The probability that a row's whole ``text`` is of good quality. A null text scores as an empty one.
@@ -179,5 +183,11 @@ class QualityClassifier:
         return in_slices(probabilities, _document(self.metadata), "double")
 
     def keep_good(self, docs: DataFrame, threshold: float) -> DataFrame:
-        """The rows of ``docs``, repeated or not and with all their columns, that score at least ``threshold``."""
+        """The rows of ``docs``, repeated or not and with all their columns, that score at least ``threshold``.
+
+        A model that saw no example has no grounds to reject anything, so it warns and keeps every row.
+        """
+        if not self.examples:
+            logger.warning("no document has a quality label, so none is filtered out")
+            return docs
         return docs.where(self.score() >= threshold)

@@ -90,6 +90,7 @@ def test_without_labels_or_documents_nothing_is_decided(spark):
     chain = ToxicityChain.fit(docs.limit(0), labels, seeds={"kind": ["a"]})
     assert rows_of(docs.select(quality.score(), chain.probabilities(F.col("text"))["toxic"])) == [(0.5, 0.5)]
     assert quality.keep_good(docs.limit(0), 0.7).isEmpty()
+    assert rows_of(quality.keep_good(docs, 0.7)) == rows_of(docs)
 
 
 def test_the_sample_is_bounded_repeatable_and_free_of_odd_rows(spark):
