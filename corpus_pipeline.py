@@ -1,8 +1,14 @@
 """From raw documents to training tokens: filter by quality, drop near duplicates, pseudonymise, mix and encode."""
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from foliomark import build_session
 from foliomark.llm import queries
+from foliomark.sources.filesystem import FileSystem
 from foliomark.workspace import scratch_path
 
 STAGES = [
@@ -13,11 +19,47 @@ STAGES = [
     ("bpe", queries.tokenise),
 ]
 
+# Spark's own marker will not do, since a cluster may have turned it off.
+_MARKER = "_FINISHED"
+
+
+def finished_output(spark: SparkSession, folder: str, stage: str) -> str | None:
+    """Where in ``folder`` a stage has left its complete result, if it has."""
+    files = FileSystem(spark, folder)
+    attempts = (f"{folder}/{stage}/{name}" for name in files.names(f"{folder}/{stage}"))
+    return next((attempt for attempt in attempts if files.exists(f"{attempt}/{_MARKER}")), None)
+
+
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` in ``sf_dir``. Each writes Parquet for the next.
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` in ``sf_dir``. Each writes Parquet to the shared folder for the next."""
-    docs, folder = queries.read_table(spark, sf_dir, "documents"), scratch_path(spark, "corpus")
+    The results go to ``folder``, by default a new one in the shared folder. Given the folder of a run that stopped,
+    this goes on after its last finished stage, so new input or another key needs a new folder. Nothing is overwritten.
+    """
+    docs, folder = queries.read_table(spark, sf_dir, "documents"), folder or scratch_path(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        output = finished_output(spark, folder, name)
+        if output is None:
+            output = f"{folder}/{name}/{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(output)
+            FileSystem(spark, folder).touch(f"{output}/{_MARKER}")
+        docs = spark.read.parquet(output)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's number of rows and where they are."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the stages' results; repeat it to resume")
+    arguments, spark = parser.parse_args(argv), build_session()
+    if not spark.conf.get(queries.PSEUDONYM_KEY_SETTING, ""):
+        parser.error(f"set {queries.PSEUDONYM_KEY_SETTING} in Spark's configuration")
+    run(spark, arguments.input, arguments.output)
+    for name, _ in STAGES:
+        output = finished_output(spark, arguments.output, name)
+        print(name, spark.read.parquet(output).count(), output, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

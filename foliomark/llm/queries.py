@@ -4,6 +4,7 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html).
 """
 
+import logging
 import os
 from dataclasses import replace
 
@@ -18,6 +19,8 @@ from foliomark.settings import DEFAULTS
 from foliomark.sources.filesystem import FileSystem
 from foliomark.workspace import scratch_path
 
+logger = logging.getLogger(__name__)
+
 QUALITY_THRESHOLD = 0.7
 TOXICITY_THRESHOLD = 0.5
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
@@ -79,7 +82,10 @@ def _quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def _pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(PSEUDONYM_KEY_SETTING, DEMONSTRATION_KEY)
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, DEMONSTRATION_KEY)
+    if key == DEMONSTRATION_KEY:
+        logger.warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
+    return key
 
 
 def _tokenizer(tokenizer_dir: str | None) -> bpe.Tokenizer:
@@ -162,28 +168,50 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Stage: learn quality from the labelled ones among ``docs``, and keep the documents that the model accepts."""
+    """Stage: learn quality from the labelled ones among ``docs``, and keep the documents that the model accepts.
+
+    Texts are scored whole, a null one as empty, and a score equal to the threshold is enough. Repeated rows stay or
+    go together. A row with a null id is scored but teaches nothing, and a null ``n_chars`` is a length class of its
+    own. All columns are kept. If no document has a label, all stay; no rows give no rows.
+    """
     return _quality_classifier(spark, docs, data_dir).keep_good(docs, QUALITY_THRESHOLD)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Stage: keep the document with the smallest id of each group of near duplicates."""
+    """Stage: keep the document with the smallest id of each group of near duplicates.
+
+    Texts are hashed whole, and those that are null, empty or blank form one group. A null id counts as the largest.
+    Of repeated rows, or of rows that tie in id, the same one stays in every run. All columns are kept, and no rows
+    give no rows.
+    """
     return simhash.drop_near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Stage: put pseudonyms in every text. ``n_chars`` changes by as much as the text's length does."""
+    """Stage: put pseudonyms in every whole text. ``n_chars`` changes by as much as the text's length does.
+
+    Every row is kept, repeated or not, with all its columns. Nulls and empty texts stay as they are, and no rows
+    give no rows.
+    """
     n_chars, length = F.col("n_chars"), F.length(or_empty(F.col("text")))
     rewritten = pseudonyms.pseudonymise(docs.withColumn("n_chars", n_chars - length), _pseudonym_key(spark))
     return rewritten.withColumn("n_chars", n_chars + length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Stage: the mix of ``RECIPE`` in whole documents, each as often as it is drawn."""
+    """Stage: the mix of ``RECIPE`` in whole documents, however long, each as often as it is drawn.
+
+    A null, empty or blank text has no words and is never drawn. The null source is the last one. Rows equal in id,
+    source and text are one document; otherwise ids may be null or tie. All columns are kept, and no rows give no rows.
+    """
     return mixing.mixed_documents(docs, replace(RECIPE, whole_documents=True))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Stage: ``doc_id``, ``source``, ``token_ids`` and ``n_tokens`` for every row, without a shuffle."""
+    """Stage: ``doc_id``, ``source``, ``token_ids`` and ``n_tokens`` for every row, without a shuffle.
+
+    Texts are encoded whole, and a null or empty one has no tokens. Null ids and sources stay null, and a repeated row
+    comes back repeated. Other columns are left out, and no rows give no rows.
+    """
     encoded = docs.select("doc_id", "source", bpe.encode(F.col("text"), _tokenizer(tokenizer_dir)).alias("token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))

@@ -49,6 +49,50 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, folder):
     assert rows_of(corpus_pipeline.run(spark, folder), "doc_id", "token_ids") == expected
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, monkeypatch):
+    calls = []
+
+    def first(spark, docs, data_dir):
+        calls.append("first")
+        return docs.where("doc_id < 3")
+
+    def second(spark, docs, data_dir):
+        calls.append("second")
+        return docs.where(F.assert_true(F.lit(len(calls) > 2) | (F.col("doc_id") < 2), "stopped").isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, folder, f"{folder}/run")
+    for _ in range(2):
+        assert rows_of(corpus_pipeline.run(spark, folder, f"{folder}/run"), "doc_id") == [(0,), (1,), (2,)]
+    assert calls == ["first", "second", "second"]
+
+
+def test_the_command_refuses_to_run_without_a_key(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(["--input", str(tmp_path), "--output", str(tmp_path)])
+    assert queries.PSEUDONYM_KEY_SETTING in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality", [None, None, 1, 2, 3, 3, 4, 4, 5]),
+        ("near_dedup", [None, 1, 3, 4, 4, 5]),
+        ("pii", [None, None, 1, 2, 3, 3, 4, 4, 5]),
+        ("mix", [None, None, 3, 3, 4, 4, 4, 4, 5]),
+        ("bpe", [None, None, 1, 2, 3, 3, 4, 4, 5]),
+    ],
+)
+def test_every_stage_takes_odd_and_unlabelled_rows(spark, folder, name, kept):
+    texts = [(None, prose(1)), (1, None), (2, ""), (3, prose(3)), (3, prose(3)), (4, prose(4)), (4, prose(5))]
+    rows = [(*row, "en", "a", 9) for row in texts] + [(None,) * 5, (5, prose(6, 50_000), None, None, None)]
+    docs = with_clashing_columns(spark.createDataFrame(rows, COLUMNS).coalesce(2))
+    found = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert sorted(found.toArrow()["doc_id"].to_pylist(), key=lambda doc_id: doc_id or 0) == kept
+
+
 def test_no_documents_give_no_tokens(spark, folder):
     docs = spark.createDataFrame([], COLUMNS)
     for _, stage in corpus_pipeline.STAGES:
