@@ -47,23 +47,26 @@ def _lines(text: Column) -> Column:
     return let(F.transform(lines, parsed), without_attributions)
 
 
-def quote_levels(text: Column) -> Column:
-    """The ``text`` at each ``depth`` of quoting that occurs; 0 is the author's own. Other levels leave blank lines."""
+def _levels(lines: Column) -> Column:
+    def level(depth: Column) -> Column:
+        own = F.transform(lines, lambda line: F.when(line["depth"] == depth, line["content"]).otherwise(""))
+        return F.struct(depth.alias("depth"), F.btrim(F.concat_ws("\n", own), F.lit("\n")).alias("text"))
+
+    return F.transform(F.sort_array(F.array_distinct(lines["depth"])), level)
+
 
-    def levels(lines: Column) -> Column:
-        def level(depth: Column) -> Column:
-            own = F.transform(lines, lambda line: F.when(line["depth"] == depth, line["content"]).otherwise(""))
-            return F.struct(depth.alias("depth"), F.btrim(F.array_join(own, "\n"), F.lit("\n")).alias("text"))
+def _own_text(lines: Column) -> Column:
+    return F.btrim(F.concat_ws("\n", F.filter(lines, lambda line: line["depth"] == 0)["content"]), F.lit("\n"))
 
-        return F.transform(F.sort_array(F.array_distinct(lines["depth"])), level)
 
-    return let(_lines(text), levels)
+def quote_levels(text: Column) -> Column:
+    """The ``text`` at each ``depth`` of quoting that occurs; 0 is the author's own. Other levels leave blank lines."""
+    return let(_lines(text), _levels)
 
 
 def without_quotes(text: Column) -> Column:
     """The author's own lines; empty for null."""
-    own = F.filter(_lines(text), lambda line: line["depth"] == 0)
-    return F.btrim(F.array_join(own["content"], "\n"), F.lit("\n"))
+    return _own_text(_lines(text))
 
 
 def _passages(text: Column) -> Column:
@@ -82,16 +85,35 @@ def _passages(text: Column) -> Column:
     return F.array_remove(let(cut, pieces), "")
 
 
-def _parents(messages: DataFrame) -> DataFrame:
-    """Each reply's ``parent``: of the earlier messages quoted least deeply, the one quoted most, then the latest."""
-    levels, key = messages.select(*_MESSAGE, F.inline(quote_levels(F.col("text")))), ["digest", "thread"]
+def _parsed(text: Column) -> Column:
+    """A message's own ``text``, the digests of the passages ``written`` in it, and the passages that it ``quoted``."""
 
-    def passages(levels: DataFrame) -> DataFrame:
-        found = levels.withColumn("passage", F.explode(_passages(F.col("text"))))
-        return found.withColumns({"digest": F.xxhash64("passage"), "length": F.octet_length("passage")})
+    def written(level: Column) -> Column:
+        return F.transform(_passages(level["text"]), lambda passage: F.xxhash64(passage))
 
-    originals = passages(levels.where("depth = 0")).groupBy(key).agg(F.min("message").alias("parent"))
-    matches = lookup(passages(levels.where("depth > 0")), originals, key, "inner").where("parent < message")
+    def quoted(level: Column) -> Column:
+        def described(passage: Column) -> Column:
+            digest, length = F.xxhash64(passage).alias("digest"), F.octet_length(passage).alias("length")
+            return F.struct(digest, length, level["depth"].alias("depth"))
+
+        return F.transform(_passages(level["text"]), described)
+
+    def parts(lines: Column, levels: Column) -> Column:
+        own, others = F.filter(levels, lambda at: at["depth"] == 0), F.filter(levels, lambda at: at["depth"] > 0)
+        return F.struct(
+            _own_text(lines).alias("text"),
+            F.flatten(F.transform(own, written)).alias("written"),
+            F.flatten(F.transform(others, quoted)).alias("quoted"),
+        )
+
+    return let(_lines(text), lambda lines: let(_levels(lines), lambda levels: parts(lines, levels)))
+
+
+def _parents(messages: DataFrame) -> DataFrame:
+    """Each reply's ``parent``: of the earlier messages quoted least deeply, the one quoted most, then the latest."""
+    written, key = messages.select(*_MESSAGE, F.explode("written").alias("digest")), ["digest", "thread"]
+    originals = written.groupBy(key).agg(F.min("message").alias("parent"))
+    matches = lookup(messages.select(*_MESSAGE, F.inline("quoted")), originals, key, "inner").where("parent < message")
     evidence = matches.groupBy(*_MESSAGE, "parent", "depth").agg(F.sum("length").alias("length"))
     best = F.max(F.struct(-F.col("depth"), "length", "parent"))["parent"]
     return evidence.groupBy(_MESSAGE).agg(best.alias("parent"))
@@ -131,12 +153,14 @@ def link_conversations(messages: DataFrame, template: str = CHAT_TEMPLATE) -> Da
     A null text is empty and a null role is formatted as ``user``. Null thread ids form one thread, and a null
     message id is later than all others. Rows that share an id, equal or not, are one message and all come back in
     its place. Quotes with no earlier original link nothing. Other columns are ignored, and no rows give no rows.
+
+    The texts are read and parsed once. What is stored of them, and all that is shuffled, holds no quoted text.
     """
     keys = {"thread": F.concat_ws("=", F.lit(""), "thread_id"), "message": F.coalesce("message_id", F.lit(_LAST_ID))}
-    messages = messages.select("thread_id", "message_id", "role", "text").withColumns(keys)
+    parsed = messages.select("thread_id", "message_id", "role", F.inline(F.array(_parsed(F.col("text")))))
+    messages = pin_as_table(parsed).withColumns(keys)
     ordered = OrderedGroups.of(_with_roots(_parents(messages)), ["thread", "root"], ["depth", "message"])
-    replies = ordered.with_running(position=running_sum(1)).to_frame()
-    turns = messages.withColumn("text", without_quotes(F.col("text"))).join(replies, _MESSAGE, "left")
+    turns = messages.join(ordered.with_running(position=running_sum(1)).to_frame(), _MESSAGE, "left")
     return turns.select(
         "thread_id",
         "message_id",

@@ -6,10 +6,11 @@ from foliomark.llm.quotations import link_conversations, quote_levels
 from tests.comparison import rows_of
 from tests.llm.corpus import evaluate, prose, with_clashing_columns
 
+COLUMNS = "thread_id bigint, message_id bigint, role string, text string"
+
 
 def linked(spark, rows):
-    messages = spark.createDataFrame(rows, "thread_id bigint, message_id bigint, role string, text string")
-    return link_conversations(with_clashing_columns(messages.coalesce(2)))
+    return link_conversations(with_clashing_columns(spark.createDataFrame(rows, COLUMNS).coalesce(2)))
 
 
 def quoted(text: str) -> str:
@@ -78,3 +79,17 @@ def test_odd_rows(spark):
         (3, 0, 1, None, "<|im_start|>user\n<|im_end|>\n"),
     ]
     assert linked(spark, []).isEmpty()
+
+
+def test_each_text_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    rows = [(1, 1, "user", "Lunch?"), (1, 2, "user", "> Lunch?\nYes.")]
+    messages = spark.createDataFrame(rows, COLUMNS).coalesce(1).mapInArrow(counted, COLUMNS)
+    assert rows_of(link_conversations(messages), "message_id", "parent_id") == [(1, None), (2, 1)]
+    assert reads.value == len(rows)
