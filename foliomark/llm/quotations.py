@@ -15,7 +15,7 @@ from foliomark.workspace import pin_as_table
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
-_MARKERS = r"^[ \t]*+>[ \t>]*+"
+_MARGIN = "> \t"
 # How mail programs introduce a quote in English, German, French and Spanish.
 _ATTRIBUTION = r"(?i)\b(?:wrote|writes|said|schrieb|a écrit|escribió)[^:]{0,120}:\s*+$"
 _SENTENCE_ENDS = (". ", ".\n", "? ", "?\n", "! ", "!\n", "。", "\n\n")
@@ -29,11 +29,13 @@ def _lines(text: Column) -> Column:
     """Each line's quote ``depth`` and ``content``, without the lines that only introduce a deeper quote."""
 
     def parsed(line: Column) -> Column:
-        def parts(markers: Column) -> Column:
-            depth = F.length(F.translate(markers, " \t", ""))
-            return F.struct(depth.alias("depth"), F.substr(line, F.length(markers) + 1).alias("content"))
+        def parts(content: Column) -> Column:
+            # Cut as bytes, since cutting a string first counts all its characters.
+            margin = F.substring(line.cast("binary"), 1, F.octet_length(line) - F.octet_length(content))
+            depth = F.size(F.split(margin.cast("string"), ">")) - 1
+            return F.struct(depth.alias("depth"), F.when(depth > 0, content).otherwise(line).alias("content"))
 
-        return let(F.regexp_extract(line, _MARKERS, 0), parts)
+        return let(F.ltrim(line, F.lit(_MARGIN)), parts)
 
     def without_attributions(lines: Column) -> Column:
         def is_text(line: Column, place: Column) -> Column:
@@ -74,15 +76,16 @@ def _passages(text: Column) -> Column:
 
     A line break may be mere wrapping or may end an unpunctuated remark, so a sentence counts whole and line by line.
     """
-    cut = F.concat(F.lower(text), F.lit("\n"))
-    for marks, replacement in ((_SENTENCE_ENDS, _CUT), (_SPACES, "")):
-        for mark in marks:
-            cut = F.replace(cut, F.lit(mark), F.lit(replacement))
+    swaps = [[end, _CUT] for end in _SENTENCE_ENDS] + [[space, ""] for space in _SPACES]
+
+    def swapped(cut: Column, swap: Column) -> Column:
+        # Most texts lack most marks, and looking for one is much cheaper than replacing none.
+        return F.when(cut.contains(swap[0]), F.replace(cut, swap[0], swap[1])).otherwise(cut)
 
     def pieces(cut: Column) -> Column:
         return F.array_union(*(F.split(F.replace(cut, F.lit("\n"), F.lit(joint)), _CUT) for joint in ("", _CUT)))
 
-    return F.array_remove(let(cut, pieces), "")
+    return F.array_remove(F.aggregate(F.lit(swaps), F.concat(F.lower(text), F.lit("\n")), swapped, pieces), "")
 
 
 def _parsed(text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 import random
 
-from foliomark.llm.quotations import link_conversations, quote_levels
+from foliomark.llm.quotations import link_conversations, quote_levels, without_quotes
 from tests.comparison import rows_of
 from tests.llm.corpus import evaluate, prose, with_clashing_columns
 
@@ -30,6 +30,11 @@ def test_levels_are_parsed_without_their_attributions(spark):
     ]
 
 
+def test_indented_quotes_go_and_own_indentation_stays(spark):
+    text = "Voilà:\n    été > hiver\n \t> > Déjà?\n>\n\tEnd"
+    assert evaluate(spark, without_quotes, [text, "> all", None]) == ["Voilà:\n    été > hiver\n\tEnd", "", ""]
+
+
 def test_a_thread_by_hand(spark):
     texts = [
         "The build fails on Mondays. Does anyone know why?",
