@@ -20,6 +20,10 @@ from foliomark.workspace import shuffle_partitions
 
 # The first threshold comes from fully scoring this many times k documents that lead after a third of the terms.
 _SEEDS_PER_RESULT = 8
+# With fewer queries than this in a block, indexing a shard costs more than searching it.
+_LEAST_BLOCK = 2**9
+# Cells are hashed to tasks, so several per task even out the collisions.
+_CELLS_PER_TASK = 4
 
 
 class _Postings:
@@ -119,6 +123,15 @@ def _score_type(queries: pa.Table, documents: pa.Table) -> type:
     return np.int32 if largest < 2**30 else np.int64 if largest < 2**62 else object
 
 
+def query_blocks(queries: int, shards: int, tasks: int, block_queries: int) -> int:
+    """How many blocks to deal the queries into: as few as fit in memory and keep all tasks busy.
+
+    Every block costs another copy of all documents in the shuffle, and another index of every shard.
+    """
+    to_fill_tasks = min(math.ceil(_CELLS_PER_TASK * tasks / shards), math.ceil(queries / _LEAST_BLOCK))
+    return max(1, math.ceil(queries / block_queries), to_fill_tasks)
+
+
 def top_k(
     queries: DataFrame,
     documents: DataFrame,
@@ -126,7 +139,7 @@ def top_k(
     *,
     exclude_own_id: bool = False,
     shard_documents: int = 2**15,
-    block_queries: int = 2**9,
+    block_queries: int = 2**15,
 ) -> DataFrame:
     """``(query_id, rank, id, score)`` for each query's ``k`` best documents, or all if there are fewer.
 
@@ -135,18 +148,18 @@ def top_k(
     id or vector take no part. A repeated id counts once, with its least vector. A score beyond the range of a long
     counts as the nearest long. Other columns are ignored, and an empty input gives no rows.
 
-    A task holds about ``shard_documents`` documents and ``block_queries`` queries. Every document is sent to every
-    block, so raise ``block_queries`` for a large batch. Neither changes the result.
+    A task holds about ``shard_documents`` documents and at most about ``block_queries`` queries at a time. Lower
+    them for very long vectors; neither changes the result.
     """
-    shards = max(1, math.ceil(documents.count() / shard_documents))
-    blocks = max(1, math.ceil(queries.count() / block_queries))
+    shards, tasks = max(1, math.ceil(documents.count() / shard_documents)), shuffle_partitions(documents.sparkSession)
+    blocks = query_blocks(queries.count(), shards, tasks, block_queries)
     schema = pa.schema(dict.fromkeys(("query_id", "id", "score"), pa.int64()))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         if not block.num_rows or not shard.num_rows:
             return schema.empty_table()
         index, found = Shard(shard, _score_type(block, shard)), []
-        for query in block.to_pylist():
+        for query in (row for batch in block.to_batches(_LEAST_BLOCK) for row in batch.to_pylist()):
             ids, scores = index.search(query["terms"], query["weights"], k + exclude_own_id)
             found.append((np.full(len(ids), query["id"]), ids, scores))
         query_ids, ids, scores = map(np.concatenate, zip(*found, strict=True))
@@ -158,8 +171,7 @@ def top_k(
             other: F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))),
         }
         # A fixed number of tasks, since adaptive execution would size them by bytes and not by work.
-        dealt = _prepared(rows).withColumns(places).repartition(shuffle_partitions(rows.sparkSession), "shard", "block")
-        return dealt.groupBy("shard", "block")
+        return _prepared(rows).withColumns(places).repartition(tasks, "shard", "block").groupBy("shard", "block")
 
     asking = in_cells(queries, "block", blocks, "shard", shards)
     indexed = in_cells(documents, "shard", shards, "block", blocks)

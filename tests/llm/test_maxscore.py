@@ -50,6 +50,15 @@ def test_non_essential_postings_are_probed_and_never_traversed(monkeypatch):
     assert (ids.tolist(), scores.tolist()) == ([8, 7, 6], [91, 86, 81])
 
 
+@pytest.mark.parametrize(
+    ("asking", "shards", "blocks"),
+    [(0, 1, 1), (300, 1, 1), (10_000, 1, 20), (100_000, 400, 10), (2**20, 30_000, 32)],
+    ids=["no queries", "a small batch", "idle tasks", "just enough cells", "bound by memory"],
+)
+def test_documents_are_copied_no_more_often_than_memory_and_idle_tasks_ask(asking, shards, blocks):
+    assert maxscore.query_blocks(asking, shards, tasks=1000, block_queries=2**15) == blocks
+
+
 def test_odd_rows(spark):
     rows = [(1, {0: 2}), (1, {0: 2}), (2, {0: -3, 1: None}), (3, {}), (4, None), (None, {0: 9}), (5, {0: 2**40})]
     found = maxscore.top_k(vectors(spark, rows[:2] + rows[3:]), vectors(spark, rows), 9)
