@@ -5,7 +5,8 @@ that was trained without that symbol, so every labelled symbol is scored held ou
 
 A sector's word frequencies are blended with those of all texts. A word that a sector has never used then
 counts the same for every such sector, so a text need only meet the sectors that use its words, and the
-commonest of the rest. Sector is free text, and any number of them is fine.
+commonest of the rest. Sector is free text, so a word may have thousands of users. Its leading users give a score
+to beat and a bound on all others, and every sector that the bound does not rule out is scored in full.
 """
 
 from dataclasses import dataclass
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from foliomark.catalog import Table
 from foliomark.models.stored import StoredModel
 from foliomark.operators.keyed import first_per_key, lookup, overall, top_per_key, union_all
-from foliomark.workspace import pin
+from foliomark.workspace import pin, pin_as_table
 
 # How much all texts weigh in a sector's word frequencies, against 1 for its own.
 _BACKGROUND = 1.0
+# Wider than the rounding of scores, so that a bound never rules out a sector that ties.
+_TIE = 1e-6
 
 
 def described_symbols(profiles: DataFrame, known_sectors: DataFrame) -> DataFrame:
@@ -31,79 +34,95 @@ def described_symbols(profiles: DataFrame, known_sectors: DataFrame) -> DataFram
     return pin(texts.join(known_sectors.withColumnRenamed("sector", "known_sector"), "symbol", "left"))
 
 
+def _gain(rate: Column) -> Column:
+    """What a text's ``uses`` of a word add to the score of a sector that uses it at this rate."""
+    return F.col("uses") * F.log1p(rate / (_BACKGROUND * F.col("share")))
+
+
+def _without_own(total: str, own: Column | int) -> Column:
+    return F.col(total) - F.when(F.col("sector") == F.col("known_sector"), own).otherwise(0)
+
+
 @dataclass(frozen=True)
 class SectorModel(StoredModel):
-    """Each word's share of all texts and the sectors that use it most; and each sector's totals."""
+    """Each word's share of all texts, its count in every sector that uses it, and each sector's totals."""
 
     TABLES = (
-        Table(
-            "sector_model_words",
-            """word string, share double, max_sectors int,
-            users array<struct<count: bigint, sector: string, symbol_count: bigint, word_count: bigint>>""",
-        ),
+        Table("sector_model_words", "word string, share double, trailing_rate double"),
+        Table("sector_model_counts", "word string, sector string, count bigint, leads boolean"),
         Table("sector_model_sectors", "sector string, symbol_count bigint, word_count bigint"),
     )
 
     words: DataFrame
+    counts: DataFrame
     sectors: DataFrame
 
     @classmethod
     def fit(cls, symbols: DataFrame, sectors_per_word: int = 64) -> "SectorModel":
         """Count the words of the labelled rows of ``described_symbols``.
 
-        A word speaks for the ``sectors_per_word`` sectors that use it most. For any further ones it is background.
+        The ``sectors_per_word`` sectors that use a word at the highest rate are tried first, and no other exceeds
+        its ``trailing_rate``. Their number changes the work of a prediction, but not its result.
         """
         labelled = symbols.withColumnRenamed("known_sector", "sector").dropna(subset="sector")
         sectors = labelled.groupBy("sector").agg(
             F.count("*").alias("symbol_count"), F.sum(F.array_size("words")).alias("word_count")
         )
         counts = labelled.select("sector", F.explode("words").alias("word")).groupBy("word", "sector").count()
-        # One more than needed, to move up when a symbol's own counts are taken out.
-        leading = top_per_key(counts, ["word"], [F.desc("count"), F.desc("sector")], sectors_per_word + 1, "rank")
-        user = F.struct("count", *sectors.columns)
-        users = lookup(leading, sectors, "sector").groupBy("word").agg(F.collect_list(user).alias("users"))
+        rates = pin_as_table(lookup(counts, sectors, "sector").withColumn("rate", F.col("count") / F.col("word_count")))
+        ranked = top_per_key(rates, ["word"], [F.desc("rate")], sectors_per_word + 1, "rank")
+        trailing = ranked.where(F.col("rank") > sectors_per_word).select("word", F.col("rate").alias("trailing_rate"))
         all_words = overall(symbols, count=F.sum(F.array_size("words")))["count"]
-        shares = symbols.select(F.explode("words").alias("word")).groupBy("word").count()
-        details = {"share": F.col("count") / all_words, "max_sectors": F.lit(sectors_per_word)}
-        return cls(users.join(shares, "word").withColumns(details).drop("count"), sectors)
+        totals = symbols.select(F.explode("words").alias("word")).groupBy("word").count()
+        shares = totals.select("word", (F.col("count") / all_words).alias("share"))
+        words = pin_as_table(shares.join(trailing, "word", "left").fillna({"trailing_rate": 0.0}))
+        leads = (F.col("rate") > F.col("trailing_rate")).alias("leads")
+        return cls(words, lookup(rates, words, "word").select("word", "sector", "count", leads), sectors)
 
     def predict(self, symbols: DataFrame) -> DataFrame:
-        """The likeliest sector of each symbol.
+        """The likeliest of all sectors for each symbol.
 
         A row with a ``known_sector`` must have been part of the fit; its own counts are taken out.
         """
-
-        def without_own(totals: Column, **own: Column | int) -> Column:
-            for name, count in own.items():
-                taken_out = F.when(totals["sector"] == F.col("known_sector"), count).otherwise(0)
-                totals = totals.withField(name, totals[name] - taken_out)
-            return totals
-
-        length = F.array_size("words").alias("length")
-        words = symbols.select("symbol", "known_sector", length, F.explode("words").alias("word"))
-        uses = words.groupBy(words.columns).agg(F.count("*").alias("uses"))
-        users = F.transform(
-            "users", lambda user: without_own(user, count=F.col("uses"), symbol_count=1, word_count=F.col("length"))
-        )
-        leading = F.slice(F.sort_array(users, asc=False), 1, F.col("max_sectors"))
-        gain = F.col("uses") * F.log1p(F.col("count") / F.col("word_count") / (_BACKGROUND * F.col("share")))
-        evidence = (
-            lookup(uses, self.words, "word", "inner")
-            .select("symbol", "uses", "share", F.inline(leading))
-            .where(F.col("count") > 0)
-            .withColumn("gain", gain)
-        )
+        text = ["symbol", "known_sector", F.array_size("words").alias("length")]
+        words = symbols.select(*text, F.explode("words").alias("word"))
+        uses = lookup(words.groupBy(words.columns).agg(F.count("*").alias("uses")), self.words, "word", "inner")
+        uses = pin_as_table(uses.withColumn("slack", _gain(F.col("trailing_rate"))))
         # Two of them, since the commonest sector may fall behind without the symbol itself.
         commonest = self.sectors.orderBy(F.desc("symbol_count"), "sector").limit(2)
-        fallbacks = (
-            symbols.withColumn("common", overall(commonest, all=F.collect_list(F.struct("sector", "symbol_count"))))
-            .select("symbol", F.inline(F.transform("common.all", lambda totals: without_own(totals, symbol_count=1))))
-            .where(F.col("symbol_count") > 0)
-            .withColumn("gain", F.lit(0.0))
-        )
-        terms = union_all(part.select("symbol", "sector", "symbol_count", "gain") for part in (evidence, fallbacks))
-        # Rounding keeps the order of summation from deciding between sectors that tie.
-        score = F.round(F.log(F.max("symbol_count")) + F.sum("gain"), 8).alias("score")
-        best = first_per_key(terms.groupBy("symbol", "sector").agg(score), ["symbol"], [F.desc("score"), "sector"])
+        common = symbols.withColumn("common", overall(commonest, all=F.collect_list("sector")))
+        fallbacks = common.select(*text, F.explode("common.all").alias("sector"))
+        scores = self._scores(self._contending_terms(uses, fallbacks), fallbacks)
+        best = first_per_key(scores, ["symbol"], [F.desc("score"), "sector"])
         predictions = best.select("symbol", F.col("sector").alias("predicted_sector"))
         return symbols.drop("words").join(predictions, "symbol", "left")
+
+    def _scores(self, terms: DataFrame, fallbacks: DataFrame) -> DataFrame:
+        """Each symbol's ``score`` by sector from just these words, and how much of its slack they have ``spent``."""
+        count, size = _without_own("count", F.col("uses")), _without_own("symbol_count", 1)
+        gain = F.when(count > 0, _gain(count / _without_own("word_count", F.col("length")))).otherwise(0.0)
+        # Rounding keeps the order of summation from deciding between sectors that tie.
+        score = F.round(F.log(F.max(size)) + F.sum(gain), 8).alias("score")
+        terms = lookup(union_all([terms, fallbacks]), self.sectors, "sector").where(size > 0)
+        return terms.groupBy("symbol", "sector").agg(score, F.coalesce(F.sum("slack"), F.lit(0.0)).alias("spent"))
+
+    def _contending_terms(self, uses: DataFrame, fallbacks: DataFrame) -> DataFrame:
+        """``uses`` with the word's count in each sector that may be the symbol's likeliest.
+
+        A word adds between 0 and its ``slack`` to a sector that does not lead in it.
+        """
+        partial = pin_as_table(self._scores(lookup(uses, self.counts.where("leads"), "word", "inner"), fallbacks))
+        to_beat = partial.groupBy("symbol").agg(F.max("score").alias("to_beat"))
+        slack = uses.groupBy("symbol").agg(F.sum("slack").alias("slack"))
+        bar = F.col("to_beat") - F.col("slack") - _TIE
+        # Whether even a sector that leads in none of the symbol's words could win.
+        is_open = overall(self.sectors, prior=F.log(F.max("symbol_count")))["prior"] >= bar
+        bars = pin_as_table(to_beat.join(slack, "symbol").select("symbol", bar.alias("bar"), is_open.alias("open")))
+        narrowed = bars.where("not open")
+        in_reach = partial.join(narrowed, "symbol").where("score - spent >= bar").select("symbol", "sector")
+        # Taking a text out can raise its own sector's rates above the bound.
+        own = uses.join(narrowed, "symbol", "left_semi").select("symbol", F.col("known_sector").alias("sector"))
+        contenders = in_reach.unionByName(own).distinct()
+        few = lookup(uses.join(contenders, "symbol"), self.counts, ["word", "sector"], "inner")
+        every = lookup(uses.join(bars.where("open"), "symbol", "left_semi"), self.counts, "word", "inner")
+        return few.unionByName(every)

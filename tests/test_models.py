@@ -126,6 +126,41 @@ def test_sectors_are_predicted_far_better_than_by_guessing(spark, large_data):
     assert (right - commonest) / len(labelled) >= 0.4
 
 
+def _predicted_sectors(spark, texts: list[tuple], **options) -> list[str]:
+    rows = [{"symbol": f"{n:04}", "words": words, "known_sector": sector} for n, (sector, words) in enumerate(texts)]
+    symbols = literal_rows(spark, rows, "symbol string, words array<string>, known_sector string")
+    found = SectorModel.fit(symbols, **options).predict(symbols)
+    return [sector for _, sector in rows_of(found, "symbol", "predicted_sector")]
+
+
+def _plain_naive_bayes(texts: list[tuple]) -> list[str]:
+    """Each text scored against every sector of all the other texts."""
+    background, predictions = Counter(word for _, words in texts for word in words), []
+    for place, (_, words) in enumerate(texts):
+        others, scores = texts[:place] + texts[place + 1 :], {}
+        for sector, size in Counter(label for label, _ in others if label).items():
+            counts = Counter(word for label, text in others if label == sector for word in text)
+            rates = [counts[word] / max(1, counts.total()) + background[word] / background.total() for word in words]
+            scores[sector] = round(np.log(size) + np.log(rates).sum(), 8)
+        predictions.append(max(sorted(scores), key=scores.get))
+    return predictions
+
+
+def test_a_word_counts_for_each_of_a_hundred_sectors_that_share_it(spark):
+    shared = [f"shared{n}" for n in range(20)]
+    texts = [(f"sector{n}", [*shared, f"own{n}"]) for n in range(100)] * 2
+    assert _predicted_sectors(spark, texts) == [sector for sector, _ in texts]
+
+
+@pytest.mark.parametrize("sectors_per_word", [2, 64])
+def test_sectors_equal_plain_naive_bayes_however_many_are_tried_first(spark, sectors_per_word):
+    draw, texts = np.random.default_rng(5), [("wordless", []), (None, ["unheard"])]
+    for number in draw.integers(100, size=300):
+        words = [f"shared{n}" for n in draw.integers(12, size=draw.integers(25))] + [f"own{number}"] * draw.integers(4)
+        texts.append((f"sector{number}" if draw.random() < 0.9 else None, words))
+    assert _predicted_sectors(spark, texts, sectors_per_word=sectors_per_word) == _plain_naive_bayes(texts)
+
+
 def test_a_symbol_is_scored_as_if_its_label_had_been_left_out(spark):
     texts = [("Tech", "chips code"), ("Tech", "chips bread"), ("Food", "bread bread"), ("Mines", "ore"), (None, "")]
 
