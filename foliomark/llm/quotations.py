@@ -2,15 +2,15 @@
 
 Mail and forum archives rarely say which message answers which, but their quotes do. Each text is parsed into its
 levels of ``>`` quoting. Every sentence of a level is normalised and hashed, so a quote is found even if it was cut
-down or wrapped anew. Only these digests are joined, each to the one message that first wrote it.
+down or wrapped anew. Only these digests are joined. Any earlier message that wrote a passage may be its original.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomark.llm.expressions import let, or_empty
 from foliomark.operators.keyed import lookup, union_all
-from foliomark.operators.ordered import OrderedGroups, running_sum
+from foliomark.operators.ordered import OrderedGroups, running_max, running_sum
 from foliomark.workspace import pin_as_table
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
@@ -22,6 +22,7 @@ _SENTENCE_ENDS = (". ", ".\n", "? ", "?\n", "! ", "!\n", "。", "\n\n")
 _SPACES = (" ", "\t", "\N{NO-BREAK SPACE}")
 _CUT = "\x1e"
 _MESSAGE = ["thread", "message"]
+_PASSAGE = ["digest", "thread", "depth"]
 _LAST_ID = 2**63 - 1
 
 
@@ -113,13 +114,63 @@ def _parsed(text: Column) -> Column:
 
 
 def _parents(messages: DataFrame) -> DataFrame:
-    """Each reply's ``parent``: of the earlier messages quoted least deeply, the one quoted most, then the latest."""
+    """Each reply's ``parent``: of the earlier messages quoted least deeply, the one quoted most.
+
+    Among equals it is the one whose own quotes account for most of the deeper levels, and then the latest.
+    """
     written, key = messages.select(*_MESSAGE, F.explode("written").alias("digest")), ["digest", "thread"]
-    originals = written.groupBy(key).agg(F.min("message").alias("parent"))
-    matches = lookup(messages.select(*_MESSAGE, F.inline("quoted")), originals, key, "inner").where("parent < message")
-    evidence = matches.groupBy(*_MESSAGE, "parent", "depth").agg(F.sum("length").alias("length"))
-    best = F.max(F.struct(-F.col("depth"), "length", "parent"))["parent"]
-    return evidence.groupBy(_MESSAGE).agg(best.alias("parent"))
+    quoted = messages.select(*_MESSAGE, F.inline("quoted"))
+    writers = written.groupBy(key).agg(F.min("message").alias("first"), F.max("message").alias("last"))
+    matches = lookup(quoted, writers, key, "inner").where("first < message")
+    # A message that wrote all of a level, and some of it alone, has no rival.
+    unrivalled = (F.min("first") == F.max("first")) & (F.min("last") == F.min("first"))
+    levels = matches.groupBy(*_MESSAGE, "depth").agg(F.when(unrivalled, F.min("first")).alias("parent"))
+    nearest = levels.groupBy(_MESSAGE).agg(F.min("depth").alias("top"), F.min_by("parent", "depth").alias("parent"))
+    replies = pin_as_table(nearest)
+    certain, doubtful = replies.dropna(subset="parent").drop("top"), replies.where("parent is null").drop("parent")
+    if doubtful.isEmpty():
+        return certain
+    # Depths are counted as they would be in the parent.
+    asked = quoted.join(doubtful, _MESSAGE).withColumn("depth", F.col("depth") - F.col("top")).where("depth >= 0")
+    asked = pin_as_table(asked.drop("top").distinct())
+    held = written.withColumn("depth", F.lit(0)).unionByName(quoted.drop("length"))
+    held = held.join(asked.select(_PASSAGE).distinct(), _PASSAGE).withColumnRenamed("message", "parent")
+    return certain.unionByName(_best_holders(asked, pin_as_table(held.distinct())))
+
+
+def _with_earlier_holders(asked: DataFrame, held: DataFrame) -> DataFrame:
+    """The ``asked`` passages that earlier messages hold, with the number of these ``holders`` and the ``latest``."""
+    events = union_all([asked, held.withColumn("message", F.col("parent"))])
+    ordered = OrderedGroups.of(events, _PASSAGE, ["message", F.asc_nulls_first("parent")]).with_running(
+        latest=running_max(F.col("parent")), holders=running_sum(F.col("parent").isNotNull().cast("int"))
+    )
+    return ordered.to_frame().where("parent is null and holders > 0").drop("parent")
+
+
+def _best_holders(asked: DataFrame, held: DataFrame) -> DataFrame:
+    """Each message's earlier ``parent`` that holds most of its passages at depth 0, then deeper, then the latest.
+
+    The latest holder of the rarest passage is tried first. If it holds them all, no other can do better, and a remark
+    that many repeat makes no pairs. Otherwise every message that could match it is scored.
+    """
+    reply, candidate = Window.partitionBy(_MESSAGE), [*_MESSAGE, "parent"]
+    guess = F.min(F.struct("holders", "latest")).over(reply)["latest"]
+    own_length = F.when(F.col("depth") == 0, F.col("length")).otherwise(0)
+    # A message that wrote only passages which together fall short of the guess's cannot win.
+    so_far = F.sum(own_length).over(reply.orderBy(F.desc("holders"), "digest"))
+    decisive = (F.col("depth") == 0) & (so_far >= F.sum(F.when(F.col("holds"), own_length).otherwise(0)).over(reply))
+    tried = pin_as_table(
+        _with_earlier_holders(asked, held)
+        .withColumn("parent", guess)
+        .join(held.withColumn("holds", F.lit(True)), [*_PASSAGE, "parent"], "left")
+        .withColumns({"settled": F.every(F.col("holds").isNotNull()).over(reply), "decisive": decisive})
+    )
+    unsettled = tried.where("not settled").drop("parent")
+    rivals = unsettled.where("decisive").join(held, _PASSAGE).where("parent < message").select(candidate).distinct()
+    shared = rivals.join(unsettled, _MESSAGE).join(held, [*_PASSAGE, "parent"], "left_semi")
+    evidence = shared.groupBy(candidate).agg(F.sum(own_length).alias("own"), F.sum("length").alias("all"))
+    best = evidence.groupBy(_MESSAGE).agg(F.max(F.struct("own", "all", "parent"))["parent"].alias("parent"))
+    return tried.where("settled").select(candidate).distinct().unionByName(best)
 
 
 def _with_roots(replies: DataFrame) -> DataFrame:

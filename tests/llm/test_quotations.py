@@ -73,6 +73,36 @@ def test_a_deep_and_bushy_tree_is_recovered(spark):
     ]
 
 
+def test_nested_quotes_tell_the_writers_of_a_repeated_remark_apart(spark):
+    own = ["Once upon a time.", "Go on.", "There was a fox.", "Go on.", "It ran away.", "There was a hen."]
+    parents, texts = [None, 0, 1, 2, 3, 1], []
+    for text, parent in zip(own, parents, strict=True):
+        texts.append(text if parent is None else f"{text}\n{quoted(texts[parent])}")
+    found = linked(spark, [(1, number, "user", text) for number, text in enumerate(texts)])
+    assert rows_of(found, "message_id", "parent_id") == list(enumerate(parents))
+
+
+def test_parents_among_repeated_sentences_equal_a_comparison_of_all_pairs(spark):
+    draw, sentences = random.Random(7), ["ha" * length for length in range(1, 13)]
+    messages = [[set(draw.sample(sentences, draw.randrange(4))) for _ in range(3)] for _ in range(150)]
+
+    def parent(number: int) -> int | None:
+        ranks = []
+        for earlier in range(number):
+            for top in (1, 2):
+                levels = zip(messages[number][top:], messages[earlier], strict=False)
+                lengths = [sum(map(len, asked & held)) for asked, held in levels]
+                if lengths[0]:
+                    ranks.append((-top, lengths[0], sum(lengths), earlier))
+        return max(ranks)[-1] if ranks else None
+
+    def text(levels: list[set[str]]) -> str:
+        return "\n".join(f"{'> ' * depth}{line}." for depth, level in enumerate(levels) for line in sorted(level))
+
+    found = linked(spark, [(1, number, "user", text(levels)) for number, levels in enumerate(messages)])
+    assert rows_of(found, "message_id", "parent_id") == [(number, parent(number)) for number in range(len(messages))]
+
+
 def test_odd_rows(spark):
     long = prose(1, 60_000)
     reply = (None, 2, "assistant", f"{quoted(long[-300:])}\nAgreed.")
