@@ -3,7 +3,8 @@
 Once a return series is centred and scaled to length 1, a correlation is a dot product. The symbols are
 divided into cells around sampled centres, and each is compared only with the members of the cells
 nearest to it. How many cells that takes depends on the data, so it is measured first: a sample of
-symbols is searched exactly, and the search goes as deep as needed to come within a tolerance of that.
+symbols is searched exactly, and the search goes as deep as needed to find a given share of their true
+neighbours and to come within a tolerance of their correlations.
 There are as many cells as the square root of the symbols, and a crowded one is split over several tasks.
 
 The functions that run in tasks are closures, so that executors need NumPy but not this package.
@@ -16,7 +17,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from foliomark.functions.evaluation import literal_array
@@ -29,6 +30,8 @@ from foliomark.workspace import pin
 _SHORTFALL_RANGE = 0.32
 # The most correlations that a task computes at once.
 _SCORES_AT_ONCE = 4_000_000
+# Correlations this close differ only by rounding, so either neighbour is a true one.
+_TIE = 1e-12
 _MATCHES = "symbol string, neighbour string, correlation double"
 
 
@@ -122,8 +125,8 @@ def _best_matcher(count: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataF
     return best_matches
 
 
-def _needed_depth(members: DataFrame, size: int, cells: _Cells, count: int, tolerance: float) -> int:
-    """How many cells each symbol must search for a trial sample to come within ``tolerance`` of exact."""
+def _needed_depth(members: DataFrame, size: int, cells: _Cells, count: int, tolerance: float, recall: float) -> int:
+    """How many cells each symbol must search for a trial sample to meet both ``recall`` and ``tolerance``."""
     names, series = _sample(members, math.ceil((_SHORTFALL_RANGE / tolerance) ** 2), size, "trial")
     cell_depth = np.argsort(cells.ranker()(pd.Series(names), series), axis=1)
     total = len(cells.centres)
@@ -144,8 +147,20 @@ def _needed_depth(members: DataFrame, size: int, cells: _Cells, count: int, tole
 
     trials = members.mapInPandas(best_by_depth, "depth bigint, trial bigint, correlation double")
     top = top_per_key(trials, ["depth", "trial"], [F.desc("correlation")], count, "rank")
-    quality = dict(top.groupBy("depth").agg(F.avg("correlation")).collect())
-    return min(depth for depth, mean in quality.items() if mean >= quality[total] - tolerance)
+    exact, trial = F.when(F.col("depth") == total, F.col("correlation")), Window.partitionBy("trial")
+    is_true = F.col("correlation") >= F.min(exact).over(trial) - _TIE
+    by_trial = (
+        top.withColumns({"is_true": is_true, "wanted": F.count(exact).over(trial)})
+        .groupBy("depth", "trial")
+        .agg(F.avg("correlation").alias("mean"), (F.count_if("is_true") / F.max("wanted")).alias("share"))
+    )
+    # A trial that finds nothing at a depth has no row there, and counts as 0.
+    share, square = (F.sum(F.col("share") ** power) / len(names) for power in (1, 2))
+    # Two standard errors are taken off, so that a lucky sample does not stop the search early.
+    error = F.sqrt(F.greatest(square - share**2, F.lit(0.0)) * (1 / len(names) - 1 / size))
+    quality = by_trial.groupBy("depth").agg(F.avg("mean"), share - 2 * error).collect()
+    _, best, _ = max(quality)
+    return min((depth for depth, mean, found in quality if mean >= best - tolerance and found >= recall), default=total)
 
 
 def _matches(
@@ -172,11 +187,12 @@ def _cell_sizes(rows: DataFrame, cells: int) -> list[int]:
 
 
 def correlated_symbols(
-    series: DataFrame, count: int = 5, tolerance: float = 0.02, group_rows: int = 10_000
+    series: DataFrame, count: int = 5, tolerance: float = 0.02, group_rows: int = 10_000, recall: float = 0.9
 ) -> DataFrame:
     """For each row of ``unit_series``, ``count`` others that moved alike, with their true correlations.
 
-    On average, the correlations fall short of those of the exact best ones by about ``tolerance`` at most.
+    On average, the correlations fall short of those of the exact best ones by about ``tolerance`` at most,
+    and at least the share ``recall`` of those is found. Both are judged on a sample of the symbols.
     ``group_rows`` bounds what a task holds at once, and does not change the result.
     """
     series = pin(series)
@@ -189,7 +205,7 @@ def correlated_symbols(
         sizes = _cell_sizes(members, len(cells.centres))
         # This many cells hold enough other symbols even if they are the smallest ones.
         enough = int(np.searchsorted(np.cumsum(sorted(sizes)), count + 1)) + 1
-        depth = max(_needed_depth(members, size, cells, count, tolerance), enough)
+        depth = max(_needed_depth(members, size, cells, count, tolerance, recall), enough)
         asking = pin(series.withColumn("cell", cells.nearest(depth))).withColumn("cell", F.explode("cell"))
         matches = _matches(members, asking, sizes, count, group_rows)
     ranked = top_per_key(matches, ["symbol"], [F.desc("correlation"), "neighbour"], count, "neighbour_rank")

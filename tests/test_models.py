@@ -57,6 +57,17 @@ def test_neighbours_in_pure_noise_with_a_crowd_of_copies(spark, size):
     _assert_good_neighbours(found.toPandas(), series)
 
 
+def test_nine_in_ten_true_neighbours_are_found_in_pure_noise(spark):
+    noise = np.random.default_rng(2).normal(size=(1_000, 65))
+    noise /= np.linalg.norm(noise, axis=1, keepdims=True)
+    exact = noise @ noise.T
+    np.fill_diagonal(exact, -np.inf)
+    true = {(str(n), str(other)) for n, others in enumerate(np.argsort(exact)[:, -5:]) for other in others}
+    rows = [{"symbol": str(n), "series": row.tolist()} for n, row in enumerate(noise)]
+    found = neighbours.correlated_symbols(literal_rows(spark, rows, "symbol string, series array<double>"))
+    assert len(true.intersection(rows_of(found, "symbol", "neighbour"))) >= 0.9 * len(true)
+
+
 def test_quantiles_are_prices_of_nearly_the_right_rank(spark):
     prices = spark.range(1, 100_001, numPartitions=7).select(
         F.lit("A").alias("symbol"),
