@@ -6,6 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foliomark.workspace import pin_as_table
+
+# The most key hashes that are broadcast. More of them are joined by shuffle.
+_MAX_BROADCAST_HASHES = 2**20
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
@@ -44,6 +49,35 @@ def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
     return rows.join(known, keys, "left_anti")
 
 
+def _pinned_hashes(hashes: DataFrame) -> DataFrame:
+    hashes = pin_as_table(hashes)
+    return F.broadcast(hashes) if hashes.count() <= _MAX_BROADCAST_HASHES else hashes
+
+
+def possible_matches(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``stored`` keys that hash like one of ``rows``: all that an exact comparison could find among them."""
+    hashes = _pinned_hashes(rows.select(F.xxhash64(*key).alias("_hash")).distinct())
+    return stored.select(*key).join(hashes, F.xxhash64(*key) == F.col("_hash"), "left_semi")
+
+
+def split_off_rivals(
+    rows: DataFrame, keys: Sequence[Sequence[str]], *others: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that certainly share none of their ``keys`` with another row, here or in ``others``; and the rest.
+
+    Only hashes of the keys are shuffled to tell. Keys that merely hash alike end up among the rest, which the
+    caller compares exactly. ``rows`` are read more than once and must be the same each time.
+    """
+    hashes = [F.xxhash64(F.lit(number), *key) for number, key in enumerate(keys)]
+    every = union_all(part.select(F.explode(F.array(*hashes)).alias("_hash")) for part in (rows, *others))
+    shared = _pinned_hashes(every.groupBy("_hash").count().where("count > 1").drop("count"))
+    flagged = rows.withColumn("_rival", F.lit(False))
+    for key_hash in hashes:
+        flagged = flagged.join(shared, key_hash == F.col("_hash"), "left")
+        flagged = flagged.withColumn("_rival", F.col("_rival") | F.col("_hash").isNotNull()).drop("_hash")
+    return flagged.where("NOT _rival").drop("_rival"), flagged.where("_rival").drop("_rival")
+
+
 def overall(rows: DataFrame, /, **aggregates: Column) -> Column:
     """Aggregates over all of ``rows`` as one struct, usable in another DataFrame's expressions."""
     return rows.agg(F.struct(*(value.alias(name) for name, value in aggregates.items()))).scalar()

@@ -27,6 +27,8 @@ MERGED_HOLDINGS = HOLDINGS.extended("change string")
 
 # What a holding says about its position, besides its key and audit columns.
 POSITION_FIELDS = ("shares", "avg_cost", "sector", "industry", "asset_class", "currency")
+# Up to this share of a batch, its rejects are too few to fill the files of the tasks that hold them.
+_SPARSE_SHARE = 0.1
 
 
 class LoadRefusedError(RuntimeError):
@@ -169,8 +171,9 @@ def append_unique(run: Run, table: Table, rows: DataFrame, step: str = "append_u
     Returns the quarantined rows, as ``constraints.screen_unique`` marks them.
     """
     screened = constraints.screen_unique(rows, run.store.read(table), table.unique)
+    offered, refused = screened.agg(F.count("*"), F.count("reason")).first()
     # The quarantine goes first: after the append, a resumed run would find every row stored.
-    quarantine = run.quarantine(step, f"{table.name}_keys", rejected(screened))
+    quarantine = run.quarantine(step, f"{table.name}_keys", rejected(screened), refused <= _SPARSE_SHARE * offered)
     run.store.append(table, accepted(screened), run.label(step))
     return run.store.rows_written(quarantine, run.label(step))
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from foliomark import catalog
 from foliomark.catalog import Table
 from foliomark.functions import money
-from foliomark.operators.keyed import lookup
+from foliomark.operators.keyed import lookup, possible_matches, split_off_rivals, union_all
 from foliomark.quality.rules import RowRule, describe_violations, max_length, not_null
 from foliomark.settings import Settings
-from foliomark.workspace import pin_as_table
+from foliomark.workspace import COMPACT_CODEC, pin_as_table
 
 # The inclusive range of prices that the price table stores.
 STORABLE_PRICES = (Decimal("0.01"), Decimal("100000"))
@@ -182,35 +182,59 @@ def screen_keys(feed: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return lookup(feed, known_keys, key).select(*feed.columns, first, reason.alias("reason"))
 
 
+def _marked(rows: DataFrame, breaks: Column, why: str, key: Sequence[str]) -> DataFrame:
+    marks = {"reason": why, "broken_key": ",".join(key)}
+    return rows.withColumns({name: F.coalesce(name, F.when(breaks, mark)) for name, mark in marks.items()})
+
+
+def _mark_stored(rows: DataFrame, stored: DataFrame, key: list[str], skewed: bool) -> DataFrame:
+    known = stored.select(key).distinct().withColumn("_known", F.lit(True))
+    rows = lookup(rows, known, key) if skewed else rows.join(known, key, "left")
+    return _marked(rows, F.col("_known"), "id_stored" if key == ["id"] else "key_stored", key).drop("_known")
+
+
+def _mark_repeated(rows: DataFrame, columns: list[str], keys: list[list[str]]) -> DataFrame:
+    reason, copies = F.col("reason"), F.col("copies")
+    precedence = F.struct("id", F.xxhash64(F.to_json(F.struct(columns))).alias("content"))
+    for key in keys:
+        remaining = rows.where(reason.isNull())
+        groups = remaining.groupBy(key).agg(F.min(precedence).alias("_first"), F.count("*").alias("_n"))
+        rows = lookup(rows, groups.where("_n > 1").drop("_n"), key)
+        rows = _marked(rows, precedence > F.col("_first"), "repeated", key).drop("_first")
+    has_spares = reason.isNull() & (copies > 1)
+    rows = rows.withColumn("_spare", F.explode(F.when(has_spares, F.lit([False, True])).otherwise(F.lit([False]))))
+    counted = F.when(F.col("_spare"), copies - 1).when(reason.isNull(), 1).otherwise(copies)
+    return _marked(rows.withColumn("copies", counted), F.col("_spare"), "repeated", keys[0]).drop("_spare")
+
+
 def screen_unique(rows: DataFrame, stored: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     """Reject the rows that would give a table two with one of its ``keys``, of which the id comes first.
 
     The reasons, in this order, are ``id_stored``, ``key_stored`` and, among the rest, ``repeated`` for all but the
     least id of a key. Adds the ``broken_key``. Exact copies are folded into one row that says how many ``copies``
     it stands for, so a flood of them costs nothing. A key with a null in it equals no other.
+
+    Only rows that may share a key within the batch are compared with each other. The others just meet the stored
+    keys, until one is found, and are not shuffled at all if nothing is stored.
     """
-    columns, reason, copies = rows.columns, F.col("reason"), F.col("copies")
+    columns, keys = rows.columns, [list(key) for key in keys]
     unmarked = dict.fromkeys(("reason", "broken_key"), F.lit(None).cast("string"))
-    rows = rows.groupBy(columns).agg(F.count("*").alias("copies")).withColumns(unmarked)
-
-    def marked(rows: DataFrame, breaks: Column, why: str, key: Sequence[str]) -> DataFrame:
-        marks = {"reason": why, "broken_key": ",".join(key)}
-        return rows.withColumns({name: F.coalesce(name, F.when(breaks, mark)) for name, mark in marks.items()})
-
-    for key in map(list, keys):
-        known = stored.select(key).distinct().withColumn("_known", F.lit(True))
-        rows = marked(lookup(rows, known, key), F.col("_known"), "id_stored" if key == ["id"] else "key_stored", key)
-        rows = rows.drop("_known")
-    rows, precedence = pin_as_table(rows), F.struct("id", F.xxhash64(F.to_json(F.struct(columns))).alias("content"))
-    for key in map(list, keys):
-        remaining = rows.where(reason.isNull())
-        groups = remaining.groupBy(key).agg(F.min(precedence).alias("_first"), F.count("*").alias("_n"))
-        rows = lookup(rows, groups.where("_n > 1").drop("_n"), key)
-        rows = marked(rows, precedence > F.col("_first"), "repeated", key).drop("_first")
-    has_spares = reason.isNull() & (copies > 1)
-    rows = rows.withColumn("_spare", F.explode(F.when(has_spares, F.lit([False, True])).otherwise(F.lit([False]))))
-    counted = F.when(F.col("_spare"), copies - 1).when(reason.isNull(), 1).otherwise(copies)
-    return marked(rows.withColumn("copies", counted), F.col("_spare"), "repeated", keys[0]).drop("_spare")
+    single, rivals = split_off_rivals(rows, keys)
+    single = single.withColumns({"copies": F.lit(1).cast("bigint"), **unmarked})
+    rivals = rivals.groupBy(columns).agg(F.count("*").alias("copies")).withColumns(unmarked)
+    rivals, turned_away = pin_as_table(rivals, COMPACT_CODEC), []
+    has_rivals = not rivals.isEmpty()
+    if not stored.isEmpty():
+        for key in keys:
+            single = pin_as_table(_mark_stored(single, stored, key, skewed=False), COMPACT_CODEC)
+            turned_away.append(rejected(single))
+            single = single.where(F.col("reason").isNull())
+            if has_rivals:
+                known = possible_matches(stored, rivals, key)
+                rivals = pin_as_table(_mark_stored(rivals, known, key, skewed=True), COMPACT_CODEC)
+    if has_rivals:
+        rivals = pin_as_table(_mark_repeated(rivals, columns, keys), COMPACT_CODEC)
+    return union_all([single, *turned_away, rivals]).select(*columns, "copies", *unmarked)
 
 
 def accepted(screened: DataFrame) -> DataFrame:
