@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 from foliomark.functions.dates import month_number, utc_date
 from foliomark.functions.money import BULK_PRICE, BULK_SHARES, or_zero, ratio
 from foliomark.operators.keyed import lookup, union_all
+from foliomark.operators.ordered import sorted_ranges
 from foliomark.operators.staging import active_holdings, valid_ticks
 from foliomark.settings import Settings
-from foliomark.workspace import pin, shuffle_partitions
+from foliomark.workspace import pin, pin_as_table, shuffle_partitions
 
 # The most memory that a broadcast price history may take, and what one symbol's day takes in it.
 _MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_DAY = 40
+# The most memory that one month's prices may take for a task to hash them. A larger month is sorted.
+_MAX_HASHED_BYTES = 512 * 2**20
+# Accounts are dealt into at least so many groups when the price history is not broadcast.
+_MIN_ACCOUNT_GROUPS = 4
 
 
 def daily_closes(ticks: DataFrame, settings: Settings) -> DataFrame:
@@ -78,19 +83,36 @@ def held_throughout(holdings: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _with_months(held: DataFrame, months: DataFrame) -> DataFrame:
-    """Give each month of a position its symbol's ``days``, partitioned for summing up per account.
+def _with_months(spans: DataFrame, months: DataFrame, month_count: int) -> DataFrame:
+    """Give each of a span's ``months`` its symbol's ``days``, partitioned for summing up per account.
 
-    A short history is broadcast, so that it never travels with the positions. A long one is joined by
-    shuffle and then moves once more, still packed. Going by month splits both a widely held symbol and
-    a huge account.
+    Prices never travel with the positions, which would repeat them for every holder. A short history is
+    broadcast. With a long one, a ``block`` is one month of one group of accounts, and receives that month of
+    each symbol that the group holds, once. The groups follow the session's shuffle partitions, not the data.
+    Going by month splits both a widely held symbol and a huge account.
     """
-    months, key = pin(months), ["symbol", "month"]
+    months, key, tasks = pin_as_table(months), ["symbol", "month"], shuffle_partitions(spans.sparkSession)
     size = F.sum(F.octet_length("symbol") + (F.array_size("days") + 1) * _BYTES_PER_DAY)
-    if months.agg(or_zero(size)).first()[0] <= _MAX_BROADCAST_BYTES:
-        spread = held.repartition(shuffle_partitions(held.sparkSession), "account_id", "month")
-        return spread.join(F.broadcast(months), key)
-    return held.join(months.hint("merge"), key).repartition("account_id", "month")
+    sizes = [month_size for _, month_size in months.groupBy("month").agg(or_zero(size)).collect()]
+    if sum(sizes) <= _MAX_BROADCAST_BYTES:
+        held = spans.withColumn("month", F.explode("months")).withColumn("block", F.lit(0))
+        return held.repartition(tasks, "account_id", "month").join(F.broadcast(months), key)
+
+    groups = max(_MIN_ACCOUNT_GROUPS, tasks // (2 * month_count))
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        block = F.col("group") * month_count + F.col("month") % month_count
+        return rows.withColumn("block", block).drop("group", "month").repartitionById(groups * month_count, "block")
+
+    # With an account's rows side by side, a task that runs out of memory spills finished sums, not their terms.
+    grouped = spans.withColumn("group", F.pmod(F.xxhash64("account_id"), groups).cast("int"))
+    spans = pin_as_table(sorted_ranges(grouped, ["account_id", "symbol"]))
+    wanted = spans.select("symbol", "group").distinct().groupBy("symbol").agg(F.collect_list("group").alias("groups"))
+    prices = months.join(wanted.hint("merge"), "symbol").select(*key, "days", F.explode("groups").alias("group"))
+    strategy = "shuffle_hash" if max(sizes) <= _MAX_HASHED_BYTES else "merge"
+    held = in_blocks(spans.withColumn("month", F.explode("months")))
+    joined = held.join(in_blocks(prices).hint(strategy), ["block", "symbol"])
+    return joined.withColumn("month", F.col("block") % month_count)
 
 
 def account_returns(spans: DataFrame, returns: DataFrame, settings: Settings, exact_amounts: bool = False) -> DataFrame:
@@ -113,21 +135,21 @@ def account_returns(spans: DataFrame, returns: DataFrame, settings: Settings, ex
     months = returns.groupBy("symbol", month(day).alias("month")).agg(
         F.collect_list(F.struct(day, previous.cast(price_type).alias("previous"), change)).alias("days")
     )
-    held = spans.withColumn("shares", F.col("shares").cast(shares_type)).withColumn(
-        "month", F.explode(F.sequence(month("held_after"), month("held_through")))
+    held = spans.withColumns(
+        {"shares": F.col("shares").cast(shares_type), "months": F.sequence(month("held_after"), month("held_through"))}
     )
     return (
-        _with_months(held, months)
+        _with_months(held, months, 12 * settings.lookback_years + 1)
         .select("*", F.inline("days"))
         .where((day > F.col("held_after")) & (day <= F.coalesce("held_through", day)))
-        .groupBy("account_id", "month", day)
+        .groupBy("account_id", "block", "month", day)
         .agg(
             F.count("*").alias("position_count"),
             F.sum(F.col("shares") * F.col("previous")).alias("start_value"),
             F.sum(F.col("shares") * F.col("change")).alias("daily_pnl"),
         )
         .withColumn("daily_return", ratio("daily_pnl", "start_value"))
-        .drop("month")
+        .drop("block", "month")
     )
 
 
