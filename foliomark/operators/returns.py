@@ -169,9 +169,12 @@ def sharpe_ratio(account_days: DataFrame, settings: Settings) -> DataFrame:
 
 
 def benchmark_alpha(account_days: DataFrame, benchmark_days: DataFrame) -> DataFrame:
-    """Each account's compounded return less the benchmark's, over the days on which both have one."""
+    """Each account's compounded return less the benchmark's, over the days on which both have one.
+
+    The benchmark has one row per day, so it is broadcast and the accounts' days stay where they are.
+    """
     return (
-        lookup(account_days, benchmark_days, "price_date", "inner")
+        account_days.join(F.broadcast(benchmark_days), "price_date")
         .groupBy("account_id")
         .agg(
             F.count("*").alias("common_days"),

@@ -44,3 +44,7 @@ def _shuffled_for_right_result(spark, name: str, folder: str) -> int:
 
 def test_prices_are_not_shuffled_once_per_holder(spark, widely_held):
     assert _shuffled_for_right_result(spark, "sharpe_ratio", widely_held) < 2 * POSITION_DAYS
+
+
+def test_the_benchmark_comes_to_the_accounts_days(spark, widely_held):
+    assert _shuffled_for_right_result(spark, "benchmark_alpha", widely_held) < 2 * POSITION_DAYS
