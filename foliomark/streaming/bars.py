@@ -6,14 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from foliomark.catalog import BY_TICK_MONTH, Partitioning, Table
 from foliomark.functions.dates import month_label, utc_date
-from foliomark.functions.money import ratio
-from foliomark.operators.keyed import union_all
+from foliomark.functions.money import or_zero, ratio
 from foliomark.operators.staging import plausible_ticks
 from foliomark.plans.run import Run
 from foliomark.settings import Settings
 from foliomark.sources.store import Store
 from foliomark.streaming.batches import each_batch, first_deliveries
-from foliomark.workspace import pin
 
 # Both tables are sorted by time, so a batch reads only the row groups of its own days.
 COUNTED_TICKS = Table(
@@ -37,43 +35,47 @@ DAILY_BARS = Table(
 MERGE_COLUMNS = ("turnover", "first_tick", "last_tick")
 
 
-def _one_tick_bars(ticks: DataFrame) -> DataFrame:
+def _bars(ticks: DataFrame) -> DataFrame:
+    """One bar per symbol and ``price_date`` of ``ticks``."""
     volume, place = F.greatest("volume", F.lit(0)), F.struct("price_timestamp", "id")
-    return ticks.select(
-        "symbol",
-        utc_date("price_timestamp").alias("price_date"),
-        *(F.col("price").alias(name) for name in ("open_price", "high_price", "low_price", "close_price")),
-        F.lit(1).alias("tick_count"),
-        volume.alias("volume"),
-        (F.col("price") * volume).alias("turnover"),
-        place.alias("first_tick"),
-        place.alias("last_tick"),
+    return ticks.groupBy(*DAILY_BARS.key).agg(
+        F.min_by("price", place).alias("open_price"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max_by("price", place).alias("close_price"),
+        F.count("*").alias("tick_count"),
+        F.sum(volume).alias("volume"),
+        F.sum(F.col("price") * volume).alias("turnover"),
+        F.min(place).alias("first_tick"),
+        F.max(place).alias("last_tick"),
     )
 
 
-def _merged(bars: DataFrame) -> DataFrame:
-    """One bar per symbol and day from any number of partial ones."""
-    return bars.groupBy(*DAILY_BARS.key).agg(
-        F.min_by("open_price", "first_tick").alias("open_price"),
-        F.max("high_price").alias("high_price"),
-        F.min("low_price").alias("low_price"),
-        F.max_by("close_price", "last_tick").alias("close_price"),
-        F.sum("tick_count").alias("tick_count"),
-        F.sum("volume").alias("volume"),
-        ratio(F.sum("turnover"), F.sum("volume")).alias("vwap"),
-        F.sum("turnover").alias("turnover"),
-        F.min("first_tick").alias("first_tick"),
-        F.max("last_tick").alias("last_tick"),
+def _merged(additions: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each of ``additions`` combined with the stored bar of its symbol and day, if there is one."""
+    key, old = list(DAILY_BARS.key), F.col("old")
+    combined = {
+        "open_price": F.when(old.first_tick < F.col("first_tick"), old.open_price).otherwise(F.col("open_price")),
+        "close_price": F.when(old.last_tick > F.col("last_tick"), old.close_price).otherwise(F.col("close_price")),
+        **{name: F.least(name, old[name]) for name in ("low_price", "first_tick")},
+        **{name: F.greatest(name, old[name]) for name in ("high_price", "last_tick")},
+        **{name: F.col(name) + or_zero(old[name]) for name in ("tick_count", "volume", "turnover")},
+    }
+    return (
+        additions.join(stored.select(*key, F.struct(*combined).alias("old")), key, "left")
+        .withColumns(combined)
+        .withColumn("vwap", ratio("turnover", "volume"))
+        .drop("old")
     )
 
 
 def _update_bars(run: Run, ticks: DataFrame) -> None:
-    additions = pin(_merged(_one_tick_bars(first_deliveries(run, COUNTED_TICKS, ticks))))
-    months, days = additions.agg(F.collect_set(DAILY_BARS.partitioning.value()), F.collect_set("price_date")).first()
+    ticks = first_deliveries(run, COUNTED_TICKS, ticks).withColumn("price_date", utc_date("price_timestamp"))
+    touched = ticks.select("price_date").distinct()
+    months, days = touched.agg(F.collect_set(DAILY_BARS.partitioning.value()), F.collect_set("price_date")).first()
     if days:
         stored = run.store.read_partitions(DAILY_BARS, months).where(F.col("price_date").isin(days))
-        bars = _merged(union_all([stored.join(additions, list(DAILY_BARS.key), "left_semi"), additions]))
-        run.store.upsert(DAILY_BARS, bars, run.label("daily_bars"))
+        run.store.upsert(DAILY_BARS, _merged(_bars(ticks), stored), run.label("daily_bars"))
 
 
 def daily_bars(ticks: DataFrame, store: Store, settings: Settings) -> DataStreamWriter:

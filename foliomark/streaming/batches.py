@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from foliomark.catalog import Table
-from foliomark.operators.keyed import not_yet_stored
+from foliomark.operators.keyed import not_yet_stored, possible_matches, split_off_rivals
 from foliomark.plans.run import Run
 from foliomark.settings import Settings
 from foliomark.sources.filesystem import FileSystem
 from foliomark.sources.store import Store
-from foliomark.workspace import cached, scratch_path
+from foliomark.workspace import COMPACT_CODEC, cached, pin_as_table, scratch_path
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: Table, max_files_per_batch: int = 1_000) -> DataFrame:
@@ -56,10 +56,17 @@ def first_deliveries(run: Run, seen: Table, rows: DataFrame) -> DataFrame:
     """The rows whose key the stream has not had before, each once.
 
     ``seen`` remembers just the keys and times. It is the stream's own, so no upkeep of other tables makes it forget.
+    Only the rows whose key may have come before, or twice in the batch, are shuffled.
     """
-    (key,) = seen.key
-    new_keys = append_unseen(run, seen, rows.select(seen.schema.names), key)
-    return rows.distinct().join(new_keys, key, "left_semi")
+    (key,), store, label = seen.key, run.store, run.label("append_unseen")
+    rows = rows.dropna(subset=key)
+    if store.has_write(seen, label):
+        return rows.distinct().join(store.rows_written(seen, label), key, "left_semi")
+    known = pin_as_table(possible_matches(store.read_around(seen, rows), rows, [key]), COMPACT_CODEC)
+    single, rivals = split_off_rivals(rows, [[key]], known)
+    unseen = single.unionByName(pin_as_table(rivals.distinct().join(known, key, "left_anti"), COMPACT_CODEC))
+    store.append(seen, unseen, label)
+    return unseen
 
 
 def replay(
@@ -77,7 +84,8 @@ def replay(
     shares = [number / deliveries for number in range(1, deliveries)]
     cuts = history.agg(F.percentile_approx(arrival, shares, 100)).first()[0] if shares else None
     delivery = sum(((arrival > cut).cast("int") for cut in cuts or []), F.lit(0))
-    history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    writer = history.withColumn("delivery", delivery).write.partitionBy("delivery")
+    writer.parquet(f"{folder}/waiting", compression=COMPACT_CODEC)
     files, landing = FileSystem(spark, folder), f"{folder}/landing"
     files.make_folder(landing)
     files.remove_at_exit(folder)

@@ -7,12 +7,14 @@ from pyspark.errors import StreamingQueryException
 
 from foliomark.catalog import API_RESPONSES, HOLDINGS, MARKET_DATA, TRANSACTIONS, TRANSACTIONS_FEED, Table
 from foliomark.plans import price_history
+from foliomark.plans.run import Run
 from foliomark.settings import DEFAULTS, Settings
 from foliomark.sources.filesystem import FileSystem
 from foliomark.streaming import bars, feed_health, ingest, positions
-from foliomark.streaming.batches import read_arrivals
+from foliomark.streaming.batches import first_deliveries, read_arrivals
 from tests.builders import at, frame, holding, quote, response, tick, trade
 from tests.comparison import rows_of
+from tests.shuffles import noise, shuffled_bytes
 
 
 @pytest.fixture
@@ -160,3 +162,18 @@ def test_the_summary_takes_up_new_holdings_at_known_prices(spark, store, feed):
     store.append(HOLDINGS, frame(spark, HOLDINGS, [holding(symbol, 2, 1) for symbol in "AB"]))
     feed(positions.portfolio_summary, MARKET_DATA, [tick(s, 5) for s in "ABC"], [tick("D", 1)], trade_positions)
     assert rows_of(store.read(positions.LIVE_SUMMARY), "symbol", "market_value") == [("A", 15), ("C", 5)]
+
+
+def test_ticks_that_come_once_are_not_shuffled_to_find_repeats(spark, store):
+    count, width, found = 200, 10_000, []
+    ticks = [tick(noise(n, width), 1, id=n) for n in range(2 * count)]
+
+    def deliver(run_id: str, rows: list) -> None:
+        unseen = first_deliveries(Run(store, DEFAULTS, run_id), bars.COUNTED_TICKS, frame(spark, MARKET_DATA, rows))
+        found.append(rows_of(unseen))
+
+    deliver("first", ticks[:count])
+    second = [ticks[0], *ticks[count:], ticks[-1]]
+    assert shuffled_bytes(spark, lambda: deliver("second", second)) < 0.1 * count * width
+    deliver("second", second)
+    assert found[1] == found[2] == rows_of(frame(spark, MARKET_DATA, ticks[count:]))
