@@ -56,21 +56,27 @@ def max_drawdown(closes: DataFrame) -> DataFrame:
 
 
 def value_at_risk(account_days: DataFrame, tail_percent: int = 5) -> DataFrame:
-    """Each account's one-day historical value at risk and expected shortfall, without interpolation."""
-    worst_first = Window.partitionBy("account_id").orderBy("daily_return")
-    days = F.count("*").over(worst_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    in_tail = (F.col("place") - 1) * 100 < F.col("return_days") * tail_percent
+    """Each account's one-day historical value at risk and expected shortfall, without interpolation.
+
+    An account's losses travel packed, and meet in one list that the calendar bounds.
+    """
+    days, tail = F.col("return_days"), F.col("tail")
+    least, worst = F.array_min(tail), F.array_max(tail)
+    mean = F.aggregate(tail, F.lit(0.0), lambda total, loss: total + loss) / F.array_size(tail)
+    losses = F.sort_array(F.collect_list(0 - F.col("daily_return")), asc=False)
     return (
-        account_days.withColumns({"return_days": days, "place": F.row_number().over(worst_first)})
-        .where((F.col("return_days") >= MIN_DAYS) & in_tail)
-        .withColumn("loss", 0 - F.col("daily_return"))
-        .groupBy("account_id", "return_days")
-        .agg(
-            F.count("*").alias("tail_days"),
-            F.min("loss").alias("value_at_risk"),
+        account_days.groupBy("account_id")
+        .agg(F.count("*").alias("return_days"), losses.alias("losses"))
+        .withColumn("tail", F.slice("losses", 1, F.ceil(days * tail_percent / 100).cast("int")))
+        .where((days >= MIN_DAYS) & (F.array_size(tail) > 0))
+        .select(
+            "account_id",
+            days,
+            F.array_size(tail).cast("bigint").alias("tail_days"),
+            least.alias("value_at_risk"),
             # Summing equal losses can land a hair outside their range.
-            F.greatest(F.min("loss"), F.least(F.avg("loss"), F.max("loss"))).alias("expected_shortfall"),
-            F.max("loss").alias("worst_loss"),
+            F.greatest(least, F.least(mean, worst)).alias("expected_shortfall"),
+            worst.alias("worst_loss"),
         )
     )
 
