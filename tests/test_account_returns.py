@@ -53,3 +53,7 @@ def test_the_benchmark_comes_to_the_accounts_days(spark, widely_held):
 def test_losses_travel_packed(spark, widely_held):
     summed = _shuffled_for_right_result(spark, "sharpe_ratio", widely_held)
     assert _shuffled_for_right_result(spark, "value_at_risk", widely_held) - summed < 9 * ACCOUNTS * DAYS
+
+
+def test_prices_are_not_shuffled_once_per_holding_period(spark, widely_held):
+    assert _shuffled_for_right_result(spark, "account_time_weighted_return", widely_held) < 2 * POSITION_DAYS
