@@ -57,3 +57,10 @@ def test_losses_travel_packed(spark, widely_held):
 
 def test_prices_are_not_shuffled_once_per_holding_period(spark, widely_held):
     assert _shuffled_for_right_result(spark, "account_time_weighted_return", widely_held) < 2 * POSITION_DAYS
+
+
+@pytest.mark.parametrize("month_fits_in_memory", [True, False])
+def test_exact_amounts_need_no_prices_per_holder(spark, widely_held, monkeypatch, month_fits_in_memory):
+    if not month_fits_in_memory:
+        monkeypatch.setattr(returns, "_MAX_HASHED_BYTES", 0)
+    assert _shuffled_for_right_result(spark, "portfolio_daily_returns", widely_held) < 2 * POSITION_DAYS
