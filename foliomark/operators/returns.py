@@ -10,10 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliomark.functions.dates import month_number, utc_date
-from foliomark.functions.money import BULK_PRICE, BULK_SHARES, or_zero, ratio
+from foliomark.functions.dates import month_number, month_start, utc_date
+from foliomark.functions.money import BULK_PRICE, BULK_SHARES, ratio
 from foliomark.operators.keyed import lookup, union_all
-from foliomark.operators.ordered import sorted_ranges
 from foliomark.operators.staging import active_holdings, valid_ticks
 from foliomark.settings import Settings
 from foliomark.workspace import pin, pin_as_table, shuffle_partitions
@@ -21,10 +20,14 @@ from foliomark.workspace import pin, pin_as_table, shuffle_partitions
 # The most memory that a broadcast price history may take, and what one symbol's day takes in it.
 _MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_DAY = 40
-# The most memory that one month's prices may take for a task to hash them. A larger month is sorted.
+# The most memory that a task's prices may take for it to hash them. A larger month is sorted.
 _MAX_HASHED_BYTES = 512 * 2**20
 # Accounts are dealt into at least so many groups when the price history is not broadcast.
 _MIN_ACCOUNT_GROUPS = 4
+# A position is then shuffled once for so many months, as long as their prices can be hashed together.
+_MONTHS_PER_STRETCH = 3
+_MAX_MONTH_DAYS = 31
+_ACCOUNT_MONTH = ["block", "account_id", "month"]
 
 
 def daily_closes(ticks: DataFrame, settings: Settings) -> DataFrame:
@@ -83,73 +86,131 @@ def held_throughout(holdings: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _with_months(spans: DataFrame, months: DataFrame, month_count: int) -> DataFrame:
-    """Give each of a span's ``months`` its symbol's ``days``, partitioned for summing up per account.
+def _with_months(spans: DataFrame, months: DataFrame, settings: Settings) -> DataFrame:
+    """Give each span its symbol's ``months`` of prices, partitioned and ordered for summing up per account.
 
     Prices never travel with the positions, which would repeat them for every holder. A short history is
-    broadcast. With a long one, a ``block`` is one month of one group of accounts, and receives that month of
-    each symbol that the group holds, once. The groups follow the session's shuffle partitions, not the data.
-    Going by month splits both a widely held symbol and a huge account.
+    broadcast. With a long one, a ``block`` is a stretch of months of one group of accounts, and receives that
+    stretch of each symbol that the group holds, once. The groups follow the session's shuffle partitions, not the
+    data. Going by stretch splits both a widely held symbol and a huge account.
     """
-    months, key, tasks = pin_as_table(months), ["symbol", "month"], shuffle_partitions(spans.sparkSession)
-    size = F.sum(F.octet_length("symbol") + (F.array_size("days") + 1) * _BYTES_PER_DAY)
-    sizes = [month_size for _, month_size in months.groupBy("month").agg(or_zero(size)).collect()]
-    if sum(sizes) <= _MAX_BROADCAST_BYTES:
-        held = spans.withColumn("month", F.explode("months")).withColumn("block", F.lit(0))
-        return held.repartition(tasks, "account_id", "month").join(F.broadcast(months), key)
-
+    month_count, tasks = 12 * settings.lookback_years + 1, shuffle_partitions(spans.sparkSession)
     groups = max(_MIN_ACCOUNT_GROUPS, tasks // (2 * month_count))
+    month, opened, closed = F.col("month"), month_number("held_after"), month_number("held_through")
 
-    def in_blocks(rows: DataFrame) -> DataFrame:
-        block = F.col("group") * month_count + F.col("month") % month_count
-        return rows.withColumn("block", block).drop("group", "month").repartitionById(groups * month_count, "block")
+    def stretch(number: Column, length: int = 1) -> Column:
+        """Counted back from this month. The first also takes whatever comes later, and an open end."""
+        back = F.greatest(month_number(F.lit(settings.today)) - number, F.lit(0))
+        return F.floor(F.least(back, F.lit(month_count - 1)) / length).cast("int")
 
-    # With an account's rows side by side, a task that runs out of memory spills finished sums, not their terms.
-    grouped = spans.withColumn("group", F.pmod(F.xxhash64("account_id"), groups).cast("int"))
-    spans = pin_as_table(sorted_ranges(grouped, ["account_id", "symbol"]))
+    def stretches_held(length: int = 1) -> Column:
+        return F.explode(F.sequence(stretch(closed, length), stretch(opened, length)))
+
+    spans = pin_as_table(spans.withColumn("group", F.pmod(F.xxhash64("account_id"), groups).cast("int")))
     wanted = spans.select("symbol", "group").distinct().groupBy("symbol").agg(F.collect_list("group").alias("groups"))
-    prices = months.join(wanted.hint("merge"), "symbol").select(*key, "days", F.explode("groups").alias("group"))
-    strategy = "shuffle_hash" if max(sizes) <= _MAX_HASHED_BYTES else "merge"
-    held = in_blocks(spans.withColumn("month", F.explode("months")))
-    joined = held.join(in_blocks(prices).hint(strategy), ["block", "symbol"])
-    return joined.withColumn("month", F.col("block") % month_count)
+    # The months are still partitioned by symbol, so this join does not move them.
+    months = pin_as_table(months.join(wanted.hint("merge"), "symbol"))
+    size = F.sum(F.octet_length("symbol") + (F.array_size("change") + 1) * _BYTES_PER_DAY)
+    sizes = [month_size for _, month_size in months.groupBy(stretch(month)).agg(size).collect()]
+
+    if sum(sizes) <= _MAX_BROADCAST_BYTES:
+        held = spans.withColumn("block", stretches_held()).repartition(tasks, "account_id", "block")
+        prices, strategy = months.withColumn("block", stretch(month)), "broadcast"
+    else:
+        length = _MONTHS_PER_STRETCH if _MONTHS_PER_STRETCH * max(sizes) <= _MAX_HASHED_BYTES else 1
+        blocks = groups * math.ceil(month_count / length)
+
+        def in_blocks(rows: DataFrame, stretches: Column) -> DataFrame:
+            block = F.col("stretch") * groups + F.col("group")
+            return rows.withColumn("stretch", stretches).withColumn("block", block).repartitionById(blocks, "block")
+
+        held = in_blocks(spans, stretches_held(length))
+        prices = in_blocks(months.withColumn("group", F.explode("groups")), stretch(month, length))
+        strategy = "shuffle_hash" if max(sizes) <= _MAX_HASHED_BYTES else "merge"
+
+    # Rows are sorted while they are narrow, and a hash join keeps their order. Numbering them stops Spark from
+    # dropping a sort that comes before a join.
+    key = ["block", "symbol", "month"]
+    return (
+        held.join(prices.select(key).hint(strategy), ["block", "symbol"])
+        .where(month.between(opened, F.coalesce(closed, month)))
+        .sortWithinPartitions(_ACCOUNT_MONTH)
+        .withColumn("place", F.monotonically_increasing_id())
+        .join(prices.select(*key, "priced", "previous", "change").hint(strategy), key)
+    )
+
+
+def _price_months(returns: DataFrame, price_type: str) -> DataFrame:
+    """Each symbol's months: a bit for every ``priced`` day, and those days' ``previous`` and ``change`` in order."""
+    day, previous = F.col("price_date"), F.col("prev_close")
+    change = (F.col("close_price") - previous).cast(price_type).alias("change")
+    days = F.sort_array(F.collect_list(F.struct(day, previous.cast(price_type).alias("previous"), change)))
+    return (
+        returns.groupBy("symbol", month_number(day).alias("month"))
+        .agg(F.bit_or(_bit(F.dayofmonth(day) - 1)).alias("priced"), days.alias("days"))
+        .select("symbol", "month", "priced", "days.previous", "days.change")
+    )
+
+
+def _bit(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number)
+
+
+def _days_through(day: str, start: Column) -> Column:
+    """A bit for every day through ``day`` in the month that begins on ``start``; all of them for null."""
+    return _bit(F.greatest(F.least(F.datediff(day, start) + 1, F.lit(_MAX_MONTH_DAYS)), F.lit(0))) - 1
+
+
+def _per_day(aggregate: str) -> Column:
+    """Aggregate: an array with the SQL ``aggregate`` of the positions ``counted`` on each day of the month.
+
+    In it, ``{day}`` stands for that day's index among the symbol's priced days.
+    """
+    days = (
+        aggregate.format(day=f"bit_count(priced & {2**day - 1})") + f" FILTER (WHERE (counted & {2**day}) > 0)"
+        for day in range(_MAX_MONTH_DAYS)
+    )
+    return F.expr(f"array({', '.join(days)})")
 
 
 def account_returns(spans: DataFrame, returns: DataFrame, settings: Settings, exact_amounts: bool = False) -> DataFrame:
     """Each account's opening value, profit and return per day.
 
+    A task keeps the sums of one account's month at a time, so they never spill, however many accounts it has.
+
     Args:
         spans: ``shares`` of a ``symbol`` that an ``account_id`` held on the days after ``held_after``
             through ``held_through``, which is null while they are still held.
-        returns: as from ``symbol_returns``.
+        returns: as from ``symbol_returns``, with one row per symbol and day.
         exact_amounts: sum decimals instead of doubles, which is slower and only matters for the amounts.
     """
-    first, last = month_number(F.lit(settings.history_start.date())), month_number(F.lit(settings.today))
-    day, previous = F.col("price_date"), F.col("prev_close")
     shares_type, price_type = (BULK_SHARES, BULK_PRICE) if exact_amounts else ("double", "double")
-
-    def month(of_day: Column | str) -> Column:
-        return F.greatest(F.least(month_number(of_day), last), first)
-
-    change = (F.col("close_price") - previous).cast(price_type).alias("change")
-    months = returns.groupBy("symbol", month(day).alias("month")).agg(
-        F.collect_list(F.struct(day, previous.cast(price_type).alias("previous"), change)).alias("days")
-    )
-    held = spans.withColumns(
-        {"shares": F.col("shares").cast(shares_type), "months": F.sequence(month("held_after"), month("held_through"))}
+    held = spans.select("account_id", "symbol", F.col("shares").cast(shares_type), "held_after", "held_through")
+    start = month_start(F.col("month"))
+    days_held = _days_through("held_through", start).bitwiseAND(F.bitwise_not(_days_through("held_after", start)))
+    account_months = (
+        _with_months(held, _price_months(returns, price_type), settings)
+        .withColumn("counted", days_held.bitwiseAND(F.col("priced")))
+        .groupBy(_ACCOUNT_MONTH)
+        .agg(
+            # With a text among the aggregates, Spark sums the ordered rows as they pass and hashes no groups.
+            F.min_by("account_id", "place").alias("account"),
+            F.bit_or("counted").alias("days"),
+            _per_day("count(*)").alias("position_count"),
+            # Spark works out a decimal term twice if it could be null.
+            _per_day("sum(coalesce(shares * previous[{day}], 0))").alias("start_value"),
+            _per_day("sum(coalesce(shares * change[{day}], 0))").alias("daily_pnl"),
+        )
     )
     return (
-        _with_months(held, months, 12 * settings.lookback_years + 1)
-        .select("*", F.inline("days"))
-        .where((day > F.col("held_after")) & (day <= F.coalesce("held_through", day)))
-        .groupBy("account_id", "block", "month", day)
-        .agg(
-            F.count("*").alias("position_count"),
-            F.sum(F.col("shares") * F.col("previous")).alias("start_value"),
-            F.sum(F.col("shares") * F.col("change")).alias("daily_pnl"),
+        account_months.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(_MAX_MONTH_DAYS - 1))))
+        .where(F.bit_get("days", "day") == 1)
+        .select(
+            F.col("account").alias("account_id"),
+            F.date_add(start, "day").alias("price_date"),
+            *(F.get(name, "day").alias(name) for name in ("position_count", "start_value", "daily_pnl")),
         )
         .withColumn("daily_return", ratio("daily_pnl", "start_value"))
-        .drop("block", "month")
     )
 
 

@@ -64,3 +64,40 @@ def test_exact_amounts_need_no_prices_per_holder(spark, widely_held, monkeypatch
     if not month_fits_in_memory:
         monkeypatch.setattr(returns, "_MAX_HASHED_BYTES", 0)
     assert _shuffled_for_right_result(spark, "portfolio_daily_returns", widely_held) < 2 * POSITION_DAYS
+
+
+@pytest.fixture(scope="module")
+def thinly_priced(spark, tmp_path_factory) -> str:
+    """Made-up tables with many positions and few prices: at the ends of months, after gaps and in the future."""
+    folder, draw = tmp_path_factory.mktemp("thinly_priced"), random.Random(2)
+    days = ["2023-06-30", "2023-07-01", "2023-07-31", "2024-02-29", "2024-03-01", "2024-03-31", "2024-04-01"]
+    days += ["2024-12-31", "2025-06-01", "2025-06-30", "2025-07-01", "2025-07-30", "2031-01-01"]
+    priced = [(symbol, day) for symbol in SYMBOLS[1:] for day in draw.sample(days, 10)]
+    write_table(spark, folder, MARKET_DATA, [tick(s, round(draw.uniform(99, 101), 4), day) for s, day in priced])
+    held = [holding(s, round(draw.uniform(2, 9), 8), 1, account_id=n) for n in range(ACCOUNTS) for s in SYMBOLS]
+    write_table(spark, folder, HOLDINGS, held)
+    purchases = [trade("BUY", 1, 1, "2023-01-02") | row for row in held]
+    sales = [row | {"action": "SELL", "shares": 3, "transaction_date": draw.choice(days)} for row in purchases]
+    write_table(spark, folder, TRANSACTIONS, purchases + sales)
+    return str(folder)
+
+
+def test_holding_periods_are_not_shuffled_once_per_month(spark, thinly_priced):
+    position_months = ACCOUNTS * len(SYMBOLS) * 25
+    assert _shuffled_for_right_result(spark, "account_time_weighted_return", thinly_priced) < 20 * position_months
+
+
+@pytest.mark.parametrize("history", ["short", "long"])
+def test_compounding_keeps_no_days_of_other_accounts(spark, thinly_priced, monkeypatch, capsys, history):
+    if history == "short":
+        monkeypatch.setattr(returns, "_MAX_BROADCAST_BYTES", 2**20)
+    compounded = queries.account_time_weighted_return(spark, thinly_priced)
+    compounded.explain()
+    _assert_summed_in_passing(capsys.readouterr().out.split("partial_min(price_date", 1)[1])
+    assert_matches_sql(compounded, sql_definitions()["account_time_weighted_return"], thinly_priced)
+
+
+def _assert_summed_in_passing(plan: str) -> None:
+    """Once positions have met their prices, no step gathers rows, which would spill in a task with many accounts."""
+    after_prices = plan[: plan.index("HashJoin")]
+    assert [step for step in ("HashAggregate", "Sort [", "Exchange", "Window") if step in after_prices] == []
