@@ -101,3 +101,16 @@ def _assert_summed_in_passing(plan: str) -> None:
     """Once positions have met their prices, no step gathers rows, which would spill in a task with many accounts."""
     after_prices = plan[: plan.index("HashJoin")]
     assert [step for step in ("HashAggregate", "Sort [", "Exchange", "Window") if step in after_prices] == []
+
+
+@pytest.mark.parametrize("history", ["short", "long", "crowded"])
+def test_exact_amounts_keep_no_days_of_other_accounts(spark, thinly_priced, monkeypatch, capsys, history):
+    if history == "short":
+        monkeypatch.setattr(returns, "_MAX_BROADCAST_BYTES", 2**20)
+    if history == "crowded":
+        # Room for one month of these prices, but not for three.
+        monkeypatch.setattr(returns, "_MAX_HASHED_BYTES", 2_000)
+    days = queries.portfolio_daily_returns(spark, thinly_priced)
+    days.explain()
+    _assert_summed_in_passing(capsys.readouterr().out)
+    assert_matches_sql(days, sql_definitions()["portfolio_daily_returns"], thinly_priced)
