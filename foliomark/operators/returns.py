@@ -26,6 +26,8 @@ _MAX_HASHED_BYTES = 512 * 2**20
 _MIN_ACCOUNT_GROUPS = 4
 # A position is then shuffled once for so many months, as long as their prices can be hashed together.
 _MONTHS_PER_STRETCH = 3
+# One symbol's prices of those months take about as much room as so many positions.
+_POSITIONS_PER_COPY = 16
 _MAX_MONTH_DAYS = 31
 _ACCOUNT_MONTH = ["block", "account_id", "month"]
 
@@ -86,16 +88,28 @@ def held_throughout(holdings: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def _account_groups(spans: DataFrame, useful: int) -> int:
+    """How many groups to deal the accounts into, on a cluster that could keep ``useful`` of them busy.
+
+    Every group gets its own copy of the prices. Beyond the least number, there are only so many that the copies
+    take no more room than the positions, so that they grow with the input and not with the cluster as well.
+    """
+    if useful <= _MIN_ACCOUNT_GROUPS:
+        return _MIN_ACCOUNT_GROUPS
+    positions, symbols = spans.agg(F.count("*"), F.approx_count_distinct("symbol")).first()
+    affordable = positions // (_POSITIONS_PER_COPY * max(symbols, 1))
+    return max(_MIN_ACCOUNT_GROUPS, min(useful, affordable))
+
+
 def _with_months(spans: DataFrame, months: DataFrame, settings: Settings) -> DataFrame:
     """Give each span its symbol's ``months`` of prices, partitioned and ordered for summing up per account.
 
     Prices never travel with the positions, which would repeat them for every holder. A short history is
     broadcast. With a long one, a ``block`` is a stretch of months of one group of accounts, and receives that
-    stretch of each symbol that the group holds, once. The groups follow the session's shuffle partitions, not the
-    data. Going by stretch splits both a widely held symbol and a huge account.
+    stretch of each symbol that the group holds, once. Going by stretch splits both a widely held symbol and a huge
+    account.
     """
     month_count, tasks = 12 * settings.lookback_years + 1, shuffle_partitions(spans.sparkSession)
-    groups = max(_MIN_ACCOUNT_GROUPS, tasks // (2 * month_count))
     month, opened, closed = F.col("month"), month_number("held_after"), month_number("held_through")
 
     def stretch(number: Column, length: int = 1) -> Column:
@@ -106,7 +120,9 @@ def _with_months(spans: DataFrame, months: DataFrame, settings: Settings) -> Dat
     def stretches_held(length: int = 1) -> Column:
         return F.explode(F.sequence(stretch(closed, length), stretch(opened, length)))
 
-    spans = pin_as_table(spans.withColumn("group", F.pmod(F.xxhash64("account_id"), groups).cast("int")))
+    spans = pin_as_table(spans)
+    groups = _account_groups(spans, tasks // (2 * month_count))
+    spans = spans.withColumn("group", F.pmod(F.xxhash64("account_id"), groups).cast("int"))
     wanted = spans.select("symbol", "group").distinct().groupBy("symbol").agg(F.collect_list("group").alias("groups"))
     # The months are still partitioned by symbol, so this join does not move them.
     months = pin_as_table(months.join(wanted.hint("merge"), "symbol"))

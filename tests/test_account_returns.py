@@ -114,3 +114,20 @@ def test_exact_amounts_keep_no_days_of_other_accounts(spark, thinly_priced, monk
     days.explain()
     _assert_summed_in_passing(capsys.readouterr().out)
     assert_matches_sql(days, sql_definitions()["portfolio_daily_returns"], thinly_priced)
+
+
+def test_more_shuffle_partitions_bring_no_more_copies_of_the_prices(spark, widely_held, configure):
+    def shuffled(partitions: int) -> int:
+        configure({"spark.sql.shuffle.partitions": str(partitions)})
+        days, sql = queries.portfolio_daily_returns(spark, widely_held), sql_definitions()["portfolio_daily_returns"]
+        return shuffled_bytes(spark, lambda: assert_matches_sql(days, sql, widely_held))
+
+    assert shuffled(1_500) < 1.1 * shuffled(500)
+
+
+def test_many_holders_per_symbol_are_spread_over_a_large_cluster(spark, widely_held, configure):
+    def tasks(partitions: int) -> int:
+        configure({"spark.sql.shuffle.partitions": str(partitions)})
+        return queries.portfolio_daily_returns(spark, widely_held).rdd.getNumPartitions()
+
+    assert tasks(1_500) >= 2 * tasks(4)
